@@ -4,52 +4,53 @@ from collections.abc import Mapping
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.events import Feed
 from tillhouse.plans import activity, gold
-from tillhouse.plans.silver import CUSTOMER_WINDOW
+from tillhouse.plans.silver import CUSTOMER_WINDOW, window_end
 from tillhouse.sources.datasets import read_history
 from tillhouse.storage.scratch import materialize
 
-# Added to each variance, so that a measure which hardly ever varies cannot make the distance blow up.
+# The gross amount counts refunds by their size, so a purchase and its refund don't look like no spend.
+FACTORS = ("gross_amount", "transaction_count", "log_count", "post_count")
+
+# Added to each variance, so that a factor which hardly ever varies cannot make the distance blow up.
 _VARIANCE_FLOOR = 1e-3
 
 
 def with_anomaly_scores(windows: DataFrame) -> DataFrame:
-    """Add each window's ``anomaly_score`` and the measure that adds most to it, as ``main_factor``.
+    """Add each window's ``anomaly_score`` and the one of ``FACTORS`` that adds most to it, as ``main_factor``.
 
-    Normal behaviour is the mean and covariance of the measures' logarithms over all windows, and the score
+    Normal behaviour is the mean and covariance of the factors' logarithms over all windows, and the score
     is the Mahalanobis distance from it. So twenty log lines are unusual beside one purchase but not beside
-    fifteen. Refunds count by their size. The windows are read twice and should be stored.
+    fifteen. A missing amount counts as an average one. The windows are read twice and should be stored.
     """
-    features = [F.log1p(F.abs(F.coalesce(name, F.lit(0)))) for name in gold.MEASURES]
+    features, size = [F.log1p(name) for name in FACTORS], len(FACTORS)
     covariances = [F.covar_pop(first, second) for first, second in product(features, repeat=2)]
-    moments = windows.agg(F.array(*map(F.avg, features)), F.array(*covariances)).first()
-    mean, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
-    size = len(features)
+    moments = windows.dropna(subset=FACTORS).agg(F.array(*map(F.avg, features)), F.array(*covariances)).first()
+    means, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
     precision = np.linalg.inv(covariance.reshape(size, size) + _VARIANCE_FLOOR * np.eye(size))
 
-    deviation = F.col("deviation")
-
-    def share(index: int) -> Column:
-        return deviation[index] * sum(deviation[other] * weight for other, weight in enumerate(precision[index].tolist()))
-
-    shares = F.array(*(F.struct(share(i).alias("share"), F.lit(name).alias("name")) for i, name in enumerate(gold.MEASURES)))
-    return (
-        windows.withColumn("deviation", F.array(*(f - m for f, m in zip(features, mean.tolist(), strict=True))))
-        .withColumn("anomaly_score", F.sqrt(F.greatest(sum(map(share, range(size))), F.lit(0.0))))
-        .withColumn("main_factor", F.array_max(shares)["name"])
-        .drop("deviation")
-    )
+    deviations = [F.coalesce(feature - mean, F.lit(0.0)) for feature, mean in zip(features, means.tolist())]
+    shares = {
+        name: deviation * sum(other * weight for other, weight in zip(deviations, weights))
+        for name, deviation, weights in zip(FACTORS, deviations, precision.tolist())
+    }
+    largest = F.greatest(*(F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in shares.items()))
+    distance = F.sqrt(F.greatest(sum(shares.values()), F.lit(0.0)))
+    return windows.withColumns({"anomaly_score": distance, "main_factor": largest["name"]})
 
 
 def most_unusual(bronze: Mapping[Feed, DataFrame], places: int) -> DataFrame:
     """The ``places`` enriched windows with the highest scores, numbered by ``anomaly_rank`` from 1."""
-    enriched = materialize(activity.all_activity(bronze).where("in_gold").drop("in_gold"))
+    windows = activity.customer_windows(activity.timed_records(bronze), gross_amount=F.sum(F.abs("amount")))
+    columns = (*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, "gross_amount")
+    enriched = materialize(windows.where(activity.in_every_feed()).select(*columns))
     order = [F.desc("anomaly_score"), *CUSTOMER_WINDOW]
     worst = with_anomaly_scores(enriched).orderBy(order).limit(places)
+    # This window has no partitions, but it only numbers the rows that the limit has left.
     return worst.select(F.row_number().over(Window.orderBy(*order)).alias("anomaly_rank"), "*")
 
 

@@ -1,9 +1,12 @@
 """Whether a post is positive or negative, learned from posts that were labelled by hand."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.datasets import read_table
@@ -13,25 +16,30 @@ NEGATIONS = ("hardly", "never", "no", "not")
 CONCESSIONS = ("although", "despite", "though")
 
 _HASH_BUCKETS = 2**15
-_WORD_OR_EMOJI = r"[\p{L}\p{M}\p{N}_]+|\p{So}"
+_TERM = rf"(?:(?:{'|'.join(NEGATIONS)}) )?[\p{{L}}\p{{M}}\p{{N}}]+|\p{{So}}"
+_CONCESSION = rf"\b(?:{'|'.join(CONCESSIONS)})\b[^.,;!?\n]*"
 
 
 def with_terms(posts: DataFrame) -> DataFrame:
     """Add the ``terms`` of each whole ``post_content``: its words and emoji, whatever their case.
 
-    A negation is fused with the word after it, and the words of a concession ("..., though the zip is
+    A negation makes one term with the word after it, and the words of a concession ("... though the zip is
     poor") are marked, so that the model can weigh them apart from the same words said plainly.
     """
 
-    def words(text):
-        return F.regexp_extract_all(text, F.lit(_WORD_OR_EMOJI), 0)
-
-    concession = rf"\b(?:{'|'.join(CONCESSIONS)})\b[^.,;!?\n]*"
-    text = F.regexp_replace(F.lower("post_content"), rf"\b({'|'.join(NEGATIONS)})\s+", "$1_")
-    conceded = words(F.array_join(F.regexp_extract_all("text", F.lit(concession), 0), " "))
-    stated = words(F.regexp_replace("text", concession, " "))
-    terms = F.concat(stated, F.transform(conceded, lambda word: F.concat(F.lit("~"), word)))
-    return posts.withColumn("text", text).withColumn("terms", terms).drop("text")
+    def terms(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(_TERM), 0)
+
+    text = F.col("_lower_case")
+    stated = terms(F.regexp_replace(text, _CONCESSION, " "))
+    conceded = terms(F.array_join(F.regexp_extract_all(text, F.lit(_CONCESSION), 0), " "))
+    marked = F.concat(stated, F.transform(conceded, lambda term: F.concat(F.lit("~"), term)))
+    may_concede = reduce(or_, map(text.contains, CONCESSIONS))
+    return (
+        posts.withColumn("_lower_case", F.lower("post_content"))
+        .withColumn("terms", F.when(may_concede, marked).otherwise(terms(text)))
+        .drop("_lower_case")
+    )
 
 
 def train(labelled: DataFrame) -> PipelineModel:

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import period_number, shifted
+from tillhouse.functions.times import micros, period_number, shifted
 
 _BLOCK = timedelta(minutes=1)
 
@@ -20,31 +20,36 @@ def asof_join(
 ) -> DataFrame:
     """Give each row the ``value`` and ``matched_time`` of its key's latest candidate at or before its time.
 
-    Both sides have ``key`` and ``time``, never null; candidates also have ``value``. Of candidates with
+    Both sides have ``key`` and ``time``, and candidates also ``value``; none may be null. Of candidates with
     one time, the greatest value wins. Both columns are null if no candidate is within ``tolerance``.
     """
-    block = period_number(time, _BLOCK)
-    offered = candidates.groupBy(key, time).agg(F.max(value).alias(value))
-    offered = offered.select(key, time, F.struct(time, value).alias("_candidate"))
-    timeline = rows.unionByName(offered, allowMissingColumns=True).withColumn("_block", block)
-    is_row = F.col("_candidate").isNull()
+    offered = candidates.groupBy(key, time).agg(F.max(value).alias(value)).withColumn("matched_time", F.col(time))
+    timeline = rows.unionByName(offered, allowMissingColumns=True).withColumn("_block", period_number(time, _BLOCK))
+    is_row, matched = F.col("matched_time").isNull(), (value, "matched_time")
 
     so_far = Window.partitionBy(key, "_block").orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
-    within = timeline.withColumn("_within", F.max("_candidate").over(so_far)).where(is_row)
+    within = timeline.withColumns({f"_near_{name}": F.last(name, True).over(so_far) for name in matched})
 
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_start = F.timestamp_micros(F.col("_block") * micros(_BLOCK))
     carried = (
         timeline.groupBy(key, "_block")
-        .agg(F.max("_candidate").alias("_last"), F.bool_or(is_row).alias("_has_rows"))
-        .withColumn("_carried", F.max("_last").over(earlier))
-        .where(F.col("_has_rows") & F.col("_carried").isNotNull())
-        .select(key, "_block", "_carried")
+        .agg(
+            F.max_by(value, "matched_time").alias(value),
+            F.max("matched_time").alias("matched_time"),
+            F.bool_or(is_row).alias("_has_rows"),
+        )
+        .select(key, "_block", "_has_rows", *(F.last(name, True).over(earlier).alias(name) for name in matched))
+        .where(F.col("_has_rows") & (shifted("matched_time", tolerance) >= block_start))
     )
 
-    latest = F.coalesce("_within", "_carried")
-    match = F.when(shifted(latest[time], tolerance) >= F.col(time), latest)
-    return within.join(carried, [key, "_block"], "left").select(
-        *rows.columns, match[value].alias(value), match[time].alias("matched_time")
+    latest = {name: F.coalesce(f"_near_{name}", name) for name in matched}
+    in_reach = shifted(latest["matched_time"], tolerance) >= F.col(time)
+    return (
+        within.where(is_row)
+        .drop(*matched)
+        .join(carried, [key, "_block"], "left")
+        .select(*rows.columns, *(F.when(in_reach, latest[name]).alias(name) for name in matched))
     )
 
 

@@ -46,9 +46,9 @@ def in_every_feed() -> Column:
     return reduce(and_, map(F.col, PRESENCE))
 
 
-def customer_windows(records: DataFrame) -> DataFrame:
-    """One row per customer and half hour of ``timed_records``, with its measures and presence."""
-    return silver.windowed(records).groupBy(*CUSTOMER_WINDOW).agg(*named(measures() | presence()))
+def customer_windows(records: DataFrame, **more: Column) -> DataFrame:
+    """One row per customer and half hour of ``timed_records``: its measures, presence and ``more`` aggregates."""
+    return silver.windowed(records).groupBy(*CUSTOMER_WINDOW).agg(*named(measures() | presence() | more))
 
 
 def all_activity(bronze: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and a way to run independent Spark jobs side by side."""
+"""Session settings, and a way to run independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,25 +10,37 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings only affect speed and memory use; results are the same in any session.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default, this timestamp type has statistics that filters can skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with the recommended settings, overridden by ``settings``."""
-    merged = {"spark.sql.session.timeZone": "UTC", **RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Get or start a session for the library's jobs; ``settings`` override its defaults. Any session will do."""
+    return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Choose settings that suit partitioned tables, where the session has none. They never affect results."""
+    defaults = {
+        # List many folders in one task per core, not in one task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(8, spark.sparkContext.defaultParallelism),
+        # A small micro-batch still writes a file for each date, so it should not be merged into one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        # Coalesce small partitions and split skewed ones in cached plans too.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.events import FEEDS, Feed
+from tillhouse.storage.files import Files, literal_pattern
 
 _TRANSACTION_FIELDS = """
     customer_id bigint, customer_email string, customer_first_name string, customer_last_name string,
@@ -57,7 +58,7 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
     """Stream a folder or a single file. ``options`` are those of Spark's file source."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # Spark streams a plain path only if it is a folder; a pattern may match a file too.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(pattern)
+    if Files(spark, path).root_is_file():
+        # Spark streams a plain path only if it is a folder, but a pattern may match a file.
+        path = f"{literal_pattern(path[:-1])}[{path[-1]}]"
+    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)

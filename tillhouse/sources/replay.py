@@ -12,10 +12,14 @@ from tillhouse.storage.scratch import scratch_folder
 def in_arrival_order(rows: DataFrame, arrival: str, slices: int) -> list[DataFrame]:
     """Cut all rows into ``slices`` of similar size, oldest first, by a non-null time or sequence number.
 
-    Rows that arrived together stay together, so some slices may be empty.
+    Rows that arrived together stay together, so there may be fewer slices. Each is a range filter that
+    the scan can skip files by.
     """
-    slice_number = _slice_number(rows, arrival, slices)
-    return [rows.where(slice_number == number) for number in range(slices)]
+    parts = []
+    for cut in _cuts(rows, arrival, slices):
+        parts.append(rows.where(F.col(arrival) <= cut))
+        rows = rows.where(F.col(arrival) > cut)
+    return [*parts, rows]
 
 
 class Replay:
@@ -30,7 +34,7 @@ class Replay:
         self._schema = rows.schema
         self._slices = slices
         self._folder = scratch_folder(self._spark, "replay")
-        sliced = rows.withColumn("slice", _slice_number(rows, arrival, slices))
+        sliced = rows.withColumn("slice", _cuts_below(F.col(arrival), _cuts(rows, arrival, slices)))
         sliced.write.partitionBy("slice").parquet(f"{self._folder}/waiting")
 
     def stream(self) -> DataFrame:
@@ -46,15 +50,19 @@ class Replay:
             yield number
 
 
-def _slice_number(rows: DataFrame, arrival: str, slices: int) -> Column:
-    position = F.unix_micros(arrival) if dict(rows.dtypes)[arrival] == "timestamp" else F.col(arrival)
+def _cuts(rows: DataFrame, arrival: str, slices: int) -> list[Column]:
+    """The last arrival of each slice but the final one, ascending."""
+    is_time = dict(rows.dtypes)[arrival] == "timestamp"
     shares = [(number + 1) / slices for number in range(slices)]
-    ends = rows.agg(F.percentile_approx(position, shares, 10 * slices)).first()[0] or [None]
-
-    def bisect(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last) // 2
-        return F.when(position <= ends[middle], bisect(first, middle)).otherwise(bisect(middle + 1, last))
-
-    return bisect(0, len(ends) - 1)
+    quantiles = F.percentile_approx(F.unix_micros(arrival) if is_time else arrival, shares, 10 * slices)
+    cuts = [F.lit(end) for end in sorted(set(rows.agg(quantiles).first()[0] or []))[:-1]]
+    return [F.timestamp_micros(cut) for cut in cuts] if is_time else cuts
+
+
+def _cuts_below(arrival: Column, cuts: list[Column], passed: int = 0) -> Column:
+    """How many of the ascending ``cuts`` lie before ``arrival``, by bisection."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    later = _cuts_below(arrival, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(arrival > cuts[middle], later).otherwise(_cuts_below(arrival, cuts[:middle], passed))

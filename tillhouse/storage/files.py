@@ -1,6 +1,7 @@
 """The few file operations that Spark has no API for, done through its Hadoop client on any shared store."""
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,13 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._system.makeQualified(self._path(root)).toString()
 
+    def root_is_file(self) -> bool:
+        return self._system.isFile(self._path(self.root))
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._at(path))
 
@@ -30,6 +35,9 @@ class Files:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def modified_at(self, path: str) -> datetime:
+        return datetime.fromtimestamp(self._system.getFileStatus(self._at(path)).getModificationTime() / 1000, UTC)
+
     def usage(self, folder: str) -> tuple[int, int]:
         """Number and total bytes of the data files in a folder."""
         summary = self._system.getContentSummary(self._at(folder))
@@ -38,7 +46,7 @@ class Files:
     def read_text(self, path: str) -> str:
         source = self._system.open(self._at(path))
         try:
-            return bytes(source.readAllBytes()).decode()
+            return self._streams.toString(source, "UTF-8")
         finally:
             source.close()
 

@@ -15,7 +15,9 @@ import json
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from datetime import datetime
 from enum import StrEnum
+from itertools import takewhile
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,10 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 from tillhouse.storage.files import Files, literal_pattern
 
 VERSION_COLUMN = "table_version"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SNAPSHOT = "_snapshot.json"
+_STAGING = "_staging_"
 
 # A partition is known by its value as text. None is the null value, or all of an unpartitioned table.
 Partition = str | None
@@ -118,12 +123,12 @@ class Table:
             self._publish(_staging_folder(), Snapshot(0, schema.toNullable(), partition_by))
         return self
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The given version, by default the latest."""
-        found = self._files.last_name(f"{VERSION_COLUMN}=*" if version is None else _version_folder(version))
-        if found is None:
-            raise FileNotFoundError(f"No such table or version in {self.path}")
-        return Snapshot.from_json(self._files.read_text(f"{found}/_snapshot.json"))
+    def snapshot(self) -> Snapshot:
+        """The latest version."""
+        latest = self._files.last_name(f"{VERSION_COLUMN}=*")
+        if latest is None:
+            raise FileNotFoundError(f"There is no table in {self.path}")
+        return self._load(latest)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other folder is listed or read."""
@@ -189,6 +194,31 @@ class Table:
             snapshot = replace(snapshot, last_batch=batch, last_batch_partitions=partitions)
         self._publish(staging, snapshot)
 
+    def superseded(self, before: datetime) -> list[str]:
+        """Paths that have been no part of the table since ``before``, for the store's own tools to expire.
+
+        The library removes nothing, so that running readers keep their files. Choose a time before the start
+        of the longest read, and before the stop of any stream that follows this table and is not running.
+        """
+        files = self._files
+        paths = [name for name in files.names(f"{_STAGING}*") if files.modified_at(name) < before]
+        versions = files.names(f"{VERSION_COLUMN}=*")
+        settled = list(takewhile(lambda name: files.modified_at(f"{name}/{_SNAPSHOT}") < before, versions))
+        if settled:
+            then = self._load(settled.pop())
+            live = {folder.path for folder in then.folders}
+            data_folders = {path.partition("/")[0]: path.rpartition("/")[0] for path in live}
+            for version in settled:
+                if version not in data_folders:
+                    paths.append(version)
+                elif then.partition_by:
+                    written = files.names(f"{data_folders[version]}/{then.partition_by}=*")
+                    paths += sorted({f"{data_folders[version]}/{name}" for name in written} - live)
+        return [f"{self.path}/{path}" for path in paths]
+
+    def _load(self, version_folder: str) -> Snapshot:
+        return Snapshot.from_json(self._files.read_text(f"{version_folder}/{_SNAPSHOT}"))
+
     def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """Check the columns, and move the rows to this table's session by a union with no rows.
 
@@ -197,8 +227,8 @@ class Table:
         expected = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != expected:
             raise TypeError(f"{self.name} has the columns {expected}, not {dict(rows.dtypes)}")
-        no_rows = self.spark.range(0).select(*(F.lit(None).cast(t).alias(n) for n, t in expected.items()))
-        return no_rows.limit(0).unionByName(rows)
+        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in expected.items())
+        return self.spark.sql(f"SELECT {nulls} LIMIT 0").unionByName(rows)
 
     def _written_folders(self, staging: str, version: int, change: Change, column: str | None) -> list[Folder]:
         data = f"change_type={change}"
@@ -217,14 +247,14 @@ class Table:
         ]
 
     def _publish(self, staging: str, snapshot: Snapshot) -> None:
-        self._files.write_text(f"{staging}/_snapshot.json", snapshot.to_json())
+        self._files.write_text(f"{staging}/{_SNAPSHOT}", snapshot.to_json())
         self._files.rename(staging, _version_folder(snapshot.version))
 
 
 def parse_partition(folder_name: str) -> Partition:
     """The partition that a ``column=value`` folder holds."""
     value = folder_name.partition("=")[2]
-    return None if value == NULL_PARTITION else value
+    return None if value == _NULL_PARTITION else value
 
 
 def partitions_of(rows: DataFrame, column: str | None) -> set[Partition]:
@@ -246,4 +276,4 @@ def _version_folder(version: int) -> str:
 
 
 def _staging_folder() -> str:
-    return f"_staging_{uuid.uuid4().hex}"
+    return f"{_STAGING}{uuid.uuid4().hex}"

@@ -18,9 +18,9 @@ _COLUMNS = (*TRANSACTIONS.columns, "change_id")
 
 
 def store_target(lake: Lakehouse, transactions: DataFrame) -> Table:
-    """Start the table from transactions that have had no change."""
+    """Start the table from transactions that have had no change, unless it has been written before."""
     unchanged = transactions.withColumn("change_id", F.lit(None).cast("bigint"))
-    return lake.store(*CORRECTED, unchanged.select(*_COLUMNS), TRANSACTIONS.business_date)
+    return lake.store_once(*CORRECTED, unchanged.select(*_COLUMNS), TRANSACTIONS.business_date)
 
 
 def merge(lake: Lakehouse, updates: DataFrame, batch: Batch | None = None) -> None:

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import FEEDS, Feed
-from tillhouse.functions.times import WINDOW, micros, shifted
+from tillhouse.functions.times import WINDOW, micros, shifted, window_start
 from tillhouse.plans import activity, gold
-from tillhouse.plans.silver import WINDOW_DATE, WINDOW_START_SQL, named, window_date
-from tillhouse.session import side_by_side
+from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, WINDOW_START_SQL, named, window_date, window_end
 from tillhouse.sources.datasets import read_history
 from tillhouse.sources.replay import Replay
 from tillhouse.storage.lakehouse import GOLD, Lakehouse
-from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
+from tillhouse.streaming.runner import CATCH_UP, Schedule, start_stream, state_partitioning
 
 FINAL_WINDOWS = (GOLD, "final_windows")
 ALLOWED_LATENESS = timedelta(hours=1)
@@ -39,46 +38,56 @@ def start(
     bronze: Mapping[Feed, DataFrame],
     lateness: timedelta = ALLOWED_LATENESS,
     schedule: Schedule = CATCH_UP,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each customer window that all three feeds have, once all are ``lateness`` past its end.
 
     The streams must come in ``landed_at`` order. Each row is judged by its own ``landed_at``, so batch
     boundaries don't change the result and a sender's clock that runs ahead cannot close windows early.
+    After a restart, windows close again once every feed has had a new row.
     """
-    window = F.window("event_time", f"{micros(WINDOW)} microseconds")
+    window = F.window("clock", f"{micros(WINDOW)} microseconds")
     windows = (
         activity.stacked({feed: _on_time(feed, rows, lateness) for feed, rows in bronze.items()})
-        .groupBy("customer_id", window)
+        .groupBy("customer_id", window, window_start().alias("window_start"))
         .agg(*named(activity.measures() | activity.presence()))
         .where(activity.in_every_feed())
-        .selectExpr("customer_id", "window.start AS window_start", "window.end AS window_end", *gold.MEASURES)
-        .select("*", window_date())
+        .select(*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, window_date())
     )
     table = lake.table(*FINAL_WINDOWS).create_if_absent(windows.schema, WINDOW_DATE)
-    return start_stream(lake, "final_windows", windows, table.append, [table], schedule)
+    with state_partitioning(lake.spark, state_partitions):
+        return start_stream(lake, "final_windows", windows, table.append, [table], schedule)
 
 
-def verdict_counts(query: StreamingQuery) -> Counter[tuple[str, str]]:
-    """Rows per feed and verdict in the recent micro-batches of a stream from ``start``."""
-    counts: Counter[tuple[str, str]] = Counter()
-    for progress in query.recentProgress:
-        for feed, observed in progress.observedMetrics.items():
-            counts.update({(feed, verdict): observed[verdict] for verdict in VERDICTS})
-    return counts
+def verdict_counts(query: StreamingQuery) -> dict[int, Counter[tuple[str, str]]]:
+    """Rows per feed and verdict in each recent micro-batch of a stream from ``start``, by batch number."""
+    return {
+        progress.batchId: Counter(
+            {(feed, verdict): seen[verdict] for feed, seen in progress.observedMetrics.items() for verdict in VERDICTS}
+        )
+        for progress in query.recentProgress
+        if progress.numInputRows
+    }
 
 
 def catch_up(lake: Lakehouse, history: Mapping[Feed, DataFrame]) -> Counter[tuple[str, str]]:
     """Replay stored history in ``landed_at`` order into a new table; log and return the verdict counts."""
-    spark = lake.spark
-    slice_rows = _SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    slices = 1 + math.ceil(activity.stacked(history).count() / slice_rows)
-    replays = side_by_side(spark, lambda feed: Replay(_narrow(feed, history[feed]), "landed_at", slices), FEEDS)
-
-    counts: Counter[tuple[str, str]] = Counter()
-    for _ in zip(*(replay.deliveries() for replay in replays), strict=True):
-        query = start(lake, {feed: replay.stream() for feed, replay in zip(FEEDS, replays, strict=True)})
-        finish(query)
-        counts += verdict_counts(query)
+    cores = lake.spark.sparkContext.defaultParallelism
+    records = activity.stacked({feed: _narrow(feed, rows) for feed, rows in history.items()})
+    replay = Replay(records, "landed_at", slices=1 + math.ceil(records.count() / (cores * _SLICE_ROWS_PER_CORE)))
+    arriving = replay.stream()
+    streams = {feed: arriving.where(F.col("feed") == feed.name) for feed in FEEDS}
+
+    query = start(lake, streams, schedule=Schedule("0 seconds"), state_partitions=cores)
+    batches = {}
+    try:
+        for _ in replay.deliveries():
+            query.processAllAvailable()
+            batches |= verdict_counts(query)
+    finally:
+        query.stop()
+
+    counts = sum(batches.values(), Counter())
     left_out = {f"{feed} {verdict}": rows for (feed, verdict), rows in counts.items() if verdict != "kept"}
     _log.warning("%d rows were left out of the final windows: %s", sum(left_out.values()), left_out)
     return counts
@@ -116,7 +125,9 @@ def _on_time(feed: Feed, rows: DataFrame, lateness: timedelta) -> DataFrame:
         .withColumn("verdict", verdict)
         .observe(feed.name, *(F.count(F.when(F.col("verdict") == name, 1)).alias(name) for name in VERDICTS))
         .where("verdict = 'kept'")
-        .withWatermark("event_time", f"{micros(lateness)} microseconds")
+        # Spark's watermark starts at 1970 and would silently drop anything earlier.
+        .withColumn("clock", F.greatest("event_time", F.timestamp_micros(F.lit(0))))
+        .withWatermark("clock", f"{micros(lateness)} microseconds")
     )
 
 

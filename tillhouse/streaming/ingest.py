@@ -102,25 +102,24 @@ def start_deduplication(lake: Lakehouse, messages: DataFrame, schedule: Schedule
 def start_preview(
     lake: Lakehouse, messages: DataFrame, size: int = 100, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
-    """Keep a table of the ``size`` newest events. Only the messages that may enter it are decoded."""
+    """Keep the ``size`` newest messages for ``preview``. Each task passes on only its own newest."""
     envelopes = messages.select("message_id", "enqueued_at", "body")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(F.desc("enqueued_at"), F.desc("message_id")).limit(size)
-
-    def events(rows: DataFrame) -> DataFrame:
-        return decode(rows).select("message_id", "enqueued_at", *EVENT_COLUMNS)
-
-    table = lake.table(*LIVE_PREVIEW).create_if_absent(events(envelopes).schema)
+    table = lake.table(*LIVE_PREVIEW).create_if_absent(envelopes.schema)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         base = table.snapshot()
-        view = newest(table.scan(base, base.folders).unionByName(events(newest(rows))))
-        table.commit(base, Change.REWRITE, view, replaces=base.folders, batch=batch)
+        candidates = table.scan(base, base.folders).unionByName(rows)
+        newest = candidates.orderBy(F.desc("enqueued_at"), F.desc("message_id")).limit(size)
+        table.commit(base, Change.REWRITE, newest, replaces=base.folders, batch=batch)
 
     return start_stream(lake, "live_preview", envelopes, write, [table], schedule)
 
 
+def preview(lake: Lakehouse) -> DataFrame:
+    """The newest events on the bus. Only these few messages are ever decoded."""
+    return decode(lake.table(*LIVE_PREVIEW).read()).select("message_id", "enqueued_at", *EVENT_COLUMNS)
+
+
 def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus into flat, typed events: one row per message, however broken its body is."""
     return save_events(Lakehouse.scratch(spark), stream_table(spark, data_dir, "bus_messages"), "message_id")
@@ -157,7 +156,7 @@ def stream_live_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus into a live view of its 100 newest events and return the view."""
     lake = Lakehouse.scratch(spark)
     finish(start_preview(lake, stream_table(spark, data_dir, "bus_messages")))
-    return lake.table(*LIVE_PREVIEW).read()
+    return preview(lake)
 
 
 DECODED_EVENTS_SQL = f"SELECT message_id, {', '.join(EVENT_COLUMNS)} FROM ({DECODED_MESSAGES_SQL})"

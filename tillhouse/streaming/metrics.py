@@ -12,9 +12,11 @@ from tillhouse.events import FEEDS
 from tillhouse.session import side_by_side
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import Replay
+from tillhouse.storage.compaction import compact
 from tillhouse.storage.lakehouse import BRONZE, OPERATIONS, SILVER, Lakehouse
 from tillhouse.storage.table import Table
 from tillhouse.streaming import pipeline
+from tillhouse.streaming.runner import COMPACT_AFTER_COMMITS
 
 STREAM_PROGRESS = (OPERATIONS, "stream_progress")
 
@@ -24,7 +26,7 @@ _PROGRESS_COLUMNS = """
 
 
 def record_progress(lake: Lakehouse, queries: Iterable[StreamingQuery]) -> None:
-    """Add the recent micro-batches of the pipeline's streams to the progress table, with their tables' size.
+    """Add the new micro-batches of the pipeline's streams to the progress table, with their tables' size.
 
     Spark remembers 100 micro-batches per stream, so call this at least that often and when a run ends.
     """
@@ -38,7 +40,9 @@ def record_progress(lake: Lakehouse, queries: Iterable[StreamingQuery]) -> None:
             if "addBatch" in p.durationMs
         ]
     rows = lake.spark.createDataFrame(batches, _PROGRESS_COLUMNS)
-    lake.table(*STREAM_PROGRESS).create_if_absent(rows.schema).append(rows.repartition(1))
+    table = lake.table(*STREAM_PROGRESS).create_if_absent(rows.schema)
+    table.append(rows.join(table.read(), ["stream", "batch_id"], "left_anti").hint("rebalance"))
+    compact(table, min_folders=COMPACT_AFTER_COMMITS)
 
 
 def stream_report(lake: Lakehouse, messages: DataFrame) -> DataFrame:
@@ -48,8 +52,7 @@ def stream_report(lake: Lakehouse, messages: DataFrame) -> DataFrame:
     streams keep their state in their tables: ``state_rows`` and ``state_bytes`` are the size of those and
     ``state_bytes_per_batch`` is how fast it grows.
     """
-    recorded = lake.table(*STREAM_PROGRESS).read()
-    batches = recorded.groupBy(*recorded.drop("state_bytes").columns).agg(F.min("state_bytes").alias("size"))
+    batches = lake.table(*STREAM_PROGRESS).read()
     streams = batches.groupBy("stream").agg(
         F.count("*").alias("batches"),
         F.sum("input_rows").alias("input_rows"),
@@ -58,8 +61,8 @@ def stream_report(lake: Lakehouse, messages: DataFrame) -> DataFrame:
         F.max("duration_ms").alias("max_batch_ms"),
         F.max("started_at").alias("last_batch_at"),
         F.max("input_rows").alias("peak_backlog_rows"),
-        F.max_by("size", "batch_id").alias("state_bytes"),
-        F.regr_slope("size", "batch_id").alias("state_bytes_per_batch"),
+        F.max_by("state_bytes", "batch_id").alias("state_bytes"),
+        F.regr_slope("state_bytes", "batch_id").alias("state_bytes_per_batch"),
     )
 
     def measure(progress: tuple[str, int, int]) -> tuple[str, int, int]:

@@ -16,7 +16,7 @@ from tillhouse.sources.datasets import stream_table
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Batch, Change, partitions_of
-from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
+from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream, state_partitioning
 
 SLIDING_REVENUE = (GOLD, "sliding_revenue")
 LOG_COVERAGE = (SILVER, "log_coverage")
@@ -29,7 +29,7 @@ _PURCHASE_COLUMNS = ("customer_id", "transaction_id", "amount", "event_time")
 
 
 def start_sliding_revenue(
-    lake: Lakehouse, transactions: DataFrame, schedule: Schedule = CATCH_UP
+    lake: Lakehouse, transactions: DataFrame, schedule: Schedule = CATCH_UP, state_partitions: int | None = 8
 ) -> StreamingQuery:
     """Keep the revenue per transaction type in two-hour windows that start every half hour.
 
@@ -49,7 +49,8 @@ def start_sliding_revenue(
     def write(rows: DataFrame, batch: Batch) -> None:
         upsert(table, rows, ["transaction_type", "window_start"], batch, check_keys=False)
 
-    return start_stream(lake, "sliding_revenue", revenue, write, [table], schedule, output_mode="update")
+    with state_partitioning(lake.spark, state_partitions):
+        return start_stream(lake, "sliding_revenue", revenue, write, [table], schedule, output_mode="update")
 
 
 def start_unlogged(

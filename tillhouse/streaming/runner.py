@@ -4,10 +4,11 @@ Spark delivers a micro-batch at least once. Each table records the last batch it
 the rows, so a batch that is replayed after a stop has no effect.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import side_by_side
@@ -45,7 +46,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a stream whose micro-batches ``write`` puts into ``tables``.
 
-    After each micro-batch the tables are compacted where needed and brought up to date in the catalog.
+    The tables are registered now. After each micro-batch they are compacted where needed and their catalog
+    entries are brought up to date.
     """
     spark = lake.spark
 
@@ -55,6 +57,8 @@ def start_stream(
 
     def on_batch(arrived: DataFrame, number: int) -> None:
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        # In the stream's own session: a micro-batch is cached too briefly for compression to pay.
+        arrived.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         if all(table.snapshot().holds(batch) for table in tables):
             # Nothing is left to write, but Spark saves a stream's state only if the batch is computed.
             arrived.write.format("noop").mode("append").save()
@@ -64,6 +68,7 @@ def start_stream(
         if schedule.after_batch:
             schedule.after_batch(batch)
 
+    side_by_side(spark, catalog.register, tables)
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (
         rows.writeStream.queryName(f"{lake.schema_prefix}{name}")
@@ -74,6 +79,21 @@ def start_stream(
     )
 
 
+@contextmanager
+def state_partitioning(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give a stateful stream that first starts in this block that many state partitions, for good.
+
+    With None it gets the session's number of shuffle partitions, which adaptive execution cannot reduce.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
