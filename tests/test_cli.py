@@ -1,39 +1,77 @@
 """The command line, from a folder of JSON lines to served results."""
 
+from itertools import count
+
+import pytest
+
 from tests.comparison import assert_matches_sql
 from tillhouse.cli import main
-from tillhouse.plans import publishing, purchases
+from tillhouse.events import FEEDS
+from tillhouse.functions.wire import DECODED_MESSAGES_SQL
+from tillhouse.plans import audits, publishing, purchases, serving
 from tillhouse.sources.datasets import read_table
 
 
-def test_a_lakehouse_is_run_served_and_maintained(spark, awkward_dir, lake, tmp_path, capsys):
-    def command(*words):
-        main([*map(str, words), "--root", lake.root, "--schema-prefix", lake.schema_prefix])
+@pytest.fixture
+def command(lake):
+    return lambda *words: main([*map(str, words), "--root", lake.root, "--schema-prefix", lake.schema_prefix])
+
+
+@pytest.fixture
+def result(spark, command, tmp_path):
+    """Run a command and read the rows that it gives."""
+    numbers = count()
+
+    def run(*words):
+        folder = str(tmp_path / f"output-{next(numbers)}")
+        command(*words, "--output", folder)
+        return spark.read.parquet(folder)
 
-    def rows(name):
-        return spark.read.parquet(str(tmp_path / name))
+    return run
 
+
+def test_a_lakehouse_is_run_served_and_maintained(spark, awkward_dir, lake, command, result, tmp_path, capsys):
     outbox = read_table(spark, awkward_dir, "outbox_records")
     for _ in range(2):
         publishing.publish_to_folder(outbox, str(tmp_path / "landing"))
         command("run", "json-lines", tmp_path / "landing")
-    command("rollup", "--output", tmp_path / "before")
+    before = result("rollup")
     command("compact", "bronze", "logs")
     command("backfill", "logs", "2024-01-01", "2024-02-29")
-    command("rollup", "--output", tmp_path / "after")
-    command("customer", 7, "--output", tmp_path / "customer")
-    command("dates", "logs", "2024-01-14", "2024-01-14", "--output", tmp_path / "dates")
     command("export", tmp_path / "export")
     command("superseded", "bronze", "logs", "--hours", 0)
 
     enriched = spark.table(f"{lake.schema('gold')}.enriched")
-    assert set(rows("before").collect()) == set(rows("after").collect())
-    assert rows("customer").count() == enriched.where("customer_id = 7").count() > 0
-    assert rows("dates").count() == 2 * outbox.where("log_entry.log_date = '2024-01-14'").count() > 0
+    one_day = result("dates", "logs", "2024-01-14", "2024-01-14")
+    assert set(before.collect()) == set(result("rollup").collect())
+    assert result("customer", 7).count() == enriched.where("customer_id = 7").count() > 0
+    assert one_day.count() == 2 * outbox.where("log_entry.log_date = '2024-01-14'").count() > 0
     assert spark.read.json(str(tmp_path / "export")).count() == enriched.count()
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 
+def test_the_bus_continues_a_loaded_history(spark, awkward_dir, lake, command, result):
+    command("load", awkward_dir)
+    command("run", "capture", f"{awkward_dir}/bus_messages.parquet")
+    with pytest.raises(ValueError, match="fed by a stream"):
+        command("load", awkward_dir)
+
+    def with_bus(sql):
+        tables = (
+            f"raw_{feed.name} AS (FROM main.raw_{feed.name} "
+            f"UNION ALL BY NAME SELECT {', '.join(feed.columns)} FROM ({DECODED_MESSAGES_SQL}))"
+            for feed in FEEDS
+        )
+        return f"WITH {', '.join(tables)} FROM ({sql})"
+
+    assert_matches_sql(result("rollup"), with_bus(serving.CUSTOMER_ROLLUP_SQL), awkward_dir)
+    assert_matches_sql(result("report", "fanout"), with_bus(audits.FANOUT_SQL), awkward_dir)
+    assert result("verify", "transactions").isEmpty()
+    assert lake.table("bronze", "logs").read().where("landed_at IS NULL").isEmpty()
+    backlogs = {(row.stream.partition("_")[0], row.backlog_rows) for row in result("status").collect()}
+    assert backlogs == {("bronze", None), ("silver", 0), ("gold", 0)}
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert "top_customers_per_day: Rank the customers" in capsys.readouterr().out

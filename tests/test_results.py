@@ -3,7 +3,17 @@
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tillhouse.plans import activity, audits, customers, history, message_quality, publishing, purchases, serving
+from tillhouse.plans import (
+    activity,
+    audits,
+    customers,
+    errors,
+    history,
+    message_quality,
+    publishing,
+    purchases,
+    serving,
+)
 from tillhouse.plans import gold as gold_plan
 from tillhouse.plans import silver as silver_plan
 from tillhouse.streaming import bronze, corrections, final_windows, gold, ingest, monitors, pipeline, silver
@@ -35,7 +45,7 @@ EXPECTED = {
     customer_streams.stream_unusual_amounts: customer_streams.SCORED_PURCHASES_SQL,
     purchase_streams.stream_sliding_revenue: purchase_streams.SLIDING_REVENUE_SQL,
     purchase_streams.stream_unlogged_transactions: purchase_streams.UNLOGGED_SQL,
-    monitors.stream_error_rate_alerts: monitors.ERROR_RATES_SQL,
+    monitors.stream_error_rate_alerts: errors.ERROR_RATES_SQL,
     monitors.bus_partition_progress: monitors.PARTITION_PROGRESS_SQL,
     serving.serve_customer_rollup: serving.CUSTOMER_ROLLUP_SQL,
     serving.serve_gold_customer: serving.GOLD_CUSTOMER_SQL,
@@ -54,6 +64,7 @@ EXPECTED = {
     message_quality.event_rule_violations: message_quality.RULE_VIOLATIONS_SQL,
     audits.merge_batch_audit: audits.BATCH_AUDIT_SQL,
     audits.transaction_id_collisions: audits.ID_COLLISIONS_SQL,
+    audits.redelivered_revenue: audits.REDELIVERIES_SQL,
     audits.layer_reconciliation: audits.RECONCILIATION_SQL,
     audits.gold_fanout_audit: audits.FANOUT_SQL,
     audits.late_arrival_profile: audits.LATENESS_SQL,
@@ -67,6 +78,7 @@ EXPECTED = {
     purchases.top_customers_per_day: purchases.TOP_SPENDERS_SQL,
     purchases.transaction_log_outcomes: purchases.LOG_OUTCOMES_SQL,
     purchases.post_purchase_attribution: purchases.POST_ATTRIBUTION_SQL,
+    errors.error_incidents: errors.INCIDENTS_SQL,
 }
 
 

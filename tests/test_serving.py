@@ -92,3 +92,21 @@ def test_versions_delivered_twice_give_the_same_snapshot(spark, awkward_dir, lak
     changes.append(changes.read())
     snapshot = history.as_of(changes, TRANSACTIONS, utc("2024-02-01"))
     assert_matches_sql(snapshot, history.TRANSACTIONS_AS_OF_SQL, awkward_dir)
+
+
+def test_stale_days_are_found_and_a_backfill_clears_them(spark, dataset, lake):
+    def purchase(day, amount, customer=None):
+        return {"customer_id": customer, "transaction_id": 1, "amount": amount, "event_time": utc(f"2024-01-0{day}")}
+
+    right = [purchase(1, 5.0), purchase(1, None, customer=3), purchase(2, 5.0, customer=3), {"transaction_id": 1}]
+    earlier = [*right, purchase(2, 5.0), purchase(3, None), purchase(4, 5.0)]
+    later = [*right, purchase(2, 5.25), purchase(3, 0.0), purchase(3, None, customer=4)]
+    marked = [row | {"landed_at": landing} for landing, rows in enumerate((earlier, later)) for row in rows]
+    both = read_table(spark, dataset(raw_transactions=marked), "raw_transactions")
+    table = layers.store_silver(lake, TRANSACTIONS, both.where("unix_micros(landed_at) = 0"))
+    bronze = both.where("unix_micros(landed_at) = 1")
+
+    found = history.stale_days(table.read(), TRANSACTIONS, bronze).collect()
+    assert sorted((day.day, *counts) for day, *counts in found) == [(2, 0, 0, 1), (3, 1, 0, 1), (4, 0, 1, 0)]
+    history.backfill(table, TRANSACTIONS, bronze, date(2024, 1, 2), date(2024, 1, 4))
+    assert history.stale_days(table.read(), TRANSACTIONS, bronze).isEmpty()

@@ -4,25 +4,44 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import models, plans, streaming
-from tillhouse.events import FEEDS
-from tillhouse.plans import layers, serving
+from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
+from tillhouse.models import anomalies, segments
+from tillhouse.plans import activity, audits, customers, errors, history, layers, purchases, serving
 from tillhouse.plans.gold import ENRICHED
 from tillhouse.session import build_session
 from tillhouse.sources import bus
+from tillhouse.sources.datasets import read_history
 from tillhouse.storage import catalog, compaction
-from tillhouse.storage.lakehouse import BRONZE, GOLD, Lakehouse
+from tillhouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from tillhouse.streaming import metrics, pipeline
 
 Command = Callable[[argparse.Namespace], DataFrame | None]
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _RECORD_PROGRESS_SECONDS = 60
+_REPORTS: dict[str, Callable[[Mapping[Feed, DataFrame]], DataFrame]] = {
+    "reconciliation": audits.reconciliation,
+    "fanout": audits.fanout,
+    "lateness": audits.lateness,
+    "redeliveries": lambda bronze: audits.redeliveries(bronze[TRANSACTIONS]),
+    "revenue": lambda bronze: purchases.revenue(bronze[TRANSACTIONS]),
+    "outcomes": lambda bronze: purchases.log_outcomes(bronze[TRANSACTIONS], bronze[LOGS]),
+    "attribution": lambda bronze: purchases.post_attribution(bronze[TRANSACTIONS], bronze[POSTS]),
+    "incidents": lambda bronze: errors.incidents(bronze[LOGS], bronze[TRANSACTIONS]),
+    "activity": activity.all_activity,
+    "profiles": customers.profiles,
+    "identities": customers.identity_clusters,
+    "retention": customers.cohort_retention,
+    "active-customers": customers.active_customers,
+    "segments": segments.segment,
+    "anomalies": anomalies.most_unusual,
+}
 
 
 def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -37,6 +56,12 @@ def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
+def load(args: argparse.Namespace) -> None:
+    """Start a lakehouse from the history in a dataset. The run command then adds the bus to it."""
+    lake = _lakehouse(args)
+    layers.set_up(lake, read_history(lake.spark, args.data_dir))
+
+
 def run(args: argparse.Namespace) -> None:
     """Take the bus through bronze, silver and gold: what is waiting now, or all the time with --every."""
     lake = _lakehouse(args)
@@ -53,6 +78,11 @@ def run(args: argparse.Namespace) -> None:
             query.stop()
 
 
+def status(args: argparse.Namespace) -> DataFrame:
+    """Throughput, batch duration, backlog and state size of each stream, as last recorded."""
+    return metrics.stream_report(_lakehouse(args))
+
+
 def rollup(args: argparse.Namespace) -> DataFrame:
     """One summary row per customer from the gold table."""
     return serving.customer_rollup(_gold(args))
@@ -65,7 +95,7 @@ def customer(args: argparse.Namespace) -> DataFrame:
 
 def dates(args: argparse.Namespace) -> DataFrame:
     """The bronze rows of a feed in a range of business dates."""
-    return serving.date_range(_lakehouse(args).table(BRONZE, args.feed), args.first, args.last)
+    return _lakehouse(args).table(BRONZE, args.feed).read_days(args.first, args.last)
 
 
 def export(args: argparse.Namespace) -> None:
@@ -73,6 +103,18 @@ def export(args: argparse.Namespace) -> None:
     serving.export_documents(_gold(args), args.folder)
 
 
+def report(args: argparse.Namespace) -> DataFrame:
+    """Compute one report from the bronze tables."""
+    return _REPORTS[args.name](layers.read_bronze(_lakehouse(args)))
+
+
+def verify(args: argparse.Namespace) -> DataFrame:
+    """The days on which a silver table differs from bronze. Let the streams catch up first."""
+    lake = _lakehouse(args)
+    stored, source = (lake.table(layer, args.feed).read() for layer in (SILVER, BRONZE))
+    return history.stale_days(stored, _FEEDS[args.feed], source)
+
+
 def backfill(args: argparse.Namespace) -> None:
     """Rebuild a range of days of a silver table, and of gold, from bronze. Stop the streams first."""
     pipeline.backfill(_lakehouse(args), _FEEDS[args.feed], args.first, args.last)
@@ -139,15 +181,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
+    add(load, lake).add_argument("data_dir")
     running = add(run, lake)
     running.add_argument("source", choices=bus.SOURCES)
     running.add_argument("input", help="the source's folder or topic")
     running.add_argument("--option", type=_pair, action="append", default=[], help="a source option, as KEY=VALUE")
     running.add_argument("--every", help='keep running, with a micro-batch this often, such as "5 minutes"')
+    add(status, lake, rows)
     add(rollup, lake, rows)
     add(customer, lake, rows).add_argument("customer_id", type=int)
     add(dates, lake, day_range, rows)
     add(export, lake).add_argument("folder")
+    add(report, lake, rows).add_argument("name", choices=_REPORTS)
+    add(verify, lake, rows).add_argument("feed", choices=_FEEDS)
     add(backfill, lake, day_range)
     add(compact, lake, table)
     add(superseded, lake, table).add_argument("--hours", type=float, default=168, help="unused for this long")

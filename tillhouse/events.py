@@ -40,8 +40,8 @@ WIRE_KEYS = {field.name: field.wire_key for field in EVENT_FIELDS}
 class Feed:
     """One kind of record in an event, and the shape of its bronze and silver tables.
 
-    ``columns`` are kept in bronze, which is partitioned by ``business_date``. Silver groups by customer,
-    window and ``attributes``, and counts ``record_id`` into ``count_column``.
+    ``columns`` are the event fields kept in bronze, which is partitioned by ``business_date``. Silver groups
+    by customer, window and ``attributes``, and counts ``record_id`` into ``count_column``.
     """
 
     name: str
@@ -51,6 +51,11 @@ class Feed:
     record_id: str
     count_column: str
 
+    @property
+    def bronze_columns(self) -> tuple[str, ...]:
+        """The event fields and ``landed_at``, the time of the micro-batch that appended the row."""
+        return (*self.columns, "landed_at")
+
 
 TRANSACTIONS = Feed(
     name="transactions",

@@ -20,6 +20,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def duration(span: timedelta) -> str:
+    """``span`` as the text that Spark's windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def shifted(time: Column | str, span: timedelta) -> Column:
     """``time`` moved by exactly ``span``, whatever daylight saving does."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

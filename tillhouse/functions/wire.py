@@ -1,11 +1,11 @@
 """The wire format: one JSON object per event, read and written with Spark's own JSON functions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.events import EVENT_COLUMNS, EVENT_FIELDS, Field
+from tillhouse.events import EVENT_COLUMNS, EVENT_FIELDS, WIRE_KEYS, Field
 from tillhouse.functions.times import utc_iso
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -53,19 +53,25 @@ def decode(messages: DataFrame, columns: Iterable[str] = EVENT_COLUMNS) -> DataF
     )
 
 
-def wire_value(value: Column, name: str) -> Column:
-    """The value of the event column ``name`` as it is put into a message."""
-    return utc_iso(value) if name == "event_time" else value
+def encode(fields: Mapping[str, Column]) -> Column:
+    """The body of a message that holds exactly these event ``fields``, given by column name."""
+    members = {WIRE_KEYS[name]: utc_iso(value) if name == "event_time" else value for name, value in fields.items()}
+    return json_line(members)
 
 
-def json_line(members: dict[str, Column]) -> Column:
+def json_line(members: Mapping[str, Column]) -> Column:
     """One line of JSON: an object with exactly these members, nulls included."""
-    if not members:
-        return F.lit("{}")
     record = F.struct(*(value.alias(key) for key, value in members.items()))
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def json_union(lines: Iterable[Column]) -> Column:
+    """One object with the members of all non-null ``lines``, which each have some and share no key."""
+    # A line of JSON holds no line break, so these can only be the seams.
+    joined = F.replace(F.concat_ws("\n", *lines), F.lit("}\n{"), F.lit(","))
+    return F.regexp_replace(joined, r"\A\z", "{}")
+
+
 def _parsed_type(field: Field) -> str:
     """Dates and times are parsed as text, because Spark would accept forms that the wire format doesn't."""
     return "string" if field.data_type in ("date", "timestamp") else field.data_type

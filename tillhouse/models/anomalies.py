@@ -16,6 +16,9 @@ from tillhouse.storage.scratch import materialize
 # The gross amount counts refunds by their size, so a purchase and its refund don't look like no spend.
 FACTORS = ("gross_amount", "transaction_count", "log_count", "post_count")
 
+# The length of the list that a person is asked to go through. Every window is scored.
+REVIEW_PLACES = 500
+
 # Added to each variance, so that a factor which hardly ever varies cannot make the distance blow up.
 _VARIANCE_FLOOR = 1e-3
 
@@ -43,7 +46,7 @@ def with_anomaly_scores(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"anomaly_score": distance, "main_factor": largest["name"]})
 
 
-def most_unusual(bronze: Mapping[Feed, DataFrame], places: int) -> DataFrame:
+def most_unusual(bronze: Mapping[Feed, DataFrame], places: int = REVIEW_PLACES) -> DataFrame:
     """The ``places`` enriched windows with the highest scores, numbered by ``anomaly_rank`` from 1."""
     windows = activity.customer_windows(activity.timed_records(bronze), gross_amount=F.sum(F.abs("amount")))
     columns = (*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, "gross_amount")
@@ -54,6 +57,6 @@ def most_unusual(bronze: Mapping[Feed, DataFrame], places: int) -> DataFrame:
     return worst.select(F.row_number().over(Window.orderBy(*order)).alias("anomaly_rank"), "*")
 
 
-def customer_window_anomalies(spark: SparkSession, data_dir: str, places: int = 500) -> DataFrame:
+def customer_window_anomalies(spark: SparkSession, data_dir: str, places: int = REVIEW_PLACES) -> DataFrame:
     """Score every enriched customer window and rank the most unusual, for a person to look at."""
     return most_unusual(read_history(spark, data_dir), places)

@@ -1,39 +1,38 @@
 """Merge records that are held in struct columns, as one merges dictionaries."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def merged_fields(rows: DataFrame, records: Sequence[str]) -> dict[str, Column]:
-    """Every field of the structs ``records``, taken from the last non-null struct that has such a field."""
-    fields: dict[str, Column] = {}
-    for record in records:
-        for name, value in _fields(rows, record).items():
-            present = F.col(record).isNotNull()
-            fields[name] = F.when(present, value).otherwise(fields[name]) if name in fields else value
-    return fields
-
+class FieldGroup(NamedTuple):
+    """Fields that the same structs hold, so that a row has all of them, where ``present``, or none."""
 
-def for_present_fields(
-    rows: DataFrame, records: Sequence[str], build: Callable[[dict[str, Column]], Column]
-) -> Column:
-    """Apply ``build`` to the merged fields of only those structs that are not null in a row.
+    present: Column
+    values: dict[str, Column]
 
-    This is for results whose shape depends on the fields, such as a JSON object. The expression has one
-    branch for each combination of present structs, of which a row evaluates one.
-    """
 
-    def branch(remaining: Sequence[str], fields: dict[str, Column]) -> Column:
-        if not remaining:
-            return build(fields)
-        record, *rest = remaining
-        with_record = branch(rest, {**fields, **_fields(rows, record)})
-        return F.when(F.col(record).isNotNull(), with_record).otherwise(branch(rest, fields))
+def field_groups(rows: DataFrame, records: Sequence[str]) -> list[FieldGroup]:
+    """Every field of the structs ``records``, taken from the last non-null struct that has such a field."""
+    holders: dict[str, list[str]] = defaultdict(list)
+    for record in records:
+        for name in rows.schema[record].dataType.names:
+            holders[name].append(record)
 
-    return branch(records, {})
+    groups: dict[tuple[str, ...], dict[str, Column]] = defaultdict(dict)
+    for name, (first, *later) in holders.items():
+        value = F.col(first)[name]
+        for record in map(F.col, later):
+            value = F.when(record.isNotNull(), record[name]).otherwise(value)
+        groups[first, *later][name] = value
+    return [FieldGroup(reduce(or_, map(F.isnotnull, structs)), values) for structs, values in groups.items()]
 
 
-def _fields(rows: DataFrame, record: str) -> dict[str, Column]:
-    return {name: F.col(record)[name] for name in rows.schema[record].dataType.names}
+def merged_fields(rows: DataFrame, records: Sequence[str]) -> dict[str, Column]:
+    """The values of all ``field_groups`` by name. A field that no non-null struct has is null."""
+    return {name: value for group in field_groups(rows, records) for name, value in group.values.items()}

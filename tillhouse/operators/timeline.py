@@ -27,9 +27,7 @@ def asof_join(
     timeline = rows.unionByName(offered, allowMissingColumns=True).withColumn("_block", period_number(time, _BLOCK))
     is_row, matched = F.col("matched_time").isNull(), (value, "matched_time")
 
-    so_far = Window.partitionBy(key, "_block").orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
-    within = timeline.withColumns({f"_near_{name}": F.last(name, True).over(so_far) for name in matched})
-
+    # Each block with rows gets a copy of the last candidate before it. The copy has no time, so it sorts first.
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     block_start = F.timestamp_micros(F.col("_block") * micros(_BLOCK))
     carried = (
@@ -43,13 +41,14 @@ def asof_join(
         .where(F.col("_has_rows") & (shifted("matched_time", tolerance) >= block_start))
     )
 
-    latest = {name: F.coalesce(f"_near_{name}", name) for name in matched}
-    in_reach = shifted(latest["matched_time"], tolerance) >= F.col(time)
+    so_far = Window.partitionBy(key, "_block").orderBy(time, "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    in_reach = shifted("matched_time", tolerance) >= F.col(time)
     return (
-        within.where(is_row)
-        .drop(*matched)
-        .join(carried, [key, "_block"], "left")
-        .select(*rows.columns, *(F.when(in_reach, latest[name]).alias(name) for name in matched))
+        timeline.unionByName(carried, allowMissingColumns=True)
+        .withColumn("_is_row", is_row)
+        .withColumns({name: F.last(name, True).over(so_far) for name in matched})
+        .where("_is_row")
+        .select(*rows.columns, *(F.when(in_reach, F.col(name)).alias(name) for name in matched))
     )
 
 

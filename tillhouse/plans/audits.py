@@ -99,6 +99,27 @@ def id_collisions(transactions: DataFrame) -> DataFrame:
     )
 
 
+def redeliveries(transactions: DataFrame) -> DataFrame:
+    """Per business date, the rows that only repeat another in all nine fields and the amount that they add.
+
+    Silver counts every delivery, so this is how far its totals are too high. Rows without a transaction id
+    cannot be told from a second purchase and are never taken for repeats.
+    """
+    repeats = F.when(F.col("transaction_id").isNull(), 0).otherwise(F.col("count") - 1)
+    amount = F.col("amount").cast("double")
+    return (
+        transactions.groupBy(*TRANSACTIONS.columns)
+        .count()
+        .groupBy(TRANSACTIONS.business_date)
+        .agg(
+            F.sum("count").alias("delivered_rows"),
+            F.sum(repeats).alias("repeated_rows"),
+            F.sum(amount * F.col("count")).alias("delivered_amount"),
+            F.sum(amount * repeats).alias("repeated_amount"),
+        )
+    )
+
+
 def batch_audit(transactions: DataFrame, updates: DataFrame) -> DataFrame:
     """Per batch of changes, the keys that it would update and insert, and those that are null or ambiguous."""
     batch_keys = updates.groupBy("landed_at", "transaction_id").agg(
@@ -147,6 +168,11 @@ def transaction_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_collisions(read_table(spark, data_dir, "raw_transactions"))
 
 
+def redelivered_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per business date how much of the reported revenue comes from rows that were delivered again."""
+    return redeliveries(read_table(spark, data_dir, "raw_transactions"))
+
+
 def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each batch of corrections before it is merged."""
     transactions = read_table(spark, data_dir, "raw_transactions")
@@ -214,6 +240,15 @@ SELECT transaction_id, count(*) AS row_count, count(DISTINCT ({", ".join(TRANSAC
        count(DISTINCT customer_id) AS customers, if(variants = 1, 'redelivered', 'collision') AS kind
 FROM raw_transactions WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
 """
+REDELIVERIES_SQL = f"""
+SELECT last_transaction_date, count(*) AS delivered_rows, count(*) FILTER (is_repeat) AS repeated_rows,
+       sum(amount) AS delivered_amount, sum(amount::DOUBLE * is_repeat::INTEGER) AS repeated_amount
+FROM (
+    SELECT *, transaction_id IS NOT NULL
+              AND row_number() OVER (PARTITION BY {", ".join(TRANSACTIONS.columns)}) > 1 AS is_repeat
+    FROM raw_transactions)
+GROUP BY last_transaction_date
+"""
 BATCH_AUDIT_SQL = """
 WITH judged AS (
     SELECT *,

@@ -13,7 +13,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.ranks import with_rank_scores
 from tillhouse.operators.timeline import validity_periods
-from tillhouse.plans import activity
+from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import named
 from tillhouse.sources.datasets import read_history, read_table
 from tillhouse.storage.lakehouse import GOLD, Lakehouse
@@ -28,16 +28,21 @@ _SKETCH_PRECISION = 14
 
 
 def profiles(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row per customer: the latest email, names and pseudonym, each chosen separately, and true totals."""
+    """One row per customer: the latest email, names and pseudonym, each chosen separately, and true totals.
+
+    Spark sorts its input to pick a text, so the rows are first reduced to one per customer and spelling.
+    """
 
     def latest(name: str) -> Column:
-        return F.max(F.when(F.col(name) != "", F.struct("event_time", name)))[name].alias(name)
+        return F.max(F.when(F.col(name) != "", F.struct("last_seen", name)))[name].alias(name)
 
-    return _timed_rows(bronze).groupBy("customer_id").agg(
+    seen = {"first_seen": F.min("event_time"), "last_seen": F.max("event_time")}
+    spellings = _timed_rows(bronze).groupBy("customer_id", *_PROFILE_TEXTS).agg(*named(seen | activity.measures()))
+    return spellings.groupBy("customer_id").agg(
         *map(latest, _PROFILE_TEXTS),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        *named(activity.measures()),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *(F.sum(name).alias(name) for name in gold.MEASURES),
     )
 
 

@@ -1,8 +1,10 @@
 """How silver changes over time: its versions, its state at a past time, backfills and restatements."""
 
 from datetime import UTC, date, datetime, time
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.events import LOGS, POSTS, TRANSACTIONS, Feed
@@ -11,8 +13,7 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.upsert import newest_changes
 from tillhouse.plans import silver
 from tillhouse.plans.layers import store_silver
-from tillhouse.plans.serving import date_range
-from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_START_SQL, named
+from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, WINDOW_START_SQL, named
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
 from tillhouse.storage.table import Table
@@ -46,7 +47,7 @@ def store_versions(lake: Lakehouse, feed: Feed, rows: DataFrame) -> Table:
 
 def as_of(changes: Table, feed: Feed, moment: datetime) -> DataFrame:
     """Each group's latest version at or before ``moment``. A version stored twice changes nothing."""
-    landed = date_range(changes, date.min, moment.astimezone(UTC).date()).where(F.col("landed_at") <= moment)
+    landed = changes.read_days(date.min, moment.astimezone(UTC).date()).where(F.col("landed_at") <= moment)
     return landed.groupBy(*silver.group_columns(feed)).agg(
         *(F.max_by(name, "landed_at").alias(name) for name in silver.measures(feed)),
         F.max("landed_at").alias("last_landed_at"),
@@ -54,6 +55,29 @@ def as_of(changes: Table, feed: Feed, moment: datetime) -> DataFrame:
     )
 
 
+def stale_days(stored: DataFrame, feed: Feed, bronze: DataFrame) -> DataFrame:
+    """The days on which the ``stored`` silver rows differ from what bronze gives, and so need a backfill.
+
+    A group is missing from silver, surplus there, or outdated: held with another count or amount.
+    """
+    keys, measures = silver.group_columns(feed), silver.measures(feed)
+    both = silver.windowed(bronze).unionByName(stored, allowMissingColumns=True)
+    groups = both.groupBy(*keys).agg(
+        (F.count("event_time") > 0).cast("int").alias("wanted"),
+        F.count(WINDOW_DATE).alias("held"),
+        reduce(and_, (_agree(measure, F.sum(name)) for name, measure in measures.items())).alias("agrees"),
+    )
+    return (
+        groups.where("held <> wanted OR NOT agrees")
+        .groupBy(silver.window_date())
+        .agg(
+            F.count_if(F.col("held") < F.col("wanted")).alias("missing_groups"),
+            F.count_if(F.col("held") > F.col("wanted")).alias("surplus_groups"),
+            F.count_if(F.col("held") == F.col("wanted")).alias("outdated_groups"),
+        )
+    )
+
+
 def backfill(table: Table, feed: Feed, bronze: DataFrame, first_day: date, last_day: date) -> set[str]:
     """Rebuild a silver table's days from ``first_day`` to ``last_day`` and return them.
 
@@ -134,6 +158,11 @@ def silver_restate_after_updates(spark: SparkSession, data_dir: str) -> DataFram
     return restated_windows(transactions, read_table(spark, data_dir, "transaction_updates"))
 
 
+def _agree(first: Column, second: Column) -> Column:
+    """Whether two totals are equal but for the order in which they were added up."""
+    return F.coalesce(F.abs(first - second) <= 1e-6 + 1e-12 * F.abs(first), first.eqNullSafe(second))
+
+
 POST_VERSIONS_SQL = f"""
 WITH posts AS (SELECT *, {WINDOW_START_SQL} AS window_start FROM raw_posts WHERE event_time IS NOT NULL),
 commits AS (SELECT DISTINCT customer_id, customer_email, window_start, landed_at FROM posts)

@@ -20,7 +20,12 @@ SEVEN_TABLES = (*((layer, feed.name) for layer in (BRONZE, SILVER) for feed in F
 
 def store_bronze(lake: Lakehouse, feed: Feed, rows: DataFrame) -> Table:
     """Create or replace a feed's bronze table, partitioned by its business date."""
-    return lake.store(BRONZE, feed.name, rows.select(*feed.columns), feed.business_date)
+    return lake.store(BRONZE, feed.name, rows.select(*feed.bronze_columns), feed.business_date)
+
+
+def read_bronze(lake: Lakehouse) -> dict[Feed, DataFrame]:
+    """A lakehouse's bronze tables. Every report that takes stored history takes these as well."""
+    return {feed: lake.table(BRONZE, feed.name).read() for feed in FEEDS}
 
 
 def store_silver(lake: Lakehouse, feed: Feed, rows: DataFrame) -> Table:
@@ -29,7 +34,13 @@ def store_silver(lake: Lakehouse, feed: Feed, rows: DataFrame) -> Table:
 
 
 def set_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], with_gold: bool = True) -> None:
-    """Create the layer schemas, then fill and register the tables. A second run gives the same tables."""
+    """Create the layer schemas, then fill and register the tables. A second run gives the same tables.
+
+    The pipeline's streams can go on from here. Once they have, this is refused, since it would drop their rows.
+    """
+    for table in (lake.table(*name) for name in SEVEN_TABLES):
+        if table.exists() and table.snapshot().last_batch:
+            raise ValueError(f"{table.name} is fed by a stream; load the history into a new lakehouse")
     for layer in LAYERS:
         catalog.create_schema(lake.spark, lake.schema(layer), lake.folder(layer))
     if missing := {lake.schema(layer).lower() for layer in LAYERS} - set(catalog.list_schemas(lake.spark)):

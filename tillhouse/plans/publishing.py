@@ -1,12 +1,12 @@
 """The senders' side: turn the records in the outbox into events and JSON messages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.events import EVENT_COLUMNS, WIRE_KEYS
+from tillhouse.events import EVENT_COLUMNS
 from tillhouse.functions.times import utc_date, utc_iso
-from tillhouse.functions.wire import json_line, wire_value
-from tillhouse.operators.records import for_present_fields, merged_fields
+from tillhouse.functions.wire import encode, json_union
+from tillhouse.operators.records import field_groups, merged_fields
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.scratch import scratch_folder
 
@@ -22,14 +22,11 @@ def wide_events(outbox: DataFrame) -> DataFrame:
 
 def messages(outbox: DataFrame) -> DataFrame:
     """Each outbox row as a JSON ``body`` with its ``key_count``. An absent record adds no keys."""
-
-    def body(fields: dict[str, Column]) -> Column:
-        return json_line({WIRE_KEYS[name]: wire_value(value, name) for name, value in fields.items()})
-
+    groups = field_groups(outbox, RECORDS)
     return outbox.select(
         "record_id",
-        for_present_fields(outbox, RECORDS, lambda fields: F.lit(len(fields))).alias("key_count"),
-        for_present_fields(outbox, RECORDS, body).alias("body"),
+        sum(F.when(present, len(values)).otherwise(0) for present, values in groups).alias("key_count"),
+        json_union(F.when(present, encode(values)) for present, values in groups).alias("body"),
     )
 
 

@@ -45,12 +45,6 @@ def export_documents(enriched: DataFrame, folder: str) -> None:
     with_documents(enriched).select("document").write.text(folder)
 
 
-def date_range(table: Table, first: date, last: date) -> DataFrame:
-    """The rows of a date-partitioned table from ``first`` to ``last``; other partitions aren't even listed."""
-    dates = {folder.partition for folder in table.snapshot().folders if folder.partition}
-    return table.read({day for day in dates if first.isoformat() <= day <= last.isoformat()})
-
-
 def serve_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register the gold table, and read all of it by name."""
     table = _stored_gold(spark, data_dir)
@@ -93,8 +87,8 @@ def serve_transactions_date_range(
     spark: SparkSession, data_dir: str, first: date = date(2023, 11, 14), last: date = date(2024, 1, 14)
 ) -> DataFrame:
     """Store bronze transactions by business date and fetch those from ``first`` to ``last``."""
-    transactions = read_table(spark, data_dir, "raw_transactions")
-    return date_range(store_bronze(Lakehouse.scratch(spark), TRANSACTIONS, transactions), first, last)
+    table = store_bronze(Lakehouse.scratch(spark), TRANSACTIONS, read_table(spark, data_dir, "raw_transactions"))
+    return table.read_days(first, last).select(*TRANSACTIONS.columns)
 
 
 def serve_bronze_posts(

@@ -12,8 +12,6 @@ Result = TypeVar("Result")
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike Spark's default, this timestamp type has statistics that filters can skip row groups by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,6 +19,16 @@ _SESSION_DEFAULTS = {
     # Recording the Python call site of every column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_TABLE_DEFAULTS = {
+    # Unlike Spark's default, this timestamp type has statistics that filters can skip row groups by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small micro-batch still writes a file for each date, so it should not be merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # At Spark's 4 MB, the small files of old dates fill most tasks and one task gets all the recent dates.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Coalesce small partitions and split skewed ones in cached plans too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,14 +38,9 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
 
 def tune(spark: SparkSession) -> None:
     """Choose settings that suit partitioned tables, where the session has none. They never affect results."""
-    defaults = {
-        # List many folders in one task per core, not in one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(8, spark.sparkContext.defaultParallelism),
-        # A small micro-batch still writes a file for each date, so it should not be merged into one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-        # Coalesce small partitions and split skewed ones in cached plans too.
-        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    }
+    # List many folders in one task per core, not in one task per folder.
+    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
+    defaults = {**_TABLE_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import scratch_root
+from tillhouse.storage.scratch import is_scratch
 from tillhouse.storage.table import VERSION_COLUMN, Partition, Table, parse_partition
 
 
@@ -83,10 +83,9 @@ def register_folder(spark: SparkSession, name: str, path: str, schema: StructTyp
 
 def release_scratch_names(spark: SparkSession, names: Iterable[str]) -> None:
     """Unregister those of ``names`` that are external tables left by an earlier scratch lakehouse."""
-    scratch = Files(spark, scratch_root(spark)).root
     for name in filter(lambda candidate: spark.catalog.tableExists(_identifier(candidate)), names):
         entry = describe(spark, name)
-        if entry.is_external and unquote(entry.location).startswith(f"{unquote(scratch)}/"):
+        if entry.is_external and is_scratch(entry.location):
             spark.sql(f"DROP TABLE {_identifier(name)}")
 
 

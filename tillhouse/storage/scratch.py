@@ -1,5 +1,6 @@
 """Working folders on shared storage, for intermediate results that must outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}_{uuid.uuid4().hex[:12]}"
 
 
+def is_scratch(path: str) -> bool:
+    """Whether ``path`` lies in a folder that ``scratch_folder`` named, in this session or another."""
+    return re.search(r"/tillhouse/[a-z]+_[0-9a-f]{12}/", path) is not None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage, with their lineage cut."""
     folder = scratch_folder(rows.sparkSession, "rows")

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from enum import StrEnum
 from itertools import takewhile
 from typing import NamedTuple, Self
@@ -135,6 +135,12 @@ class Table:
         snapshot = self.snapshot()
         return self.scan(snapshot, snapshot.folders_of(partitions))
 
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows of a date-partitioned table from ``first`` to ``last``; other partitions aren't even listed."""
+        snapshot = self.snapshot()
+        dated = (folder for folder in snapshot.folders if folder.partition)
+        return self.scan(snapshot, [f for f in dated if first.isoformat() <= f.partition <= last.isoformat()])
+
     def scan(self, snapshot: Snapshot, folders: Iterable[Folder]) -> DataFrame:
         """The rows in some of a snapshot's folders."""
         paths = [f"{literal_pattern(self.path)}/{folder.path}" for folder in folders]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
@@ -19,19 +20,24 @@ from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 def start(
     lake: Lakehouse, messages: DataFrame, feeds: Sequence[Feed] = FEEDS, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
-    """Land messages in the bronze tables of ``feeds``. The bus is read and decoded once for all of them."""
+    """Land messages in the bronze tables of ``feeds``. The bus is read and decoded once for all of them.
+
+    A table that was loaded from stored history keeps its column types, which may be wider than the bus's.
+    """
     columns = list(dict.fromkeys(column for feed in feeds for column in feed.columns))
-    events = decode(messages, columns).select(columns)
-    tables = {feed: lake.table(BRONZE, feed.name) for feed in feeds}
-    for feed, table in tables.items():
-        table.create_if_absent(events.select(*feed.columns).schema, feed.business_date)
+    # In a stream this is the time in the checkpoint, so a replayed micro-batch gets the same one.
+    events = decode(messages, columns).select(*columns, F.current_timestamp().alias("landed_at"))
+    tables = [
+        lake.table(BRONZE, feed.name).create_if_absent(events.select(*feed.bronze_columns).schema, feed.business_date)
+        for feed in feeds
+    ]
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows) if len(feeds) > 1 else nullcontext():
-            side_by_side(lake.spark, lambda feed: tables[feed].append(rows.select(*feed.columns), batch), feeds)
+            side_by_side(lake.spark, lambda table: table.append(rows.to(table.snapshot().schema), batch), tables)
 
     name = "_".join([BRONZE, *(feed.name for feed in feeds)])
-    return start_stream(lake, name, events, write, list(tables.values()), schedule)
+    return start_stream(lake, name, events, write, tables, schedule)
 
 
 def stream_bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,7 @@ def stream_bronze_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     finish(start(lake, stream_table(spark, data_dir, "bus_messages"), [feed]))
-    return lake.table(BRONZE, feed.name).read()
+    return lake.table(BRONZE, feed.name).read().select(*feed.columns)
 
 
 LANDED_TRANSACTIONS_SQL = f"SELECT {', '.join(TRANSACTIONS.columns)} FROM ({DECODED_MESSAGES_SQL})"

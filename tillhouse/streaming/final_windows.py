@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import FEEDS, Feed
-from tillhouse.functions.times import WINDOW, micros, shifted, window_start
+from tillhouse.functions.times import WINDOW, duration, shifted, window_start
 from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, WINDOW_START_SQL, named, window_date, window_end
 from tillhouse.sources.datasets import read_history
@@ -46,7 +46,7 @@ def start(
     boundaries don't change the result and a sender's clock that runs ahead cannot close windows early.
     After a restart, windows close again once every feed has had a new row.
     """
-    window = F.window("clock", f"{micros(WINDOW)} microseconds")
+    window = F.window("clock", duration(WINDOW))
     windows = (
         activity.stacked({feed: _on_time(feed, rows, lateness) for feed, rows in bronze.items()})
         .groupBy("customer_id", window, window_start().alias("window_start"))
@@ -127,7 +127,7 @@ def _on_time(feed: Feed, rows: DataFrame, lateness: timedelta) -> DataFrame:
         .where("verdict = 'kept'")
         # Spark's watermark starts at 1970 and would silently drop anything earlier.
         .withColumn("clock", F.greatest("event_time", F.timestamp_micros(F.lit(0))))
-        .withWatermark("clock", f"{micros(lateness)} microseconds")
+        .withWatermark("clock", duration(lateness))
     )
 
 

@@ -13,8 +13,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import Replay
 from tillhouse.storage.compaction import compact
-from tillhouse.storage.lakehouse import BRONZE, OPERATIONS, SILVER, Lakehouse
-from tillhouse.storage.table import Table
+from tillhouse.storage.lakehouse import BRONZE, GOLD, OPERATIONS, SILVER, Lakehouse
 from tillhouse.streaming import pipeline
 from tillhouse.streaming.runner import COMPACT_AFTER_COMMITS
 
@@ -33,7 +32,8 @@ def record_progress(lake: Lakehouse, queries: Iterable[StreamingQuery]) -> None:
     batches = []
     for query in queries:
         stream = query.name.removeprefix(lake.schema_prefix)
-        size = sum(folder.total_bytes for table in _tables(lake, stream) for folder in table.snapshot().folders)
+        tables = [lake.table(*name) for name in _table_names(stream)]
+        size = sum(folder.total_bytes for table in tables for folder in table.snapshot().folders)
         batches += [
             (stream, p.batchId, datetime.fromisoformat(p.timestamp), p.numInputRows, p.batchDuration, size)
             for p in query.recentProgress
@@ -45,12 +45,13 @@ def record_progress(lake: Lakehouse, queries: Iterable[StreamingQuery]) -> None:
     compact(table, min_folders=COMPACT_AFTER_COMMITS)
 
 
-def stream_report(lake: Lakehouse, messages: DataFrame) -> DataFrame:
-    """One row per recorded stream. ``messages`` is all that the bus has carried, as a batch.
+def stream_report(lake: Lakehouse, messages: DataFrame | None = None) -> DataFrame:
+    """One row per recorded stream.
 
-    ``backlog_rows`` is waiting now and ``peak_backlog_rows`` is the most that one micro-batch found. The
-    streams keep their state in their tables: ``state_rows`` and ``state_bytes`` are the size of those and
-    ``state_bytes_per_batch`` is how fast it grows.
+    ``backlog_rows`` is waiting now and ``peak_backlog_rows`` is the most that one micro-batch found. Bronze's
+    backlog is null without ``messages``: all that the bus has carried, as a batch. The streams keep their state
+    in their tables: ``state_rows`` and ``state_bytes`` are the size of those and ``state_bytes_per_batch`` is
+    how fast it grows.
     """
     batches = lake.table(*STREAM_PROGRESS).read()
     streams = batches.groupBy("stream").agg(
@@ -64,21 +65,20 @@ def stream_report(lake: Lakehouse, messages: DataFrame) -> DataFrame:
         F.max_by("state_bytes", "batch_id").alias("state_bytes"),
         F.regr_slope("state_bytes", "batch_id").alias("state_bytes_per_batch"),
     )
+    positions = streams.select("stream", "input_rows", F.unix_micros("last_batch_at")).collect()
+    landed = {name: rows for stream, rows, _ in positions for name in _table_names(stream)}
+    sent = None if messages is None else messages.count()
 
-    def measure(progress: tuple[str, int, int]) -> tuple[str, int, int]:
-        stream, rows_read, last_batch_micros = progress
+    def measure(position: tuple[str, int, int]) -> tuple[str, int | None, int]:
+        stream, rows_read, last_batch_micros = position
         layer, _, feed_name = stream.partition("_")
-        if layer == BRONZE:
-            backlog = messages.count() - rows_read
-        elif layer == SILVER:
-            backlog = lake.table(BRONZE, feed_name).read().count() - rows_read
+        if layer == GOLD:
+            backlog = _silver_rows_since(lake, last_batch_micros)
         else:
-            written = F.unix_micros("_metadata.file_modification_time").alias("written")
-            files = [lake.table(SILVER, feed.name).read().select(written) for feed in FEEDS]
-            backlog = reduce(DataFrame.union, files).where(F.col("written") > last_batch_micros).count()
-        return stream, backlog, sum(table.read().count() for table in _tables(lake, stream))
+            offered = sent if layer == BRONZE else landed.get((BRONZE, feed_name))
+            backlog = None if offered is None else offered - rows_read
+        return stream, backlog, sum(lake.table(*name).read().count() for name in _table_names(stream))
 
-    positions = streams.select("stream", "input_rows", F.unix_micros("last_batch_at")).collect()
     sizes = side_by_side(lake.spark, measure, positions)
     measured = lake.spark.createDataFrame(sizes, "stream string, backlog_rows bigint, state_rows bigint")
     return streams.join(measured, "stream")
@@ -93,7 +93,13 @@ def stream_run_metrics(spark: SparkSession, data_dir: str, deliveries: int = 2)
     return stream_report(lake, messages)
 
 
-def _tables(lake: Lakehouse, stream: str) -> list[Table]:
+def _table_names(stream: str) -> list[tuple[str, str]]:
     """A pipeline stream is named after its layer and the tables that it writes there."""
     layer, *names = stream.split("_")
-    return [lake.table(layer, name) for name in names]
+    return [(layer, name) for name in names]
+
+
+def _silver_rows_since(lake: Lakehouse, micros: int) -> int:
+    written = F.unix_micros("_metadata.file_modification_time").alias("written")
+    files = [lake.table(SILVER, feed.name).read().select(written) for feed in FEEDS]
+    return reduce(DataFrame.union, files).where(F.col("written") > micros).count()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import utc_month
-from tillhouse.functions.values import has_status
 from tillhouse.operators.upsert import accumulate, upsert
-from tillhouse.plans.silver import WINDOW_DATE, WINDOW_START_SQL, window_date, windowed
+from tillhouse.plans import errors
+from tillhouse.plans.silver import WINDOW_DATE, window_date
 from tillhouse.sources.datasets import stream_table
 from tillhouse.storage.lakehouse import OPERATIONS, Lakehouse
 from tillhouse.storage.table import Batch, Change
@@ -18,15 +18,10 @@ ERROR_RATES = (OPERATIONS, "error_rates")
 FREQUENT_CUSTOMERS = (OPERATIONS, "frequent_customers")
 BUS_SEQUENCES = (OPERATIONS, "bus_sequences")
 
-# A window raises an alert with at least this many errors, if they are at least this share of its lines.
-ALERT_ERRORS = 3
-ALERT_SHARE = 0.25
-
 # A customer is heavy from this share of all log rows. Counts may be short by the second share.
 HEAVY_SHARE = 0.005
 COUNT_ERROR = 0.0005
 
-_LINE_COUNTS = ("log_lines", "error_lines", "warning_lines")
 _SEQUENCE_MEASURES = {
     "messages": F.sum,
     "first_sequence": F.min,
@@ -47,7 +42,7 @@ def start_error_rates(lake: Lakehouse, logs: DataFrame, schedule: Schedule = CAT
     rates = lake.table(*ERROR_RATES).create_if_absent(_rates(tallies.read(())).schema, "window_month")
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        accumulate(tallies, _tallies(rows), dict.fromkeys(_LINE_COUNTS, F.sum), batch)
+        accumulate(tallies, _tallies(rows), dict.fromkeys(errors.LINE_COUNTS, F.sum), batch)
         touched = tallies.read(tallies.snapshot().last_batch_partitions)
         upsert(rates, _rates(touched), ["window_start"], batch, check_keys=False)
 
@@ -152,26 +147,11 @@ def bus_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tallies(lines: DataFrame) -> DataFrame:
-    affected = F.when(has_status("ERROR"), F.col("customer_id")).alias("affected_customer")
-    tallies = windowed(lines).groupBy("window_start", affected).agg(
-        F.count("*").alias("log_lines"),
-        F.count_if(has_status("ERROR")).alias("error_lines"),
-        F.count_if(has_status("WARNING")).alias("warning_lines"),
-    )
-    return tallies.select("*", window_date())
+    return errors.tallies(lines).select("*", window_date())
 
 
 def _rates(tallies: DataFrame) -> DataFrame:
-    return (
-        tallies.groupBy("window_start")
-        .agg(
-            *(F.sum(name).alias(name) for name in _LINE_COUNTS),
-            (F.sum("error_lines") / F.sum("log_lines")).alias("error_share"),
-            F.count("affected_customer").alias("affected_customers"),
-        )
-        .withColumn("alert", (F.col("error_lines") >= ALERT_ERRORS) & (F.col("error_share") >= ALERT_SHARE))
-        .withColumn("window_month", utc_month("window_start"))
-    )
+    return errors.rates(tallies).withColumn("window_month", utc_month("window_start"))
 
 
 def _blocks(marks: DataFrame) -> DataFrame:
@@ -179,15 +159,6 @@ def _blocks(marks: DataFrame) -> DataFrame:
     return marks.groupBy("bus_partition", "block").agg(*(fold(name).alias(name) for name, fold in measures.items()))
 
 
-ERROR_RATES_SQL = f"""
-SELECT {WINDOW_START_SQL} AS window_start, count(*) AS log_lines,
-       count(*) FILTER (status = 'ERROR') AS error_lines, count(*) FILTER (status = 'WARNING') AS warning_lines,
-       error_lines / log_lines AS error_share,
-       count(DISTINCT customer_id) FILTER (status = 'ERROR') AS affected_customers,
-       error_lines >= 3 AND 4 * error_lines >= log_lines AS alert
-FROM (SELECT *, upper(trim(log_status, ' ')) AS status FROM raw_logs WHERE event_time IS NOT NULL)
-GROUP BY window_start
-"""
 PARTITION_PROGRESS_SQL = """
 SELECT bus_partition, count(*) AS messages, min(sequence_number) AS first_sequence,
        max(sequence_number) AS last_sequence,

@@ -1,7 +1,8 @@
 """The whole flow: bus, three bronze tables, three silver tables, gold."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import reduce
 from itertools import islice
 
 from pyspark.errors import StreamingQueryException
@@ -81,10 +82,7 @@ def stored_counts(lake: Lakehouse) -> DataFrame:
         return lake.table(layer, feed.name).read().agg(*labels, F.count("*").alias("row_count"), ids.alias("id_count"))
 
     tables = [(layer, feed) for layer in (BRONZE, SILVER) for feed in FEEDS]
-    first, *others = side_by_side(lake.spark, lambda table: counts(*table), tables)
-    for other in others:
-        first = first.union(other)
-    return first
+    return reduce(DataFrame.union, side_by_side(lake.spark, lambda table: counts(*table), tables))
 
 
 def lakehouse_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -108,9 +106,15 @@ def _layers(
     lake: Lakehouse, messages: DataFrame, schedule: Schedule, shared_ingest: bool
 ) -> Iterator[list[StreamingQuery]]:
     """Start the streams of bronze, silver and gold, each layer only when it is asked for."""
-    ingests = [FEEDS] if shared_ingest else [[feed] for feed in FEEDS]
-    yield [bronze.start(lake, messages, feeds, schedule) for feeds in ingests]
-    yield [silver.start(lake, feed, lake.table(BRONZE, feed.name).stream(), schedule) for feed in FEEDS]
+
+    def land(feeds: Sequence[Feed]) -> StreamingQuery:
+        return bronze.start(lake, messages, feeds, schedule)
+
+    def refine(feed: Feed) -> StreamingQuery:
+        return silver.start(lake, feed, lake.table(BRONZE, feed.name).stream(), schedule)
+
+    yield side_by_side(lake.spark, land, [FEEDS] if shared_ingest else [[feed] for feed in FEEDS])
+    yield side_by_side(lake.spark, refine, FEEDS)
     yield [gold.start_enriched(lake, schedule)]
 
 
