@@ -4,12 +4,16 @@ from itertools import count
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 from tillhouse.cli import main
 from tillhouse.events import FEEDS
 from tillhouse.functions.wire import DECODED_MESSAGES_SQL
-from tillhouse.plans import audits, publishing, purchases, serving
+from tillhouse.jobs import BRONZE_STREAMS, BUS_STREAMS
+from tillhouse.plans import audits, corrections, errors, purchases, serving
 from tillhouse.sources.datasets import read_table
+from tillhouse.storage.table import Table
+from tillhouse.streaming import customers, final_windows, gold, ingest, monitors
+from tillhouse.streaming import purchases as purchase_streams
 
 
 @pytest.fixture
@@ -33,7 +37,7 @@ def result(spark, command, tmp_path):
 def test_a_lakehouse_is_run_served_and_maintained(spark, awkward_dir, lake, command, result, tmp_path, capsys):
     outbox = read_table(spark, awkward_dir, "outbox_records")
     for _ in range(2):
-        publishing.publish_to_folder(outbox, str(tmp_path / "landing"))
+        main(["publish", awkward_dir, str(tmp_path / "landing")])
         command("run", "json-lines", tmp_path / "landing")
     before = result("rollup")
     command("compact", "bronze", "logs")
@@ -72,6 +76,51 @@ def test_the_bus_continues_a_loaded_history(spark, awkward_dir, lake, command, r
     assert backlogs == {("bronze", None), ("silver", 0), ("gold", 0)}
 
 
+def test_side_streams_see_a_history_that_was_loaded_twice_once(awkward_dir, command, result):
+    expected = {
+        "conformed": gold.CONFORMED_SQL,
+        "final-windows": final_windows.FINAL_WINDOWS_SQL,
+        "left-out": final_windows.VERDICT_COUNTS_SQL,
+        "sessions": customers.SESSIONS_SQL,
+        "sliding-revenue": purchase_streams.SLIDING_REVENUE_SQL,
+        "unlogged": purchase_streams.UNLOGGED_SQL,
+        "error-rates": errors.ERROR_RATES_SQL,
+        "heavy-customers": monitors.LOG_ROWS_PER_CUSTOMER_SQL,
+    }
+    for _ in range(2):
+        command("load", awkward_dir)
+    for name in BRONZE_STREAMS:
+        rows = result("follow", name).drop("window_date", "window_month", "event_date")
+        assert_matches_sql(rows, expected[name], awkward_dir)
+
+
+def test_no_new_stream_starts_on_a_table_whose_first_versions_are_gone(awkward_dir, command, monkeypatch):
+    command("load", awkward_dir)
+    monkeypatch.setattr(Table, "has_all_versions", lambda _: False)
+    with pytest.raises(ValueError, match="would miss their rows"):
+        command("follow", "sessions")
+
+
+def test_side_streams_watch_the_bus(awkward_dir, result):
+    expected = {
+        "quarantine": ingest.QUARANTINE_SQL,
+        "unique-messages": ingest.UNIQUE_MESSAGES_SQL,
+        "preview": ingest.LIVE_PREVIEW_SQL,
+        "progress": monitors.PARTITION_PROGRESS_SQL,
+    }
+    for name in BUS_STREAMS:
+        rows = result("watch", name, "capture", f"{awkward_dir}/bus_messages.parquet")
+        assert_matches_sql(rows.select(run_sql(expected[name], awkward_dir).column_names), expected[name], awkward_dir)
+
+
+def test_corrections_are_merged_into_a_copy_of_bronze(awkward_dir, command, result):
+    command("load", awkward_dir)
+    for _ in range(2):
+        command("correct", awkward_dir)
+    merged = result("show", *corrections.CORRECTED).drop("event_date")
+    assert_matches_sql(merged, corrections.MERGED_TRANSACTIONS_SQL, awkward_dir)
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert "top_customers_per_day: Rank the customers" in capsys.readouterr().out

@@ -139,3 +139,19 @@ def test_planted_anomalies_rank_first_and_are_explained(spark, dataset):
     assert {row.customer_id for row in ranked[:2]} == {1, 2}
     assert 3 not in {row.customer_id for row in ranked}
     assert {row.customer_id: row.main_factor for row in ranked}[2] == "gross_amount"
+
+
+def test_a_busy_customer_is_judged_by_their_own_habits(spark, dataset):
+    draw = random.Random(0)
+    sizes = {(customer, 0): draw.randint(1, 3) for customer in range(10, 300)}
+    sizes |= {(7, hour): draw.randint(30, 50) for hour in range(1, 60)} | {(7, 0): 2, (1, 0): 40}
+    rows = [
+        {"customer_id": customer, "event_time": utc("2024-01-01") + timedelta(hours=hour)}
+        | {"transaction_id": 1, "log_id": 1, "post_id": 1, "amount": draw.uniform(20, 80)}
+        for (customer, hour), size in sizes.items()
+        for _ in range(size)
+    ]
+    data_dir = dataset(raw_transactions=rows, raw_logs=rows, raw_posts=rows)
+    ranked = anomalies.customer_window_anomalies(spark, data_dir).collect()
+    assert len(ranked) == len(sizes)
+    assert {(row.customer_id, row.log_count) for row in ranked if row.is_unusual} == {(7, 2), (1, 40)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.samples import utc
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.ranks import with_rank_scores
+from tillhouse.operators.ranks import with_rank, with_rank_scores
 from tillhouse.operators.repeat import repeat_rows
 from tillhouse.operators.timeline import asof_join, validity_periods
 
@@ -66,6 +66,14 @@ def test_rank_scores_are_exact(spark, count):
     assert tuples(with_rank_scores(rows, {"score": F.col("value")}, levels=5)) == expected
 
 
+def test_ranks_are_exact_and_shared_by_equal_values(spark):
+    draw = random.Random(0)
+    values = [draw.choice([0, draw.randint(-3, 3), draw.randint(-(2**18), 2**18)]) for _ in range(500)]
+    expected = Counter((value, 1 + sum(other < value for other in values)) for value in values)
+    rows = spark.createDataFrame([(value,) for value in values], "value bigint")
+    assert tuples(with_rank(rows, "rank", F.col("value"))) == expected
+
+
 def test_components_of_a_shuffled_chain_stars_and_random_links(spark):
     draw = random.Random(0)
     edges = list(pairwise(draw.sample(range(-100, 100), 200)))

@@ -14,6 +14,7 @@ from tillhouse.plans import (
     purchases,
     serving,
 )
+from tillhouse.plans import corrections as correction_plan
 from tillhouse.plans import gold as gold_plan
 from tillhouse.plans import silver as silver_plan
 from tillhouse.streaming import bronze, corrections, final_windows, gold, ingest, monitors, pipeline, silver
@@ -38,8 +39,8 @@ EXPECTED = {
     gold.stream_gold_conformed: gold.CONFORMED_SQL,
     final_windows.stream_gold_bounded_lateness: final_windows.FINAL_WINDOWS_SQL,
     final_windows.stream_gold_left_out: final_windows.VERDICT_COUNTS_SQL,
-    corrections.stream_merge_transactions: history.MERGED_TRANSACTIONS_SQL,
-    corrections.merge_create_if_absent: history.NEWEST_CHANGES_SQL,
+    corrections.stream_merge_transactions: correction_plan.MERGED_TRANSACTIONS_SQL,
+    correction_plan.merge_create_if_absent: correction_plan.NEWEST_CHANGES_SQL,
     customer_streams.stream_history_plus_live_totals: customer_streams.CUSTOMER_TOTALS_SQL,
     customer_streams.stream_customer_sessions: customer_streams.SESSIONS_SQL,
     customer_streams.stream_unusual_amounts: customer_streams.SCORED_PURCHASES_SQL,
@@ -58,11 +59,11 @@ EXPECTED = {
     history.silver_backfill_overwrite: history.BACKFILLED_LOGS_SQL,
     history.silver_change_feed: history.POST_VERSIONS_SQL,
     history.silver_snapshot_as_of: history.TRANSACTIONS_AS_OF_SQL,
-    history.silver_restate_after_updates: history.RESTATED_WINDOWS_SQL,
+    correction_plan.silver_restate_after_updates: correction_plan.RESTATED_WINDOWS_SQL,
     message_quality.ingest_field_quality: message_quality.FIELD_QUALITY_SQL,
     message_quality.ingest_schema_drift: message_quality.SCHEMA_DRIFT_SQL,
     message_quality.event_rule_violations: message_quality.RULE_VIOLATIONS_SQL,
-    audits.merge_batch_audit: audits.BATCH_AUDIT_SQL,
+    correction_plan.merge_batch_audit: correction_plan.BATCH_AUDIT_SQL,
     audits.transaction_id_collisions: audits.ID_COLLISIONS_SQL,
     audits.redelivered_revenue: audits.REDELIVERIES_SQL,
     audits.layer_reconciliation: audits.RECONCILIATION_SQL,

@@ -5,14 +5,16 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import message, utc
+from tests.test_stream_recovery import crash_after_one_commit
 from tillhouse.events import FEEDS, LOGS
 from tillhouse.plans import layers, serving
 from tillhouse.sources import bus
-from tillhouse.sources.datasets import read_table, stream_history, stream_table
+from tillhouse.sources.datasets import read_history, read_table, stream_history, stream_table
 from tillhouse.sources.replay import Replay, in_arrival_order
 from tillhouse.streaming import bronze, final_windows, ingest, metrics, monitors, pipeline
 from tillhouse.streaming.runner import COMPACT_AFTER_COMMITS, finish, start_stream
@@ -75,7 +77,7 @@ def test_final_windows_are_written_once_and_forgotten(spark, dataset, lake):
         rows = [{"customer_id": 1, "event_time": utc(time), "landed_at": utc(landed_at)} for time in event_times]
         data_dir = dataset(**{f"raw_{feed.name}": [row | {feed.record_id: 1} for row in rows] for feed in FEEDS})
         query = final_windows.start(lake, stream_history(spark, data_dir))
-        finish(query)
+        finish(query, final_windows.start_verdict_counts(lake, stream_history(spark, data_dir)))
         final = lake.table(*final_windows.FINAL_WINDOWS).read().drop("window_date")
         assert_matches_sql(final, final_windows.FINAL_WINDOWS_SQL, data_dir)
         return query, final.count()
@@ -85,7 +87,18 @@ def test_final_windows_are_written_once_and_forgotten(spark, dataset, lake):
     query, final_count = deliver("2024-01-01 11:30", "2024-01-01 11:30", "2024-01-01 10:10")
     assert final_count == 1
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert [counts["logs", "too_late"] for counts in final_windows.verdict_counts(query).values()] == [1]
+    counts = final_windows.left_out(lake.table(*final_windows.VERDICT_COUNTS).read())
+    assert sorted(counts.collect()) == sorted((feed.name, 4, 0, 0, 1, 1) for feed in FEEDS)
+
+
+def test_a_backlog_of_final_windows_is_resumed_after_a_crash(spark, small_dir, lake, monkeypatch):
+    history = read_history(spark, small_dir)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up by the test"):
+        crash_after_one_commit(patch)
+        final_windows.catch_up(lake, history)
+    final_windows.catch_up(lake, history)
+    final = lake.table(*final_windows.FINAL_WINDOWS).read().drop("window_date")
+    assert_matches_sql(final, final_windows.FINAL_WINDOWS_SQL, small_dir)
 
 
 def test_a_feed_that_is_replayed_in_one_go_still_moves_the_horizon(spark, dataset):
@@ -119,7 +132,8 @@ def test_heavy_customers_are_within_bounds_in_any_order(spark, dataset, lake, or
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, awkward_dir, lake):
     logs = read_table(spark, awkward_dir, "raw_logs")
-    replay, table = Replay(logs, "landed_at", slices=3), lake.table("bronze", "logs").create_if_absent(logs.schema)
+    replay = Replay(logs, "landed_at", slices=3, folder=lake.folder("replay"))
+    table = lake.table("bronze", "logs").create_if_absent(logs.schema)
     arrivals, sizes = sorted(row["landed_at"] for row in rows_of(logs)), []
     for _ in replay.deliveries():
         finish(start_stream(lake, "copy", replay.stream(), table.append, [table]))
@@ -130,6 +144,24 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, awkward_dir, lake)
     assert sizes == [part.count() for part in in_arrival_order(logs, "landed_at", 3)]
 
 
+def test_a_replay_goes_on_with_the_slices_of_an_earlier_one(spark, lake):
+    numbers, folder = spark.range(1000), lake.folder("replay")
+    next(Replay(numbers, "id", 12, folder).deliveries())
+    assert list(Replay(numbers, "id", 2, folder).deliveries()) == list(range(12))
+    delivered = spark.read.parquet(f"{folder}/delivered-*")
+    assert sorted(row.id for row in delivered.collect()) == list(range(1000))
+    assert len(delivered.inputFiles()) == 12
+
+
+def test_a_backlog_on_the_bus_is_taken_in_bounded_batches(spark, dataset, lake, monkeypatch):
+    monkeypatch.setattr(bus, "_BATCH_BYTES_PER_TASK", 1)
+    for number in range(3):
+        data_dir = dataset(bus_messages=[message(number, {"logID": number})])
+    query = bronze.start(lake, bus.from_dataset(spark, data_dir), [LOGS])
+    finish(query)
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+
+
 def test_the_report_covers_the_seven_streams(spark, awkward_dir):
     report = {row["stream"]: row for row in rows_of(metrics.stream_run_metrics(spark, awkward_dir))}
     message_count = read_table(spark, awkward_dir, "bus_messages").count()

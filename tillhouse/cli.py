@@ -1,59 +1,29 @@
 """The command line: run the pipeline, serve from it, look after its tables, or run one job on a dataset."""
 
 import argparse
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import models, plans, streaming
-from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
-from tillhouse.models import anomalies, segments
-from tillhouse.plans import activity, audits, customers, errors, history, layers, purchases, serving
+from tillhouse.events import FEEDS, TRANSACTIONS
+from tillhouse.jobs import BRONZE_STREAMS, BUS_STREAMS, REPORTS, dataset_jobs
+from tillhouse.plans import history, layers, publishing, serving
+from tillhouse.plans.corrections import store_target
 from tillhouse.plans.gold import ENRICHED
 from tillhouse.session import build_session
 from tillhouse.sources import bus
-from tillhouse.sources.datasets import read_history
+from tillhouse.sources.datasets import read_history, read_table, stream_table
 from tillhouse.storage import catalog, compaction
 from tillhouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
-from tillhouse.streaming import metrics, pipeline
+from tillhouse.streaming import corrections, metrics, pipeline
+from tillhouse.streaming.runner import Schedule, finish
 
 Command = Callable[[argparse.Namespace], DataFrame | None]
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _RECORD_PROGRESS_SECONDS = 60
-_REPORTS: dict[str, Callable[[Mapping[Feed, DataFrame]], DataFrame]] = {
-    "reconciliation": audits.reconciliation,
-    "fanout": audits.fanout,
-    "lateness": audits.lateness,
-    "redeliveries": lambda bronze: audits.redeliveries(bronze[TRANSACTIONS]),
-    "revenue": lambda bronze: purchases.revenue(bronze[TRANSACTIONS]),
-    "outcomes": lambda bronze: purchases.log_outcomes(bronze[TRANSACTIONS], bronze[LOGS]),
-    "attribution": lambda bronze: purchases.post_attribution(bronze[TRANSACTIONS], bronze[POSTS]),
-    "incidents": lambda bronze: errors.incidents(bronze[LOGS], bronze[TRANSACTIONS]),
-    "activity": activity.all_activity,
-    "profiles": customers.profiles,
-    "identities": customers.identity_clusters,
-    "retention": customers.cohort_retention,
-    "active-customers": customers.active_customers,
-    "segments": segments.segment,
-    "anomalies": anomalies.most_unusual,
-}
-
-
-def dataset_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's jobs by name: its public functions of a session and a ``data_dir``."""
-    jobs = {}
-    for package in (streaming, plans, models):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and "data_dir" in inspect.signature(function).parameters:
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
 
 
 def load(args: argparse.Namespace) -> None:
@@ -64,8 +34,7 @@ def load(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Take the bus through bronze, silver and gold: what is waiting now, or all the time with --every."""
-    lake = _lakehouse(args)
-    messages = bus.SOURCES[args.source](lake.spark, args.input, **dict(args.option))
+    lake, messages = _lakehouse(args), _messages(args)
     if args.every is None:
         metrics.record_progress(lake, pipeline.catch_up(lake, messages))
         return
@@ -78,11 +47,47 @@ def run(args: argparse.Namespace) -> None:
             query.stop()
 
 
+def follow(args: argparse.Namespace) -> DataFrame:
+    """Run one more stream on the bronze tables, from their first rows on."""
+    lake, stream = _lakehouse(args), BRONZE_STREAMS[args.name]
+    sources, target = {feed: lake.table(BRONZE, feed.name) for feed in FEEDS}, lake.table(*stream.table)
+    if not target.is_written() and not all(source.has_all_versions() for source in sources.values()):
+        raise ValueError("Old versions of bronze have been cleared away, so a new stream would miss their rows")
+    bronze = {feed: source.stream(with_rewrites=True) for feed, source in sources.items()}
+    finish(stream.start(lake, bronze, schedule=Schedule(args.every)))
+    return stream.view(target.read())
+
+
+def watch(args: argparse.Namespace) -> DataFrame:
+    """Run one more stream on the bus. The source must give envelopes, which JSON lines lack."""
+    lake, stream = _lakehouse(args), BUS_STREAMS[args.name]
+    finish(stream.start(lake, _messages(args), schedule=Schedule(args.every)))
+    return stream.view(lake.table(*stream.table).read())
+
+
+def correct(args: argparse.Namespace) -> None:
+    """Merge a dataset's corrections into a copy of bronze transactions, which the first run takes."""
+    lake = _lakehouse(args)
+    updates = stream_table(lake.spark, args.data_dir, "transaction_updates")
+    store_target(lake, lake.table(BRONZE, TRANSACTIONS.name).read().to(updates.schema))
+    finish(corrections.start(lake, updates, Schedule(args.every)))
+
+
+def publish(args: argparse.Namespace) -> None:
+    """Add a dataset's outbox to a landing folder as JSON lines."""
+    publishing.publish_to_folder(read_table(_session(args), args.data_dir, "outbox_records"), args.folder)
+
+
 def status(args: argparse.Namespace) -> DataFrame:
     """Throughput, batch duration, backlog and state size of each stream, as last recorded."""
     return metrics.stream_report(_lakehouse(args))
 
 
+def show(args: argparse.Namespace) -> DataFrame:
+    """The rows of any table."""
+    return _lakehouse(args).table(args.layer, args.table).read()
+
+
 def rollup(args: argparse.Namespace) -> DataFrame:
     """One summary row per customer from the gold table."""
     return serving.customer_rollup(_gold(args))
@@ -105,7 +110,7 @@ def export(args: argparse.Namespace) -> None:
 
 def report(args: argparse.Namespace) -> DataFrame:
     """Compute one report from the bronze tables."""
-    return _REPORTS[args.name](layers.read_bronze(_lakehouse(args)))
+    return REPORTS[args.name](layers.read_bronze(_lakehouse(args)))
 
 
 def verify(args: argparse.Namespace) -> DataFrame:
@@ -161,47 +166,56 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    def argument(name: str, **options: object) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(name, **options)
+        return holder
+
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    settings = argument("--conf", help="a Spark setting", **pairs)
+    lake = (
+        argument("--root", required=True, help="the lakehouse's folder"),
+        argument("--schema-prefix", default="", help="put before the layers' names in the catalog"),
+    )
+    source = (
+        argument("source", choices=bus.SOURCES),
+        argument("input", help="the source's folder or topic"),
+        argument("--option", help="an option of the source", **pairs),
+    )
+    every = argument("--every", help='keep running, with a micro-batch this often, such as "5 minutes"')
+    output = argument("--output", help="write all rows to this new Parquet folder instead of showing some")
+    dataset = argument("data_dir", help="the dataset's folder")
+    feed = argument("feed", choices=_FEEDS)
+    days = argument("first", type=date.fromisoformat), argument("last", type=date.fromisoformat)
+    table = argument("layer"), argument("table")
+
+    arguments: dict[Command, Sequence[argparse.ArgumentParser]] = {
+        load: (*lake, dataset),
+        run: (*lake, *source, every),
+        follow: (*lake, argument("name", choices=BRONZE_STREAMS), every, output),
+        watch: (*lake, argument("name", choices=BUS_STREAMS), *source, every, output),
+        correct: (*lake, dataset, every),
+        publish: (dataset, argument("folder")),
+        status: (*lake, output),
+        show: (*lake, *table, output),
+        rollup: (*lake, output),
+        customer: (*lake, argument("customer_id", type=int), output),
+        dates: (*lake, feed, *days, output),
+        export: (*lake, argument("folder")),
+        report: (*lake, argument("name", choices=REPORTS), output),
+        verify: (*lake, feed, output),
+        backfill: (*lake, feed, *days),
+        compact: (*lake, *table),
+        superseded: (*lake, *table, argument("--hours", type=float, default=168, help="unused for this long")),
+        find_table: (argument("table"), output),
+        jobs: (),
+        job: (argument("name", choices=dataset_jobs(), metavar="name"), dataset, output),
+    }
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    spark, lake, rows, day_range, table = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    spark.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, as KEY=VALUE")
-    lake.add_argument("--root", required=True, help="the lakehouse's folder")
-    lake.add_argument("--schema-prefix", default="", help="put before the layers' names in the catalog")
-    rows.add_argument("--output", help="write all rows to this new Parquet folder instead of showing some")
-    day_range.add_argument("feed", choices=_FEEDS)
-    day_range.add_argument("first", type=date.fromisoformat)
-    day_range.add_argument("last", type=date.fromisoformat)
-    table.add_argument("layer")
-    table.add_argument("table")
-
-    def add(command: Command, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    for command, own in arguments.items():
         name, text = command.__name__.replace("_", "-"), command.__doc__
-        added = commands.add_parser(name, help=text, description=text, parents=[spark, *groups])
-        added.set_defaults(command=command)
-        return added
-
-    add(load, lake).add_argument("data_dir")
-    running = add(run, lake)
-    running.add_argument("source", choices=bus.SOURCES)
-    running.add_argument("input", help="the source's folder or topic")
-    running.add_argument("--option", type=_pair, action="append", default=[], help="a source option, as KEY=VALUE")
-    running.add_argument("--every", help='keep running, with a micro-batch this often, such as "5 minutes"')
-    add(status, lake, rows)
-    add(rollup, lake, rows)
-    add(customer, lake, rows).add_argument("customer_id", type=int)
-    add(dates, lake, day_range, rows)
-    add(export, lake).add_argument("folder")
-    add(report, lake, rows).add_argument("name", choices=_REPORTS)
-    add(verify, lake, rows).add_argument("feed", choices=_FEEDS)
-    add(backfill, lake, day_range)
-    add(compact, lake, table)
-    add(superseded, lake, table).add_argument("--hours", type=float, default=168, help="unused for this long")
-    add(find_table, rows).add_argument("table")
-    add(jobs)
-    one_job = add(job, rows)
-    one_job.add_argument("name", choices=dataset_jobs(), metavar="name")
-    one_job.add_argument("data_dir")
+        commands.add_parser(name, help=text, description=text, parents=[settings, *own]).set_defaults(command=command)
     return parser
 
 
@@ -220,5 +234,9 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
     return Lakehouse(_session(args), args.root, args.schema_prefix)
 
 
+def _messages(args: argparse.Namespace) -> DataFrame:
+    return bus.SOURCES[args.source](_session(args), args.input, **dict(args.option))
+
+
 def _gold(args: argparse.Namespace) -> DataFrame:
     return _lakehouse(args).table(GOLD, ENRICHED).read()

@@ -1,13 +1,15 @@
-"""Customer windows whose mix of spend, purchases, logs and posts is far from the usual."""
+"""Customer windows whose mix of spend, purchases, logs and posts is far from what is usual for the customer."""
 
 from collections.abc import Mapping
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.events import Feed
+from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.ranks import with_rank
 from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, window_end
 from tillhouse.sources.datasets import read_history
@@ -16,47 +18,78 @@ from tillhouse.storage.scratch import materialize
 # The gross amount counts refunds by their size, so a purchase and its refund don't look like no spend.
 FACTORS = ("gross_amount", "transaction_count", "log_count", "post_count")
 
-# The length of the list that a person is asked to go through. Every window is scored.
-REVIEW_PLACES = 500
+# Four normally distributed factors give a higher score once in a thousand windows.
+UNUSUAL_SCORE = 4.3
 
+# The typical customer weighs as much as this many of a customer's own windows.
+_PRIOR_WINDOWS = 5
 # Added to each variance, so that a factor which hardly ever varies cannot make the distance blow up.
 _VARIANCE_FLOOR = 1e-3
+# Scores that differ by less than this may share a rank.
+_RANK_RESOLUTION = 1e-6
+
+
+def with_habits(windows: DataFrame) -> DataFrame:
+    """Add ``usual_<factor>`` for each of ``FACTORS``: its geometric mean over the customer's other windows.
+
+    A busy customer is expected to be like themselves and a new one like the typical customer, in whom each
+    customer counts once. The windows are read three times and should be stored.
+    """
+    customers = windows.groupBy("customer_id").agg(
+        F.struct(*(F.sum(F.log1p(name)).alias(name) for name in FACTORS)).alias("_sums"),
+        F.struct(*(F.count(name).alias(name) for name in FACTORS)).alias("_counts"),
+    )
+    own_means = {name: F.try_divide(F.col("_sums")[name], F.col("_counts")[name]) for name in FACTORS}
+    typical = customers.agg(*(F.zeroifnull(F.avg(mean)).alias(name) for name, mean in own_means.items())).first()
+
+    def usual(name: str) -> Column:
+        others, count = F.col("_sums")[name] - F.log1p(name), F.col("_counts")[name] - 1
+        return F.expm1((others + _PRIOR_WINDOWS * typical[name]) / (count + _PRIOR_WINDOWS))
+
+    joined = lookup_join(windows, customers, ["customer_id"])
+    return joined.select(*windows.columns, *(usual(name).alias(f"usual_{name}") for name in FACTORS))
 
 
 def with_anomaly_scores(windows: DataFrame) -> DataFrame:
-    """Add each window's ``anomaly_score`` and the one of ``FACTORS`` that adds most to it, as ``main_factor``.
+    """Add each window's habits, its ``anomaly_score`` and the ``main_factor``, which adds most to the score.
 
-    Normal behaviour is the mean and covariance of the factors' logarithms over all windows, and the score
-    is the Mahalanobis distance from it. So twenty log lines are unusual beside one purchase but not beside
-    fifteen. A missing amount counts as an average one. The windows are read twice and should be stored.
+    The score is the Mahalanobis distance of the factors' logarithms from the customer's habits, under the
+    covariance that is learned from all windows. So twenty log lines are unusual beside one purchase but not
+    beside fifteen. A missing amount counts as a usual one.
     """
-    features, size = [F.log1p(name) for name in FACTORS], len(FACTORS)
-    covariances = [F.covar_pop(first, second) for first, second in product(features, repeat=2)]
-    moments = windows.dropna(subset=FACTORS).agg(F.array(*map(F.avg, features)), F.array(*covariances)).first()
-    means, covariance = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
-    precision = np.linalg.inv(covariance.reshape(size, size) + _VARIANCE_FLOOR * np.eye(size))
+    known, size = with_habits(windows), len(FACTORS)
+    deviations = [F.col(f"_deviation_{name}") for name in FACTORS]
+    compared = known.withColumns(
+        {f"_deviation_{name}": F.zeroifnull(F.log1p(name) - F.log1p(f"usual_{name}")) for name in FACTORS}
+    )
+    moments = [F.zeroifnull(F.avg(first * second)) for first, second in product(deviations, repeat=2)]
+    covariance = np.reshape(compared.dropna(subset=FACTORS).agg(F.array(*moments)).first()[0], (size, size))
+    precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(size))
 
-    deviations = [F.coalesce(feature - mean, F.lit(0.0)) for feature, mean in zip(features, means.tolist())]
     shares = {
-        name: deviation * sum(other * weight for other, weight in zip(deviations, weights))
-        for name, deviation, weights in zip(FACTORS, deviations, precision.tolist())
+        name: deviation * sum(other * weight for other, weight in zip(deviations, weights, strict=True))
+        for name, deviation, weights in zip(FACTORS, deviations, precision.tolist(), strict=True)
     }
     largest = F.greatest(*(F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in shares.items()))
     distance = F.sqrt(F.greatest(sum(shares.values()), F.lit(0.0)))
-    return windows.withColumns({"anomaly_score": distance, "main_factor": largest["name"]})
+    return compared.select(*known.columns, distance.alias("anomaly_score"), largest["name"].alias("main_factor"))
 
 
-def most_unusual(bronze: Mapping[Feed, DataFrame], places: int = REVIEW_PLACES) -> DataFrame:
-    """The ``places`` enriched windows with the highest scores, numbered by ``anomaly_rank`` from 1."""
+def ranked_windows(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Every enriched window, the least usual first, with its ``anomaly_rank`` and whether it ``is_unusual``."""
     windows = activity.customer_windows(activity.timed_records(bronze), gross_amount=F.sum(F.abs("amount")))
     columns = (*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, "gross_amount")
     enriched = materialize(windows.where(activity.in_every_feed()).select(*columns))
-    order = [F.desc("anomaly_score"), *CUSTOMER_WINDOW]
-    worst = with_anomaly_scores(enriched).orderBy(order).limit(places)
-    # This window has no partitions, but it only numbers the rows that the limit has left.
-    return worst.select(F.row_number().over(Window.orderBy(*order)).alias("anomaly_rank"), "*")
+    # Stored, because the last digits of a score may differ when lost work is computed again.
+    scored, score = materialize(with_anomaly_scores(enriched)), F.col("anomaly_score")
+    return (
+        with_rank(scored, "anomaly_rank", -score / _RANK_RESOLUTION)
+        .select("anomaly_rank", *scored.columns, (score > UNUSUAL_SCORE).alias("is_unusual"))
+        .orderBy("anomaly_rank", *CUSTOMER_WINDOW)
+    )
 
 
-def customer_window_anomalies(spark: SparkSession, data_dir: str, places: int = REVIEW_PLACES) -> DataFrame:
-    """Score every enriched customer window and rank the most unusual, for a person to look at."""
-    return most_unusual(read_history(spark, data_dir), places)
+def customer_window_anomalies(spark: SparkSession, data_dir: str, places: int | None = None) -> DataFrame:
+    """Rank the enriched customer windows by how unusual they are: all of them, or only the first ``places``."""
+    ranked = ranked_windows(read_history(spark, data_dir))
+    return ranked if places is None else ranked.where(F.col("anomaly_rank") <= places)

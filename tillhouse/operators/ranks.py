@@ -1,28 +1,43 @@
-"""Exact rank-based scores without sorting all rows in one task."""
+"""Exact ranks and rank-based scores without sorting all rows in one task.
+
+Equal values are counted first. The distinct values are ranked within ranges, and only the ranges' sizes are
+added up across them. The rows are read more than once and should be stored.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup_join
+
 # Values are ranked in ranges of 2**16 consecutive numbers.
 _RANGE_BITS = 16
 
 
+def with_rank(rows: DataFrame, name: str, measure: Column) -> DataFrame:
+    """Add as ``name`` each row's rank from 1 by ``measure``, a non-null whole number. Equal values share one."""
+    ranks = _standings(rows, {name: measure}).select(F.col("value").alias("_value"), (F.col("lower") + 1).alias(name))
+    return lookup_join(rows.withColumn("_value", measure.cast("bigint")), ranks, ["_value"]).drop("_value")
+
+
 def with_rank_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
     """Add a score from 1 to ``levels`` under each name in ``measures``, which are non-null whole numbers.
 
     The score is ``1 + floor(levels * lower / n)``, where ``lower`` of the ``n`` rows have a smaller value;
     equal values get equal scores. Only the value at which each score begins is collected, so the rows
-    themselves are never shuffled. They are read twice and should be stored.
+    themselves are never shuffled.
     """
+    score = F.expr(f"1 + {levels} * lower DIV n").alias("score")
+    beginnings = _standings(rows, measures).groupBy("measure", score).agg(F.min("value"))
     scores = dict.fromkeys(measures, F.lit(1))
-    for name, score, lowest in sorted(_lowest_per_score(rows, measures, levels).collect()):
-        scores[name] = F.when(measures[name] >= lowest, score).otherwise(scores[name])
+    for name, level, lowest in sorted(beginnings.collect()):
+        scores[name] = F.when(measures[name] >= lowest, level).otherwise(scores[name])
     return rows.withColumns(scores)
 
 
-def _lowest_per_score(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
+def _standings(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """For each ``measure`` and distinct ``value``, how many of the ``n`` rows are ``lower``."""
     histogram = (
         rows.select(*(value.cast("bigint").alias(name) for name, value in measures.items()))
         .unpivot([], list(measures), "measure", "value")
@@ -45,6 +60,5 @@ def _lowest_per_score(rows: DataFrame, measures: Mapping[str, Column], levels: i
     return (
         histogram.withColumn("below_in_range", F.sum("count").over(in_range) - F.col("count"))
         .join(ranges, ["measure", "range"])
-        .groupBy("measure", F.expr(f"1 + {levels} * (below_range + below_in_range) DIV n").alias("score"))
-        .agg(F.min("value"))
+        .select("measure", "value", (F.col("below_range") + F.col("below_in_range")).alias("lower"), "n")
     )

@@ -78,6 +78,8 @@ def merge_changes(table: Table, changes: DataFrame, key: str, order: str, batch:
 
     outdated = F.col("_order").isNotNull() & (F.col(order).isNull() | (F.col(order) < F.col("_order")))
     with cached(_identified(newest, key, order)) as winners:
+        # Computed first, so that Spark chooses on their measured size whether the table has to be shuffled.
+        winners.count()
         offers = winners.select(*identity, F.col(order).alias("_order"), F.struct(*columns).alias("_row"))
         stored = _identified(table.scan(base, base.folders), key, order)
         matched = lookup_join(stored, offers, identity, "inner")

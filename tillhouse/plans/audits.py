@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.events import FEEDS, TRANSACTIONS, Feed
 from tillhouse.functions.times import shifted, window_start
-from tillhouse.operators.lookup import lookup_join
 from tillhouse.plans import activity, gold, silver
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_START_SQL, named
 from tillhouse.sources.datasets import read_history, read_table
@@ -120,34 +119,6 @@ def redeliveries(transactions: DataFrame) -> DataFrame:
     )
 
 
-def batch_audit(transactions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per batch of changes, the keys that it would update and insert, and those that are null or ambiguous."""
-    batch_keys = updates.groupBy("landed_at", "transaction_id").agg(
-        F.count("*").alias("rows"), F.count_distinct("change_id").alias("changes")
-    )
-    first_sightings = (
-        updates.select("transaction_id", "landed_at")
-        .unionByName(transactions.select("transaction_id"), allowMissingColumns=True)
-        .where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.min("landed_at").alias("landed_at"), F.bool_and(F.col("landed_at").isNotNull()).alias("is_new"))
-        .where("is_new")
-    )
-    keyed = F.col("transaction_id").isNotNull()
-    return (
-        lookup_join(batch_keys, first_sightings, ["landed_at", "transaction_id"])
-        .groupBy("landed_at")
-        .agg(
-            F.sum("rows").alias("delivered_rows"),
-            F.sum("changes").alias("changes"),
-            F.sum(F.when(keyed, 0).otherwise(F.col("changes"))).alias("null_key_changes"),
-            F.count_if(keyed & F.col("is_new").isNull()).alias("matched_keys"),
-            F.count("is_new").alias("new_keys"),
-            F.count_if(keyed & (F.col("changes") > 1)).alias("conflicting_keys"),
-        )
-    )
-
-
 def gold_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the windows in which the gold join multiplies rows, and the revenue that it overstates there."""
     return fanout(read_history(spark, data_dir))
@@ -173,12 +144,6 @@ def redelivered_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries(read_table(spark, data_dir, "raw_transactions"))
 
 
-def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each batch of corrections before it is merged."""
-    transactions = read_table(spark, data_dir, "raw_transactions")
-    return batch_audit(transactions, read_table(spark, data_dir, "transaction_updates"))
-
-
 def _census(rows: DataFrame) -> DataFrame:
     """Per customer and window, each feed's measures and number of silver groups: gold's size without a join."""
     attributes = dict.fromkeys(name for feed in FEEDS for name in feed.attributes)
@@ -249,18 +214,3 @@ FROM (
     FROM raw_transactions)
 GROUP BY last_transaction_date
 """
-BATCH_AUDIT_SQL = """
-WITH judged AS (
-    SELECT *,
-           EXISTS (FROM raw_transactions t WHERE t.transaction_id = u.transaction_id) OR EXISTS (
-               FROM transaction_updates e
-               WHERE e.transaction_id = u.transaction_id AND e.landed_at < u.landed_at) AS known,
-           count(DISTINCT change_id) OVER (PARTITION BY landed_at, transaction_id) > 1 AS conflicting
-    FROM transaction_updates u)
-SELECT landed_at, count(*) AS delivered_rows, count(DISTINCT change_id) AS changes,
-       count(DISTINCT change_id) FILTER (transaction_id IS NULL) AS null_key_changes,
-       count(DISTINCT transaction_id) FILTER (known) AS matched_keys,
-       count(DISTINCT transaction_id) FILTER (NOT known) AS new_keys,
-       count(DISTINCT transaction_id) FILTER (conflicting) AS conflicting_keys
-FROM judged GROUP BY landed_at
-"""

@@ -10,12 +10,12 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.events import LOGS, POSTS, TRANSACTIONS, Feed
+from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.repeat import repeat_rows
 from tillhouse.plans import silver
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE
-from tillhouse.storage.lakehouse import GOLD, Lakehouse
+from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.storage.table import Batch, Change, Partition, Table
 
 ENRICHED = "enriched"
@@ -63,6 +63,11 @@ def store(
     return table
 
 
+def refresh(lake: Lakehouse, days: Collection[Partition] | None = None, batch: Batch | None = None) -> Table:
+    """Replace some ``days`` of the gold table, by default all, with the join of what silver holds for them now."""
+    return store(lake, {feed: lake.table(SILVER, feed.name).read(days) for feed in FEEDS}, days, batch)
+
+
 def _by_count(groups: DataFrame, feed: Feed) -> DataFrame:
     return (
         groups.where(F.col("customer_id").isNotNull())

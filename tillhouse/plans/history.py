@@ -1,4 +1,4 @@
-"""How silver changes over time: its versions, its state at a past time, backfills and restatements."""
+"""How silver changes over time: its versions, its state at a past time, stale days and backfills."""
 
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.events import LOGS, POSTS, TRANSACTIONS, Feed
-from tillhouse.functions.times import DAY, utc_date, window_start
-from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.upsert import newest_changes
+from tillhouse.functions.times import DAY, utc_date
 from tillhouse.plans import silver
 from tillhouse.plans.layers import store_silver
-from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, WINDOW_START_SQL, named
+from tillhouse.plans.silver import WINDOW_DATE, WINDOW_START_SQL, named
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
 from tillhouse.storage.table import Table
@@ -92,38 +90,6 @@ def backfill(table: Table, feed: Feed, bronze: DataFrame, first_day: date, last_
     return days
 
 
-def restated_windows(transactions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Totals before and after ``updates`` of each customer window that a changed row leaves or enters."""
-    fields = F.struct("customer_id", window_start().alias("window_start"), "amount", "transaction_id")
-    winners = newest_changes(updates, "transaction_id", "change_id").select("transaction_id", fields.alias("new"))
-    keyed = winners.where(F.col("transaction_id").isNotNull())
-    stored_ids = transactions.select("transaction_id").dropna().distinct()
-    merged = lookup_join(
-        transactions.select("transaction_id", fields.alias("old")), keyed, ["transaction_id"]
-    ).unionByName(winners.join(stored_ids, "transaction_id", "left_anti"), allowMissingColumns=True)
-
-    # An unchanged row counts on both sides; a changed one counts before where it was and after where it is.
-    unchanged = F.col("new").isNull()
-    entries = F.array(
-        F.struct(F.col("old").alias("row"), F.lit(True).alias("before"), unchanged.alias("after")),
-        F.struct(F.col("new").alias("row"), F.lit(False).alias("before"), F.lit(True).alias("after")),
-    )
-    sides = ("before", "after")
-    return (
-        merged.select(F.inline(entries))
-        .select("row.*", *sides)
-        .dropna(subset=CUSTOMER_WINDOW)
-        .groupBy(*CUSTOMER_WINDOW)
-        .agg(
-            *(F.sum(F.when(F.col(side), F.col("amount"))).alias(f"amount_{side}") for side in sides),
-            *(F.count(F.when(F.col(side), F.col("transaction_id"))).alias(f"count_{side}") for side in sides),
-            F.bool_or(F.col("before") != F.col("after")).alias("touched"),
-        )
-        .where("touched")
-        .drop("touched")
-    )
-
-
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history of silver posts: every version that the bronze commits produce."""
     changes = store_versions(Lakehouse.scratch(spark), POSTS, read_table(spark, data_dir, "raw_posts"))
@@ -152,12 +118,6 @@ def silver_backfill_overwrite(
     return table.read().drop(silver.WINDOW_DATE)
 
 
-def silver_restate_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the totals of every customer window that the corrections to transactions touch."""
-    transactions = read_table(spark, data_dir, "raw_transactions")
-    return restated_windows(transactions, read_table(spark, data_dir, "transaction_updates"))
-
-
 def _agree(first: Column, second: Column) -> Column:
     """Whether two totals are equal but for the order in which they were added up."""
     return F.coalesce(F.abs(first - second) <= 1e-6 + 1e-12 * F.abs(first), first.eqNullSafe(second))
@@ -191,27 +151,3 @@ WHERE event_time IS NOT NULL AND (
     OR event_time::DATE BETWEEN DATE '2024-01-29' AND DATE '2024-02-04')
 GROUP BY ALL
 """
-NEWEST_CHANGES_SQL = """
-SELECT DISTINCT * EXCLUDE (landed_at) FROM transaction_updates
-QUALIFY transaction_id IS NULL OR change_id = max(change_id) OVER (PARTITION BY transaction_id)
-"""
-MERGED_TRANSACTIONS_SQL = f"""
-WITH winners AS ({NEWEST_CHANGES_SQL})
-SELECT * EXCLUDE (landed_at) FROM raw_transactions ANTI JOIN winners USING (transaction_id)
-UNION ALL BY NAME
-SELECT w.* FROM winners w LEFT JOIN raw_transactions t ON t.transaction_id = w.transaction_id
-"""
-RESTATED_WINDOWS_SQL = f"""
-WITH earlier AS (
-    SELECT customer_id, {WINDOW_START_SQL} AS window_start, sum(amount) AS amount, count(transaction_id) AS n,
-           bool_or(transaction_id IN (SELECT transaction_id FROM transaction_updates)) AS touched
-    FROM raw_transactions GROUP BY ALL),
-later AS (
-    SELECT customer_id, {WINDOW_START_SQL} AS window_start, sum(amount) AS amount, count(transaction_id) AS n,
-           count(change_id) > 0 AS touched
-    FROM ({MERGED_TRANSACTIONS_SQL}) GROUP BY ALL)
-SELECT customer_id, window_start, earlier.amount AS amount_before, later.amount AS amount_after,
-       coalesce(earlier.n, 0) AS count_before, coalesce(later.n, 0) AS count_after
-FROM earlier FULL JOIN later USING (customer_id, window_start)
-WHERE customer_id IS NOT NULL AND window_start IS NOT NULL AND (earlier.touched OR later.touched)
-"""

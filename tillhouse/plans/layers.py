@@ -1,8 +1,8 @@
 """Set up a lakehouse from stored history, and tell what its catalog and storage hold."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ def store_silver(lake: Lakehouse, feed: Feed, rows: DataFrame) -> Table:
 
 
 def set_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], with_gold: bool = True) -> None:
-    """Create the layer schemas, then fill and register the tables. A second run gives the same tables.
+    """Create the layer schemas, then fill and register the tables.
 
-    The pipeline's streams can go on from here. Once they have, this is refused, since it would drop their rows.
+    Tables that are filled stay as they are, so a second run only finishes an interrupted one. The pipeline's
+    streams can go on from here. Once they have run, this is refused: it is too late to put history before them.
     """
     for table in (lake.table(*name) for name in SEVEN_TABLES):
         if table.exists() and table.snapshot().last_batch:
@@ -46,10 +47,19 @@ def set_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], with_gold: bool =
     if missing := {lake.schema(layer).lower() for layer in LAYERS} - set(catalog.list_schemas(lake.spark)):
         raise RuntimeError(f"The catalog does not list the schemas {sorted(missing)}")
 
-    loads = [(store, feed) for store in (store_silver, store_bronze) for feed in FEEDS]
-    side_by_side(lake.spark, lambda load: catalog.register(load[0](lake, load[1], history[load[1]])), loads)
+    loads = {
+        (layer, feed.name): partial(store, lake, feed, history[feed])
+        for layer, store in ((SILVER, store_silver), (BRONZE, store_bronze))
+        for feed in FEEDS
+    }
+
+    def fill(name: tuple[str, str], load: Callable[[], Table]) -> None:
+        table = lake.table(*name)
+        catalog.register(table if table.is_written() else load())
+
+    side_by_side(lake.spark, lambda name: fill(name, loads[name]), loads)
     if with_gold:
-        catalog.register(gold.store(lake, {feed: lake.table(SILVER, feed.name).read() for feed in FEEDS}))
+        fill((GOLD, gold.ENRICHED), partial(gold.refresh, lake))
 
 
 def catalog_listing(spark: SparkSession, entries: Iterable[catalog.Entry]) -> DataFrame:

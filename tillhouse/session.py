@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,6 +27,8 @@ _TABLE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # At Spark's 4 MB, the small files of old dates fill most tasks and one task gets all the recent dates.
     "spark.sql.files.openCostInBytes": "256k",
+    # A few months of daily folders are listed sooner than a job can be started for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Coalesce small partitions and split skewed ones in cached plans too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

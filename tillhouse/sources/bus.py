@@ -1,9 +1,17 @@
-"""The message bus and what may stand in for it. Every source gives a stream with a binary ``body``."""
+"""The message bus and what may stand in for it. Every source gives a stream with a binary ``body``.
+
+A backlog is taken in micro-batches of a size that suits the cluster, so that one fits the executors' caches
+and a stop loses little work. The sources' own options for this override the size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.datasets import SCHEMAS, stream_files
+from tillhouse.sources.datasets import SCHEMAS, stream_files, table_path
+
+# How much a micro-batch takes for each task that the cluster can run at once.
+_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
+_BATCH_MESSAGES_PER_TASK = 1_000_000
 
 # A Kafka message id holds the partition above this many bits of offset.
 _OFFSET_BITS = 48
@@ -11,12 +19,17 @@ _OFFSET_BITS = 48
 
 def from_capture(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Messages that were captured from the bus as Parquet, with their envelopes."""
-    return stream_files(spark, path, SCHEMAS["bus_messages"], **options)
+    return stream_files(spark, path, SCHEMAS["bus_messages"], **_with_batch_size(spark, options))
+
+
+def from_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured messages of a dataset."""
+    return from_capture(spark, table_path(data_dir, "bus_messages"))
 
 
 def from_json_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A growing folder of files with one message per line. These messages have no envelope."""
-    lines = stream_files(spark, path, "value string", "text", **options)
+    lines = stream_files(spark, path, "value string", "text", **_with_batch_size(spark, options))
     return lines.select(F.col("value").cast("binary").alias("body"))
 
 
@@ -26,7 +39,11 @@ def from_kafka(spark: SparkSession, topic: str, **options: str) -> DataFrame:
     ``options`` name the servers and credentials. Bus partitions are cut into more tasks than there are
     cores, because the partition of a busy customer can hold much of a micro-batch.
     """
-    defaults = {"startingOffsets": "earliest", "minPartitions": 2 * spark.sparkContext.defaultParallelism}
+    defaults = {
+        "startingOffsets": "earliest",
+        "minPartitions": 2 * _task_slots(spark),
+        "maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_TASK * _task_slots(spark),
+    }
     reader = spark.readStream.format("kafka").options(**{**defaults, **options, "subscribe": topic})
     return kafka_envelopes(reader.load())
 
@@ -44,4 +61,15 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_batch_size(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    if any(name.lower() in ("maxbytespertrigger", "maxfilespertrigger") for name in options):
+        return options
+    return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_TASK * _task_slots(spark)), **options}
+
+
+def _task_slots(spark: SparkSession) -> int:
+    """A cluster that grows on demand has few cores at the start; its shuffle partitions tell its size better."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 SOURCES = {"capture": from_capture, "json-lines": from_json_lines, "kafka": from_kafka}

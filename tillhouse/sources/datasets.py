@@ -34,14 +34,22 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of one input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream: the files it has now, then those that are added."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """One input table as a stream: the files it has now, then those that are added.
+
+    All files that are waiting make one micro-batch. They come in no useful order, so smaller batches would
+    make an upsert rewrite the same days again and again.
+    """
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_history(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

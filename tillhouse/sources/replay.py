@@ -1,12 +1,15 @@
 """Replay stored rows to a stream in the order in which they once arrived."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.files import Files
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.files import Files, literal_pattern
+
+# A task may hold rows of every slice. Beyond this many, a shuffle is cheaper than a file for each.
+_MAX_FILES_PER_TASK = 8
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, slices: int) -> list[DataFrame]:
@@ -26,27 +29,33 @@ class Replay:
     """Stored rows that reach a stream one slice at a time, oldest first.
 
     Spark reads files in no useful order. Jobs that depend on arrival order, or that must find more input
-    on their next start, catch up on a backlog through this class. The rows are copied once.
+    on their next start, catch up on a backlog through this class. The rows are copied to ``folder`` once;
+    a later replay with the same folder goes on with the slices that are still waiting there.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, slices: int):
+    def __init__(self, rows: DataFrame, arrival: str, slices: int, folder: str):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._slices = slices
-        self._folder = scratch_folder(self._spark, "replay")
-        sliced = rows.withColumn("slice", _cuts_below(F.col(arrival), _cuts(rows, arrival, slices)))
-        sliced.write.partitionBy("slice").parquet(f"{self._folder}/waiting")
+        self._files = Files(self._spark, folder)
+        if not self._files.exists("waiting"):
+            sliced = rows.withColumn("slice", _cuts_below(F.col(arrival), _cuts(rows, arrival, slices)))
+            if slices > _MAX_FILES_PER_TASK:
+                sliced = sliced.hint("rebalance", "slice")
+            copy = f"copy-{uuid.uuid4().hex}"
+            sliced.write.partitionBy("slice").parquet(f"{self._files.root}/{copy}")
+            self._files.rename(copy, "waiting")
 
     def stream(self) -> DataFrame:
         """The stream that delivered rows appear on."""
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/delivered-*")
+        return self._spark.readStream.schema(self._schema).parquet(f"{literal_pattern(self._files.root)}/delivered-*")
 
     def deliveries(self) -> Iterator[int]:
         """Deliver the next slice at each step and yield its number."""
-        files = Files(self._spark, self._folder)
-        for number in range(self._slices):
-            if files.exists(f"waiting/slice={number}"):
-                files.rename(f"waiting/slice={number}", f"delivered-{number}")
+        waiting = {int(name.removeprefix("slice=")) for name in self._files.names("waiting/slice=*")}
+        for number in sorted(waiting.union(range(self._slices))):
+            if number in waiting:
+                self._files.rename(f"waiting/slice={number}", f"delivered-{number}")
             yield number
 
 

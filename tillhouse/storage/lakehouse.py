@@ -50,7 +50,5 @@ class Lakehouse:
 
     def store_once(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Fill a table with ``rows`` unless it has been written before, as when a stream restarts."""
-        table = self.table(layer, name).create_if_absent(rows.schema, partition_by)
-        if table.snapshot().version == 0:
-            table.overwrite(rows)
-        return table
+        table = self.table(layer, name)
+        return table if table.is_written() else self.store(layer, name, rows, partition_by)

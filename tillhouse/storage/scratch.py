@@ -45,13 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block of several actions. Lost parts are recomputed.
-
-    They are computed up front, so that Spark plans later joins on their measured size.
-    """
+    """Keep ``rows`` on the executors for a block of several actions. Lost parts are recomputed."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

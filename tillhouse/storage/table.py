@@ -108,6 +108,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, name: str):
         self._files = Files(spark, path)
+        self._last_seen: Snapshot | None = None
         self.spark = spark
         self.path = self._files.root
         self.name = name
@@ -115,6 +116,14 @@ class Table:
     def exists(self) -> bool:
         return self._files.last_name(f"{VERSION_COLUMN}=*") is not None
 
+    def is_written(self) -> bool:
+        """Whether the table exists and has had a commit, even one without rows."""
+        return self.exists() and self.snapshot().version > 0
+
+    def has_all_versions(self) -> bool:
+        """Whether no ``superseded`` folders have been cleared away, so that a new stream sees every row."""
+        return self._files.exists(_version_folder(0))
+
     def create_if_absent(self, schema: StructType, partition_by: str | None = None) -> Self:
         """Create the table, empty, unless it exists. ``partition_by`` is a date or int column."""
         if partition_by and schema[partition_by].dataType not in (DateType(), IntegerType()):
@@ -128,7 +137,9 @@ class Table:
         latest = self._files.last_name(f"{VERSION_COLUMN}=*")
         if latest is None:
             raise FileNotFoundError(f"There is no table in {self.path}")
-        return self._load(latest)
+        if self._last_seen is None or _version_folder(self._last_seen.version) != latest:
+            self._last_seen = self._load(latest)
+        return self._last_seen
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other folder is listed or read."""
@@ -255,6 +266,7 @@ class Table:
     def _publish(self, staging: str, snapshot: Snapshot) -> None:
         self._files.write_text(f"{staging}/{_SNAPSHOT}", snapshot.to_json())
         self._files.rename(staging, _version_folder(snapshot.version))
+        self._last_seen = snapshot
 
 
 def parse_partition(folder_name: str) -> Partition:

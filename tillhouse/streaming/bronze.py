@@ -1,7 +1,6 @@
 """Bronze: every message lands in each feed's append-only table as decoded, with nothing filtered."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
 from tillhouse.functions.wire import DECODED_MESSAGES_SQL, decode
 from tillhouse.session import side_by_side
-from tillhouse.sources.datasets import stream_table
+from tillhouse.sources import bus
 from tillhouse.storage.lakehouse import BRONZE, Lakehouse
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Batch
+from tillhouse.storage.table import Batch, Table
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
 
@@ -33,8 +32,16 @@ def start(
     ]
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) if len(feeds) > 1 else nullcontext():
-            side_by_side(lake.spark, lambda table: table.append(rows.to(table.snapshot().schema), batch), tables)
+        def append(table: Table) -> None:
+            table.append(rows.to(table.snapshot().schema), batch)
+
+        if len(tables) == 1:
+            append(*tables)
+            return
+        with cached(rows):
+            # Decoded first, or writers on different executors would each do it.
+            rows.count()
+            side_by_side(lake.spark, append, tables)
 
     name = "_".join([BRONZE, *(feed.name for feed in feeds)])
     return start_stream(lake, name, events, write, tables, schedule)
@@ -57,7 +64,7 @@ def stream_bronze_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.scratch(spark)
-    finish(start(lake, stream_table(spark, data_dir, "bus_messages"), [feed]))
+    finish(start(lake, bus.from_dataset(spark, data_dir), [feed]))
     return lake.table(BRONZE, feed.name).read().select(*feed.columns)
 
 

@@ -1,40 +1,20 @@
-"""Merge corrected and new transactions into the stored transactions by ``transaction_id``."""
+"""Merge a stream of corrected and new transactions into the stored ones."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.events import TRANSACTIONS
-from tillhouse.operators.upsert import merge_changes
+from tillhouse.plans.corrections import COLUMNS, create_if_absent, merge, store_target
 from tillhouse.sources.datasets import read_table, stream_table
-from tillhouse.sources.replay import in_arrival_order
-from tillhouse.storage.lakehouse import SILVER, Lakehouse
-from tillhouse.storage.table import Batch, Table
+from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
-CORRECTED = (SILVER, "corrected_transactions")
-
-_COLUMNS = (*TRANSACTIONS.columns, "change_id")
-
-
-def store_target(lake: Lakehouse, transactions: DataFrame) -> Table:
-    """Start the table from transactions that have had no change, unless it has been written before."""
-    unchanged = transactions.withColumn("change_id", F.lit(None).cast("bigint"))
-    return lake.store_once(*CORRECTED, unchanged.select(*_COLUMNS), TRANSACTIONS.business_date)
-
-
-def merge(lake: Lakehouse, updates: DataFrame, batch: Batch | None = None) -> None:
-    """Merge a batch of changes; the greatest ``change_id`` of a transaction wins whenever it arrives.
-
-    The table is created only if it is missing. A merge that fails raises and leaves the table as it was.
-    """
-    merge_changes(_target(lake, updates), updates, key="transaction_id", order="change_id", batch=batch)
-
 
 def start(lake: Lakehouse, updates: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
-    """Merge each micro-batch of a stream of changes."""
-    changes, table = updates.select(*_COLUMNS), _target(lake, updates)
-    return start_stream(lake, "corrections", changes, lambda rows, batch: merge(lake, rows, batch), [table], schedule)
+    """Merge each micro-batch of changes in one commit. One that fails stops the stream and changes nothing."""
+    changes, table = updates.select(*COLUMNS), create_if_absent(lake, updates)
+    return start_stream(lake, "corrections", changes, partial(merge, lake), [table], schedule)
 
 
 def stream_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +22,4 @@ def stream_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     table = store_target(lake, read_table(spark, data_dir, "raw_transactions"))
     finish(start(lake, stream_table(spark, data_dir, "transaction_updates")))
-    return table.read()
-
-
-def merge_create_if_absent(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Merge the corrections in ``batches`` into a table that the first of them creates, and return it."""
-    lake = Lakehouse.scratch(spark)
-    for updates in in_arrival_order(read_table(spark, data_dir, "transaction_updates"), "landed_at", batches):
-        merge(lake, updates)
-    return lake.table(*CORRECTED).read().select("change_id", *TRANSACTIONS.columns)
-
-
-def _target(lake: Lakehouse, updates: DataFrame) -> Table:
-    return lake.table(*CORRECTED).create_if_absent(updates.select(*_COLUMNS).schema, TRANSACTIONS.business_date)
+    return table.read().select(*COLUMNS)

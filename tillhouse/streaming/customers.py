@@ -13,7 +13,8 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.upsert import accumulate
 from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, named, window_date, windowed
-from tillhouse.sources.datasets import read_table, stream_history, stream_table
+from tillhouse.sources import bus
+from tillhouse.sources.datasets import read_table, stream_history
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.storage.table import Batch
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
@@ -142,7 +143,7 @@ def start_scoring(
 def stream_history_plus_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start customer totals from the history, stream the bus into them and return the serving table."""
     lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "raw_transactions")
-    finish(start_totals(lake, history, stream_table(spark, data_dir, "bus_messages")))
+    finish(start_totals(lake, history, bus.from_dataset(spark, data_dir)))
     return lake.table(*CUSTOMER_TOTALS).read().drop("bucket")
 
 
@@ -156,7 +157,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus against the stored history and return every purchase, flagged if unusually large."""
     lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "raw_transactions")
-    finish(start_scoring(lake, history, stream_table(spark, data_dir, "bus_messages")))
+    finish(start_scoring(lake, history, bus.from_dataset(spark, data_dir)))
     return lake.table(*SCORED_PURCHASES).read().drop("bus_date")
 
 

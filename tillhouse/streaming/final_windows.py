@@ -6,24 +6,25 @@ and counted; ``tillhouse.plans.audits.lateness`` shows beforehand what each allo
 
 import logging
 import math
-from collections import Counter
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import FEEDS, Feed
-from tillhouse.functions.times import WINDOW, duration, shifted, window_start
+from tillhouse.functions.times import WINDOW, duration, shifted, utc_date, window_start
 from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, WINDOW_START_SQL, named, window_date, window_end
-from tillhouse.sources.datasets import read_history
+from tillhouse.sources.datasets import read_history, stream_history
 from tillhouse.sources.replay import Replay
-from tillhouse.storage.lakehouse import GOLD, Lakehouse
-from tillhouse.streaming.runner import CATCH_UP, Schedule, start_stream, state_partitioning
+from tillhouse.storage.lakehouse import GOLD, OPERATIONS, Lakehouse
+from tillhouse.storage.table import Batch
+from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream, state_partitioning
 
 FINAL_WINDOWS = (GOLD, "final_windows")
+VERDICT_COUNTS = (OPERATIONS, "verdict_counts")
 ALLOWED_LATENESS = timedelta(hours=1)
 VERDICTS = ("kept", "no_customer", "no_time", "ahead", "too_late")
 
@@ -36,8 +37,8 @@ _log = logging.getLogger(__name__)
 def start(
     lake: Lakehouse,
     bronze: Mapping[Feed, DataFrame],
-    lateness: timedelta = ALLOWED_LATENESS,
     schedule: Schedule = CATCH_UP,
+    lateness: timedelta = ALLOWED_LATENESS,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each customer window that all three feeds have, once all are ``lateness`` past its end.
@@ -46,10 +47,15 @@ def start(
     boundaries don't change the result and a sender's clock that runs ahead cannot close windows early.
     After a restart, windows close again once every feed has had a new row.
     """
-    window = F.window("clock", duration(WINDOW))
+    # Spark's watermark starts at 1970 and would silently drop anything earlier.
+    clock = F.greatest("event_time", F.timestamp_micros(F.lit(0)))
+    clocked = {
+        feed: _kept(feed, rows, lateness).withColumn("clock", clock).withWatermark("clock", duration(lateness))
+        for feed, rows in bronze.items()
+    }
     windows = (
-        activity.stacked({feed: _on_time(feed, rows, lateness) for feed, rows in bronze.items()})
-        .groupBy("customer_id", window, window_start().alias("window_start"))
+        activity.stacked(clocked)
+        .groupBy("customer_id", F.window("clock", duration(WINDOW)), window_start().alias("window_start"))
         .agg(*named(activity.measures() | activity.presence()))
         .where(activity.in_every_feed())
         .select(*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, window_date())
@@ -59,76 +65,88 @@ def start(
         return start_stream(lake, "final_windows", windows, table.append, [table], schedule)
 
 
-def verdict_counts(query: StreamingQuery) -> dict[int, Counter[tuple[str, str]]]:
-    """Rows per feed and verdict in each recent micro-batch of a stream from ``start``, by batch number."""
-    return {
-        progress.batchId: Counter(
-            {(feed, verdict): seen[verdict] for feed, seen in progress.observedMetrics.items() for verdict in VERDICTS}
-        )
-        for progress in query.recentProgress
-        if progress.numInputRows
-    }
-
-
-def catch_up(lake: Lakehouse, history: Mapping[Feed, DataFrame]) -> Counter[tuple[str, str]]:
-    """Replay stored history in ``landed_at`` order into a new table; log and return the verdict counts."""
+def catch_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], lateness: timedelta = ALLOWED_LATENESS) -> None:
+    """Replay stored history to ``start`` in ``landed_at`` order. After a stop, call it again to go on."""
     cores = lake.spark.sparkContext.defaultParallelism
-    records = activity.stacked({feed: _narrow(feed, rows) for feed, rows in history.items()})
-    replay = Replay(records, "landed_at", slices=1 + math.ceil(records.count() / (cores * _SLICE_ROWS_PER_CORE)))
+    slices = 1 + math.ceil(activity.stacked(history).count() / (cores * _SLICE_ROWS_PER_CORE))
+    records = activity.stacked({feed: _kept(feed, rows, lateness) for feed, rows in history.items()})
+    replay = Replay(records, "landed_at", slices, lake.folder("final_windows_replay"))
     arriving = replay.stream()
     streams = {feed: arriving.where(F.col("feed") == feed.name) for feed in FEEDS}
 
-    query = start(lake, streams, schedule=Schedule("0 seconds"), state_partitions=cores)
-    batches = {}
+    query = start(lake, streams, Schedule("0 seconds"), lateness, state_partitions=cores)
     try:
         for _ in replay.deliveries():
             query.processAllAvailable()
-            batches |= verdict_counts(query)
     finally:
         query.stop()
 
-    counts = sum(batches.values(), Counter())
-    left_out = {f"{feed} {verdict}": rows for (feed, verdict), rows in counts.items() if verdict != "kept"}
-    _log.warning("%d rows were left out of the final windows: %s", sum(left_out.values()), left_out)
-    return counts
+
+def start_verdict_counts(
+    lake: Lakehouse,
+    bronze: Mapping[Feed, DataFrame],
+    schedule: Schedule = CATCH_UP,
+    lateness: timedelta = ALLOWED_LATENESS,
+) -> StreamingQuery:
+    """Count per feed and day of landing the rows that ``start`` keeps and those it leaves out, by reason.
+
+    The counts go to a table, because a stream's own metrics count a repeated task twice and end with the run.
+    """
+    landed_date = utc_date("landed_at").alias("landed_date")
+    judged = activity.stacked(bronze).select("feed", landed_date, _verdict(lateness).alias("verdict"))
+    table = lake.table(*VERDICT_COUNTS).create_if_absent(judged.groupBy(judged.columns).count().schema)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        table.append(rows.groupBy(rows.columns).count(), batch)
+
+    return start_stream(lake, "verdict_counts", judged, write, [table], schedule)
+
+
+def left_out(counts: DataFrame) -> DataFrame:
+    """From the stored ``counts``, one row per feed with its number of rows for each of ``VERDICTS``."""
+    feeds = counts.sparkSession.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
+    totals = {name: F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0)) for name in VERDICTS}
+    return counts.unionByName(feeds, allowMissingColumns=True).groupBy("feed").agg(*named(totals))
 
 
 def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the history with one hour of allowed lateness and return the windows that became final."""
+    """Stream the history with one hour of allowed lateness and return the windows that became final.
+
+    The numbers of rows that are left out are stored and logged.
+    """
     lake = Lakehouse.scratch(spark)
-    catch_up(lake, read_history(spark, data_dir))
+    counting = start_verdict_counts(lake, stream_history(spark, data_dir))
+    try:
+        catch_up(lake, read_history(spark, data_dir))
+        finish(counting)
+    finally:
+        counting.stop()
+    for feed, kept, *dropped in left_out(lake.table(*VERDICT_COUNTS).read()).collect():
+        reasons = dict(zip(VERDICTS[1:], dropped, strict=True))
+        _log.warning("The final windows keep %d %s and leave out %d: %s", kept, feed, sum(dropped), reasons)
     return lake.table(*FINAL_WINDOWS).read().drop(WINDOW_DATE)
 
 
 def stream_gold_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the history with one hour of allowed lateness and count per feed the rows kept and left out."""
-    counts = catch_up(Lakehouse.scratch(spark), read_history(spark, data_dir))
-    rows = [(feed.name, *(counts[feed.name, verdict] for verdict in VERDICTS)) for feed in FEEDS]
-    return spark.createDataFrame(rows, ", ".join(["feed string", *(f"{name} bigint" for name in VERDICTS)]))
-
-
-def _narrow(feed: Feed, rows: DataFrame) -> DataFrame:
-    needed = ("customer_id", feed.record_id, "amount", "event_time", "landed_at")
-    return rows.select(*(column for column in needed if column in rows.columns))
+    """Stream the history and count per feed the rows that one hour of allowed lateness keeps and leaves out."""
+    lake = Lakehouse.scratch(spark)
+    finish(start_verdict_counts(lake, stream_history(spark, data_dir)))
+    return left_out(lake.table(*VERDICT_COUNTS).read())
 
 
-def _on_time(feed: Feed, rows: DataFrame, lateness: timedelta) -> DataFrame:
-    verdict = (
+def _verdict(lateness: timedelta) -> Column:
+    return (
         F.when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("event_time").isNull(), "no_time")
         .when(F.col("event_time") > F.col("landed_at"), "ahead")
         .when(shifted("event_time", lateness) < F.col("landed_at"), "too_late")
         .otherwise("kept")
     )
-    return (
-        _narrow(feed, rows)
-        .withColumn("verdict", verdict)
-        .observe(feed.name, *(F.count(F.when(F.col("verdict") == name, 1)).alias(name) for name in VERDICTS))
-        .where("verdict = 'kept'")
-        # Spark's watermark starts at 1970 and would silently drop anything earlier.
-        .withColumn("clock", F.greatest("event_time", F.timestamp_micros(F.lit(0))))
-        .withWatermark("clock", duration(lateness))
-    )
+
+
+def _kept(feed: Feed, rows: DataFrame, lateness: timedelta) -> DataFrame:
+    needed = ("customer_id", feed.record_id, "amount", "event_time", "landed_at")
+    return rows.where(_verdict(lateness) == "kept").select(*(name for name in needed if name in rows.columns))
 
 
 _VERDICTS_SQL = f"""

@@ -1,6 +1,6 @@
 """Keep gold up to date while late rows go on changing old windows."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, window_date, window_end
 from tillhouse.sources.datasets import stream_history
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
-from tillhouse.storage.table import Batch, Partition, Table, partitions_of
+from tillhouse.storage.table import Batch, partitions_of
 from tillhouse.streaming import silver
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
@@ -21,11 +21,6 @@ ACTIVITY = (SILVER, "activity")
 CONFORMED = (GOLD, "conformed")
 
 
-def refresh_enriched(lake: Lakehouse, days: Collection[Partition], batch: Batch | None = None) -> Table:
-    """Replace some days of the enriched table with the join of what silver holds for them now."""
-    return gold.store(lake, {feed: lake.table(SILVER, feed.name).read(days) for feed in FEEDS}, days, batch)
-
-
 def start_enriched(lake: Lakehouse, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Follow the three silver tables and replace the gold rows of every day in which one of them changes.
 
@@ -37,7 +32,7 @@ def start_enriched(lake: Lakehouse, schedule: Schedule = CATCH_UP) -> StreamingQ
     changes = [source.stream(with_rewrites=True).select(WINDOW_DATE) for source in sources.values()]
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        refresh_enriched(lake, partitions_of(rows, WINDOW_DATE), batch)
+        gold.refresh(lake, partitions_of(rows, WINDOW_DATE), batch)
 
     name = f"{GOLD}_{gold.ENRICHED}"
     return start_stream(lake, name, reduce(DataFrame.union, changes), write, [table], schedule)

@@ -115,14 +115,14 @@ def start_preview(
     return start_stream(lake, "live_preview", envelopes, write, [table], schedule)
 
 
-def preview(lake: Lakehouse) -> DataFrame:
+def preview(newest: DataFrame) -> DataFrame:
     """The newest events on the bus. Only these few messages are ever decoded."""
-    return decode(lake.table(*LIVE_PREVIEW).read()).select("message_id", "enqueued_at", *EVENT_COLUMNS)
+    return decode(newest).select("message_id", "enqueued_at", *EVENT_COLUMNS)
 
 
 def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus into flat, typed events: one row per message, however broken its body is."""
-    return save_events(Lakehouse.scratch(spark), stream_table(spark, data_dir, "bus_messages"), "message_id")
+    return save_events(Lakehouse.scratch(spark), bus.from_dataset(spark, data_dir), "message_id")
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
@@ -138,7 +138,7 @@ def stream_landing_files(spark: SparkSession, data_dir: str, deliveries: int = 2
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus through the quarantine and return the rejected messages, each with its reason."""
     lake = Lakehouse.scratch(spark)
-    finish(start_quarantine(lake, stream_table(spark, data_dir, "bus_messages")))
+    finish(start_quarantine(lake, bus.from_dataset(spark, data_dir)))
     return lake.table(*QUARANTINE).read().select("message_id", "reason", "body_bytes")
 
 
@@ -155,8 +155,8 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus into a live view of its 100 newest events and return the view."""
     lake = Lakehouse.scratch(spark)
-    finish(start_preview(lake, stream_table(spark, data_dir, "bus_messages")))
-    return preview(lake)
+    finish(start_preview(lake, bus.from_dataset(spark, data_dir)))
+    return preview(lake.table(*LIVE_PREVIEW).read())
 
 
 DECODED_EVENTS_SQL = f"SELECT message_id, {', '.join(EVENT_COLUMNS)} FROM ({DECODED_MESSAGES_SQL})"

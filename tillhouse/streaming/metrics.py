@@ -87,7 +87,7 @@ def stream_report(lake: Lakehouse, messages: DataFrame | None = None) -> DataFra
 def stream_run_metrics(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Replay the bus through the pipeline with one stream per table, and report on the seven streams."""
     lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "bus_messages")
-    replay = Replay(messages.select("enqueued_at", "body"), "enqueued_at", deliveries)
+    replay = Replay(messages.select("enqueued_at", "body"), "enqueued_at", deliveries, lake.folder("replay"))
     for _ in replay.deliveries():
         record_progress(lake, pipeline.catch_up(lake, replay.stream(), shared_ingest=False))
     return stream_report(lake, messages)

@@ -8,6 +8,7 @@ from tillhouse.functions.times import utc_month
 from tillhouse.operators.upsert import accumulate, upsert
 from tillhouse.plans import errors
 from tillhouse.plans.silver import WINDOW_DATE, window_date
+from tillhouse.sources import bus
 from tillhouse.sources.datasets import stream_table
 from tillhouse.storage.lakehouse import OPERATIONS, Lakehouse
 from tillhouse.storage.table import Batch, Change
@@ -142,7 +143,7 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus and report how far each partition has been read and whether messages are missing."""
     lake = Lakehouse.scratch(spark)
-    finish(start_bus_sequences(lake, stream_table(spark, data_dir, "bus_messages")))
+    finish(start_bus_sequences(lake, bus.from_dataset(spark, data_dir)))
     return partition_progress(lake.table(*BUS_SEQUENCES).read())
 
 
@@ -166,3 +167,7 @@ SELECT bus_partition, count(*) AS messages, min(sequence_number) AS first_sequen
        max(enqueued_at) AS last_enqueued_at, coalesce(sum(octet_length(body)), 0)::BIGINT AS body_bytes
 FROM bus_messages GROUP BY bus_partition
 """
+LOG_ROWS_PER_CUSTOMER_SQL = """
+SELECT customer_id, count(*) AS estimated_rows, sum(count(*)) OVER ()::BIGINT AS total_rows
+FROM raw_logs WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.events import FEEDS, Feed
 from tillhouse.functions.wire import DECODED_MESSAGES_SQL
 from tillhouse.plans import history, serving
-from tillhouse.plans.gold import ENRICHED
+from tillhouse.plans.gold import ENRICHED, refresh
 from tillhouse.plans.silver import SILVER_LOGS_SQL, SILVER_POSTS_SQL, SILVER_TRANSACTIONS_SQL
 from tillhouse.session import side_by_side
-from tillhouse.sources.datasets import read_table, stream_table
+from tillhouse.sources import bus
+from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import Replay
 from tillhouse.storage import catalog
 from tillhouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
@@ -54,7 +55,7 @@ def backfill(lake: Lakehouse, feed: Feed, first_day: date, last_day: date) -> No
     finish(silver.start(lake, feed, source.stream()))
     days = history.backfill(target, feed, source.read(), first_day, last_day)
     catalog.register(target)
-    catalog.register(gold.refresh_enriched(lake, days))
+    catalog.register(refresh(lake, days))
 
 
 def recovery_drill(lake: Lakehouse, messages: DataFrame) -> None:
@@ -67,7 +68,7 @@ def recovery_drill(lake: Lakehouse, messages: DataFrame) -> None:
     def crash(batch: Batch) -> None:
         raise InterruptedError(f"{_DRILL_STOP} after micro-batch {batch.number}")
 
-    replay = Replay(messages.select("enqueued_at", "body"), "enqueued_at", slices=2)
+    replay = Replay(messages.select("enqueued_at", "body"), "enqueued_at", slices=2, folder=lake.folder("replay"))
     for _, schedule in zip(replay.deliveries(), (Schedule(after_batch=crash), CATCH_UP), strict=True):
         for layer in islice(_layers(lake, replay.stream(), schedule, shared_ingest=True), 2):
             side_by_side(lake.spark, _await_end_or_drill_stop, layer)
@@ -91,7 +92,7 @@ def lakehouse_end_to_end(spark: SparkSession, data_dir: str, root: str | None =
     The tables go under ``root``, by default a new scratch folder. A second run with the same root resumes.
     """
     lake = Lakehouse(spark, root) if root else Lakehouse.scratch(spark)
-    catch_up(lake, stream_table(spark, data_dir, "bus_messages"))
+    catch_up(lake, bus.from_dataset(spark, data_dir))
     return serving.customer_rollup(lake.table(GOLD, ENRICHED).read())
 
 
