@@ -37,7 +37,7 @@ def result(spark, command, tmp_path):
 def test_a_lakehouse_is_run_served_and_maintained(spark, awkward_dir, lake, command, result, tmp_path, capsys):
     outbox = read_table(spark, awkward_dir, "outbox_records")
     for _ in range(2):
-        main(["publish", awkward_dir, str(tmp_path / "landing")])
+        main(["publish", awkward_dir, "json-lines", str(tmp_path / "landing")])
         command("run", "json-lines", tmp_path / "landing")
     before = result("rollup")
     command("compact", "bronze", "logs")

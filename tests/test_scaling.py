@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.events import FEEDS, TRANSACTIONS
+from tillhouse.functions.times import DAY
 from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.timeline import asof_join, validity_periods
 from tillhouse.operators.upsert import newest_changes
 from tillhouse.plans import activity, gold, message_quality, purchases, serving, silver
 from tillhouse.sources.datasets import read_history, read_table
@@ -59,6 +61,17 @@ def test_the_gold_rows_of_one_crowded_window_are_spread_over_tasks(spark, config
     assert largest_task_share(enriched) < 0.25
 
 
+def test_the_timeline_of_one_key_is_spread_over_tasks(spark, configure):
+    configure(SMALL_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("7 AS key", "timestamp_seconds(id) AS time", "id AS value")
+    for result in (
+        asof_join(rows.drop("value"), rows, "key", "time", "value", DAY).where("matched_time = time"),
+        validity_periods(rows, "key", "time", "value"),
+    ):
+        assert result.count() == 30_000
+        assert largest_task_share(result) < 0.1
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, small_dir):
     changes = newest_changes(read_table(spark, small_dir, "transaction_updates"), "transaction_id", "change_id")
     for result in (changes, purchases.top_customers_per_day(spark, small_dir)):

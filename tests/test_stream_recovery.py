@@ -1,16 +1,15 @@
-"""Arrival order, batch boundaries, crashes and restarts change no stream's result."""
+"""Arrival order, batch boundaries, crashes, restarts and lost executors change no stream's result."""
 
 import random
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.comparison import assert_matches_sql
+from tests.failures import crash_after_one_commit, lose_executors_before_each_commit
 from tests.test_results import EXPECTED
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.table import Table
 from tillhouse.streaming import bronze, corrections, customers, gold, ingest, monitors, pipeline, purchases, silver
 
 BUS = ["bus_messages"]
@@ -36,18 +35,6 @@ STREAMED_TABLES = {
 }
 
 
-def crash_after_one_commit(patch: pytest.MonkeyPatch) -> None:
-    """Let one table take its micro-batch, then fail: other tables and the checkpoint stay behind it."""
-    commit, calls = Table.commit, count()
-
-    def commit_and_crash(*args, **kwargs):
-        if next(calls) == 0:
-            commit(*args, **kwargs)
-        raise RuntimeError("crash made up by the test")
-
-    patch.setattr(Table, "commit", commit_and_crash)
-
-
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_a_stream_resumes_after_a_crash(spark, dataset, lake, monkeypatch, job):
     monkeypatch.setattr(Lakehouse, "scratch", lambda _: lake)
@@ -66,5 +53,6 @@ def test_a_stream_resumes_after_a_crash(spark, dataset, lake, monkeypatch, job):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up by the test"):
         crash_after_one_commit(patch)
         job(spark, deliver(1))
+    lose_executors_before_each_commit(monkeypatch, spark)
     data_dir = deliver(2)
     assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.comparison import assert_matches_sql, rows_of
+from tests.failures import crash_after_one_commit
 from tests.samples import message, utc
-from tests.test_stream_recovery import crash_after_one_commit
 from tillhouse.events import FEEDS, LOGS
 from tillhouse.plans import layers, serving
 from tillhouse.sources import bus

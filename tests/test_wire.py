@@ -3,8 +3,6 @@
 import json
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from tests.comparison import rows_of, run_sql
 from tests.samples import BROKEN_BODIES, message, utc
 from tillhouse.events import EVENT_COLUMNS, WIRE_KEYS

@@ -74,8 +74,9 @@ def correct(args: argparse.Namespace) -> None:
 
 
 def publish(args: argparse.Namespace) -> None:
-    """Add a dataset's outbox to a landing folder as JSON lines."""
-    publishing.publish_to_folder(read_table(_session(args), args.data_dir, "outbox_records"), args.folder)
+    """Send a dataset's outbox to a landing folder or a topic, one JSON message per record."""
+    outbox = read_table(_session(args), args.data_dir, "outbox_records")
+    publishing.SINKS[args.sink](outbox, args.target, **dict(args.option))
 
 
 def status(args: argparse.Namespace) -> DataFrame:
@@ -166,9 +167,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    def argument(name: str, **options: object) -> argparse.ArgumentParser:
+    def argument(name: str, **details: object) -> argparse.ArgumentParser:
         holder = argparse.ArgumentParser(add_help=False)
-        holder.add_argument(name, **options)
+        holder.add_argument(name, **details)
         return holder
 
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
@@ -177,11 +178,9 @@ def _parser() -> argparse.ArgumentParser:
         argument("--root", required=True, help="the lakehouse's folder"),
         argument("--schema-prefix", default="", help="put before the layers' names in the catalog"),
     )
-    source = (
-        argument("source", choices=bus.SOURCES),
-        argument("input", help="the source's folder or topic"),
-        argument("--option", help="an option of the source", **pairs),
-    )
+    options = argument("--option", help="an option of Spark's source or sink", **pairs)
+    source = argument("source", choices=bus.SOURCES), argument("input", help="a folder or topic"), options
+    sink = argument("sink", choices=publishing.SINKS), argument("target", help="a folder or topic"), options
     every = argument("--every", help='keep running, with a micro-batch this often, such as "5 minutes"')
     output = argument("--output", help="write all rows to this new Parquet folder instead of showing some")
     dataset = argument("data_dir", help="the dataset's folder")
@@ -195,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         follow: (*lake, argument("name", choices=BRONZE_STREAMS), every, output),
         watch: (*lake, argument("name", choices=BUS_STREAMS), *source, every, output),
         correct: (*lake, dataset, every),
-        publish: (dataset, argument("folder")),
+        publish: (dataset, *sink),
         status: (*lake, output),
         show: (*lake, *table, output),
         rollup: (*lake, output),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.datasets import read_table
 
-# English words that turn the next words round, and words that open a clause which counts for less.
+# English words that reverse the next word, and words that open a clause which counts for less.
 NEGATIONS = ("hardly", "never", "no", "not")
 CONCESSIONS = ("although", "despite", "though")
 

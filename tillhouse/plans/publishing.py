@@ -30,9 +30,9 @@ def messages(outbox: DataFrame) -> DataFrame:
     )
 
 
-def publish_to_folder(outbox: DataFrame, folder: str) -> None:
-    """Add the outbox's messages to a folder as JSON-lines files."""
-    messages(outbox).select("body").write.mode("append").text(folder)
+def publish_to_folder(outbox: DataFrame, folder: str, **options: str) -> None:
+    """Add the outbox's messages to a folder as JSON-lines files. ``options`` are those of Spark's text files."""
+    messages(outbox).select("body").write.mode("append").options(**options).text(folder)
 
 
 def publish_to_kafka(outbox: DataFrame, topic: str, **options: str) -> None:
@@ -41,6 +41,9 @@ def publish_to_kafka(outbox: DataFrame, topic: str, **options: str) -> None:
     records.write.format("kafka").options(**options, topic=topic).save()
 
 
+SINKS = {"json-lines": publish_to_folder, "kafka": publish_to_kafka}
+
+
 def derived_fields(outbox: DataFrame) -> DataFrame:
     """For each purchase, the fields that its event takes from it. A field is null if an input is."""
     purchases = outbox.where(F.col("purchase").isNotNull()).select("record_id", "purchase.*")

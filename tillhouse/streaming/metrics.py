@@ -76,7 +76,8 @@ def stream_report(lake: Lakehouse, messages: DataFrame | None = None) -> DataFra
             backlog = _silver_rows_since(lake, last_batch_micros)
         else:
             offered = sent if layer == BRONZE else landed.get((BRONZE, feed_name))
-            backlog = None if offered is None else offered - rows_read
+            # Spark counts the input of a repeated task twice.
+            backlog = None if offered is None else max(offered - rows_read, 0)
         return stream, backlog, sum(lake.table(*name).read().count() for name in _table_names(stream))
 
     sizes = side_by_side(lake.spark, measure, positions)
