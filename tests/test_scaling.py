@@ -11,7 +11,7 @@ from tillhouse.events import FEEDS, TRANSACTIONS
 from tillhouse.functions.times import DAY
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.timeline import asof_join, validity_periods
-from tillhouse.operators.upsert import newest_changes
+from tillhouse.operators.upsert import accumulate, newest_changes
 from tillhouse.plans import activity, gold, message_quality, purchases, serving, silver
 from tillhouse.sources.datasets import read_history, read_table
 from tillhouse.storage.scratch import materialize, scratch_root
@@ -52,6 +52,19 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
     assert {folder.partition: min(folder.file_count, 8) for folder in folders} == {"0": 8, "1": 1}
 
 
+def test_an_upsert_spreads_a_hot_partition_in_one_shuffle(spark, configure, lake, monkeypatch):
+    configure(SMALL_LIMITS)
+    rows = spark.range(60_000).select("id", (F.col("id") < 50).cast("int").alias("part"), F.col("id").alias("n"))
+    table, seen = lake.store("silver", "numbers", rows, "part"), []
+
+    def inspect(base, change, merged, **_):
+        seen.append((final_plan(merged).count("Exchange"), largest_task_share(merged) < 0.1))
+
+    monkeypatch.setattr(table, "commit", inspect)
+    accumulate(table, rows, {"n": F.sum}, batch=None)
+    assert seen == [(1, True)]
+
+
 def test_the_gold_rows_of_one_crowded_window_are_spread_over_tasks(spark, configure, dataset):
     configure(SMALL_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [{"customer_id": 7, "customer_email": str(n), "event_time": 0} for n in range(500)]

@@ -31,6 +31,12 @@ def test_upsert_matches_null_keys_and_rewrites_only_touched_partitions(table, fr
     assert table.read({"2"}).inputFiles() == untouched
 
 
+def test_upsert_into_a_table_of_keys_alone_without_partitions(lake, frame):
+    table = lake.store("silver", "keys", frame((1, "a", 1), (1, None, 1)).select("key"))
+    upsert(table, frame((1, None, 1), (1, "b", 1)).select("key"), ["key"])
+    assert_rows(table, ("a",), (None,), ("b",))
+
+
 def test_upsert_refuses_two_rows_with_one_key(table, frame):
     with pytest.raises(ValueError, match="several rows"):
         upsert(table, frame((1, None, 1), (1, None, 2)), ["part", "key"])

@@ -12,6 +12,8 @@ from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Batch, Change, Table, partitions_of
 
+# While rows are combined, this column tells the new one from the stored one.
+_ARRIVING = "_is_arriving"
 _KEYLESS = "_keyless_change"
 
 
@@ -26,10 +28,8 @@ def upsert(
     if check_keys and not rows.groupBy(*keys).count().where("count > 1").isEmpty():
         raise ValueError(f"Cannot upsert into {table.name}: several rows have the same {', '.join(keys)}")
 
-    def merge(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        return lookup_join(stored, arriving.select(*keys), keys, "left_anti").unionByName(arriving)
-
-    _merge_partitions(table, rows, merge, batch)
+    values = set(rows.columns) - {*keys, table.snapshot().partition_by}
+    accumulate(table, rows, dict.fromkeys(sorted(values), lambda name: F.max_by(name, _ARRIVING)), batch)
 
 
 def accumulate(
@@ -40,14 +40,30 @@ def accumulate(
     ``measures`` gives the combining function of each measure, such as ``F.sum``; the other columns are the
     group key. The table itself is the running state, so a stream needs no state store and can accept a
     row however late it is.
-    """
-    keys = [column for column in partial.columns if column not in measures]
 
-    def merge(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        combined = [combine(name).alias(name) for name, combine in measures.items()]
-        return stored.unionByName(arriving).groupBy(*keys).agg(*combined)
+    Each side holds a key once, so ranges of partition and key hash are even. One shuffle into such ranges
+    serves both the grouping and the write.
+    """
+    base = table.snapshot()
+    if base.holds(batch):
+        return
+    if not base.folders:
+        table.commit(base, Change.REWRITE, partial, batch=batch)
+        return
 
-    _merge_partitions(table, partial, merge, batch)
+    keys = [column for column in partial.columns if column not in measures]
+    with cached(partial.withColumn(_ARRIVING, F.lit(True))) as arriving:
+        folders = base.folders_of(partitions_of(arriving, base.partition_by))
+        stored = table.scan(base, folders).withColumn(_ARRIVING, F.lit(False))
+        merged = (
+            stored.unionByName(arriving)
+            .withColumn("_key_hash", F.hash(*keys))
+            .repartitionByRange(*base.partition_columns, "_key_hash")
+            .groupBy(*keys, "_key_hash")
+            .agg(F.struct(*(combine(name).alias(name) for name, combine in measures.items())).alias("_measures"))
+            .select(*keys, "_measures.*")
+        )
+        table.commit(base, Change.REWRITE, merged, replaces=folders, batch=batch, rebalance=False)
 
 
 def newest_changes(changes: DataFrame, key: str, order: str) -> DataFrame:
@@ -97,18 +113,3 @@ def merge_changes(table: Table, changes: DataFrame, key: str, order: str, batch:
 def _identified(rows: DataFrame, key: str, order: str) -> DataFrame:
     """A change without a key matches only its own repeats, so its ``order`` stands in for the key."""
     return rows.withColumn(_KEYLESS, F.when(F.col(key).isNull(), F.col(order)))
-
-
-def _merge_partitions(
-    table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None
-) -> None:
-    base = table.snapshot()
-    if base.holds(batch):
-        return
-    if not base.folders:
-        table.commit(base, Change.REWRITE, rows, batch=batch)
-        return
-    with cached(rows) as arriving:
-        folders = base.folders_of(partitions_of(arriving, base.partition_by))
-        merged = merge(table.scan(base, folders), arriving)
-        table.commit(base, Change.REWRITE, merged, replaces=folders, batch=batch)

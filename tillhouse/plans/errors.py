@@ -55,12 +55,12 @@ def incidents(logs: DataFrame, transactions: DataFrame) -> DataFrame:
         rates(tallied)
         .where("alert")
         .groupBy(F.session_window("window_start", duration(WINDOW)).alias("run"))
-        .agg(F.collect_list("window_start").alias("windows"), F.max("error_share").alias("peak_error_share"))
+        .agg(F.max("window_start").alias("last_window"), F.max("error_share").alias("peak_error_share"))
         .select(
             F.col("run.start").alias("incident_start"),
             F.col("run.end").alias("incident_end"),
             "peak_error_share",
-            F.explode("windows").alias("window_start"),
+            F.explode(F.sequence("run.start", "last_window", F.lit(WINDOW))).alias("window_start"),
         )
     )
     spending = (

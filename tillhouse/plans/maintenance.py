@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: compaction, and what it leaves to be cleared away."""
+"""Compaction of a bronze table, with a report that shows fewer files and the same rows."""
 
 from collections import Counter
 

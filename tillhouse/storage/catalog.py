@@ -56,7 +56,7 @@ def register(table: Table) -> None:
     Read by name, the table has one more column, ``table_version``: the version that wrote the row.
     """
     spark, name, snapshot = table.spark, _identifier(table.name), table.snapshot()
-    columns = [column for column in (snapshot.partition_by, VERSION_COLUMN) if column]
+    columns = [*snapshot.partition_columns, VERSION_COLUMN]
     schema = StructType(list(snapshot.schema)).add(VERSION_COLUMN, "long")
     _create_external(spark, table.name, table.path, schema, columns)
 

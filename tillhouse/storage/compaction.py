@@ -38,11 +38,10 @@ def compact(table: Table, min_folders: int = 1, target_bytes: int = TARGET_FILE_
     )
     # A row's place in storage spreads even identical rows evenly and is the same when a task is retried.
     file_number = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), _per_row(base, files_wanted))
-    partition_columns = [base.partition_by] if base.partition_by else []
     rows = (
         table.scan(base, replaced)
         .withColumn("_file_number", file_number)
-        .repartition(task_count, *partition_columns, "_file_number")
+        .repartition(task_count, *base.partition_columns, "_file_number")
         .drop("_file_number")
     )
     table.commit(base, Change.COMPACT, rows, replaces=replaced, rebalance=False)

@@ -72,6 +72,10 @@ class Snapshot:
     last_batch: Batch | None = None
     last_batch_partitions: tuple[Partition, ...] = ()
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def folders_of(self, partitions: Collection[Partition] | None) -> list[Folder]:
         """The folders of some partitions, or of all if ``partitions`` is None."""
         return [folder for folder in self.folders if partitions is None or folder.partition in partitions]
@@ -196,11 +200,10 @@ class Table:
         writer has changed the table since ``base``, ``FileExistsError`` is raised and nothing changes.
         """
         staging, version = _staging_folder(), base.version + 1
-        partition_columns = [base.partition_by] if base.partition_by else []
         rows = self._conform(rows, base.schema)
         if rebalance and base.partition_by:
             rows = rows.hint("rebalance", base.partition_by)
-        rows.write.partitionBy(partition_columns).parquet(f"{self.path}/{staging}/change_type={change}")
+        rows.write.partitionBy(base.partition_columns).parquet(f"{self.path}/{staging}/change_type={change}")
 
         replaced = set(replaces)
         kept = [folder for folder in base.folders if folder not in replaced]
