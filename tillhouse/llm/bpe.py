@@ -8,10 +8,11 @@ position that led nowhere is never tried again, which makes the time linear in t
 
 import json
 import os
+import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -21,11 +22,18 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tillhouse.llm.batches import Columns, annotate, bounds_of, lists_by_row, share_library
+from tillhouse.llm.batches import Columns, annotate, bounds_of, lists_by_row, ranges, share_library
+from tillhouse.llm.words import KEEPING_CASE, Words
+
+# What supported tokenizer files cut a text into: contractions, letters, single digits and other marks.
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ANY_WORD = regex.compile(_WORD)
+_ASCII_WORD = re.compile(_WORD.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)
 
-_PIECE_BYTES = 1 << 20
 _REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORD_LENGTH = 64
 _REMEMBERED_PAIRS = 1 << 18
 # Symbols are bytes. The last byte of a word is a symbol of its own, this much higher.
 _WORD_END = 256
@@ -115,10 +123,9 @@ class Tokenizer:
             symbols[vocabulary[character + suffix]] = chr(byte + _WORD_END)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges(symbols, [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        self._word = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         names = {token: name.encode() for name, token in (vocabulary | self._added).items()}
         spellings = [names.get(token, b"") for token in range(max(names) + 1)]
@@ -130,10 +137,15 @@ class Tokenizer:
         return cls(json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. The strings of special tokens in a text become those tokens."""
-        packed = [b"".join(self._encode_parts(text)) for text in texts.to_pylist()]
-        bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        """The token ids of each text. The strings of special tokens in a text become those tokens.
+
+        No token reaches across white space, so each distinct run of other characters is encoded once.
+        """
+        runs = Words.split(texts, KEEPING_CASE)
+        packed = [self._encode_run(run) for run in runs.vocabulary.cast(pa.large_string()).to_numpy(False)]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        token_ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds_of(sizes)[runs.ids], sizes[runs.ids])]
+        return pa.ListArray.from_arrays(bounds_of(sizes[runs.ids])[runs.bounds].astype(np.int32), token_ids)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The names of each list's tokens, joined by spaces. Null and unknown ids are left out."""
@@ -145,22 +157,27 @@ class Tokenizer:
         names = lists_by_row(table.take(ids[known]), rows[known], len(token_ids))
         return pc.binary_join(names, pa.scalar(" ", pa.large_string()))
 
-    def _encode_parts(self, text: str) -> Iterator[bytes]:
-        for part in self._added_pattern.split(text):
+    def _encode_run(self, run: str) -> bytes:
+        if run.isascii() and run.isalpha():
+            return self._encode_word(run.lower())
+        packed = []
+        for part in self._added_pattern.split(run):
             if part in self._added:
-                yield array("i", [self._added[part]]).tobytes()
+                packed.append(array("i", [self._added[part]]).tobytes())
             else:
-                yield b"".join(map(self._encode_word, self._word.findall(_normalized(part))))
+                packed.extend(map(self._encode_word, _words(part)))
+        return b"".join(packed)
 
     @cached_property
     def _encode_word(self) -> Callable[[str], bytes]:
-        """Encodes a word to packed ids, and remembers the words seen last."""
+        """Encodes a word to packed ids, and remembers the short words seen last."""
 
         def encode_word(word: str) -> bytes:
             data = word.encode()
             return array("i", self._merges.encode(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))).tobytes()
 
-        return lru_cache(_REMEMBERED_WORDS)(encode_word)
+        remembered = lru_cache(_REMEMBERED_WORDS)(encode_word)
+        return lambda word: remembered(word) if len(word) <= _REMEMBERED_WORD_LENGTH else encode_word(word)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_encode_word"}
@@ -169,8 +186,7 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids``. A text of white space alone has none; nothing is added, cut off or padded."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = "token_ids array<int>"
-    return annotate(docs, lambda texts: {"token_ids": shared.value.encode(texts)}, schema, "text", _PIECE_BYTES)
+    return annotate(docs, lambda texts: {"token_ids": shared.value.encode(texts)}, "token_ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -192,12 +208,29 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         token_ids = shared.value.encode(texts)
         return {"token_ids": token_ids, "decoded": shared.value.decode(token_ids)}
 
-    return annotate(docs, both_ways, "token_ids array<int>, decoded string", "text", _PIECE_BYTES)
+    return annotate(docs, both_ways, "token_ids array<int>, decoded string")
+
+
+def _words(text: str) -> list[str]:
+    """Compose, lower-case and cut a text. Each character is lower-cased alone, so a sigma is never final."""
+    if text.isascii():
+        return _ASCII_WORD.findall(text.lower())
+    if any(map(_is_recent, text)):
+        normalizer, splitter = _unicode_rules()
+        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+    return _ANY_WORD.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+
+@cache
+def _is_recent(character: str) -> bool:
+    return unicodedata.ucd_3_2_0.category(character) == "Cn"
 
 
-def _normalized(text: str) -> str:
-    """Composed and in lower case. Tokenizer files lower-case each character alone, so a sigma is never final."""
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+@cache
+def _unicode_rules() -> tuple[normalizers.Normalizer, pre_tokenizers.PreTokenizer]:
+    """Versions of Unicode disagree on recent characters, so for those the file format's own tables decide."""
+    normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    return normalizer, pre_tokenizers.Split(Regex(_WORD), "removed", invert=True)
 
 
 def _byte_alphabet() -> list[str]:
@@ -214,6 +247,7 @@ def _check_supported(definition: dict) -> None:
     if not (
         steps("normalizer", "normalizers") == ["NFC", "Replace", "Lowercase"]
         and steps("pre_tokenizer", "pretokenizers") == ["Split", "ByteLevel"]
+        and definition["pre_tokenizer"]["pretokenizers"][0]["pattern"] == {"Regex": _WORD}
         and definition["decoder"] is None
         and model.get("end_of_word_suffix")
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))

@@ -15,14 +15,16 @@ SPACE = ord(" ")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _folding(separators: Iterable[int]) -> bytes:
-    """A byte translation that lower-cases A-Z and turns separators into spaces."""
+def _blanking(separators: Iterable[int]) -> bytes:
+    """A byte translation that turns separators into spaces."""
     separators = set(separators)
-    return bytes(SPACE if byte in separators else byte for byte in range(256)).lower()
+    return bytes(SPACE if byte in separators else byte for byte in range(256))
 
 
-AT_WHITE_SPACE = _folding(WHITE_SPACE.encode())
-AT_PUNCTUATION = _folding(byte for byte in range(128) if not chr(byte).isalnum())
+# Ways to cut a text into words. The last two lower-case A-Z; the last cuts at all ASCII but letters and digits.
+KEEPING_CASE = _blanking(WHITE_SPACE.encode())
+AT_WHITE_SPACE = KEEPING_CASE.lower()
+AT_PUNCTUATION = _blanking(byte for byte in range(128) if not chr(byte).isalnum()).lower()
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ class Words:
 
     @classmethod
     def split(cls, strings: pa.Array, folding: bytes) -> "Words":
-        """Lower-case A-Z and cut ``AT_WHITE_SPACE`` or ``AT_PUNCTUATION``, which includes white space."""
+        """Translate the bytes by ``folding``, such as ``AT_WHITE_SPACE``, and cut at the spaces."""
         texts = Texts.of(strings)
         units = np.frombuffer(texts.units.tobytes().translate(folding), np.uint8)
         return cls(Texts(units, texts.bounds), units != SPACE)
