@@ -8,18 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.datasets import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` with each table of the dataset as a view."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).arrow().read_all()
 
 

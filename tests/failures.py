@@ -20,15 +20,20 @@ def crash_after_one_commit(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(Table, "commit", commit_and_crash)
 
 
-def lose_executors_before_each_commit(patch: pytest.MonkeyPatch, spark: SparkSession) -> None:
+def lose_executors(spark: SparkSession) -> None:
     """Make Spark forget all shuffle output and cached blocks, as it does when every executor is replaced."""
-    commit, context = Table.commit, spark.sparkContext._jsc
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached_id, True)
+
+
+def lose_executors_before_each_commit(patch: pytest.MonkeyPatch, spark: SparkSession) -> None:
+    commit = Table.commit
 
     def lose_and_commit(*args, **kwargs):
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached_id in list(context.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(cached_id, True)
+        lose_executors(spark)
         commit(*args, **kwargs)
 
     patch.setattr(Table, "commit", lose_and_commit)
