@@ -23,7 +23,7 @@ _PRIOR_OF_ZONE = {markup.MAIN: 0.999, markup.REST: 0.001}
 _PRIOR_OF_KIND = {
     markup.WORDS: 0.9,
     markup.LINK_WORDS: 0.3,
-    **dict.fromkeys("p br h2 h3 h4 blockquote pre b i u em strong code sub sup".split(), 0.9),
+    **dict.fromkeys("p br h1 h2 h3 h4 blockquote pre b i u em strong code sub sup".split(), 0.9),
     **dict.fromkeys("a img span li ol ul td th tr".split(), 0.5),
 }
 _PRIOR_OF_OTHER_TAGS = 0.02

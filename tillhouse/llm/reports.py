@@ -140,10 +140,13 @@ items AS (
 windows AS (
     SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM items),
+stretches AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+        AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
 phrases AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM texts JOIN (SELECT DISTINCT size FROM items) ON size <= len(words)),
+    SELECT doc_id, place, ahead[:size] AS phrase
+    FROM stretches JOIN (SELECT DISTINCT size FROM items) ON size <= len(ahead)),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
