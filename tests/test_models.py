@@ -109,13 +109,39 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, medium_dir):
     assert rows_of(forecast.volume_forecast(past_only, CUTOFF)) == rows
 
 
-def test_the_forecast_keeps_a_weekly_peak_and_ignores_weeks_before_opening():
-    week = np.full((7, 48), 10)
-    week[4, 40] = 500
-    volumes = np.stack([np.zeros_like(week)] * 9 + [week] * 4)
-    volumes[0, 0, 0] = 1
-    assert forecast.seasonal_forecast(volumes) == pytest.approx(week)
-    assert not forecast.seasonal_forecast(np.zeros_like(volumes)).any()
+def weekly_rows(spark, weeks_back, usual, peak):
+    """Transactions in every half hour of some past weeks, with a peak on Friday evening."""
+    slots = spark.range(336).withColumn("week", F.explode(F.lit(weeks_back)))
+    seconds = CUTOFF.timestamp() + F.col("id") * 1800 - F.col("week") * 336 * 1800
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("id") == 232, peak).otherwise(usual)))
+    return slots.select(copies.alias("transaction_id"), F.timestamp_seconds(seconds).alias("event_time"))
+
+
+def test_the_forecast_keeps_a_weekly_peak_and_is_not_misled_by_stray_weeks(spark):
+    stray = spark.sql("SELECT 1 AS transaction_id, timestamp_seconds(0) AS event_time")
+    week = [500 if slot == 232 else 10 for slot in range(336)]
+    for weeks_back in ([1, 2, 3, 4], list(range(16, 36))):
+        rows = forecast.volume_forecast(weekly_rows(spark, weeks_back, 10, 500).union(stray), CUTOFF).collect()
+        assert [row.forecast for row in rows] == pytest.approx(week, rel=1e-4)
+    assert {row.forecast for row in forecast.volume_forecast(stray.limit(0), CUTOFF).collect()} == {0}
+
+
+def test_the_forecast_follows_a_recent_change_of_level(spark):
+    history = weekly_rows(spark, list(range(2, 20)), 20, 20).union(weekly_rows(spark, [1], 2, 2))
+    total = forecast.volume_forecast(history, CUTOFF).agg(F.sum("forecast")).first()[0]
+    assert total == pytest.approx(2 * 336, rel=0.2)
+
+
+def test_drops_are_half_hours_below_half_of_a_sound_forecast(spark, medium_dir):
+    sql = f"""
+        SELECT {WINDOW_START_SQL} AS start, count(transaction_id) AS n
+        FROM (FROM raw_transactions UNION ALL FROM recent_transactions) GROUP BY ALL"""
+    volumes = {row["start"]: row["n"] for row in run_sql(sql, medium_dir).to_pylist()}
+    week = pd.DataFrame(rows_of(forecast.window_volume_drops(spark, medium_dir)))
+    assert list(week.volume) == [volumes.get(start, 0) for start in week.window_start]
+    assert list(week.is_drop) == list((week.forecast >= 5) & (2 * week.volume < week.forecast))
+    assert (len(week), week.forecast.sum()) == (336, pytest.approx(week.last_week_count.sum(), rel=0.25))
+    assert (week.forecast - week.volume).abs().mean() < (week.last_week_count - week.volume).abs().mean()
 
 
 def test_planted_anomalies_rank_first_and_are_explained(spark, dataset):

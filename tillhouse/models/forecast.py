@@ -1,59 +1,101 @@
-"""The number of transactions to expect in each half hour of the coming week."""
+"""The number of transactions to expect in each half hour of the coming week, and the half hours that fall short."""
 
 from datetime import UTC, datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DAY, WEEK, WINDOW, micros
+from tillhouse.functions.times import DAY, WEEK, WINDOW, micros, window_start
 from tillhouse.sources.datasets import read_table
 
-_HISTORY_WEEKS = 13
-_WINDOWS_PER_DAY = DAY // WINDOW
+# A half hour is a drop below this share of its forecast, if that is high enough to rule out chance.
+DROP_SHARE = 0.5
+DROP_MIN_FORECAST = 5
+
+_SLOTS = WEEK // WINDOW
+# A week this long ago has half the weight of the last one.
+_HALF_WEIGHT_WEEKS = 13
 
 
 def volume_forecast(transactions: DataFrame, start: datetime) -> DataFrame:
-    """The ``forecast`` and last week's count for each half hour of the week from ``start``.
+    """The ``forecast`` and last week's count for each half hour of the week from ``start``, from all earlier rows.
 
-    Spark counts the transactions per half hour of the quarter before; the model is fitted to those 4,368
-    numbers, however many transactions there are.
+    Every past week counts: more the later it is, and in proportion to its volume, so that the stray rows of wrong
+    clocks do not pass for quiet weeks. Spark reduces the weeks to weighted sums for the 336 half hours of a week.
     """
-    since = start - _HISTORY_WEEKS * WEEK
-    past = transactions.where((F.col("event_time") >= since) & (F.col("event_time") < start))
-    position = F.floor((F.unix_micros("event_time") - F.unix_micros(F.lit(since))) / micros(WINDOW))
-    volumes = np.zeros((_HISTORY_WEEKS, 7, _WINDOWS_PER_DAY), dtype=np.int64)
-    for index, volume in past.groupBy(position).agg(F.count("transaction_id")).collect():
-        volumes.flat[index] = volume
-
-    starts = [start + index * WINDOW for index in range(WEEK // WINDOW)]
-    rows = zip(starts, volumes[-1].ravel().tolist(), seasonal_forecast(volumes).ravel().tolist(), strict=True)
+    position = F.floor((F.unix_micros("event_time") - F.unix_micros(F.lit(start))) / micros(WINDOW))
+    past = transactions.where(F.col("transaction_id").isNotNull() & (F.col("event_time") < start))
+    volumes = past.groupBy((-1 - F.floor(position / _SLOTS)).alias("age"), F.pmod(position, _SLOTS).alias("slot"))
+    week_total, volume = F.col("week_total"), F.col("count")
+    weight = week_total / (1 + F.col("age") / _HALF_WEIGHT_WEEKS)
+    # A week's weight is shared out among its half hours, so that it is summed only once.
+    share = volume / week_total
+    terms = [F.when(F.col("age") == 0, volume).otherwise(0), weight * volume, weight * volume**2]
+    slots = (
+        volumes.count()
+        .withColumn("week_total", F.sum("count").over(Window.partitionBy("age")))
+        .groupBy("slot")
+        .agg(*map(F.sum, [*terms, weight * share, weight**2 * share]))
+    )
+    sums = np.zeros((5, _SLOTS))
+    for slot, *values in slots.collect():
+        sums[:, slot] = values
+    last_week, firsts, seconds, weights, squared_weights = sums.reshape(5, 7, DAY // WINDOW)
+
+    forecast = np.zeros_like(last_week)
+    if total := weights.sum():
+        forecast = seasonal_forecast(firsts / total, seconds / total, total**2 / squared_weights.sum())
+        forecast *= _level(forecast.sum(), last_week.sum()) / forecast.sum()
+    starts = [start + slot * WINDOW for slot in range(_SLOTS)]
+    rows = zip(starts, last_week.astype(int).ravel().tolist(), forecast.ravel().tolist(), strict=True)
     columns = "window_start timestamp, last_week_count bigint, forecast double"
     return transactions.sparkSession.createDataFrame(list(rows), columns)
 
 
-def seasonal_forecast(volumes: np.ndarray) -> np.ndarray:
-    """Next week's volumes by day and half hour, from those of past weeks by week, day and half hour.
+def seasonal_forecast(means: np.ndarray, mean_squares: np.ndarray, n_weeks: float) -> np.ndarray:
+    """Next week's volumes by day and half hour, from their moments over the equivalent of ``n_weeks`` past weeks.
 
     The base is a level per weekday times one shape for all days, which averages away most of the noise.
     Each half hour's own mean is mixed in as far as the means differ from that base by more than their noise
-    explains (James-Stein shrinkage). Nearly empty weeks, as before the shop opened, are ignored.
+    explains (James-Stein shrinkage).
     """
-    totals = volumes.sum(axis=(1, 2))
-    if not totals.any():
-        return np.zeros(volumes.shape[1:])
-    weeks = volumes[totals >= totals[totals > 0].mean() / 4]
-    means = weeks.mean(axis=0)
     base = np.outer(means.sum(axis=1), means.sum(axis=0)) / means.sum()
-
     departure = np.mean((means - base) ** 2)
-    noise = weeks.var(axis=0, ddof=1).mean() / len(weeks) if len(weeks) > 1 else departure
-    own_share = 1 - noise / departure if departure > noise else 0.0
+    # With too few weeks to measure the noise, it is taken to be that of independent arrivals.
+    noise = np.mean(mean_squares - means**2) / (n_weeks - 1) if n_weeks >= 1.5 else means.mean()
+    own_share = 1 - noise / departure if departure > max(noise, 0) else 0.0
     return np.maximum(base + own_share * (means - base), 0.0)
 
 
+def volume_drops(transactions: DataFrame, start: datetime) -> DataFrame:
+    """Each half hour of the week from ``start`` with its ``volume``, its forecast and whether it ``is_drop``."""
+    in_week = transactions.where((F.col("event_time") >= start) & (F.col("event_time") < start + WEEK))
+    volumes = in_week.groupBy(window_start().alias("window_start")).agg(F.count("transaction_id").alias("volume"))
+    volume, forecast = F.zeroifnull("volume"), F.col("forecast")
+    is_drop = ((forecast >= DROP_MIN_FORECAST) & (volume < DROP_SHARE * forecast)).alias("is_drop")
+    compared = volume_forecast(transactions, start).join(volumes, "window_start", "left")
+    return compared.select("window_start", volume.alias("volume"), "last_week_count", forecast, is_drop)
+
+
 def window_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 2, 19, tzinfo=UTC)
 ) -> DataFrame:
     """Forecast the transactions per half hour of the week from ``start``, to size streams and spot drops."""
     return volume_forecast(read_table(spark, data_dir, "raw_transactions"), start)
+
+
+def window_volume_drops(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 2, 26, tzinfo=UTC)
+) -> DataFrame:
+    """Flag the half hours of the week from ``start`` whose transactions fall far below their forecast."""
+    history, recent = (read_table(spark, data_dir, name) for name in ("raw_transactions", "recent_transactions"))
+    return volume_drops(history.unionByName(recent), start)
+
+
+def _level(usual: float, last_week: float) -> float:
+    """The usual weekly volume, held near last week's. The fewer rows that week has, the less it binds."""
+    if not last_week:
+        return usual
+    leeway = 1.1 + 50 / last_week
+    return float(np.clip(usual, last_week / leeway, last_week * leeway))

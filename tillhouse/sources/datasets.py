@@ -31,6 +31,11 @@ SCHEMAS = {
         post struct<
             post_id bigint, customer_email string, post_content string, post_date date, pseudonym string>""",
     "labeled_posts": "label_id bigint, post_content string, sentiment string, held_out boolean",
+    "stored_silver_transactions": """
+        row_id bigint, customer_id bigint, customer_email string, customer_first_name string,
+        customer_last_name string, last_transaction_date date, window_start timestamp, total_amount double,
+        transaction_count bigint""",
+    "recent_transactions": f"{_STORED_TRANSACTION}, landed_at timestamp",
 }
 
 
