@@ -15,12 +15,12 @@ from tillhouse.functions.times import DAY, micros
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.scratch import materialize
 
-_TRAINING_WEEKS = 4
+TRAINING_WEEKS = 4
 # Days over which a purchase day fades to 1/e of its weight, for recent and for longer-term activity.
 _MEMORY_DAYS = (7, 21)
 
 
-def weekly_examples(transactions: DataFrame, cutoff: datetime) -> DataFrame:
+def weekly_examples(transactions: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """Each known buyer as seen ``weeks_back`` before ``cutoff``; ``label`` tells if they bought that week."""
     past = transactions.where(F.col("customer_id").isNotNull() & (F.col("event_time") < cutoff))
     days_back = F.ceil((F.unix_micros(F.lit(cutoff)) - F.unix_micros("event_time")) / micros(DAY))
@@ -35,7 +35,7 @@ def weekly_examples(transactions: DataFrame, cutoff: datetime) -> DataFrame:
         *(F.log1p(F.sum(F.exp(-age / days))) for days in _MEMORY_DAYS),
     ]
     return (
-        purchase_days.withColumn("weeks_back", F.explode(F.lit(list(range(_TRAINING_WEEKS + 1)))))
+        purchase_days.withColumn("weeks_back", F.explode(F.lit(list(range(training_weeks + 1)))))
         .groupBy("customer_id", "weeks_back")
         .agg(
             F.sum(F.when(offset > 0, F.col("count"))).alias("past_transactions"),
@@ -46,9 +46,14 @@ def weekly_examples(transactions: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def score(transactions: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each known buyer's ``probability`` of a transaction in the week from ``cutoff``, from earlier rows only."""
-    examples = materialize(weekly_examples(transactions, cutoff)).withColumn("features", array_to_vector("history"))
+def score(transactions: DataFrame, cutoff: datetime, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+    """Each known buyer's ``probability`` of a transaction in the week from ``cutoff``, from earlier rows only.
+
+    The last ``training_weeks`` give the labelled examples, at most that many per buyer. The features of every example
+    cover all history before its week.
+    """
+    examples = materialize(weekly_examples(transactions, cutoff, training_weeks))
+    examples = examples.withColumn("features", array_to_vector("history"))
     training, current = examples.where("weeks_back > 0"), examples.where("weeks_back = 0")
     total, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < total:
@@ -61,7 +66,10 @@ def score(transactions: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 2, 19, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2024, 2, 19, tzinfo=UTC),
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Predict for each known buyer the chance of another transaction in the week from ``cutoff``."""
-    return score(read_table(spark, data_dir, "raw_transactions"), cutoff)
+    return score(read_table(spark, data_dir, "raw_transactions"), cutoff, training_weeks)
