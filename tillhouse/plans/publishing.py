@@ -43,17 +43,21 @@ def publish_to_kafka(outbox: DataFrame, topic: str, **options: str) -> None:
 
 SINKS = {"json-lines": publish_to_folder, "kafka": publish_to_kafka}
 
+# The fixed texts that senders put before and after a customer's names to make a pseudonym.
+PSEUDONYM_FRAME = ("Lolo", "Umami85")
+
 
 def derived_fields(outbox: DataFrame) -> DataFrame:
     """For each purchase, the fields that its event takes from it. A field is null if an input is."""
     purchases = outbox.where(F.col("purchase").isNotNull()).select("record_id", "purchase.*")
+    prefix, suffix = map(F.lit, PSEUDONYM_FRAME)
     return purchases.select(
         "record_id",
         F.round("amount", 2).alias("amount"),
         utc_iso("event_time").alias("event_iso"),
         utc_date("event_time").alias("event_date"),
         F.concat(F.lit("Processed transaction "), "transaction_id").alias("log_message"),
-        F.concat("customer_first_name", F.lit("_"), "customer_last_name").alias("pseudonym"),
+        F.concat(prefix, "customer_first_name", F.lit("_"), "customer_last_name", suffix).alias("pseudonym"),
         F.col("last_transaction_date").alias("log_date"),
         F.col("last_transaction_date").alias("post_date"),
     )
@@ -89,7 +93,7 @@ DERIVED_FIELDS_SQL = """
 SELECT record_id, round(amount::DECIMAL(38, 10), 2)::DOUBLE AS amount,
        replace(strftime(event_time, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS event_iso,
        event_time::DATE AS event_date, 'Processed transaction ' || transaction_id AS log_message,
-       customer_first_name || '_' || customer_last_name AS pseudonym,
+       'Lolo' || customer_first_name || '_' || customer_last_name || 'Umami85' AS pseudonym,
        last_transaction_date AS log_date, last_transaction_date AS post_date
 FROM (SELECT record_id, purchase.* FROM outbox_records WHERE purchase IS NOT NULL)
 """
