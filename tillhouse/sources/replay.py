@@ -13,16 +13,16 @@ _MAX_FILES_PER_TASK = 8
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, slices: int) -> list[DataFrame]:
-    """Cut all rows into ``slices`` of similar size, oldest first, by a non-null time or sequence number.
+    """Cut all rows into exactly ``slices`` parts, oldest first, by a non-null time or sequence number.
 
-    Rows that arrived together stay together, so there may be fewer slices. Each is a range filter that
-    the scan can skip files by.
+    The parts have about as many arrivals each, and only too few arrivals leave the last ones empty. Each is a range
+    filter that the scan can skip files by.
     """
     parts = []
     for cut in _cuts(rows, arrival, slices):
         parts.append(rows.where(F.col(arrival) <= cut))
         rows = rows.where(F.col(arrival) > cut)
-    return [*parts, rows]
+    return [*parts, rows, *[rows.limit(0)] * (slices - len(parts) - 1)]
 
 
 class Replay:
@@ -60,11 +60,12 @@ class Replay:
 
 
 def _cuts(rows: DataFrame, arrival: str, slices: int) -> list[Column]:
-    """The last arrival of each slice but the final one, ascending."""
+    """The last arrival of each slice but the final one, ascending. An arrival counts once, however many rows it has."""
     is_time = dict(rows.dtypes)[arrival] == "timestamp"
     shares = [(number + 1) / slices for number in range(slices)]
-    quantiles = F.percentile_approx(F.unix_micros(arrival) if is_time else arrival, shares, 10 * slices)
-    cuts = [F.lit(end) for end in sorted(set(rows.agg(quantiles).first()[0] or []))[:-1]]
+    quantiles = F.percentile_approx(F.unix_micros(arrival) if is_time else arrival, shares, 1000 * slices)
+    ends = rows.select(arrival).distinct().agg(quantiles).first()[0] or []
+    cuts = [F.lit(end) for end in sorted(set(ends))[:-1]]
     return [F.timestamp_micros(cut) for cut in cuts] if is_time else cuts
 
 
