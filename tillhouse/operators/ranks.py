@@ -1,10 +1,10 @@
-"""Exact ranks and rank-based scores without sorting all rows in one task.
+"""Exact ranks, percentiles and rank-based scores without sorting all rows in one task.
 
 Equal values are counted first. The distinct values are ranked within ranges, and only the ranges' sizes are
 added up across them. The rows are read more than once and should be stored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +36,30 @@ def with_rank_scores(rows: DataFrame, measures: Mapping[str, Column], levels: in
     return rows.withColumns(scores)
 
 
+def percentiles(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, int]) -> DataFrame:
+    """Per group of ``keys``, under each ``wanted`` name the value at place ``ceil(n * percent / 100)``, exactly.
+
+    ``counts`` has a ``count`` for each group and distinct non-null ``value``. The values are summed up in ranges about
+    one percent wide, of which a group has a few thousand at most, and only the ranges that hold a place are sorted.
+    """
+    in_range = [*keys, "range"]
+    counts = counts.withColumn("range", F.floor(F.signum("value") * F.log1p(F.abs("value")) * 100))
+    in_group = Window.partitionBy(*keys)
+    places = [F.expr(f"(n * {percent} + 99) DIV 100 - below_range") for percent in wanted.values()]
+    ranges = (
+        counts.groupBy(*in_range)
+        .agg(F.sum("count").alias("size"))
+        .withColumn("below_range", F.sum("size").over(in_group.orderBy("range")) - F.col("size"))
+        .withColumn("n", F.sum("size").over(in_group))
+        .select(*in_range, F.array(*(F.when(p.between(1, F.col("size")), p) for p in places)).alias("places"))
+        .where(F.exists("places", lambda place: place.isNotNull()))
+    )
+    reached = F.sum("count").over(Window.partitionBy(*in_range).orderBy("value"))
+    values = (F.when(F.col("reached") >= F.col("places")[number], F.col("value")) for number in range(len(wanted)))
+    ranked = counts.join(ranges, in_range).withColumn("reached", reached)
+    return ranked.groupBy(*keys).agg(*(F.min(value).alias(name) for name, value in zip(wanted, values, strict=True)))
+
+
 def _standings(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """For each ``measure`` and distinct ``value``, how many of the ``n`` rows are ``lower``."""
     histogram = (

@@ -1,4 +1,4 @@
-"""Server errors: their rate in each half hour, and the incidents that runs of bad half hours make."""
+"""Server errors: their rate in each half hour, the incidents that runs of bad ones make, and kinds of message."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +81,29 @@ def incidents(logs: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def message_patterns(logs: DataFrame) -> DataFrame:
+    """Per status and pattern, the lines, the customers and the first and last landing.
+
+    A pattern is a message's first line with ``#`` for each run of digits, so ids and traces make no new ones.
+    """
+    pattern = F.regexp_replace(F.substring_index("log_message", "\n", 1), "[0-9]+", "#")
+    return (
+        logs.where(F.col("log_message").isNotNull())
+        .groupBy(F.upper(F.trim("log_status")).alias("log_status"), pattern.alias("pattern"))
+        .agg(
+            F.count("*").alias("log_lines"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.min("landed_at").alias("first_seen"),
+            F.max("landed_at").alias("last_seen"),
+        )
+    )
+
+
+def log_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the server log to its kinds of message: how often each occurs, for how many customers and since when."""
+    return message_patterns(read_table(spark, data_dir, "raw_logs"))
+
+
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge consecutive error alerts into incidents, with the customers hit and the revenue put at risk."""
     return incidents(read_table(spark, data_dir, "raw_logs"), read_table(spark, data_dir, "raw_transactions"))
@@ -117,3 +140,9 @@ runs AS (
     FROM alerts GROUP BY run)
 SELECT * EXCLUDE (run) FROM runs JOIN losses USING (run)
 """
+MESSAGE_PATTERNS_SQL = """
+SELECT upper(trim(log_status, ' ')) AS log_status,
+       regexp_replace(split_part(log_message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern, count(*) AS log_lines,
+       count(DISTINCT customer_id) AS customers, min(landed_at) AS first_seen, max(landed_at) AS last_seen
+FROM raw_logs WHERE log_message IS NOT NULL GROUP BY 1, 2
+"""

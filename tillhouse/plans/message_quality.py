@@ -1,12 +1,16 @@
 """Reports on what senders put on the bus, since decoding hides their mistakes as nulls."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.events import EVENT_FIELDS, WIRE_KEYS
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import period_start, utc_date
 from tillhouse.functions.wire import DECODED_MESSAGES_SQL, body_text, decode, is_json_object
+from tillhouse.operators.ranks import percentiles
 from tillhouse.sources.datasets import read_table
+from tillhouse.storage.scratch import materialize
 
 # What senders promise about an event. A rule is null, and so not checked, if a field it names is null.
 SENDER_RULES = {
@@ -74,6 +78,35 @@ def rule_violations(messages: DataFrame) -> DataFrame:
     return days.agg(F.array(*counts).alias("rules")).select("bus_date", F.inline("rules"))
 
 
+def delivery_lag(messages: DataFrame) -> DataFrame:
+    """Per bus partition and hour of arrival, how many microseconds after their event times messages were enqueued.
+
+    Wrong clocks are taken as they are, so a lag may be negative or decades long.
+    """
+    keys, lag, count = ["bus_partition", "hour_start"], F.col("value"), F.col("count")
+    lags = decode(messages, ["event_time"]).select(
+        "bus_partition",
+        period_start("enqueued_at", timedelta(hours=1)).alias("hour_start"),
+        (F.unix_micros("enqueued_at") - F.unix_micros("event_time")).alias("value"),
+    )
+    counts = materialize(lags.groupBy(*keys, "value").count())
+    totals = counts.groupBy(*keys).agg(
+        F.sum(count).alias("messages"),
+        F.sum(F.when(lag.isNotNull(), count).otherwise(0)).alias("timed_messages"),
+        F.sum(F.when(lag < 0, count).otherwise(0)).alias("early_messages"),
+        F.min(lag).alias("min_lag_micros"),
+        F.max(lag).alias("max_lag_micros"),
+    )
+    wanted = {"p50_lag_micros": 50, "p95_lag_micros": 95}
+    report = totals.join(percentiles(counts.where(lag.isNotNull()), keys, wanted), keys, "left")
+    return report.select(*totals.columns[:-1], *wanted, "max_lag_micros")
+
+
+def bus_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per bus partition and hour how long after their event time messages arrive."""
+    return delivery_lag(read_table(spark, data_dir, "bus_messages"))
+
+
 def ingest_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each field of the schema how often decoding turned it into null, and why."""
     return field_quality(read_table(spark, data_dir, "bus_messages"))
@@ -114,3 +147,10 @@ RULE_VIOLATIONS_SQL = _WITH_EVENTS_SQL + "UNION ALL".join(
     """
     for name, rule in SENDER_RULES.items()
 )
+DELIVERY_LAG_SQL = f"""
+SELECT bus_partition, date_trunc('hour', enqueued_at) AS hour_start, count(*) AS messages, count(lag) AS timed_messages,
+       count(*) FILTER (lag < 0) AS early_messages, min(lag) AS min_lag_micros,
+       list_sort(list(lag))[(50 * count(lag) + 99) // 100] AS p50_lag_micros,
+       list_sort(list(lag))[(95 * count(lag) + 99) // 100] AS p95_lag_micros, max(lag) AS max_lag_micros
+FROM (SELECT *, epoch_us(enqueued_at) - epoch_us(event_time) AS lag FROM ({DECODED_MESSAGES_SQL})) GROUP BY ALL
+"""
