@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.events import FEEDS, TRANSACTIONS
 from tillhouse.jobs import BRONZE_STREAMS, BUS_STREAMS, REPORTS, dataset_jobs
-from tillhouse.plans import history, layers, publishing, serving
-from tillhouse.plans.corrections import store_target
+from tillhouse.plans import erasure, history, layers, publishing, serving
+from tillhouse.plans.archive import archive_dates
+from tillhouse.plans.corrections import CORRECTED, store_target
 from tillhouse.plans.gold import ENRICHED
 from tillhouse.session import build_session
 from tillhouse.sources import bus
@@ -18,6 +19,7 @@ from tillhouse.sources.datasets import read_history, read_table, stream_table
 from tillhouse.storage import catalog, compaction
 from tillhouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from tillhouse.streaming import corrections, metrics, pipeline
+from tillhouse.streaming.repair import replay_quarantine
 from tillhouse.streaming.runner import Schedule, finish
 
 Command = Callable[[argparse.Namespace], DataFrame | None]
@@ -30,21 +32,23 @@ def load(args: argparse.Namespace) -> None:
     """Start a lakehouse from the history in a dataset. The run command then adds the bus to it."""
     lake = _lakehouse(args)
     layers.set_up(lake, read_history(lake.spark, args.data_dir))
+    layers.publish_views(lake)
 
 
 def run(args: argparse.Namespace) -> None:
     """Take the bus through bronze, silver and gold: what is waiting now, or all the time with --every."""
     lake, messages = _lakehouse(args), _messages(args)
-    if args.every is None:
-        metrics.record_progress(lake, pipeline.catch_up(lake, messages))
-        return
-    queries = pipeline.start(lake, messages, args.every)
-    try:
-        while not lake.spark.streams.awaitAnyTermination(_RECORD_PROGRESS_SECONDS):
-            metrics.record_progress(lake, queries)
-    finally:
-        for query in queries:
-            query.stop()
+    with metrics.ProgressRecorder(lake) as recorder:
+        if args.every is None:
+            pipeline.catch_up(lake, messages, after_batch=recorder.after_batch)
+            return
+        queries = pipeline.start(lake, messages, args.every, after_batch=recorder.after_batch)
+        try:
+            while not lake.spark.streams.awaitAnyTermination(_RECORD_PROGRESS_SECONDS):
+                recorder.save()
+        finally:
+            for query in queries:
+                query.stop()
 
 
 def follow(args: argparse.Namespace) -> DataFrame:
@@ -69,7 +73,8 @@ def correct(args: argparse.Namespace) -> None:
     """Merge a dataset's corrections into a copy of bronze transactions, which the first run takes."""
     lake = _lakehouse(args)
     updates = stream_table(lake.spark, args.data_dir, "transaction_updates")
-    store_target(lake, lake.table(BRONZE, TRANSACTIONS.name).read().to(updates.schema))
+    transactions = lake.table(BRONZE, TRANSACTIONS.name).read().to(updates.schema)
+    store_target(lake.table(*CORRECTED), transactions, args.buckets)
     finish(corrections.start(lake, updates, Schedule(args.every)))
 
 
@@ -133,6 +138,32 @@ def compact(args: argparse.Namespace) -> None:
     catalog.register(table)
 
 
+def repair(args: argparse.Namespace) -> None:
+    """Move the quarantined messages that can be repaired to the accepted events. Stop that stream first."""
+    replay_quarantine(_lakehouse(args))
+
+
+def archive(args: argparse.Namespace) -> None:
+    """Move a range of business dates from a bronze table to its archive. Stop the streams first."""
+    archive_dates(_lakehouse(args), _FEEDS[args.feed], args.first, args.last)
+
+
+def erase(args: argparse.Namespace) -> DataFrame:
+    """Erase customers from the seven tables and print the old folders that must still be expired. Stop the streams."""
+    lake = _lakehouse(args)
+    tables = {name: lake.table(*name) for name in layers.SEVEN_TABLES}
+    counts = erasure.erase(tables, args.customer_ids)
+    for table in tables.values():
+        for path in table.superseded(before=datetime.now(UTC)):
+            print(path)
+    return counts
+
+
+def profile(args: argparse.Namespace) -> DataFrame:
+    """The rows, nulls and distinct values of each column of any table."""
+    return layers.column_profile(show(args))
+
+
 def superseded(args: argparse.Namespace) -> None:
     """Print the folders that a table no longer uses, one per line. Nothing is removed."""
     table = _lakehouse(args).table(args.layer, args.table)
@@ -193,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
         run: (*lake, *source, every),
         follow: (*lake, argument("name", choices=BRONZE_STREAMS), every, output),
         watch: (*lake, argument("name", choices=BUS_STREAMS), *source, every, output),
-        correct: (*lake, dataset, every),
+        correct: (*lake, dataset, every, argument("--buckets", type=int, help="partitions of a new copy")),
         publish: (dataset, *sink),
         status: (*lake, output),
         show: (*lake, *table, output),
@@ -205,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
         verify: (*lake, feed, output),
         backfill: (*lake, feed, *days),
         compact: (*lake, *table),
+        repair: lake,
+        archive: (*lake, feed, *days),
+        erase: (*lake, argument("customer_ids", type=int, nargs="+"), output),
+        profile: (*lake, *table, output),
         superseded: (*lake, *table, argument("--hours", type=float, default=168, help="unused for this long")),
         find_table: (argument("table"), output),
         jobs: (),

@@ -48,7 +48,7 @@ def decode(messages: DataFrame, columns: Iterable[str] = EVENT_COLUMNS) -> DataF
     return (
         messages.withColumn("_parsed", F.from_json(body_text(), schema, _PARSER_OPTIONS))
         .withColumn("well_formed", well_formed)
-        .withColumns({f.name: F.when(F.col("well_formed"), _typed(parsed[f.wire_key], f)) for f in fields})
+        .withColumns({f.name: F.when(F.col("well_formed"), typed(parsed[f.wire_key], f)) for f in fields})
         .drop("_parsed")
     )
 
@@ -77,7 +77,8 @@ def _parsed_type(field: Field) -> str:
     return "string" if field.data_type in ("date", "timestamp") else field.data_type
 
 
-def _typed(value: Column, field: Field) -> Column:
+def typed(value: Column, field: Field) -> Column:
+    """A parsed value in its field's type; null unless the wire format allows it."""
     if field.data_type == "date":
         return F.when(value.rlike(_DATE_PATTERN), value.try_cast("date"))
     if field.data_type == "timestamp":
@@ -88,7 +89,7 @@ def _typed(value: Column, field: Field) -> Column:
     return value
 
 
-_VALUE_SQL = {
+VALUE_SQL = {
     "int": "CASE WHEN json_type(doc, {0}) LIKE '%BIGINT' THEN TRY_CAST(doc ->> {0} AS INTEGER) END",
     "float": "CASE WHEN json_type(doc, {0}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
     "THEN TRY_CAST(TRY_CAST(doc ->> {0} AS DOUBLE) AS FLOAT) END",
@@ -98,7 +99,7 @@ _VALUE_SQL = {
     r"(Z|[+-]\d\d:\d\d)?' THEN TRY_CAST(doc ->> {0} AS TIMESTAMPTZ) END",
 }
 _FIELDS_SQL = ",\n".join(
-    _VALUE_SQL[field.data_type].format(f"'$.{field.wire_key}'") + f" AS {field.name}"
+    VALUE_SQL[field.data_type].format(f"'$.{field.wire_key}'") + f" AS {field.name}"
     for field in EVENT_FIELDS
 )
 DECODED_MESSAGES_SQL = f"""

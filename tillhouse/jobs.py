@@ -39,6 +39,7 @@ REPORTS: dict[str, Callable[[Mapping[Feed, DataFrame]], DataFrame]] = {
     "outcomes": lambda bronze: purchases.log_outcomes(bronze[TRANSACTIONS], bronze[LOGS]),
     "attribution": lambda bronze: purchases.post_attribution(bronze[TRANSACTIONS], bronze[POSTS]),
     "incidents": lambda bronze: errors.incidents(bronze[LOGS], bronze[TRANSACTIONS]),
+    "log-patterns": lambda bronze: errors.message_patterns(bronze[LOGS]),
     "activity": activity.all_activity,
     "profiles": customers.profiles,
     "identities": customers.identity_clusters,

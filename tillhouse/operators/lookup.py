@@ -1,10 +1,31 @@
-"""A join for rows whose keys may be badly skewed."""
+"""A join for rows whose keys may be badly skewed, and the size check that a broadcast needs."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.table import Partition
+
+
+class Footprint(NamedTuple):
+    """The partitions that some rows fall into, and whether the rows are within the session's limit for broadcasts."""
+
+    partitions: set[Partition]
+    fits_broadcast: bool
+
+
+def footprint(rows: DataFrame, partition_by: str | None) -> Footprint:
+    """Measure rows in one pass, which gives one number per day or bucket."""
+    partition = F.col(partition_by) if partition_by else F.lit(None)
+    size = F.octet_length(F.struct("*").cast("string")) + 16 * len(rows.columns)
+    sizes = dict(rows.groupBy(partition.cast("string")).agg(F.sum(size)).collect())
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
+    return Footprint(set(sizes), sum(sizes.values()) <= int(number) * 1024 ** " kmgtp".index(unit))
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. A null key matches a null key.

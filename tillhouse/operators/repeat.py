@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import task_slots
+
 COPIES_PER_PIECE = 10_000
+# Adaptive execution sizes tasks before rows are copied. It may be wrong by this factor at most.
+FEW_COPIES = 16
 
 
 def repeat_rows(
@@ -11,15 +15,20 @@ def repeat_rows(
 ) -> DataFrame:
     """Give each row ``copies`` times (one at least), laid out for a write partitioned by ``partition_by``.
 
-    Rows are shuffled first and copied afterwards, so the copies never cross the network. A row with very
-    many copies is cut into pieces that go to different tasks.
+    Rows are shuffled first and copied afterwards, so the copies never cross the network. Rows with few copies stay
+    with their partition. The others are cut into pieces and dealt over a fixed number of tasks, which adaptive
+    execution cannot merge again.
     """
+    is_light = F.col(copies) <= min(FEW_COPIES, piece)
+    light = rows.where(is_light).hint("rebalance", partition_by).sortWithinPartitions(sort_by)
     offsets = F.sequence(F.lit(0).cast("bigint"), F.col(copies) - 1, F.lit(piece).cast("bigint"))
-    piece_size = F.least(F.col(copies) - F.col("_offset"), F.lit(piece)).cast("int")
-    return (
-        rows.withColumn("_offset", F.explode(offsets))
-        .hint("rebalance", partition_by, "_offset")
+    heavy = (
+        rows.where(~is_light)
+        .withColumn("_offset", F.explode(offsets))
+        .repartition(task_slots(rows.sparkSession), *rows.columns, "_offset")
         .sortWithinPartitions(sort_by)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), piece_size)))
-        .drop(copies, "_offset", "_copy")
+        .withColumn(copies, F.least(F.col(copies) - F.col("_offset"), F.lit(piece)))
+        .drop("_offset")
     )
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.col(copies).cast("int")))
+    return light.unionByName(heavy).withColumn("_copy", each_copy).drop(copies, "_copy")

@@ -8,13 +8,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import footprint, lookup_join
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Batch, Change, Table, partitions_of
 
 # While rows are combined, this column tells the new one from the stored one.
 _ARRIVING = "_is_arriving"
-_KEYLESS = "_keyless_change"
+_IDENTITY = ["_identity", "_is_keyless"]
 
 
 def upsert(
@@ -33,16 +34,20 @@ def upsert(
 
 
 def accumulate(
-    table: Table, partial: DataFrame, measures: Mapping[str, Callable[[str], Column]], batch: Batch | None
+    table: Table,
+    partial: DataFrame,
+    measures: Mapping[str, Callable[[str], Column]],
+    batch: Batch | None,
+    reset: Mapping[str, Column] | None = None,
 ) -> None:
     """Upsert partial aggregates: new groups are inserted, known ones are combined with the stored row.
 
     ``measures`` gives the combining function of each measure, such as ``F.sum``; the other columns are the
     group key. The table itself is the running state, so a stream needs no state store and can accept a
-    row however late it is.
+    row however late it is. ``reset`` gives new values for measures that the stored rows should forget first.
 
-    Each side holds a key once, so ranges of partition and key hash are even. One shuffle into such ranges
-    serves both the grouping and the write.
+    If the arriving keys measure small enough to broadcast, all other stored rows go from file to file without a
+    shuffle. Otherwise one shuffle into even ranges of partition and key hash serves the grouping and the write.
     """
     base = table.snapshot()
     if base.holds(batch):
@@ -50,66 +55,77 @@ def accumulate(
     if not base.folders:
         table.commit(base, Change.REWRITE, partial, batch=batch)
         return
-
     keys = [column for column in partial.columns if column not in measures]
-    with cached(partial.withColumn(_ARRIVING, F.lit(True))) as arriving:
-        folders = base.folders_of(partitions_of(arriving, base.partition_by))
-        stored = table.scan(base, folders).withColumn(_ARRIVING, F.lit(False))
-        merged = (
-            stored.unionByName(arriving)
-            .withColumn("_key_hash", F.hash(*keys))
+
+    def combined(rows: DataFrame) -> DataFrame:
+        totals = F.struct(*(combine(name).alias(name) for name, combine in measures.items()))
+        return (
+            rows.withColumn("_key_hash", F.hash(*keys))
             .repartitionByRange(*base.partition_columns, "_key_hash")
             .groupBy(*keys, "_key_hash")
-            .agg(F.struct(*(combine(name).alias(name) for name, combine in measures.items())).alias("_measures"))
+            .agg(totals.alias("_measures"))
             .select(*keys, "_measures.*")
         )
+
+    with cached(partial.withColumn(_ARRIVING, F.lit(True))) as arriving:
+        touched = footprint(arriving.select(keys), base.partition_by)
+        folders = base.folders_of(touched.partitions)
+        stored = table.scan(base, folders).withColumns({**(reset or {}), _ARRIVING: F.lit(False)})
+        if touched.fits_broadcast:
+            wanted = F.broadcast(arriving.select(keys))
+            known, others = (lookup_join(stored, wanted, keys, how) for how in ("left_semi", "left_anti"))
+            merged = combined(known.unionByName(arriving)).unionByName(others.drop(_ARRIVING))
+        else:
+            merged = combined(stored.unionByName(arriving))
         table.commit(base, Change.REWRITE, merged, replaces=folders, batch=batch, rebalance=False)
 
 
 def newest_changes(changes: DataFrame, key: str, order: str) -> DataFrame:
     """For each ``key`` the change with the greatest ``order``, and once each change that has no key."""
-    newest_first = Window.partitionBy(key, _KEYLESS).orderBy(F.desc(order))
-    ranked = _identified(changes, key, order).withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank", _KEYLESS)
+    newest_first = Window.partitionBy(key, F.when(F.col(key).isNull(), F.col(order))).orderBy(F.desc(order))
+    return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def with_bucket(rows: DataFrame, key: str, order: str, buckets: Buckets) -> DataFrame:
+    """Add the partition that ``merge_changes`` needs. Rows that no change can ever match get a null one."""
+    identity, is_keyless = _identity(rows, key, order).values()
+    return rows.withColumn(buckets.column, F.when(identity.isNotNull(), buckets.holding(identity, is_keyless)))
 
 
 def merge_changes(table: Table, changes: DataFrame, key: str, order: str, batch: Batch | None = None) -> None:
-    """Apply whole-row changes to a partitioned table that may hold a ``key`` several times.
+    """Apply whole-row changes to a table that is partitioned ``with_bucket`` and may hold a ``key`` several times.
 
     Every stored row takes the newest change for its key unless it holds a newer one, and changes that match
     no row are inserted. Rows keep the ``order`` of their change, null if they have had none, so changes may
-    arrive late or twice. A change may move a row to another partition.
+    arrive late or twice.
 
-    The key columns of the table are scanned to find the matches; only partitions with an outdated row
-    are read in full and rewritten.
+    The changes alone name the buckets to read. These are shuffled once, with a hot key split, or not at all if
+    the changes measure small, and are written from there.
     """
     base = table.snapshot()
     if base.holds(batch):
         return
-    columns, identity = base.schema.names, [key, _KEYLESS]
-    newest = newest_changes(changes.select(columns), key, order)
+    columns = base.schema.names
+    newest = newest_changes(with_bucket(changes, key, order, Buckets.of(table)).select(columns), key, order)
     if not base.folders:
         table.commit(base, Change.REWRITE, newest, batch=batch)
         return
 
-    outdated = F.col("_order").isNotNull() & (F.col(order).isNull() | (F.col(order) < F.col("_order")))
-    with cached(_identified(newest, key, order)) as winners:
-        # Computed first, so that Spark chooses on their measured size whether the table has to be shuffled.
-        winners.count()
-        offers = winners.select(*identity, F.col(order).alias("_order"), F.struct(*columns).alias("_row"))
-        stored = _identified(table.scan(base, base.folders), key, order)
-        matched = lookup_join(stored, offers, identity, "inner")
-        with cached(matched.select(*identity, base.partition_by, outdated.alias("_outdated")).distinct()) as hits:
-            folders = base.folders_of(partitions_of(hits.where("_outdated"), base.partition_by))
-            updated = (
-                lookup_join(_identified(table.scan(base, folders), key, order), offers, identity)
-                .select(F.when(outdated, F.col("_row")).otherwise(F.struct(*columns)).alias("_row"))
-                .select("_row.*")
-            )
-            inserted = lookup_join(winners, hits.select(*identity), identity, "left_anti").select(columns)
-            table.commit(base, Change.REWRITE, updated.unionByName(inserted), replaces=folders, batch=batch)
-
-
-def _identified(rows: DataFrame, key: str, order: str) -> DataFrame:
+    with cached(newest.withColumns(_identity(newest, key, order))) as winners:
+        folders = base.folders_of(partitions_of(winners, base.partition_by))
+        stored = table.scan(base, folders).withColumns(_identity(newest, key, order))
+        offered = F.col("_change")[order]
+        row = F.when(F.coalesce(F.col(order) < offered, offered.isNotNull()), F.col("_change"))
+        joined = stored.join(winners.select(*_IDENTITY, F.struct(*columns).alias("_change")), _IDENTITY, "left")
+        joined = joined.select(row.otherwise(F.struct(*columns)).alias("_row"), offered.isNotNull().alias("_matched"))
+        with cached(joined.select("_row.*", "_matched")) as updated:
+            matched = updated.where("_matched").withColumns(_identity(newest, key, order)).select(_IDENTITY).distinct()
+            inserted = winners.join(matched, _IDENTITY, "left_anti").hint("rebalance", base.partition_by)
+            merged = updated.select(columns).union(inserted.select(columns))
+            table.commit(base, Change.REWRITE, merged, replaces=folders, batch=batch, rebalance=False)
+
+
+def _identity(rows: DataFrame, key: str, order: str) -> dict[str, Column]:
     """A change without a key matches only its own repeats, so its ``order`` stands in for the key."""
-    return rows.withColumn(_KEYLESS, F.when(F.col(key).isNull(), F.col(order)))
+    stand_in = F.col(order).cast(rows.schema[key].dataType)
+    return dict(zip(_IDENTITY, (F.coalesce(key, stand_in), F.col(key).isNull()), strict=True))

@@ -6,38 +6,52 @@ from pyspark.sql import functions as F
 from tillhouse.events import TRANSACTIONS
 from tillhouse.functions.times import utc_date, window_start
 from tillhouse.operators.lookup import lookup_join
-from tillhouse.operators.upsert import merge_changes, newest_changes
-from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_START_SQL
+from tillhouse.operators.upsert import merge_changes, newest_changes, with_bucket
+from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_START_SQL, windowed
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import in_arrival_order
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
-from tillhouse.storage.table import Batch, Table
+from tillhouse.storage.table import Batch, Table, partitions_of
 
 CORRECTED = (SILVER, "corrected_transactions")
 COLUMNS = (*TRANSACTIONS.columns, "change_id")
 
-# Recent transactions have business dates all over the calendar, but their corrections touch few event days.
-_EVENT_DATE = "event_date"
+_KEY_AND_ORDER = ("transaction_id", "change_id")
 
 
-def store_target(lake: Lakehouse, transactions: DataFrame) -> Table:
-    """Start the table from transactions that have had no change, unless it has been written before."""
+def store_target(table: Table, transactions: DataFrame, buckets: int | None = None) -> Table:
+    """Start a table from transactions that have had no change, unless it has been written before."""
     unchanged = transactions.withColumn("change_id", F.lit(None).cast("bigint"))
-    return lake.store_once(*CORRECTED, _as_stored(unchanged), _EVENT_DATE)
+    if not create_if_absent(table, unchanged, buckets).is_written():
+        table.overwrite(with_bucket(unchanged.select(*COLUMNS), *_KEY_AND_ORDER, Buckets.of(table)))
+    return table
 
 
-def create_if_absent(lake: Lakehouse, updates: DataFrame) -> Table:
-    """The table that ``updates`` are merged into."""
-    return lake.table(*CORRECTED).create_if_absent(_as_stored(updates).schema, _EVENT_DATE)
+def create_if_absent(table: Table, updates: DataFrame, buckets: int | None = None) -> Table:
+    """Create a table that ``updates`` can be merged into.
+
+    Corrections fall on all dates and may change them, so the table is partitioned into ``buckets`` of transaction ids.
+    Choose a divisor of the number of shuffle partitions that leaves a few gigabytes in each.
+    """
+    layout = Buckets.of(table, buckets)
+    return table.create_if_absent(with_bucket(updates.select(*COLUMNS), *_KEY_AND_ORDER, layout).schema, layout.column)
 
 
-def merge(lake: Lakehouse, updates: DataFrame, batch: Batch | None = None) -> None:
+def merge(table: Table, updates: DataFrame, batch: Batch | None = None) -> None:
     """Merge a batch of changes; the greatest ``change_id`` of a transaction wins whenever it arrives.
 
     The table is created only if it is missing. A merge that fails raises and leaves the table as it was.
     """
-    table = create_if_absent(lake, updates)
-    merge_changes(table, _as_stored(updates), key="transaction_id", order="change_id", batch=batch)
+    merge_changes(create_if_absent(table, updates), updates, *_KEY_AND_ORDER, batch)
+
+
+def affected_windows(table: Table, updates: DataFrame) -> DataFrame:
+    """The customer windows that merging ``updates`` could take rows from or bring rows to."""
+    layout = Buckets.of(table)
+    buckets = partitions_of(with_bucket(updates, *_KEY_AND_ORDER, layout), layout.column)
+    stored = table.read(buckets).join(updates, "transaction_id", "left_semi")
+    return windowed(stored.select(*COLUMNS).union(updates.select(*COLUMNS))).select(*CUSTOMER_WINDOW).distinct()
 
 
 def batch_audit(transactions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -102,10 +116,10 @@ def restated_windows(transactions: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_create_if_absent(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Merge the corrections in ``batches`` into a table that the first of them creates, and return it."""
-    lake = Lakehouse.scratch(spark)
+    table = Lakehouse.scratch(spark).table(*CORRECTED)
     for updates in in_arrival_order(read_table(spark, data_dir, "transaction_updates"), "landed_at", batches):
-        merge(lake, updates)
-    return lake.table(*CORRECTED).read().select("change_id", *TRANSACTIONS.columns)
+        merge(table, updates)
+    return table.read().select("change_id", *TRANSACTIONS.columns)
 
 
 def merge_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +134,6 @@ def silver_restate_after_updates(spark: SparkSession, data_dir: str) -> DataFram
     return restated_windows(transactions, read_table(spark, data_dir, "transaction_updates"))
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
-    return rows.select(*COLUMNS, utc_date("event_time").alias(_EVENT_DATE))
-
-
 NEWEST_CHANGES_SQL = """
 SELECT DISTINCT * EXCLUDE (landed_at) FROM transaction_updates
 QUALIFY transaction_id IS NULL OR change_id = max(change_id) OVER (PARTITION BY transaction_id)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import footprint, lookup_join
 from tillhouse.operators.repeat import repeat_rows
 from tillhouse.plans import silver
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
-from tillhouse.storage.table import Batch, Change, Partition, Table
+from tillhouse.storage.scratch import cached
+from tillhouse.storage.table import Batch, Change, Partition, Table, partitions_of
 
 ENRICHED = "enriched"
 ATTRIBUTES = TRANSACTIONS.attributes
@@ -68,6 +69,31 @@ def refresh(lake: Lakehouse, days: Collection[Partition] | None = None, batch: B
     return store(lake, {feed: lake.table(SILVER, feed.name).read(days) for feed in FEEDS}, days, batch)
 
 
+def refresh_windows(lake: Lakehouse, windows: DataFrame, batch: Batch | None = None) -> None:
+    """Replace the gold rows of some customer windows with the join of what silver holds for them now.
+
+    If the windows measure small enough to broadcast, only they are joined, and the other gold rows of their days go
+    from file to file. For more, joining those days again costs less than shuffling their multiplied rows.
+    """
+    table, keys = lake.table(GOLD, ENRICHED), list(CUSTOMER_WINDOW)
+    base = table.snapshot()
+    if base.holds(batch):
+        return
+    windows = windows.where(F.col("customer_id").isNotNull()).select(*keys, silver.window_date())
+    if not base.folders:
+        refresh(lake, partitions_of(windows, WINDOW_DATE), batch)
+        return
+    with cached(windows.distinct()) as changed:
+        days, fits_broadcast = footprint(changed, WINDOW_DATE)
+        if not fits_broadcast:
+            refresh(lake, days, batch)
+            return
+        wanted, folders = F.broadcast(changed.select(keys)), base.folders_of(days)
+        groups = {feed: lake.table(SILVER, feed.name).read(days).join(wanted, keys, "left_semi") for feed in FEEDS}
+        rows = enrich(groups).unionByName(table.scan(base, folders).join(wanted, keys, "left_anti"))
+        table.commit(base, Change.REWRITE, rows, replaces=folders, batch=batch, rebalance=False)
+
+
 def _by_count(groups: DataFrame, feed: Feed) -> DataFrame:
     return (
         groups.where(F.col("customer_id").isNotNull())

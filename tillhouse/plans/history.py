@@ -11,7 +11,7 @@ from tillhouse.events import LOGS, POSTS, TRANSACTIONS, Feed
 from tillhouse.functions.times import DAY, utc_date
 from tillhouse.plans import silver
 from tillhouse.plans.layers import store_silver
-from tillhouse.plans.silver import WINDOW_DATE, WINDOW_START_SQL, named
+from tillhouse.plans.silver import WINDOW_START_SQL, named
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
 from tillhouse.storage.table import Table
@@ -56,24 +56,26 @@ def as_of(changes: Table, feed: Feed, moment: datetime) -> DataFrame:
 def stale_days(stored: DataFrame, feed: Feed, bronze: DataFrame) -> DataFrame:
     """The days on which the ``stored`` silver rows differ from what bronze gives, and so need a backfill.
 
-    A group is missing from silver, surplus there, or outdated: held with another count or amount.
+    A group is missing from silver, surplus there, or outdated: held with another count, or an amount that is off by
+    more than half a cent. The rows of a group that several writers have stored are added up.
     """
     keys, measures = silver.group_columns(feed), silver.measures(feed)
     both = silver.windowed(bronze).unionByName(stored, allowMissingColumns=True)
     groups = both.groupBy(*keys).agg(
-        (F.count("event_time") > 0).cast("int").alias("wanted"),
-        F.count(WINDOW_DATE).alias("held"),
+        F.bool_or(F.col("event_time").isNotNull()).alias("expected"),
+        F.bool_or(F.col("event_time").isNull()).alias("held"),
         reduce(and_, (_agree(measure, F.sum(name)) for name, measure in measures.items())).alias("agrees"),
     )
-    return (
-        groups.where("held <> wanted OR NOT agrees")
-        .groupBy(silver.window_date())
-        .agg(
-            F.count_if(F.col("held") < F.col("wanted")).alias("missing_groups"),
-            F.count_if(F.col("held") > F.col("wanted")).alias("surplus_groups"),
-            F.count_if(F.col("held") == F.col("wanted")).alias("outdated_groups"),
-        )
-    )
+    expected, held = F.col("expected"), F.col("held")
+    kinds = {
+        "expected_groups": expected,
+        "stored_groups": held,
+        "missing_groups": ~held,
+        "surplus_groups": ~expected,
+        "outdated_groups": expected & held & ~F.col("agrees"),
+    }
+    days = groups.groupBy(silver.window_date()).agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+    return days.where("missing_groups + surplus_groups + outdated_groups > 0")
 
 
 def backfill(table: Table, feed: Feed, bronze: DataFrame, first_day: date, last_day: date) -> set[str]:
@@ -86,7 +88,7 @@ def backfill(table: Table, feed: Feed, bronze: DataFrame, first_day: date, last_
     start, end = (datetime.combine(day, time.min, UTC) for day in (first_day, last_day + DAY))
     in_range = bronze.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     days = {(first_day + offset * DAY).isoformat() for offset in range((end - start).days)}
-    table.overwrite(silver.aggregate(in_range, feed), days)
+    table.overwrite(silver.changed_groups(in_range, feed), days)
     return days
 
 
@@ -115,12 +117,18 @@ def silver_backfill_overwrite(
     logs = read_table(spark, data_dir, "raw_logs")
     table = store_silver(Lakehouse.scratch(spark), LOGS, logs.where(F.col("landed_at") < stale_since))
     backfill(table, LOGS, logs, first_day, last_day)
-    return table.read().drop(silver.WINDOW_DATE)
+    return table.read().drop(*silver.BOOKKEEPING)
+
+
+def silver_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a stored silver table of transactions with bronze, and list the days that need a backfill."""
+    stored, bronze = (read_table(spark, data_dir, name) for name in ("stored_silver_transactions", "raw_transactions"))
+    return stale_days(stored, TRANSACTIONS, bronze)
 
 
 def _agree(first: Column, second: Column) -> Column:
-    """Whether two totals are equal but for the order in which they were added up."""
-    return F.coalesce(F.abs(first - second) <= 1e-6 + 1e-12 * F.abs(first), first.eqNullSafe(second))
+    """Whether two totals are both null, or equal but for rounding to cents."""
+    return F.coalesce(F.abs(first - second) <= 0.005, first.eqNullSafe(second))
 
 
 POST_VERSIONS_SQL = f"""
@@ -151,3 +159,18 @@ WHERE event_time IS NOT NULL AND (
     OR event_time::DATE BETWEEN DATE '2024-01-29' AND DATE '2024-02-04')
 GROUP BY ALL
 """
+_GROUP_SQL = "(customer_id, customer_email, customer_first_name, customer_last_name, last_transaction_date)"
+STALE_DAYS_SQL = f"""
+WITH expected AS (SELECT {_GROUP_SQL} AS owner, * FROM ({silver.SILVER_TRANSACTIONS_SQL})),
+held AS (
+    SELECT {_GROUP_SQL} AS owner, window_start, sum(total_amount) AS amount, sum(transaction_count) AS n
+    FROM stored_silver_transactions GROUP BY ALL)
+SELECT coalesce(expected.window_start, held.window_start)::DATE AS window_date,
+       count(transaction_count) AS expected_groups, count(n) AS stored_groups,
+       count(*) - count(n) AS missing_groups, count(*) - count(transaction_count) AS surplus_groups,
+       count(n + transaction_count) FILTER (n <> transaction_count OR abs(amount - total_amount) > 0.005
+                                            OR (amount IS NULL) <> (total_amount IS NULL)) AS outdated_groups
+FROM expected FULL JOIN held
+  ON expected.owner IS NOT DISTINCT FROM held.owner AND expected.window_start = held.window_start
+GROUP BY 1 HAVING missing_groups + surplus_groups + outdated_groups > 0
+"""

@@ -1,10 +1,11 @@
 """Set up a lakehouse from stored history, and tell what its catalog and storage hold."""
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial, reduce
+from itertools import chain
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.events import FEEDS, Feed
@@ -15,6 +16,7 @@ from tillhouse.storage import catalog
 from tillhouse.storage.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse
 from tillhouse.storage.table import Table
 
+PUBLISHED = "published"
 SEVEN_TABLES = (*((layer, feed.name) for layer in (BRONZE, SILVER) for feed in FEEDS), (GOLD, gold.ENRICHED))
 
 
@@ -30,11 +32,11 @@ def read_bronze(lake: Lakehouse) -> dict[Feed, DataFrame]:
 
 def store_silver(lake: Lakehouse, feed: Feed, rows: DataFrame) -> Table:
     """Create or replace a feed's silver table from bronze rows."""
-    return lake.store(SILVER, feed.name, silver.aggregate(rows, feed), silver.WINDOW_DATE)
+    return lake.store(SILVER, feed.name, silver.changed_groups(rows, feed), silver.WINDOW_DATE)
 
 
-def set_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], with_gold: bool = True) -> None:
-    """Create the layer schemas, then fill and register the tables.
+def set_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], with_gold: bool = True) -> dict[tuple[str, str], Table]:
+    """Create the layer schemas, then fill, register and return the tables.
 
     Tables that are filled stay as they are, so a second run only finishes an interrupted one. The pipeline's
     streams can go on from here. Once they have run, this is refused: it is too late to put history before them.
@@ -47,19 +49,44 @@ def set_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], with_gold: bool =
     if missing := {lake.schema(layer).lower() for layer in LAYERS} - set(catalog.list_schemas(lake.spark)):
         raise RuntimeError(f"The catalog does not list the schemas {sorted(missing)}")
 
-    loads = {
-        (layer, feed.name): partial(store, lake, feed, history[feed])
-        for layer, store in ((SILVER, store_silver), (BRONZE, store_bronze))
-        for feed in FEEDS
-    }
+    def fill(layer: str, name: str, load: Callable[[], Table]) -> Table:
+        table = lake.table(layer, name)
+        table = table if table.is_written() else load()
+        catalog.register(table, whole_partitions=layer != BRONZE)
+        return table
 
-    def fill(name: tuple[str, str], load: Callable[[], Table]) -> None:
-        table = lake.table(*name)
-        catalog.register(table if table.is_written() else load())
+    def fill_feeds(layer: str, store: Callable[[Lakehouse, Feed, DataFrame], Table]) -> list[Table]:
+        return side_by_side(lake.spark, lambda f: fill(layer, f.name, partial(store, lake, f, history[f])), FEEDS)
 
-    side_by_side(lake.spark, lambda name: fill(name, loads[name]), loads)
-    if with_gold:
-        fill((GOLD, gold.ENRICHED), partial(gold.refresh, lake))
+    def fill_silver_and_gold() -> list[Table]:
+        tables = fill_feeds(SILVER, store_silver)
+        return [*tables, fill(GOLD, gold.ENRICHED, partial(gold.refresh, lake))] if with_gold else tables
+
+    branches = [partial(fill_feeds, BRONZE, store_bronze), fill_silver_and_gold]
+    return dict(zip(SEVEN_TABLES, chain(*side_by_side(lake.spark, call, branches)), strict=False))
+
+
+def publish_views(lake: Lakehouse) -> dict[tuple[str, str], str]:
+    """Give each of the seven registered tables a view without the bookkeeping columns, and return the views' names."""
+    shown = {(BRONZE, feed.name): feed.columns for feed in FEEDS}
+    shown |= {(SILVER, f.name): (*silver.group_columns(f), "window_end", *silver.measures(f)) for f in FEEDS}
+    shown[GOLD, gold.ENRICHED] = gold.SERVED_COLUMNS
+    catalog.create_schema(lake.spark, lake.schema(PUBLISHED), lake.folder(PUBLISHED))
+    views = {(layer, name): f"{lake.schema(PUBLISHED)}.{layer}_{name}" for layer, name in shown}
+    for table, columns in shown.items():
+        catalog.create_view(lake.spark, views[table], lake.table(*table).name, columns)
+    return views
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """For each column, the rows, nulls and distinct values; the last is left open for floating-point numbers."""
+
+    def figures(name: str, data_type: str) -> Column:
+        distinct = F.lit(None).cast("bigint") if data_type in ("float", "double") else F.count_distinct(name)
+        counts = {"row_count": F.count("*"), "null_count": F.count("*") - F.count(name), "distinct_count": distinct}
+        return F.struct(F.lit(name).alias("column_name"), *silver.named(counts))
+
+    return rows.agg(F.array(*(figures(*column) for column in rows.dtypes)).alias("columns")).select(F.inline("columns"))
 
 
 def catalog_listing(spark: SparkSession, entries: Iterable[catalog.Entry]) -> DataFrame:
@@ -88,20 +115,35 @@ def storage_listing(tables: Mapping[str, Table]) -> DataFrame:
     return reduce(DataFrame.union, [listing(name, table) for name, table in tables.items()])
 
 
-def catalog_register_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the schemas bronze, silver and gold with their seven tables, and list the tables."""
-    lake = _scratch_with_plain_names(spark)
-    set_up(lake, read_history(spark, data_dir))
+def catalog_register_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set up the schemas bronze, silver and gold with their seven tables, and list the tables.
+
+    The tables go under ``root``, by default a new scratch folder. A second run with the same root reuses them.
+    """
+    set_up(_with_plain_names(spark, root, LAYERS), read_history(spark, data_dir))
     entries = [catalog.describe(spark, f"{layer}.{name}") for layer, name in SEVEN_TABLES]
     return catalog_listing(spark, entries).drop("is_external")
 
 
-def catalog_find_table(spark: SparkSession, data_dir: str, table_name: str = "transactions") -> DataFrame:
+def catalog_find_table(
+    spark: SparkSession, data_dir: str, table_name: str = "transactions", root: str | None = None
+) -> DataFrame:
     """Set up bronze and silver, then ask the catalog which of the schemas has a table called ``table_name``."""
-    set_up(_scratch_with_plain_names(spark), read_history(spark, data_dir), with_gold=False)
+    set_up(_with_plain_names(spark, root, (BRONZE, SILVER)), read_history(spark, data_dir), with_gold=False)
     return catalog_listing(spark, catalog.find_tables(spark, table_name, [BRONZE, SILVER]))
 
 
+def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the seven tables to SQL readers without bookkeeping columns, and profile each column as read by name."""
+    lake = Lakehouse.scratch(spark)
+    set_up(lake, read_history(spark, data_dir))
+    profiles = (
+        column_profile(spark.table(view)).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+        for (layer, name), view in publish_views(lake).items()
+    )
+    return reduce(DataFrame.union, profiles)
+
+
 def silver_storage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three silver tables and list the rows, data files and bytes of each."""
     lake, history = Lakehouse.scratch(spark), read_history(spark, data_dir)
@@ -109,12 +151,28 @@ def silver_storage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_listing({feed.name: lake.table(SILVER, feed.name) for feed in FEEDS})
 
 
-def _scratch_with_plain_names(spark: SparkSession) -> Lakehouse:
-    """A scratch lakehouse without a schema prefix. It takes its names over only from an earlier one."""
-    catalog.release_scratch_names(spark, [f"{layer}.{name}" for layer, name in SEVEN_TABLES])
-    return replace(Lakehouse.scratch(spark), schema_prefix="")
-
-
+def _with_plain_names(spark: SparkSession, root: str | None, layers: Collection[str]) -> Lakehouse:
+    """A lakehouse without a schema prefix. It takes over the names of ``layers``, but only from a scratch one."""
+    lake = Lakehouse(spark, root or Lakehouse.scratch(spark).root)
+    tables = [lake.table(layer, name) for layer, name in SEVEN_TABLES if layer in layers]
+    catalog.release_scratch_names(spark, [table.name for table in tables])
+    for layer in layers:
+        catalog.move_scratch_schema(spark, layer, lake.folder(layer))
+    return lake
+
+
+_SILVER_SQL = (silver.SILVER_TRANSACTIONS_SQL, silver.SILVER_LOGS_SQL, silver.SILVER_POSTS_SQL)
+_BRONZE_SQL = tuple(f"SELECT * EXCLUDE (landed_at) FROM raw_{feed.name}" for feed in FEEDS)
+TABLE_CONTENTS_SQL = dict(zip(SEVEN_TABLES, (*_BRONZE_SQL, *_SILVER_SQL, gold.GOLD_SQL), strict=True))
+COLUMN_PROFILES_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{layer}' AS layer, '{name}' AS table_name, column_name, counts[1] AS row_count,
+           counts[1] - counts[2] AS null_count, if(column_name LIKE '%amount', NULL, counts[3]) AS distinct_count
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM ({contents}))
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
+    """
+    for (layer, name), contents in TABLE_CONTENTS_SQL.items()
+)
 LAYER_ROW_COUNTS_SQL = f"""
 SELECT 'bronze' AS schema_name, 'transactions' AS table_name, count(*) AS row_count FROM raw_transactions
 UNION ALL SELECT 'bronze', 'logs', count(*) FROM raw_logs

@@ -34,6 +34,11 @@ def customer_rows(enriched: DataFrame, customer_id: int) -> DataFrame:
     return enriched.where(F.col("customer_id") == customer_id).select(*gold.SERVED_COLUMNS)
 
 
+def between_dates(table: Table, first: date, last: date) -> DataFrame:
+    """A registered table's rows from ``first`` to ``last``, read by name. Only those partitions are opened."""
+    return table.spark.table(table.name).where(F.col(table.snapshot().partition_by).between(first, last))
+
+
 def with_documents(enriched: DataFrame) -> DataFrame:
     """The gold rows, each with a ``document``: the row as one line of JSON, under the senders' key names."""
     document = json_line({WIRE_KEYS.get(name, name): F.col(name) for name in gold.SERVED_COLUMNS})
@@ -48,7 +53,7 @@ def export_documents(enriched: DataFrame, folder: str) -> None:
 def serve_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register the gold table, and read all of it by name."""
     table = _stored_gold(spark, data_dir)
-    catalog.register(table)
+    catalog.register(table, whole_partitions=True)
     return spark.table(table.name).select(*gold.SERVED_COLUMNS)
 
 
@@ -56,8 +61,8 @@ def serve_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register silver transactions, and read all of them by name."""
     transactions = read_table(spark, data_dir, "raw_transactions")
     table = store_silver(Lakehouse.scratch(spark), TRANSACTIONS, transactions)
-    catalog.register(table)
-    return spark.table(table.name).select(table.snapshot().schema.names).drop(silver.WINDOW_DATE)
+    catalog.register(table, whole_partitions=True)
+    return spark.table(table.name).drop(*silver.BOOKKEEPING)
 
 
 def serve_customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +91,10 @@ def serve_gold_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_transactions_date_range(
     spark: SparkSession, data_dir: str, first: date = date(2023, 11, 14), last: date = date(2024, 1, 14)
 ) -> DataFrame:
-    """Store bronze transactions by business date and fetch those from ``first`` to ``last``."""
+    """Store bronze transactions by business date, register them and fetch those from ``first`` to ``last``."""
     table = store_bronze(Lakehouse.scratch(spark), TRANSACTIONS, read_table(spark, data_dir, "raw_transactions"))
-    return table.read_days(first, last).select(*TRANSACTIONS.columns)
+    catalog.register(table)
+    return between_dates(table, first, last).select(*TRANSACTIONS.columns)
 
 
 def serve_bronze_posts(

@@ -10,6 +10,9 @@ from tillhouse.functions.times import WINDOW, shifted, utc_date, window_start
 
 # Tables of windows are partitioned by the UTC day on which the window starts.
 WINDOW_DATE = "window_date"
+# In a stored table: whether the commit that wrote a group changed it, or only carried it along with its day.
+CHANGED = "is_changed"
+BOOKKEEPING = (WINDOW_DATE, CHANGED)
 CUSTOMER_WINDOW = ("customer_id", "window_start")
 
 
@@ -48,6 +51,11 @@ def aggregate(rows: DataFrame, feed: Feed) -> DataFrame:
     return groups.select(*keys, window_end(), *totals, window_date())
 
 
+def changed_groups(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The groups of bronze rows, as a commit writes them to the feed's silver table."""
+    return aggregate(rows, feed).withColumn(CHANGED, F.lit(True))
+
+
 def aggregate_all(bronze: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
     return {feed: aggregate(rows, feed) for feed, rows in bronze.items()}
 

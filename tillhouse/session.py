@@ -1,11 +1,12 @@
 """Session settings, and a way to run independent Spark jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,8 +20,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-_TABLE_DEFAULTS = {
     # Unlike Spark's default, this timestamp type has statistics that filters can skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small micro-batch still writes a file for each date, so it should not be merged into one task.
@@ -29,6 +28,8 @@ _TABLE_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A few months of daily folders are listed sooner than a job can be started for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    # More folders than that are listed several to a task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Coalesce small partitions and split skewed ones in cached plans too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -39,14 +40,23 @@ def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def tune(spark: SparkSession) -> None:
-    """Choose settings that suit partitioned tables, where the session has none. They never affect results."""
-    # List many folders in one task per core, not in one task per folder.
-    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
-    defaults = {**_TABLE_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def task_slots(spark: SparkSession) -> int:
+    """A cluster that grows on demand has few cores at the start; its shuffle partitions tell its size better."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_own_session(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same batch or stream in a copy of its session with other ``settings``. The caller's is left as it is."""
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -7,6 +7,7 @@ and a stop loses little work. The sources' own options for this override the siz
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import task_slots
 from tillhouse.sources.datasets import SCHEMAS, stream_files, table_path
 
 # How much a micro-batch takes for each task that the cluster can run at once.
@@ -41,8 +42,8 @@ def from_kafka(spark: SparkSession, topic: str, **options: str) -> DataFrame:
     """
     defaults = {
         "startingOffsets": "earliest",
-        "minPartitions": 2 * _task_slots(spark),
-        "maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_TASK * _task_slots(spark),
+        "minPartitions": 2 * task_slots(spark),
+        "maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_TASK * task_slots(spark),
     }
     reader = spark.readStream.format("kafka").options(**{**defaults, **options, "subscribe": topic})
     return kafka_envelopes(reader.load())
@@ -64,12 +65,7 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
 def _with_batch_size(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
     if any(name.lower() in ("maxbytespertrigger", "maxfilespertrigger") for name in options):
         return options
-    return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_TASK * _task_slots(spark)), **options}
-
-
-def _task_slots(spark: SparkSession) -> int:
-    """A cluster that grows on demand has few cores at the start; its shuffle partitions tell its size better."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_TASK * task_slots(spark)), **options}
 
 
 SOURCES = {"capture": from_capture, "json-lines": from_json_lines, "kafka": from_kafka}

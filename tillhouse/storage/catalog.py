@@ -9,12 +9,14 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import is_scratch
 from tillhouse.storage.table import VERSION_COLUMN, Partition, Table, parse_partition
 
+_REGISTERED_VERSION = "registered_version"
+
 
 class Entry(NamedTuple):
     """What the catalog knows about a table. A view has no location."""
@@ -36,7 +38,7 @@ def list_schemas(spark: SparkSession) -> list[str]:
 
 def describe(spark: SparkSession, name: str) -> Entry:
     """The entry of the table ``schema.table``."""
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect()}
+    details = _details(spark, name)
     return Entry(details["Database"], details["Table"], details["Type"] == "EXTERNAL", details.get("Location"))
 
 
@@ -50,30 +52,51 @@ def find_tables(spark: SparkSession, table_name: str, schemas: Iterable[str] | N
     ]
 
 
-def register(table: Table) -> None:
+def register(table: Table, whole_partitions: bool = False) -> None:
     """Register a table unless it is registered, and point its partitions at the current folders.
 
-    Read by name, the table has one more column, ``table_version``: the version that wrote the row.
+    A table whose commits replace ``whole_partitions`` has one folder for each, and one statement switches a partition
+    to its next. Any other table shows one more column, ``table_version``: the version that wrote the row. Its new
+    folders are added before the old ones are dropped. Either way, a run that fails halfway hides no day.
     """
     spark, name, snapshot = table.spark, _identifier(table.name), table.snapshot()
-    columns = [*snapshot.partition_columns, VERSION_COLUMN]
-    schema = StructType(list(snapshot.schema)).add(VERSION_COLUMN, "long")
-    _create_external(spark, table.name, table.path, schema, columns)
+    versions = [] if whole_partitions and snapshot.partition_by else [StructField(VERSION_COLUMN, LongType())]
+    columns = [*snapshot.partition_columns, *(field.name for field in versions)]
+    details = _create_external(spark, table.name, table.path, StructType([*snapshot.schema, *versions]), columns)
+    if details:
+        columns = [*snapshot.partition_columns, *details.keys() & {VERSION_COLUMN}]
+    noted = re.search(rf"{_REGISTERED_VERSION}=(\d+)", details.get("Table Properties", ""))
+    registered = int(noted[1]) if noted else 0
+    if registered == snapshot.version:
+        return
 
-    def clause(partition: Partition, version: int) -> str:
+    def clause(partition: Partition, version: int | str | None) -> str:
         values = {snapshot.partition_by: _literal(partition), VERSION_COLUMN: version}
         return f"PARTITION ({', '.join(f'{column} = {values[column]}' for column in columns)})"
 
-    listed = [row[0].split("/") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    known = {clause(parse_partition(levels[0]), int(parse_partition(levels[-1]))) for levels in listed}
-    current = {clause(f.partition, f.version): f"{table.path}/{f.path}" for f in snapshot.folders}
+    listed = [row[0].split("/") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()] if details else []
+    known = {clause(parse_partition(levels[0]), parse_partition(levels[-1])) for levels in listed}
+    current = {clause(folder.partition, folder.version): folder for folder in snapshot.folders}
+    if len(current) < len(snapshot.folders):
+        raise ValueError(f"{table.name} is registered with whole partitions, but has been appended to")
+    locations = {spec: f"LOCATION {_literal(f'{table.path}/{folder.path}')}" for spec, folder in current.items()}
+    if added := [f"{spec} {location}" for spec, location in locations.items() if spec not in known]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    for spec in known & current.keys():
+        if current[spec].version > registered:
+            spark.sql(f"ALTER TABLE {name} {spec} SET {locations[spec]}")
     if outdated := known - current.keys():
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(outdated)}")
-    if added := [f"{spec} LOCATION {_literal(path)}" for spec, path in current.items() if spec not in known]:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_REGISTERED_VERSION} = {snapshot.version})")
     spark.catalog.refreshTable(name)
 
 
+def create_view(spark: SparkSession, name: str, table_name: str, columns: Iterable[str]) -> None:
+    """Create or replace a view that shows only some columns of a registered table."""
+    shown = ", ".join(map(_identifier, columns))
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS SELECT {shown} FROM {_identifier(table_name)}")
+
+
 def register_folder(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str) -> None:
     """Register in place a partitioned Parquet folder that any tool writes. Call again after appends."""
     _create_external(spark, name, Files(spark, path).root, schema, [partition_by])
@@ -89,19 +112,32 @@ def release_scratch_names(spark: SparkSession, names: Iterable[str]) -> None:
             spark.sql(f"DROP TABLE {_identifier(name)}")
 
 
+def move_scratch_schema(spark: SparkSession, schema: str, location: str) -> None:
+    """Give a schema a new location if an earlier scratch lakehouse created it. Its tables stay where they are."""
+    if schema in list_schemas(spark) and is_scratch(spark.catalog.getDatabase(schema).locationUri):
+        spark.sql(f"ALTER SCHEMA {_identifier(schema)} SET LOCATION {_literal(location)}")
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """A table's columns and properties."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect()}
+
+
 def _create_external(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: list[str]
-) -> None:
+) -> dict[str, str]:
+    """Create an entry, or check the one that exists and return its details."""
     if spark.catalog.tableExists(_identifier(name)):
-        entry = describe(spark, name)
-        if not entry.is_external or unquote(entry.location) != unquote(path):
+        details = _details(spark, name)
+        if details["Type"] != "EXTERNAL" or unquote(details["Location"]) != unquote(path):
             raise ValueError(f"{name} is in the catalog already, but not as the external table in {path}")
-        return
+        return details
     create_schema(spark, name.partition(".")[0], path.rpartition("/")[0])
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({schema.toNullable().toDDL()}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_literal(path)}"
     )
+    return {}
 
 
 def _identifier(name: str) -> str:

@@ -66,6 +66,11 @@ class Files:
             error = FileExistsError if self.exists(new_name) else OSError
             raise error(f"Could not rename {folder} to {new_name} in {self.root}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has itself just written."""
+        if not self._system.delete(self._at(folder), True) and self.exists(folder):
+            raise OSError(f"Could not remove {folder} in {self.root}")
+
     def _at(self, path: str):
         return self._path(f"{self.root}/{path}")
 

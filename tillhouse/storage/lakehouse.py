@@ -5,7 +5,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import tune
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import Table
 
@@ -24,9 +23,6 @@ class Lakehouse:
     root: str
     schema_prefix: str = ""
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new lakehouse in the shared scratch folder, with schema names that no other one uses."""

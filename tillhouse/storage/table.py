@@ -113,6 +113,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, name: str):
         self._files = Files(spark, path)
         self._last_seen: Snapshot | None = None
+        self._own_folders: set[Folder] = set()
         self.spark = spark
         self.path = self._files.root
         self.name = name
@@ -213,11 +214,18 @@ class Table:
             partitions = tuple(folder.partition for folder in written)
             snapshot = replace(snapshot, last_batch=batch, last_batch_partitions=partitions)
         self._publish(staging, snapshot)
+        self._own_folders.update(written)
+
+    def discard_own_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that the table no longer uses. All others are left."""
+        for folder in self._own_folders.difference(self.snapshot().folders):
+            self._files.remove(folder.path)
+            self._own_folders.remove(folder)
 
     def superseded(self, before: datetime) -> list[str]:
         """Paths that have been no part of the table since ``before``, for the store's own tools to expire.
 
-        The library removes nothing, so that running readers keep their files. Choose a time before the start
+        The library leaves them, so that running readers keep their files. Choose a time before the start
         of the longest read, and before the stop of any stream that follows this table and is not running.
         """
         files = self._files

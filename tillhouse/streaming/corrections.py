@@ -1,25 +1,95 @@
-"""Merge a stream of corrected and new transactions into the stored ones."""
+"""Merge a stream of corrected and new transactions into the stored ones, and carry them on to silver and gold."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.corrections import COLUMNS, create_if_absent, merge, store_target
-from tillhouse.sources.datasets import read_table, stream_table
-from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.events import TRANSACTIONS
+from tillhouse.operators.lookup import lookup_join
+from tillhouse.plans import gold, layers, silver
+from tillhouse.plans.corrections import (
+    COLUMNS,
+    CORRECTED,
+    MERGED_TRANSACTIONS_SQL,
+    affected_windows,
+    create_if_absent,
+    merge,
+    store_target,
+)
+from tillhouse.sources.datasets import read_history, read_table, stream_table
+from tillhouse.storage.lakehouse import BRONZE, GOLD, OPERATIONS, SILVER, Lakehouse
+from tillhouse.storage.scratch import cached
+from tillhouse.storage.table import Batch, Change, Table, partitions_of
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
+CORRECTED_WINDOWS = (OPERATIONS, "corrected_windows")
+
 
 def start(lake: Lakehouse, updates: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Merge each micro-batch of changes in one commit. One that fails stops the stream and changes nothing."""
-    changes, table = updates.select(*COLUMNS), create_if_absent(lake, updates)
-    return start_stream(lake, "corrections", changes, partial(merge, lake), [table], schedule)
+    changes, table = updates.select(*COLUMNS), create_if_absent(lake.table(*CORRECTED), updates)
+    return start_stream(lake, "corrections", changes, partial(merge, table), [table], schedule, rewrites=True)
+
+
+def start_through_gold(lake: Lakehouse, updates: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
+    """Merge changes into bronze transactions, which ``store_target`` has laid out, and restate silver and gold.
+
+    Once a row is replaced, nothing tells which window it came from. So the affected windows are stored before the
+    merge, and a micro-batch that is replayed after a crash goes on from them with the tables that lack it.
+    """
+    transactions, groups = (lake.table(layer, TRANSACTIONS.name) for layer in (BRONZE, SILVER))
+    shape = silver.windowed(updates).select(*silver.CUSTOMER_WINDOW).schema
+    windows = lake.table(*CORRECTED_WINDOWS).create_if_absent(shape)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if not (base := windows.snapshot()).holds(batch):
+                affected = affected_windows(transactions, rows)
+                windows.commit(base, Change.REWRITE, affected, replaces=base.folders, batch=batch)
+            merge(transactions, rows, batch)
+        _restate(groups, transactions.read(), windows.read(), batch)
+        gold.refresh_windows(lake, windows.read(), batch)
+
+    tables = [windows, transactions, groups, lake.table(GOLD, gold.ENRICHED)]
+    return start_stream(lake, "corrected_layers", updates.select(*COLUMNS), write, tables, schedule, rewrites=True)
 
 
 def stream_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions, stream the corrections into them and return the table."""
     lake = Lakehouse.scratch(spark)
-    table = store_target(lake, read_table(spark, data_dir, "raw_transactions"))
+    table = store_target(lake.table(*CORRECTED), read_table(spark, data_dir, "raw_transactions"))
     finish(start(lake, stream_table(spark, data_dir, "transaction_updates")))
     return table.read().select(*COLUMNS)
+
+
+def lakehouse_apply_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store bronze, silver and gold, stream the corrections through all three and return the gold table.
+
+    The tables go under ``root``, by default a new scratch folder. A second run with the same root resumes.
+    """
+    lake, history = Lakehouse(spark, root) if root else Lakehouse.scratch(spark), read_history(spark, data_dir)
+    store_target(lake.table(BRONZE, TRANSACTIONS.name), history[TRANSACTIONS])
+    enriched = layers.set_up(lake, history)[GOLD, gold.ENRICHED]
+    finish(start_through_gold(lake, stream_table(spark, data_dir, "transaction_updates")))
+    return enriched.read().select("customer_id", *gold.ATTRIBUTES, "window_start", *gold.MEASURES)
+
+
+def _restate(groups: Table, transactions: DataFrame, windows: DataFrame, batch: Batch) -> None:
+    """Sum up the silver groups of some customer windows afresh, so that a group without rows vanishes."""
+    base = groups.snapshot()
+    if base.holds(batch):
+        return
+    folders = base.folders_of(partitions_of(windows.select(silver.window_date()), silver.WINDOW_DATE))
+    within = lookup_join(silver.windowed(transactions), windows, silver.CUSTOMER_WINDOW, "left_semi")
+    others = lookup_join(groups.scan(base, folders), windows, silver.CUSTOMER_WINDOW, "left_anti")
+    restated = silver.changed_groups(within, TRANSACTIONS).unionByName(others.withColumn(silver.CHANGED, F.lit(False)))
+    groups.commit(base, Change.REWRITE, restated, replaces=folders, batch=batch)
+
+
+CORRECTED_GOLD_SQL = f"""
+WITH corrected AS MATERIALIZED ({MERGED_TRANSACTIONS_SQL.replace("raw_transactions", "main.raw_transactions")}),
+raw_transactions AS (FROM corrected)
+FROM ({gold.GOLD_WINDOWS_SQL})
+"""

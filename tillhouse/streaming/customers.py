@@ -15,6 +15,7 @@ from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, named, window_date, windowed
 from tillhouse.sources import bus
 from tillhouse.sources.datasets import read_table, stream_history
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.storage.table import Batch
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
@@ -30,13 +31,14 @@ MIN_HISTORY = 5
 
 
 def start_totals(
-    lake: Lakehouse, history: DataFrame, messages: DataFrame, buckets: int = 16, schedule: Schedule = CATCH_UP
+    lake: Lakehouse, history: DataFrame, messages: DataFrame, buckets: int | None = None, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
     """Keep each customer's totals over the stored transactions and the live bus.
 
     The history is loaded on the first start only. The table is partitioned into hash ``buckets`` of
-    customers, a number that must stay the same, and a micro-batch rewrites only those of its customers.
+    customers, whose number that start fixes, and a micro-batch rewrites only those of its customers.
     """
+    layout = Buckets.of(lake.table(*CUSTOMER_TOTALS), buckets)
 
     def totals(rows: DataFrame, side: str, other_side: str) -> DataFrame:
         sums = {
@@ -52,18 +54,19 @@ def start_totals(
             *sorted(sums),
             F.col(f"{side}_amount").alias("total_amount"),
             F.col(f"{side}_count").alias("transaction_count"),
-            F.pmod(F.hash("customer_id"), buckets).alias("bucket"),
+            layout.holding("customer_id"),
         )
 
     starting_point = totals(history, "history", "live")
-    table = lake.store_once(*CUSTOMER_TOTALS, starting_point, "bucket")
-    measures = dict.fromkeys(starting_point.drop("customer_id", "bucket").columns, F.sum)
+    table = lake.store_once(*CUSTOMER_TOTALS, starting_point, layout.column)
+    measures = dict.fromkeys(starting_point.drop("customer_id", layout.column).columns, F.sum)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         accumulate(table, totals(rows, "live", "history"), measures, batch)
 
     fields = ("customer_id", "transaction_id", "amount")
-    return start_stream(lake, "customer_totals", decode(messages, fields).select(*fields), write, [table], schedule)
+    events = decode(messages, fields).select(*fields)
+    return start_stream(lake, "customer_totals", events, write, [table], schedule, rewrites=True)
 
 
 def start_sessions(
@@ -86,7 +89,7 @@ def start_sessions(
     def write(rows: DataFrame, batch: Batch) -> None:
         accumulate(table, parts(rows), bounds | dict.fromkeys(gold.MEASURES, F.sum), batch)
 
-    return start_stream(lake, "sessions", records, write, [table], schedule)
+    return start_stream(lake, "sessions", records, write, [table], schedule, rewrites=True)
 
 
 def sessions(parts: DataFrame) -> DataFrame:
@@ -144,7 +147,8 @@ def stream_history_plus_live_totals(spark: SparkSession, data_dir: str) -> DataF
     """Start customer totals from the history, stream the bus into them and return the serving table."""
     lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "raw_transactions")
     finish(start_totals(lake, history, bus.from_dataset(spark, data_dir)))
-    return lake.table(*CUSTOMER_TOTALS).read().drop("bucket")
+    table = lake.table(*CUSTOMER_TOTALS)
+    return table.read().drop(Buckets.of(table).column)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

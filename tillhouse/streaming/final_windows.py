@@ -1,11 +1,10 @@
-"""Gold under a watermark: each window is written once, when final, and then forgotten.
+"""Gold with bounded lateness: each window is written once, when final, and then forgotten.
 
 This trades completeness for an append-only table and bounded state. Rows that land too late are left out
 and counted; ``tillhouse.plans.audits.lateness`` shows beforehand what each allowance would cost.
 """
 
 import logging
-import math
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -14,22 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import FEEDS, Feed
-from tillhouse.functions.times import WINDOW, duration, shifted, utc_date, window_start
+from tillhouse.functions.times import shifted, utc_date
 from tillhouse.plans import activity, gold
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, WINDOW_START_SQL, named, window_date, window_end
-from tillhouse.sources.datasets import read_history, stream_history
-from tillhouse.sources.replay import Replay
-from tillhouse.storage.lakehouse import GOLD, OPERATIONS, Lakehouse
-from tillhouse.storage.table import Batch
-from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream, state_partitioning
+from tillhouse.sources.datasets import stream_history
+from tillhouse.storage.lakehouse import GOLD, OPERATIONS, SILVER, Lakehouse
+from tillhouse.storage.scratch import cached
+from tillhouse.storage.table import Batch, Change
+from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
 FINAL_WINDOWS = (GOLD, "final_windows")
+OPEN_WINDOWS = (SILVER, "open_windows")
 VERDICT_COUNTS = (OPERATIONS, "verdict_counts")
 ALLOWED_LATENESS = timedelta(hours=1)
 VERDICTS = ("kept", "no_customer", "no_time", "ahead", "too_late")
 
-# A backlog is replayed in slices of at most about this many rows per core, which bounds the state.
-_SLICE_ROWS_PER_CORE = 1_000_000
+_LATEST = {f"latest_of_{feed.name}": feed for feed in FEEDS}
 
 _log = logging.getLogger(__name__)
 
@@ -39,47 +38,45 @@ def start(
     bronze: Mapping[Feed, DataFrame],
     schedule: Schedule = CATCH_UP,
     lateness: timedelta = ALLOWED_LATENESS,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each customer window that all three feeds have, once all are ``lateness`` past its end.
 
-    The streams must come in ``landed_at`` order. Each row is judged by its own ``landed_at``, so batch
-    boundaries don't change the result and a sender's clock that runs ahead cannot close windows early.
-    After a restart, windows close again once every feed has had a new row.
+    Each row is judged by its own ``landed_at``, so batch boundaries don't change the result and a sender's clock that
+    runs ahead cannot close windows early. The only state is a table of the open windows. Each feed's latest row is in
+    one of them, so a restart finds the horizon where it was.
+
+    A feed's micro-batches must follow each other in ``landed_at`` order, as bronze's do. Rows that come out of turn
+    for a closed window cannot be added to it; they are left out with a warning.
     """
-    # Spark's watermark starts at 1970 and would silently drop anything earlier.
-    clock = F.greatest("event_time", F.timestamp_micros(F.lit(0)))
-    clocked = {
-        feed: _kept(feed, rows, lateness).withColumn("clock", clock).withWatermark("clock", duration(lateness))
-        for feed, rows in bronze.items()
-    }
-    windows = (
-        activity.stacked(clocked)
-        .groupBy("customer_id", F.window("clock", duration(WINDOW)), window_start().alias("window_start"))
-        .agg(*named(activity.measures() | activity.presence()))
-        .where(activity.in_every_feed())
-        .select(*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, window_date())
-    )
-    table = lake.table(*FINAL_WINDOWS).create_if_absent(windows.schema, WINDOW_DATE)
-    with state_partitioning(lake.spark, state_partitions):
-        return start_stream(lake, "final_windows", windows, table.append, [table], schedule)
+    records = activity.timed_records({feed: rows.where(_verdict(lateness) == "kept") for feed, rows in bronze.items()})
+    latest = {name: F.max(F.when(F.col("feed") == feed.name, F.col("event_time"))) for name, feed in _LATEST.items()}
+    totals = {name: F.sum(name) for name in (*gold.MEASURES, "rows")}
+    totals |= {name: F.max(name) for name in (*activity.PRESENCE, *_LATEST)}
+
+    def windows(rows: DataFrame) -> DataFrame:
+        return activity.customer_windows(rows, rows=F.count("*"), **latest)
 
+    def served(closed: DataFrame) -> DataFrame:
+        columns = (*CUSTOMER_WINDOW, window_end(), *gold.MEASURES, window_date())
+        return closed.where(activity.in_every_feed()).select(*columns)
 
-def catch_up(lake: Lakehouse, history: Mapping[Feed, DataFrame], lateness: timedelta = ALLOWED_LATENESS) -> None:
-    """Replay stored history to ``start`` in ``landed_at`` order. After a stop, call it again to go on."""
-    cores = lake.spark.sparkContext.defaultParallelism
-    slices = 1 + math.ceil(activity.stacked(history).count() / (cores * _SLICE_ROWS_PER_CORE))
-    records = activity.stacked({feed: _kept(feed, rows, lateness) for feed, rows in history.items()})
-    replay = Replay(records, "landed_at", slices, lake.folder("final_windows_replay"))
-    arriving = replay.stream()
-    streams = {feed: arriving.where(F.col("feed") == feed.name) for feed in FEEDS}
+    still_open = lake.table(*OPEN_WINDOWS).create_if_absent(windows(records).schema)
+    final = lake.table(*FINAL_WINDOWS).create_if_absent(served(windows(records)).schema, WINDOW_DATE)
 
-    query = start(lake, streams, Schedule("0 seconds"), lateness, state_partitions=cores)
-    try:
-        for _ in replay.deliveries():
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    def write(rows: DataFrame, batch: Batch) -> None:
+        base = still_open.snapshot()
+        stored = still_open.scan(base, base.folders)
+        was_closed = _is_closed(stored, lateness)
+        with cached(stored.unionByName(windows(rows)).groupBy(*CUSTOMER_WINDOW).agg(*named(totals))) as merged:
+            is_closed = _is_closed(merged, lateness)
+            if out_of_turn := merged.where(was_closed).agg(F.sum("rows")).first()[0]:
+                _log.warning("The final windows leave out %d rows that came after rows that landed later", out_of_turn)
+            # The open windows are replaced last, so that a replay after a crash starts from the same ones.
+            final.append(served(merged.where(is_closed & ~was_closed)), batch)
+            remaining = merged.where(~is_closed).hint("rebalance")
+            still_open.commit(base, Change.REWRITE, remaining, replaces=base.folders, batch=batch)
+
+    return start_stream(lake, "final_windows", records, write, [final, still_open], schedule)
 
 
 def start_verdict_counts(
@@ -114,13 +111,8 @@ def stream_gold_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFram
 
     The numbers of rows that are left out are stored and logged.
     """
-    lake = Lakehouse.scratch(spark)
-    counting = start_verdict_counts(lake, stream_history(spark, data_dir))
-    try:
-        catch_up(lake, read_history(spark, data_dir))
-        finish(counting)
-    finally:
-        counting.stop()
+    lake, history = Lakehouse.scratch(spark), stream_history(spark, data_dir)
+    finish(start(lake, history), start_verdict_counts(lake, history))
     for feed, kept, *dropped in left_out(lake.table(*VERDICT_COUNTS).read()).collect():
         reasons = dict(zip(VERDICTS[1:], dropped, strict=True))
         _log.warning("The final windows keep %d %s and leave out %d: %s", kept, feed, sum(dropped), reasons)
@@ -144,9 +136,12 @@ def _verdict(lateness: timedelta) -> Column:
     )
 
 
-def _kept(feed: Feed, rows: DataFrame, lateness: timedelta) -> DataFrame:
-    needed = ("customer_id", feed.record_id, "amount", "event_time", "landed_at")
-    return rows.where(_verdict(lateness) == "kept").select(*(name for name in needed if name in rows.columns))
+def _is_closed(windows: DataFrame, lateness: timedelta) -> Column:
+    """Whether a window ends by the horizon of these: ``lateness`` before the slowest feed's latest row."""
+    latest = windows.agg(*(F.unix_micros(F.max(name)) for name in _LATEST)).first()
+    if None in tuple(latest):
+        return F.lit(False)
+    return window_end() <= shifted(F.timestamp_micros(F.lit(min(latest))), -lateness)
 
 
 _VERDICTS_SQL = f"""

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.events import FEEDS, Feed
 from tillhouse.operators.upsert import accumulate, upsert
 from tillhouse.plans import activity, gold
-from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE, window_date, window_end
+from tillhouse.plans.silver import CHANGED, CUSTOMER_WINDOW, WINDOW_DATE, window_date, window_end
 from tillhouse.sources.datasets import stream_history
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
-from tillhouse.storage.table import Batch, partitions_of
+from tillhouse.storage.table import Batch
 from tillhouse.streaming import silver
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
@@ -22,20 +22,21 @@ CONFORMED = (GOLD, "conformed")
 
 
 def start_enriched(lake: Lakehouse, schedule: Schedule = CATCH_UP) -> StreamingQuery:
-    """Follow the three silver tables and replace the gold rows of every day in which one of them changes.
+    """Follow the three silver tables and replace the gold rows of every customer window that changes.
 
     A join of the streams themselves would keep all rows as state and pair old versions of a group with new
-    ones. So the streams only tell which days were rewritten, and gold joins the current rows of those.
+    ones. So the streams only tell which windows changed, and gold joins the current rows of those.
     """
     sources = {feed: lake.table(SILVER, feed.name) for feed in FEEDS}
     table = gold.create_if_absent(lake, {feed: source.read(partitions=()) for feed, source in sources.items()})
-    changes = [source.stream(with_rewrites=True).select(WINDOW_DATE) for source in sources.values()]
+    streams = (source.stream(with_rewrites=True) for source in sources.values())
+    changes = [groups.where(F.col(CHANGED)).select(*CUSTOMER_WINDOW) for groups in streams]
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        gold.refresh(lake, partitions_of(rows, WINDOW_DATE), batch)
+        gold.refresh_windows(lake, rows, batch)
 
     name = f"{GOLD}_{gold.ENRICHED}"
-    return start_stream(lake, name, reduce(DataFrame.union, changes), write, [table], schedule)
+    return start_stream(lake, name, reduce(DataFrame.union, changes), write, [table], schedule, rewrites=True)
 
 
 def start_conformed(
@@ -66,7 +67,7 @@ def start_conformed(
         changed = days.where(F.col("last_batch") == batch.number)
         upsert(conformed, complete(changed), CUSTOMER_WINDOW, batch, check_keys=False)
 
-    return start_stream(lake, "gold_conformed", records, write, [all_windows, conformed], schedule)
+    return start_stream(lake, "gold_conformed", records, write, [all_windows, conformed], schedule, rewrites=True)
 
 
 def stream_gold_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

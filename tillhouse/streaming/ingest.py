@@ -9,7 +9,7 @@ from tillhouse.functions.times import utc_date
 from tillhouse.functions.wire import DECODED_MESSAGES_SQL, decode
 from tillhouse.plans.publishing import WIDE_EVENTS_SQL, publish_to_folder
 from tillhouse.sources import bus
-from tillhouse.sources.datasets import read_table, stream_table
+from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import in_arrival_order
 from tillhouse.storage.lakehouse import BRONZE, OPERATIONS, Lakehouse
 from tillhouse.storage.scratch import cached
@@ -21,7 +21,7 @@ ACCEPTED_EVENTS = (BRONZE, "accepted_events")
 UNIQUE_MESSAGES = (BRONZE, "unique_messages")
 LIVE_PREVIEW = (OPERATIONS, "live_preview")
 
-_SUMMARY_FIELDS = ("customer_id", "transaction_id", "amount", "event_time")
+SUMMARY_FIELDS = ("customer_id", "transaction_id", "amount", "event_time")
 
 
 def save_events(lake: Lakehouse, messages: DataFrame, *envelope: str) -> DataFrame:
@@ -56,7 +56,7 @@ def start_quarantine(lake: Lakehouse, messages: DataFrame, schedule: Schedule =
         envelope = ("message_id", "enqueued_at", "bus_date")
         return (
             rows.where(rejected).select(*envelope, "reason", "body_bytes", "body"),
-            rows.where(~rejected).select(*envelope, *EVENT_COLUMNS),
+            rows.where(~rejected).select(*envelope, *EVENT_COLUMNS, F.lit(False).alias("recovered")),
         )
 
     tables = [
@@ -75,16 +75,18 @@ def start_quarantine(lake: Lakehouse, messages: DataFrame, schedule: Schedule =
 def start_deduplication(lake: Lakehouse, messages: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Append the first message with each body to a table, which can then be streamed in place of the bus.
 
-    Within a micro-batch the earliest ``enqueued_at`` and ``message_id`` count as first. Repeats are known
-    by the SHA-256 of the body however far apart they are, with no state but the table. Equal bodies have
-    equal event times, so a micro-batch is compared only with the stored digests of its own event days.
+    The earliest ``enqueued_at`` and ``message_id`` count as first, in whichever micro-batch they come: an earlier copy
+    takes the place of the stored one, without appearing on the table's stream again. Repeats are known by the SHA-256
+    of the body however far apart they are, with no state but the table. Equal bodies have equal event times, so a
+    micro-batch is compared only with the stored digests of its own event days.
     """
     digested = (
-        decode(messages.where(F.col("body").isNotNull()), _SUMMARY_FIELDS)
+        decode(messages.where(F.col("body").isNotNull()), SUMMARY_FIELDS)
         .withColumns({"digest": F.unhex(F.sha2("body", 256)), "event_date": utc_date("event_time")})
         .drop("well_formed")
     )
     table = lake.table(*UNIQUE_MESSAGES).create_if_absent(digested.schema, "event_date")
+    place = F.struct("enqueued_at", "message_id")
     arrival = F.row_number().over(Window.partitionBy("digest").orderBy("enqueued_at", "message_id"))
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -93,8 +95,12 @@ def start_deduplication(lake: Lakehouse, messages: DataFrame, schedule: Schedule
             table.append(firsts, batch)
             return
         with cached(firsts):
-            seen = table.read(partitions_of(firsts, "event_date"))
-            table.append(firsts.join(seen, "digest", "left_anti"), batch)
+            seen = table.read(partitions_of(firsts, "event_date")).select("digest", place.alias("stored_place"))
+            with cached(firsts.join(seen, "digest", "left")) as compared:
+                earlier = compared.where(place < F.col("stored_place")).drop("stored_place")
+                if days := partitions_of(earlier, "event_date"):
+                    table.overwrite(table.read(days).join(earlier, "digest", "left_anti").unionByName(earlier), days)
+                table.append(compared.where("stored_place IS NULL").drop("stored_place"), batch)
 
     return start_stream(lake, "unique_messages", digested, write, [table], schedule)
 
@@ -143,13 +149,10 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bus without the repeats of senders' retries, and return the messages kept.
-
-    All that is waiting makes one micro-batch, so the order of the files plays no part.
-    """
+    """Stream the bus without the repeats of senders' retries, and return the messages kept."""
     lake = Lakehouse.scratch(spark)
-    finish(start_deduplication(lake, stream_table(spark, data_dir, "bus_messages")))
-    return lake.table(*UNIQUE_MESSAGES).read().select("message_id", "enqueued_at", *_SUMMARY_FIELDS)
+    finish(start_deduplication(lake, bus.from_dataset(spark, data_dir)))
+    return lake.table(*UNIQUE_MESSAGES).read().select("message_id", "enqueued_at", *SUMMARY_FIELDS)
 
 
 def stream_live_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +176,7 @@ SELECT message_id,
 FROM ({DECODED_MESSAGES_SQL}) WHERE reason IS NOT NULL
 """
 UNIQUE_MESSAGES_SQL = f"""
-SELECT message_id, enqueued_at, {", ".join(_SUMMARY_FIELDS)}
+SELECT message_id, enqueued_at, {", ".join(SUMMARY_FIELDS)}
 FROM ({DECODED_MESSAGES_SQL}) WHERE body IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY body ORDER BY enqueued_at, message_id) = 1
 """

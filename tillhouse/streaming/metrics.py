@@ -1,97 +1,192 @@
-"""Throughput, batch duration, backlog and state size of the pipeline's streams."""
+"""Throughput, batch duration, backlog and state size of the pipeline's streams, recorded as they run."""
 
-from collections.abc import Iterable
-from datetime import datetime
-from functools import reduce
+import threading
+from collections import Counter
+from collections.abc import Callable
+from datetime import UTC, datetime
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from tillhouse.events import FEEDS
 from tillhouse.session import side_by_side
+from tillhouse.sources import bus
 from tillhouse.sources.datasets import read_table
-from tillhouse.sources.replay import Replay
 from tillhouse.storage.compaction import compact
 from tillhouse.storage.lakehouse import BRONZE, GOLD, OPERATIONS, SILVER, Lakehouse
+from tillhouse.storage.table import Batch
 from tillhouse.streaming import pipeline
 from tillhouse.streaming.runner import COMPACT_AFTER_COMMITS
 
 STREAM_PROGRESS = (OPERATIONS, "stream_progress")
 
 _PROGRESS_COLUMNS = """
-    stream string, batch_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint,
-    state_bytes bigint"""
+    committed_at timestamp, stream string, batch_id bigint, state_bytes bigint, sent_messages bigint,
+    started_at timestamp, input_rows bigint, duration_ms bigint"""
+_EVENT_TIMEOUT_SECONDS = 30
 
 
-def record_progress(lake: Lakehouse, queries: Iterable[StreamingQuery]) -> None:
-    """Add the new micro-batches of the pipeline's streams to the progress table, with their tables' size.
+class _Commit(NamedTuple):
+    committed_at: datetime
+    stream: str
+    batch_id: int
+    state_bytes: int
+    sent_messages: int | None
 
-    Spark remembers 100 micro-batches per stream, so call this at least that often and when a run ends.
+
+class ProgressRecorder(StreamingQueryListener):
+    """Within its ``with`` block, records every micro-batch of the streams that call ``after_batch``.
+
+    The tables are measured when a micro-batch commits, and so is the bus if ``count_sent`` can tell how many messages
+    it has carried. Spark reports the rows and duration a moment later. ``save`` stores what is complete by then.
     """
-    batches = []
-    for query in queries:
-        stream = query.name.removeprefix(lake.schema_prefix)
+
+    def __init__(self, lake: Lakehouse, count_sent: Callable[[], int] | None = None):
+        self._lake, self._count_sent = lake, count_sent
+        self._changed = threading.Condition()
+        self._unreported: dict[Batch, _Commit] = {}
+        self._complete: list[tuple] = []
+
+    def __enter__(self) -> Self:
+        self._lake.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        try:
+            self.save()
+        finally:
+            self._lake.spark.streams.removeListener(self)
+
+    def after_batch(self, batch: Batch) -> None:
+        lake, now = self._lake, datetime.now(UTC)
+        stream = lake.spark.streams.get(batch.stream_id).name.removeprefix(lake.schema_prefix)
         tables = [lake.table(*name) for name in _table_names(stream)]
         size = sum(folder.total_bytes for table in tables for folder in table.snapshot().folders)
-        batches += [
-            (stream, p.batchId, datetime.fromisoformat(p.timestamp), p.numInputRows, p.batchDuration, size)
-            for p in query.recentProgress
-            if "addBatch" in p.durationMs
-        ]
-    rows = lake.spark.createDataFrame(batches, _PROGRESS_COLUMNS)
-    table = lake.table(*STREAM_PROGRESS).create_if_absent(rows.schema)
-    table.append(rows.join(table.read(), ["stream", "batch_id"], "left_anti").hint("rebalance"))
-    compact(table, min_folders=COMPACT_AFTER_COMMITS)
+        sent = self._count_sent() if self._count_sent and stream.startswith(BRONZE) else None
+        with self._changed:
+            self._unreported[batch] = _Commit(now, stream, batch.number, size, sent)
+
+    def save(self) -> None:
+        """Add the micro-batches committed so far to the progress table."""
+        with self._changed:
+            awaited = set(self._unreported)
+            self._changed.wait_for(lambda: awaited.isdisjoint(self._unreported), _EVENT_TIMEOUT_SECONDS)
+            batches, self._complete = self._complete, []
+        rows = self._lake.spark.createDataFrame(batches, _PROGRESS_COLUMNS)
+        table = self._lake.table(*STREAM_PROGRESS).create_if_absent(rows.schema)
+        if batches:
+            table.append(rows.hint("rebalance"))
+            compact(table, min_folders=COMPACT_AFTER_COMMITS)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A stream is first recorded with its first micro-batch."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        with self._changed:
+            if commit := self._unreported.pop(Batch(str(progress.id), progress.batchId), None):
+                started_at = datetime.fromisoformat(progress.timestamp)
+                self._complete.append((*commit, started_at, progress.numInputRows, progress.batchDuration))
+                self._changed.notify_all()
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """A micro-batch that was cut short will be replayed, and recorded then."""
+        with self._changed:
+            for batch in [batch for batch in self._unreported if batch.stream_id == str(event.id)]:
+                del self._unreported[batch]
+            self._changed.notify_all()
+
+
+def batch_history(lake: Lakehouse) -> DataFrame:
+    """Every recorded micro-batch, with the ``grown_bytes`` of its tables and the ``waiting_rows`` that it left.
+
+    Rows wait for bronze on the bus and for silver in bronze. For gold they are the records that silver took in while
+    the micro-batch ran.
+    """
+    batches = lake.table(*STREAM_PROGRESS).read()
+    streams = [row.stream for row in batches.select("stream").distinct().collect()]
+    readers = F.array().cast("array<string>")
+    for source in streams:
+        if fed := [stream for stream in streams if _feeds(source, stream)]:
+            readers = F.when(F.col("stream") == source, F.lit(fed)).otherwise(readers)
+    arrivals = batches.select(F.explode(readers).alias("stream"), "committed_at", F.col("input_rows").alias("offered"))
+    starts = batches.select("stream", F.col("started_at").alias("committed_at"), F.lit(True).alias("is_start"))
+
+    so_far = Window.partitionBy("stream").orderBy("committed_at")
+    events = batches.unionByName(arrivals, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
+    events = events.withColumn("offered", F.zeroifnull(F.sum("offered").over(so_far)))
+    offered = F.when(F.col("stream").startswith(BRONZE), F.col("sent_messages")).otherwise(F.col("offered"))
+    taken = F.when(F.col("stream").startswith(GOLD), F.max(F.when(F.col("is_start"), offered)).over(so_far))
+    waiting = offered - taken.otherwise(F.sum("input_rows").over(so_far))
+    return (
+        # Spark counts the input of a repeated task twice.
+        events.withColumn("waiting_rows", F.when(waiting < 0, 0).otherwise(waiting))
+        .where("batch_id IS NOT NULL")
+        .withColumn("grown_bytes", F.col("state_bytes") - F.lag("state_bytes", default=0).over(so_far))
+        .drop("offered", "is_start")
+    )
 
 
 def stream_report(lake: Lakehouse, messages: DataFrame | None = None) -> DataFrame:
     """One row per recorded stream.
 
-    ``backlog_rows`` is waiting now and ``peak_backlog_rows`` is the most that one micro-batch found. Bronze's
-    backlog is null without ``messages``: all that the bus has carried, as a batch. The streams keep their state
-    in their tables: ``state_rows`` and ``state_bytes`` are the size of those and ``state_bytes_per_batch`` is
-    how fast it grows.
+    ``backlog_rows`` is waiting now. The ``peak_`` and ``mean_backlog_rows`` are of what micro-batches left waiting, so
+    they stay near 0 while a stream keeps up. Bronze's backlog is null without ``messages``: all that the bus has
+    carried, as a batch. The streams keep their state in their tables: ``state_rows`` and ``state_bytes`` are the size
+    of those and ``state_bytes_per_batch`` is how fast it grows.
     """
-    batches = lake.table(*STREAM_PROGRESS).read()
+    batches = batch_history(lake)
     streams = batches.groupBy("stream").agg(
         F.count("*").alias("batches"),
         F.sum("input_rows").alias("input_rows"),
+        F.max("input_rows").alias("max_batch_rows"),
         F.try_divide(F.sum("input_rows") * 1000, F.sum("duration_ms")).alias("rows_per_second"),
         F.avg("duration_ms").alias("mean_batch_ms"),
         F.max("duration_ms").alias("max_batch_ms"),
         F.max("started_at").alias("last_batch_at"),
-        F.max("input_rows").alias("peak_backlog_rows"),
+        F.max("waiting_rows").alias("peak_backlog_rows"),
+        F.avg("waiting_rows").alias("mean_backlog_rows"),
         F.max_by("state_bytes", "batch_id").alias("state_bytes"),
-        F.regr_slope("state_bytes", "batch_id").alias("state_bytes_per_batch"),
+        F.avg("grown_bytes").alias("state_bytes_per_batch"),
     )
     positions = streams.select("stream", "input_rows", F.unix_micros("last_batch_at")).collect()
-    landed = {name: rows for stream, rows, _ in positions for name in _table_names(stream)}
+    rows_read = Counter({stream: rows for stream, rows, _ in positions})
     sent = None if messages is None else messages.count()
 
+    def backlog(stream: str, last_batch_micros: int) -> int | None:
+        sources = [source for source in rows_read if _feeds(source, stream)]
+        if stream.startswith(GOLD):
+            since = batches.where(F.col("stream").isin(sources) & (F.unix_micros("committed_at") > last_batch_micros))
+            return since.agg(F.zeroifnull(F.sum("input_rows"))).first()[0]
+        offered = sent if stream.startswith(BRONZE) else sum(rows_read[source] for source in sources)
+        return None if offered is None else max(offered - rows_read[stream], 0)
+
     def measure(position: tuple[str, int, int]) -> tuple[str, int | None, int]:
-        stream, rows_read, last_batch_micros = position
-        layer, _, feed_name = stream.partition("_")
-        if layer == GOLD:
-            backlog = _silver_rows_since(lake, last_batch_micros)
-        else:
-            offered = sent if layer == BRONZE else landed.get((BRONZE, feed_name))
-            # Spark counts the input of a repeated task twice.
-            backlog = None if offered is None else max(offered - rows_read, 0)
-        return stream, backlog, sum(lake.table(*name).read().count() for name in _table_names(stream))
+        stream, _, last_batch_micros = position
+        state_rows = sum(lake.table(*name).read().count() for name in _table_names(stream))
+        return stream, backlog(stream, last_batch_micros), state_rows
 
     sizes = side_by_side(lake.spark, measure, positions)
     measured = lake.spark.createDataFrame(sizes, "stream string, backlog_rows bigint, state_rows bigint")
     return streams.join(measured, "stream")
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Replay the bus through the pipeline with one stream per table, and report on the seven streams."""
+def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the seven streams side by side on the bus, recording every micro-batch, and report on them as they run."""
     lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "bus_messages")
-    replay = Replay(messages.select("enqueued_at", "body"), "enqueued_at", deliveries, lake.folder("replay"))
-    for _ in replay.deliveries():
-        record_progress(lake, pipeline.catch_up(lake, replay.stream(), shared_ingest=False))
-    return stream_report(lake, messages)
+    with ProgressRecorder(lake, messages.count) as recorder:
+        source = bus.from_dataset(spark, data_dir)
+        queries = pipeline.start(lake, source, "200 milliseconds", False, recorder.after_batch)
+        try:
+            for query in queries:
+                query.processAllAvailable()
+            recorder.save()
+            return stream_report(lake, messages)
+        finally:
+            for query in queries:
+                query.stop()
 
 
 def _table_names(stream: str) -> list[tuple[str, str]]:
@@ -100,7 +195,7 @@ def _table_names(stream: str) -> list[tuple[str, str]]:
     return [(layer, name) for name in names]
 
 
-def _silver_rows_since(lake: Lakehouse, micros: int) -> int:
-    written = F.unix_micros("_metadata.file_modification_time").alias("written")
-    files = [lake.table(SILVER, feed.name).read().select(written) for feed in FEEDS]
-    return reduce(DataFrame.union, files).where(F.col("written") > micros).count()
+def _feeds(source: str, stream: str) -> bool:
+    """Whether ``stream`` reads a table that ``source`` writes."""
+    layer, _, name = stream.partition("_")
+    return source.startswith(SILVER) if layer == GOLD else layer == SILVER and (BRONZE, name) in _table_names(source)

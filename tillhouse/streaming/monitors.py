@@ -47,7 +47,7 @@ def start_error_rates(lake: Lakehouse, logs: DataFrame, schedule: Schedule = CAT
         touched = tallies.read(tallies.snapshot().last_batch_partitions)
         upsert(rates, _rates(touched), ["window_start"], batch, check_keys=False)
 
-    return start_stream(lake, "error_rates", lines, write, [tallies, rates], schedule)
+    return start_stream(lake, "error_rates", lines, write, [tallies, rates], schedule, rewrites=True)
 
 
 def start_frequent_customers(lake: Lakehouse, logs: DataFrame, schedule: Schedule = CATCH_UP) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """The whole flow: bus, three bronze tables, three silver tables, gold."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import reduce
 from itertools import islice
@@ -28,19 +28,28 @@ from tillhouse.streaming.runner import CATCH_UP, Schedule, finish
 _DRILL_STOP = "Stopped on purpose by the recovery drill"
 
 
-def start(lake: Lakehouse, messages: DataFrame, interval: str, shared_ingest: bool = True) -> list[StreamingQuery]:
+def start(
+    lake: Lakehouse,
+    messages: DataFrame,
+    interval: str,
+    shared_ingest: bool = True,
+    after_batch: Callable[[Batch], None] | None = None,
+) -> list[StreamingQuery]:
     """Start all streams, each to run every ``interval`` until it is stopped.
 
     With ``shared_ingest`` one stream decodes the bus for all bronze tables. Without it each has its own and
     can fail or lag alone, at the cost of reading the bus three times. A lakehouse keeps its first choice.
     """
-    return [query for layer in _layers(lake, messages, Schedule(interval), shared_ingest) for query in layer]
+    layers = _layers(lake, messages, Schedule(interval, after_batch), shared_ingest)
+    return [query for layer in layers for query in layer]
 
 
-def catch_up(lake: Lakehouse, messages: DataFrame, shared_ingest: bool = True) -> list[StreamingQuery]:
+def catch_up(
+    lake: Lakehouse, messages: DataFrame, shared_ingest: bool = True, after_batch: Callable[[Batch], None] | None = None
+) -> list[StreamingQuery]:
     """Take what is waiting on the bus through to gold, layer by layer, and return the finished streams."""
     finished = []
-    for layer in _layers(lake, messages, CATCH_UP, shared_ingest):
+    for layer in _layers(lake, messages, Schedule(after_batch=after_batch), shared_ingest):
         finish(*layer)
         finished += layer
     return finished
@@ -54,8 +63,8 @@ def backfill(lake: Lakehouse, feed: Feed, first_day: date, last_day: date) -> No
     source, target = lake.table(BRONZE, feed.name), lake.table(SILVER, feed.name)
     finish(silver.start(lake, feed, source.stream()))
     days = history.backfill(target, feed, source.read(), first_day, last_day)
-    catalog.register(target)
-    catalog.register(refresh(lake, days))
+    for table in (target, refresh(lake, days)):
+        catalog.register(table, whole_partitions=True)
 
 
 def recovery_drill(lake: Lakehouse, messages: DataFrame) -> None:

@@ -12,11 +12,12 @@ from tillhouse.functions.values import folded
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.upsert import accumulate, upsert
 from tillhouse.plans import activity, silver
+from tillhouse.session import in_own_session
 from tillhouse.sources.datasets import stream_table
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Batch, Change, partitions_of
-from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream, state_partitioning
+from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
 
 SLIDING_REVENUE = (GOLD, "sliding_revenue")
 LOG_COVERAGE = (SILVER, "log_coverage")
@@ -29,12 +30,12 @@ _PURCHASE_COLUMNS = ("customer_id", "transaction_id", "amount", "event_time")
 
 
 def start_sliding_revenue(
-    lake: Lakehouse, transactions: DataFrame, schedule: Schedule = CATCH_UP, state_partitions: int | None = 8
+    lake: Lakehouse, transactions: DataFrame, schedule: Schedule = CATCH_UP, state_partitions: int = 8
 ) -> StreamingQuery:
     """Keep the revenue per transaction type in two-hour windows that start every half hour.
 
     This is a stateful aggregation without a watermark, so late rows count. Its state grows by 48 rows per
-    type and day, not with the number of transactions.
+    type and day, not with the number of transactions, so it needs few ``state_partitions``. The first start fixes them.
     """
     window = F.window("event_time", "2 hours", "30 minutes")
     measures = silver.measures(TRANSACTIONS)
@@ -49,8 +50,8 @@ def start_sliding_revenue(
     def write(rows: DataFrame, batch: Batch) -> None:
         upsert(table, rows, ["transaction_type", "window_start"], batch, check_keys=False)
 
-    with state_partitioning(lake.spark, state_partitions):
-        return start_stream(lake, "sliding_revenue", revenue, write, [table], schedule, output_mode="update")
+    revenue = in_own_session(revenue, {"spark.sql.shuffle.partitions": state_partitions})
+    return start_stream(lake, "sliding_revenue", revenue, write, [table], schedule, "update", rewrites=True)
 
 
 def start_unlogged(
@@ -76,7 +77,7 @@ def start_unlogged(
             waiting = _uncovered(unlogged.scan(base, folders).unionByName(arrived), coverage.read(days))
             unlogged.commit(base, Change.REWRITE, waiting, replaces=folders, batch=batch)
 
-    return start_stream(lake, "unlogged_transactions", records, write, [coverage, unlogged], schedule)
+    return start_stream(lake, "unlogged_transactions", records, write, [coverage, unlogged], schedule, rewrites=True)
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ Spark delivers a micro-batch at least once. Each table records the last batch it
 the rows, so a batch that is replayed after a stop has no effect.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import side_by_side
@@ -43,17 +42,21 @@ def start_stream(
     tables: Sequence[Table],
     schedule: Schedule = CATCH_UP,
     output_mode: str = "append",
+    rewrites: bool = False,
 ) -> StreamingQuery:
     """Start or resume a stream whose micro-batches ``write`` puts into ``tables``.
 
     The tables are registered now. After each micro-batch they are compacted where needed and their catalog
-    entries are brought up to date.
+    entries are brought up to date. A stream that only ``rewrites`` whole partitions gets simpler entries.
     """
     spark = lake.spark
 
+    def register(table: Table) -> None:
+        catalog.register(table, whole_partitions=rewrites)
+
     def look_after(table: Table) -> None:
         compact(table, min_folders=COMPACT_AFTER_COMMITS)
-        catalog.register(table)
+        register(table)
 
     def on_batch(arrived: DataFrame, number: int) -> None:
         batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
@@ -64,11 +67,11 @@ def start_stream(
             arrived.write.format("noop").mode("append").save()
         else:
             write(arrived, batch)
-        side_by_side(spark, look_after, tables)
         if schedule.after_batch:
             schedule.after_batch(batch)
+        side_by_side(spark, look_after, tables)
 
-    side_by_side(spark, catalog.register, tables)
+    side_by_side(spark, register, tables)
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (
         rows.writeStream.queryName(f"{lake.schema_prefix}{name}")
@@ -79,21 +82,6 @@ def start_stream(
     )
 
 
-@contextmanager
-def state_partitioning(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Give a stateful stream that first starts in this block that many state partitions, for good.
-
-    With None it gets the session's number of shuffle partitions, which adaptive execution cannot reduce.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

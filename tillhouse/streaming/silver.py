@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import LOGS, POSTS, TRANSACTIONS, Feed
 from tillhouse.operators.upsert import accumulate
-from tillhouse.plans.silver import WINDOW_DATE, aggregate, measures
+from tillhouse.plans.silver import BOOKKEEPING, CHANGED, WINDOW_DATE, changed_groups, measures
 from tillhouse.sources.datasets import stream_table
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
 from tillhouse.storage.table import Batch
@@ -23,12 +23,13 @@ def start(lake: Lakehouse, feed: Feed, bronze: DataFrame, schedule: Schedule = C
     # Spark cannot prune columns through a micro-batch, so the long texts are left behind here.
     needed = {"customer_id", *feed.attributes, feed.record_id, "amount", "event_time"}
     records = bronze.select(*(column for column in feed.columns if column in needed))
-    table = lake.table(SILVER, feed.name).create_if_absent(aggregate(records, feed).schema, WINDOW_DATE)
+    table = lake.table(SILVER, feed.name).create_if_absent(changed_groups(records, feed).schema, WINDOW_DATE)
+    combiners = dict.fromkeys(measures(feed), F.sum) | {CHANGED: F.bool_or}
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        accumulate(table, aggregate(rows, feed), dict.fromkeys(measures(feed), F.sum), batch)
+        accumulate(table, changed_groups(rows, feed), combiners, batch, reset={CHANGED: F.lit(False)})
 
-    return start_stream(lake, f"{SILVER}_{feed.name}", records, write, [table], schedule)
+    return start_stream(lake, f"{SILVER}_{feed.name}", records, write, [table], schedule, rewrites=True)
 
 
 def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,4 @@ def stream_silver_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upserted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     finish(start(lake, feed, stream_table(spark, data_dir, f"raw_{feed.name}")))
-    return lake.table(SILVER, feed.name).read().drop(WINDOW_DATE)
+    return lake.table(SILVER, feed.name).read().drop(*BOOKKEEPING)
