@@ -118,9 +118,18 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for number, body in enumerate(with_repeats(bodies))
     ]
     tables["outbox_records"] = [_outbox_record(draw, number) for number in range(64)]
+    tables["stored_silver_transactions"] = [
+        row | {"row_id": number, "total_amount": row["amount"], "transaction_count": draw.choice([1, 1, 1, 0])}
+        for number, row in enumerate(with_repeats(_in_windows(tables["raw_transactions"])[30:]))
+    ]
     return tables
 
 
+def _in_windows(rows: list[dict]) -> list[dict]:
+    times = ((row, row["event_time"]) for row in rows if row["event_time"])
+    return [row | {"window_start": time - (time - utc("1970-01-01")) % timedelta(minutes=30)} for row, time in times]
+
+
 def _time(draw: random.Random) -> datetime:
     offset = timedelta(minutes=draw.choice([-10, 0, 0, 10, 30, 60]), microseconds=draw.choice([-1, 0, 0, 1, 2]))
     return utc(draw.choice(_MOMENTS)) + offset

@@ -9,7 +9,7 @@ from tillhouse.cli import main
 from tillhouse.events import FEEDS
 from tillhouse.functions.wire import DECODED_MESSAGES_SQL
 from tillhouse.jobs import BRONZE_STREAMS, BUS_STREAMS
-from tillhouse.plans import audits, corrections, errors, purchases, serving
+from tillhouse.plans import audits, corrections, erasure, errors, purchases, serving
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.table import Table
 from tillhouse.streaming import customers, final_windows, gold, ingest, monitors
@@ -116,11 +116,21 @@ def test_side_streams_watch_the_bus(awkward_dir, result):
 def test_corrections_are_merged_into_a_copy_of_bronze(awkward_dir, command, result):
     command("load", awkward_dir)
     for _ in range(2):
-        command("correct", awkward_dir)
-    merged = result("show", *corrections.CORRECTED).drop("event_date")
+        command("correct", awkward_dir, "--buckets", 4)
+    merged = result("show", *corrections.CORRECTED).drop("bucket_of_4")
     assert_matches_sql(merged, corrections.MERGED_TRANSACTIONS_SQL, awkward_dir)
 
 
+def test_a_lakehouse_is_erased_from_archived_and_profiled(spark, awkward_dir, lake, command, result, capsys):
+    command("load", awkward_dir)
+    assert_matches_sql(result("erase", 29, 100), erasure.ERASED_ROW_COUNTS_SQL, awkward_dir)
+    assert f"{lake.root}/gold/enriched/table_version=0000000001" in capsys.readouterr().out
+    command("archive", "logs", "1969-01-01", "2024-01-14")
+    dates = result("profile", "bronze", "logs").where("column_name = 'log_date'").first()
+    published = spark.table(f"{lake.schema('published')}.bronze_logs")
+    assert (dates.distinct_count, dates.row_count) == (1, published.count())
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     main(["jobs"])
     assert "top_customers_per_day: Rank the customers" in capsys.readouterr().out

@@ -5,10 +5,13 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tillhouse.plans import (
     activity,
+    archive,
     audits,
     customers,
+    erasure,
     errors,
     history,
+    layers,
     message_quality,
     publishing,
     purchases,
@@ -17,7 +20,7 @@ from tillhouse.plans import (
 from tillhouse.plans import corrections as correction_plan
 from tillhouse.plans import gold as gold_plan
 from tillhouse.plans import silver as silver_plan
-from tillhouse.streaming import bronze, corrections, final_windows, gold, ingest, monitors, pipeline, silver
+from tillhouse.streaming import bronze, corrections, final_windows, gold, ingest, monitors, pipeline, repair, silver
 from tillhouse.streaming import customers as customer_streams
 from tillhouse.streaming import purchases as purchase_streams
 
@@ -80,6 +83,14 @@ EXPECTED = {
     purchases.transaction_log_outcomes: purchases.LOG_OUTCOMES_SQL,
     purchases.post_purchase_attribution: purchases.POST_ATTRIBUTION_SQL,
     errors.error_incidents: errors.INCIDENTS_SQL,
+    errors.log_message_patterns: errors.MESSAGE_PATTERNS_SQL,
+    corrections.lakehouse_apply_corrections: corrections.CORRECTED_GOLD_SQL,
+    erasure.lakehouse_erase_customers: erasure.ERASED_ROW_COUNTS_SQL,
+    repair.quarantine_repair_replay: repair.REPAIRED_MESSAGES_SQL,
+    history.silver_stale_days: history.STALE_DAYS_SQL,
+    message_quality.bus_delivery_lag: message_quality.DELIVERY_LAG_SQL,
+    layers.catalog_column_profile: layers.COLUMN_PROFILES_SQL,
+    archive.bronze_archive_old_dates: archive.ARCHIVED_HOLDINGS_SQL,
 }
 
 

@@ -1,20 +1,26 @@
 """The plans have the shapes that large, skewed data needs. Spark's size limits are scaled down to show it."""
 
 import re
+from contextlib import contextmanager
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.samples import message
 from tillhouse.events import FEEDS, TRANSACTIONS
 from tillhouse.functions.times import DAY
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.timeline import asof_join, validity_periods
-from tillhouse.operators.upsert import accumulate, newest_changes
-from tillhouse.plans import activity, gold, message_quality, purchases, serving, silver
-from tillhouse.sources.datasets import read_history, read_table
+from tillhouse.operators.upsert import accumulate, merge_changes, newest_changes, with_bucket
+from tillhouse.plans import activity, gold, layers, message_quality, purchases, serving, silver
+from tillhouse.sources.datasets import read_history, read_table, stream_table
+from tillhouse.storage import catalog
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import materialize, scratch_root
+from tillhouse.storage.table import Change
+from tillhouse.streaming import pipeline
 
 SMALL_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,6 +40,18 @@ def largest_task_share(result):
     return max(sizes) / sum(sizes)
 
 
+@contextmanager
+def counting_shuffled_rows(spark):
+    """Gives a list that, after the block, has the number of rows that each of its stages wrote to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, configure, how, hot_key):
@@ -65,6 +83,67 @@ def test_an_upsert_spreads_a_hot_partition_in_one_shuffle(spark, configure, lake
     assert seen == [(1, True)]
 
 
+def test_a_small_upsert_shuffles_only_the_groups_that_it_changes(spark, lake):
+    rows = spark.range(60_000).select("id", F.lit(0).alias("part"), F.col("id").alias("n"))
+    table = lake.store("silver", "numbers", rows, "part")
+    with counting_shuffled_rows(spark) as shuffled:
+        accumulate(table, rows.where("id < 10"), {"n": F.sum}, batch=None)
+    assert 0 < sum(shuffled) < 50
+    assert table.read().where("n = 2 * id").count() == 10
+
+
+def test_gold_joins_only_the_windows_that_changed(spark, dataset, lake):
+    def deliver(customers):
+        bodies = [{"customerID": customer, "logID": 1, "timestamp": "2024-01-01T10:00:00"} for customer in customers]
+        data_dir = dataset(bus_messages=[message(number, body) for number, body in enumerate(bodies)])
+        pipeline.catch_up(lake, stream_table(spark, data_dir, "bus_messages"))
+
+    deliver(range(2_000))
+    with counting_shuffled_rows(spark) as shuffled:
+        deliver([7])
+    assert 0 < sum(shuffled) < 100
+    assert dict(lake.table("gold", "enriched").read().groupBy("log_count").count().collect()) == {1: 1_999, 2: 1}
+
+
+@pytest.fixture
+def merge_target(spark, lake):
+    """A third of the 90,000 rows have one key, and a third have none."""
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") + 10).alias("key")
+    rows = spark.range(0, 90_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+    rows = with_bucket(rows.withColumn("change", F.lit(None).cast("long")), "key", "change", Buckets(4))
+    table = lake.table("silver", "numbers").create_if_absent(rows.schema, Buckets(4).column)
+    table.commit(table.snapshot(), Change.REWRITE, rows, rebalance=False)
+    return table
+
+
+def test_a_merge_of_one_key_reads_only_its_bucket(spark, merge_target, monkeypatch):
+    scan, read = merge_target.scan, []
+    monkeypatch.setattr(merge_target, "scan", lambda base, folders: read.extend(folders) or scan(base, folders))
+    with counting_shuffled_rows(spark) as shuffled:
+        merge_changes(merge_target, spark.sql("SELECT 11L AS key, 0L AS payload, 1L AS change"), "key", "change")
+    assert len(read) == 1
+    assert sum(shuffled) < 10
+
+
+def test_a_large_merge_shuffles_rows_with_a_key_once_and_splits_the_hot_one(spark, configure, merge_target):
+    configure(SMALL_LIMITS | {"spark.sql.files.maxPartitionBytes": "512k"})
+    changes = spark.range(500).select(F.nullif("id", F.lit(0)).alias("key"), F.col("id").alias("payload"), "id")
+    with counting_shuffled_rows(spark) as shuffled:
+        merge_changes(merge_target, changes.withColumnRenamed("id", "change"), "key", "change")
+    assert 60_000 < sum(shuffled) < 63_000
+    hot = merge_target.read().where("key = 7 AND change = 7").groupBy("_metadata.file_path").count()
+    assert hot.agg(F.sum("count"), F.max("count") < 15_000).first() == (30_000, True)
+
+
+def test_the_gold_rows_of_many_purchases_in_one_window_are_spread_over_tasks(spark, configure, dataset):
+    configure(SMALL_LIMITS)
+    rows = [{"customer_id": 7, "customer_email": str(n), "event_time": 0} for n in range(500)]
+    data_dir = dataset(**{f"raw_{feed.name}": rows if feed is TRANSACTIONS else rows[:99] for feed in FEEDS})
+    enriched = gold.enrich(silver.aggregate_all(read_history(spark, data_dir)))
+    assert enriched.count() == 500 * 99 * 99
+    assert largest_task_share(enriched) < 0.25
+
+
 def test_the_gold_rows_of_one_crowded_window_are_spread_over_tasks(spark, configure, dataset):
     configure(SMALL_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [{"customer_id": 7, "customer_email": str(n), "event_time": 0} for n in range(500)]
@@ -107,6 +186,14 @@ def test_a_customer_lookup_reaches_the_scan(spark, small_dir):
     assert "EqualTo(customer_id,29)" in final_plan(serving.serve_gold_customer(spark, small_dir))
 
 
+def test_a_date_filter_by_table_name_prunes_partitions(spark, awkward_dir, lake):
+    table = layers.store_bronze(lake, TRANSACTIONS, read_table(spark, awkward_dir, "raw_transactions"))
+    catalog.register(table)
+    rows = spark.sql(f"SELECT * FROM {table.name} WHERE last_transaction_date BETWEEN '2023-11-14' AND '2024-01-14'")
+    assert re.search(r"PartitionFilters: \[.*last_transaction_date#\d+ >= 2023-11-14", final_plan(rows))
+    assert len(rows.inputFiles()) == 2
+
+
 def test_a_range_without_partitions_reads_no_file(spark, small_dir):
     result = serving.serve_transactions_date_range(spark, small_dir, date(1990, 1, 1), date(1990, 12, 31))
     assert (result.inputFiles(), result.count()) == ([], 0)

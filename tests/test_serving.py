@@ -11,6 +11,7 @@ from tillhouse.events import LOGS, TRANSACTIONS
 from tillhouse.plans import gold, history, layers, maintenance, serving, silver
 from tillhouse.sources.datasets import read_history, read_table
 from tillhouse.storage import catalog
+from tillhouse.storage.scratch import scratch_folder
 
 DOCUMENT_KEYS = (
     "customerID customerEmail customerFirstName customerLastName lastTransactionDate "
@@ -42,6 +43,17 @@ def test_the_seven_tables_are_listed_and_found(spark, awkward_dir, small_dir):
 
     found = layers.catalog_find_table(spark, small_dir).where("is_external").drop("is_external", "location")
     assert_matches_sql(found, f"FROM ({layers.LAYER_ROW_COUNTS_SQL}) WHERE table_name = 'transactions'", small_dir)
+    assert spark.table("gold.enriched").count() == listed.where("schema_name = 'gold'").first().row_count
+    assert catalog.describe(spark, "silver.logs").location.startswith(spark.catalog.getDatabase("silver").locationUri)
+
+
+def test_a_second_run_with_the_same_root_reuses_the_tables(spark, awkward_dir):
+    root, runs = scratch_folder(spark, "lake"), []
+    for _ in range(2):
+        listing = layers.catalog_register_layers(spark, awkward_dir, root).collect()
+        runs.append((listing, sorted(spark.table("gold.enriched").inputFiles())))
+    assert runs[0] == runs[1]
+    assert "table_version" not in spark.table("gold.enriched").columns + spark.table("silver.logs").columns
 
 
 def test_setting_up_twice_gives_the_same_tables(spark, awkward_dir, lake):
@@ -73,6 +85,12 @@ def test_compaction_leaves_one_file_per_small_partition(spark, awkward_dir):
     assert {(row.files_before, row.files_after) for row in report.collect()} == {(4, 1)}
 
 
+def test_four_appends_are_made_even_if_one_commit_holds_most_rows(spark, dataset):
+    logs = [{"landed_at": min(number, 400)} for number in range(1000)]
+    [report] = maintenance.compact_bronze_partitions(spark, dataset(raw_logs=logs)).collect()
+    assert (report.row_count, report.files_before, report.files_after) == (1000, 4, 1)
+
+
 def test_a_date_range_opens_only_its_partitions(spark, awkward_dir):
     files = serving.serve_transactions_date_range(spark, awkward_dir).inputFiles()
     assert {Path(file).parent.name.partition("=")[2] for file in files} == {"2023-11-14", "2024-01-14"}
@@ -84,7 +102,7 @@ def test_a_backfill_empties_days_that_bronze_no_longer_has(spark, awkward_dir, l
     for _ in range(2):
         history.backfill(table, LOGS, logs.limit(0), date(2024, 1, 29), date(2024, 1, 31))
     sql = f"FROM ({silver.SILVER_LOGS_SQL}) WHERE window_start::DATE NOT BETWEEN '2024-01-29' AND '2024-01-31'"
-    assert_matches_sql(table.read().drop("window_date"), sql, awkward_dir)
+    assert_matches_sql(table.read().drop(*silver.BOOKKEEPING), sql, awkward_dir)
 
 
 def test_versions_delivered_twice_give_the_same_snapshot(spark, awkward_dir, lake):
@@ -107,6 +125,7 @@ def test_stale_days_are_found_and_a_backfill_clears_them(spark, dataset, lake):
     bronze = both.where("unix_micros(landed_at) = 1")
 
     found = history.stale_days(table.read(), TRANSACTIONS, bronze).collect()
-    assert sorted((day.day, *counts) for day, *counts in found) == [(2, 0, 0, 1), (3, 1, 0, 1), (4, 0, 1, 0)]
+    counts = {day.day: tuple(groups) for day, *groups in found}
+    assert counts == {2: (2, 2, 0, 0, 1), 3: (2, 1, 1, 0, 1), 4: (0, 1, 0, 1, 0)}
     history.backfill(table, TRANSACTIONS, bronze, date(2024, 1, 2), date(2024, 1, 4))
     assert history.stale_days(table.read(), TRANSACTIONS, bronze).isEmpty()

@@ -25,6 +25,7 @@ STREAMED_TABLES = {
     gold.stream_gold_enriched: HISTORY,
     gold.stream_gold_conformed: HISTORY,
     corrections.stream_merge_transactions: ["transaction_updates"],
+    corrections.lakehouse_apply_corrections: ["transaction_updates"],
     customers.stream_history_plus_live_totals: BUS,
     customers.stream_customer_sessions: HISTORY,
     customers.stream_unusual_amounts: BUS,
@@ -42,8 +43,6 @@ def test_a_stream_resumes_after_a_crash(spark, dataset, lake, monkeypatch, job):
     streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
     for rows in streamed.values():
         random.Random(1).shuffle(rows)
-        if job is ingest.stream_dedup_messages:
-            rows.sort(key=lambda row: (row["enqueued_at"], row["message_id"]))
 
     def deliver(third: int) -> str:
         return dataset(**{n: r[len(r) * third // 3 : len(r) * (third + 1) // 3] for n, r in streamed.items()})

@@ -16,8 +16,20 @@ from tillhouse.plans import layers, serving
 from tillhouse.sources import bus
 from tillhouse.sources.datasets import read_history, read_table, stream_history, stream_table
 from tillhouse.sources.replay import Replay, in_arrival_order
-from tillhouse.streaming import bronze, final_windows, ingest, metrics, monitors, pipeline
-from tillhouse.streaming.runner import COMPACT_AFTER_COMMITS, finish, start_stream
+from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.streaming import (
+    bronze,
+    corrections,
+    customers,
+    final_windows,
+    ingest,
+    metrics,
+    monitors,
+    pipeline,
+    purchases,
+    silver,
+)
+from tillhouse.streaming.runner import COMPACT_AFTER_COMMITS, Schedule, finish, start_stream
 
 
 def test_running_streams_keep_the_registered_tables_current(spark, dataset, lake):
@@ -72,35 +84,97 @@ def test_unique_messages_can_stand_in_for_the_bus(spark, dataset, lake):
     assert sorted(row.log_id for row in lake.table("bronze", "logs").read().collect()) == [0, 1, 2]
 
 
+def test_the_earliest_copy_is_kept_when_files_come_in_reverse(spark, dataset, lake):
+    for day in (29, 28, 27):
+        data_dir = dataset(bus_messages=[message(day, {"logID": 1}, f"2024-02-{day}"), message(-day, {"logID": day})])
+    source = bus.from_capture(spark, f"{data_dir}/bus_messages.parquet", maxFilesPerTrigger="1")
+    finish(ingest.start_deduplication(lake, source))
+    unique = lake.table(*ingest.UNIQUE_MESSAGES)
+    assert sorted(row.message_id for row in spark.table(unique.name).collect()) == [-29, -28, -27, 27]
+    finish(bronze.start(lake, unique.stream(), [LOGS]))
+    assert sorted(row.log_id for row in lake.table("bronze", "logs").read().collect()) == [1, 27, 28, 29]
+
+
 def test_final_windows_are_written_once_and_forgotten(spark, dataset, lake):
     def deliver(landed_at, *event_times):
         rows = [{"customer_id": 1, "event_time": utc(time), "landed_at": utc(landed_at)} for time in event_times]
         data_dir = dataset(**{f"raw_{feed.name}": [row | {feed.record_id: 1} for row in rows] for feed in FEEDS})
-        query = final_windows.start(lake, stream_history(spark, data_dir))
-        finish(query, final_windows.start_verdict_counts(lake, stream_history(spark, data_dir)))
+        history = stream_history(spark, data_dir)
+        finish(final_windows.start(lake, history), final_windows.start_verdict_counts(lake, history))
         final = lake.table(*final_windows.FINAL_WINDOWS).read().drop("window_date")
         assert_matches_sql(final, final_windows.FINAL_WINDOWS_SQL, data_dir)
-        return query, final.count()
+        return final.count()
 
-    assert deliver("2024-01-01 10:05", "2024-01-01 10:00", "2024-03-01 00:00")[1] == 0
-    assert deliver("2024-01-01 11:29:59.999999", "2024-01-01 10:29:59.999999", "2024-01-01 11:29:59.999999")[1] == 0
-    query, final_count = deliver("2024-01-01 11:30", "2024-01-01 11:30", "2024-01-01 10:10")
-    assert final_count == 1
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert deliver("2024-01-01 10:05", "2024-01-01 10:00", "2024-03-01 00:00") == 0
+    assert deliver("2024-01-01 11:29:59.999999", "2024-01-01 10:29:59.999999", "2024-01-01 11:29:59.999999") == 0
+    assert deliver("2024-01-01 11:30", "2024-01-01 11:30", "2024-01-01 10:10") == 1
+    assert lake.table(*final_windows.OPEN_WINDOWS).read().count() == 2
     counts = final_windows.left_out(lake.table(*final_windows.VERDICT_COUNTS).read())
     assert sorted(counts.collect()) == sorted((feed.name, 4, 0, 0, 1, 1) for feed in FEEDS)
 
 
+def test_the_horizon_survives_a_restart_after_which_one_feed_moves(spark, dataset, lake, caplog):
+    def run(**hours):
+        times = {name: [utc(f"2024-01-01 {hour}") for hour in of_feed] for name, of_feed in hours.items()}
+        tables = {f"raw_{n}": [{"customer_id": 1, "event_time": t, "landed_at": t} for t in times[n]] for n in times}
+        finish(final_windows.start(lake, stream_history(spark, dataset(**tables))))
+        return lake.table(*final_windows.FINAL_WINDOWS).read().count()
+
+    assert run(transactions=["10:00", "15:00"], logs=["10:00", "15:00"], posts=["10:00"]) == 0
+    assert run(posts=["15:05"]) == 1
+    assert run(transactions=["10:00"], logs=["10:00"], posts=["10:00"]) == 1
+    assert "leave out 3 rows" in caplog.text
+
+
 def test_a_backlog_of_final_windows_is_resumed_after_a_crash(spark, small_dir, lake, monkeypatch):
     history = read_history(spark, small_dir)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up by the test"):
-        crash_after_one_commit(patch)
-        final_windows.catch_up(lake, history)
-    final_windows.catch_up(lake, history)
+    replays = {feed: Replay(rows, "landed_at", 3, lake.folder(feed.name)) for feed, rows in history.items()}
+    streams = {feed: replay.stream() for feed, replay in replays.items()}
+    for _ in zip(*(replay.deliveries() for replay in replays.values()), strict=True):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up by the test"):
+            crash_after_one_commit(patch)
+            finish(final_windows.start(lake, streams))
+        finish(final_windows.start(lake, streams))
     final = lake.table(*final_windows.FINAL_WINDOWS).read().drop("window_date")
     assert_matches_sql(final, final_windows.FINAL_WINDOWS_SQL, small_dir)
 
 
+def test_a_restart_keeps_the_number_of_buckets(spark, dataset, lake):
+    data_dir = dataset(raw_transactions=[{"customer_id": number} for number in range(20)])
+    inputs = read_table(spark, data_dir, "raw_transactions"), stream_table(spark, data_dir, "bus_messages")
+    finish(customers.start_totals(lake, *inputs, buckets=3))
+    with pytest.raises(ValueError, match="has 3 buckets"):
+        customers.start_totals(lake, *inputs, buckets=4)
+    dataset(bus_messages=[message(number, {"customerID": number}) for number in range(20)])
+    finish(customers.start_totals(lake, *inputs))
+    assert lake.table(*customers.CUSTOMER_TOTALS).read().count() == 20
+
+
+def test_a_stateful_stream_leaves_the_callers_session_alone(spark, small_dir, lake):
+    settings, transactions = spark.conf.getAll, stream_table(spark, small_dir, "raw_transactions")
+    query = purchases.start_sliding_revenue(lake, transactions, state_partitions=2)
+    finish(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_corrections_reach_gold_whichever_commit_a_crash_follows(spark, dataset, lake, monkeypatch, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    monkeypatch.setattr(Lakehouse, "scratch", lambda _: lake)
+    rows = [{"customer_id": 1, "event_time": utc(day), "transaction_id": 5} for day in ("2024-01-01", "2024-01-02")]
+    data_dir = dataset(raw_transactions=rows[:1], raw_logs=rows, raw_posts=rows)
+    corrections.lakehouse_apply_corrections(spark, data_dir)
+    dataset(transaction_updates=[rows[1] | {"change_id": 1}])
+    for _ in range(3):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up by the test"):
+            crash_after_one_commit(patch)
+            corrections.lakehouse_apply_corrections(spark, data_dir)
+    moved = rows_of(corrections.lakehouse_apply_corrections(spark, data_dir))
+    assert [row["window_start"] for row in moved] == [utc("2024-01-02")]
+    assert spark.table(lake.table("silver", "transactions").name).count() == 1
+
+
 def test_a_feed_that_is_replayed_in_one_go_still_moves_the_horizon(spark, dataset):
     def rows(*landings):
         times = [(utc(f"2024-01-01 {event}"), utc(f"2024-01-01 {landed}")) for event, landed in landings]
@@ -167,26 +241,46 @@ def test_the_report_covers_the_seven_streams(spark, awkward_dir):
     message_count = read_table(spark, awkward_dir, "bus_messages").count()
     assert set(report) == {f"{layer}_{name}" for layer, name in layers.SEVEN_TABLES}
     for name, row in report.items():
-        assert (row["batches"], row["backlog_rows"]) == (2, 0)
+        assert (row["batches"] > 0, row["backlog_rows"]) == (True, 0)
         assert min(row["rows_per_second"], row["state_rows"], row["state_bytes_per_batch"]) > 0
         assert row["input_rows"] == message_count or name == "gold_enriched"
 
 
-def test_the_report_shows_which_layer_lags(spark, dataset, lake):
-    def events(first, last):
-        times = [(utc("2024-02-26") + timedelta(hours=number)).isoformat() for number in range(first, last)]
-        return [message(first + n, {"customerID": 1, "timestamp": time}) for n, time in enumerate(times)]
+def hourly_events(first, last):
+    times = [(utc("2024-02-26") + timedelta(hours=number)).isoformat() for number in range(first, last)]
+    return [message(first + n, {"customerID": 1, "timestamp": time}) for n, time in enumerate(times)]
+
 
-    data_dir = dataset(bus_messages=events(0, 3))
+def test_every_micro_batch_is_recorded_with_its_own_size_and_backlog(spark, dataset, lake, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    for first in range(0, 20, 5):
+        data_dir = dataset(bus_messages=hourly_events(first, first + 5))
+    source = bus.from_capture(spark, f"{data_dir}/bus_messages.parquet", maxFilesPerTrigger="1")
+    with metrics.ProgressRecorder(lake, read_table(spark, data_dir, "bus_messages").count) as recorder:
+        finish(bronze.start(lake, source, [LOGS], Schedule(after_batch=recorder.after_batch)))
+    batches = metrics.batch_history(lake).orderBy("batch_id").collect()
+    assert [(row.input_rows, row.waiting_rows) for row in batches] == [(5, 15), (5, 10), (5, 5), (5, 0)]
+    assert all(row.grown_bytes > 0 for row in batches)
+    [report] = metrics.stream_report(lake).collect()
+    assert (report.peak_backlog_rows, report.state_bytes_per_batch) == (15, report.state_bytes / 4)
+
+
+def test_the_report_shows_which_layer_lags(spark, dataset, lake):
+    data_dir = dataset(bus_messages=hourly_events(0, 3))
     source = stream_table(spark, data_dir, "bus_messages")
-    first_run = pipeline.catch_up(lake, source)
-    metrics.record_progress(lake, first_run)
-    dataset(bus_messages=events(3, 8))
-    ingest_only = bronze.start(lake, source)
-    finish(ingest_only)
-    metrics.record_progress(lake, [*first_run, ingest_only])
-    dataset(bus_messages=events(8, 10))
+    with metrics.ProgressRecorder(lake) as recorder:
+        recorded = Schedule(after_batch=recorder.after_batch)
+        pipeline.catch_up(lake, source, after_batch=recorder.after_batch)
+        dataset(bus_messages=hourly_events(3, 8))
+        finish(bronze.start(lake, source, schedule=recorded))
+        finish(silver.start(lake, LOGS, lake.table("bronze", "logs").stream(), recorded))
+    dataset(bus_messages=hourly_events(8, 10))
 
     report = metrics.stream_report(lake, read_table(spark, data_dir, "bus_messages"))
-    backlog = {(row.stream.partition("_")[0], row.backlog_rows) for row in report.collect()}
-    assert backlog == {("bronze", 2), ("silver", 5), ("gold", 0)}
+    assert dict(report.select("stream", "backlog_rows").collect()) == {
+        "bronze_transactions_logs_posts": 2,
+        "silver_transactions": 5,
+        "silver_logs": 0,
+        "silver_posts": 5,
+        "gold_enriched": 5,
+    }

@@ -148,6 +148,24 @@ def test_the_catalog_follows_a_table(spark, lake, frame, partition_by):
     assert catalog.describe(spark, table.name) == (lake.schema("bronze"), "numbers", True, table.path)
 
 
+@pytest.mark.parametrize("whole_partitions", [True, False])
+def test_no_day_is_hidden_at_any_step_of_a_registration(spark, table, frame, monkeypatch, whole_partitions):
+    table.overwrite(frame((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    catalog.register(table, whole_partitions)
+    table.overwrite(frame((MONDAY, 4), (TUESDAY, 5), (None, 6)))
+    run = spark.sql
+
+    def run_and_look(statement):
+        result = run(statement)
+        spark.catalog.refreshTable(table.name)
+        assert {row.day for row in spark.table(table.name).collect()} == {MONDAY, TUESDAY, None}
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    catalog.register(table, whole_partitions)
+    assert numbers(spark.table(table.name)) == [4, 5, 6]
+
+
 def test_a_name_in_use_is_not_taken_over(spark, lake, table, frame, tmp_path):
     catalog.register(table)
     other = Lakehouse(spark, str(tmp_path / "other"), lake.schema_prefix)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tillhouse.operators.upsert import accumulate, merge_changes, upsert
+from tillhouse.operators.upsert import accumulate, merge_changes, upsert, with_bucket
+from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.table import Batch
 
 
@@ -19,7 +20,7 @@ def table(lake, frame):
 
 
 def assert_rows(table, *expected):
-    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, table.read().drop("bucket_of_64").collect()), key=str) == sorted(expected, key=str)
 
 
 def test_upsert_matches_null_keys_and_rewrites_only_touched_partitions(table, frame):
@@ -50,21 +51,30 @@ def test_accumulate_adds_each_batch_once(table, frame):
     assert_rows(table, (1, "a", 3), (1, None, 4), (1, "b", None))
 
 
-def test_the_newest_change_wins_whenever_it_arrives(table, frame):
-    table.overwrite(frame((1, "a", None), (2, "a", None), (1, None, None), (4, "b", None)))
-    untouched = table.read({"4"}).inputFiles()
-    newer = frame((3, "a", 9), (3, "a", 9), (1, "a", 8), (1, None, 5), (1, None, 5), (1, "c", 2))
+@pytest.fixture
+def bucketed(lake, frame):
+    """Store rows for ``merge_changes``, which takes ``n`` as their order."""
+    buckets = Buckets(64)
+    return lambda *rows: lake.store("silver", "merged", with_bucket(frame(*rows), "key", "n", buckets), buckets.column)
+
+
+def test_the_newest_change_wins_whenever_it_arrives(bucketed, frame):
+    def files_of_unchanged_rows():
+        return sorted(table.read().where("n IS NULL AND NOT key <=> 'a'").select("_metadata.file_path").collect())
+
+    table = bucketed((1, "a", None), (2, "a", None), (1, None, None), (4, "b", None))
+    untouched = files_of_unchanged_rows()
+    newer = frame((3, "a", 9), (3, "a", 9), (1, "a", 8), (1, None, 5), (1, None, 5), (1, "c", 2), (1, "5", 1))
     older = frame((1, "a", 7), (1, None, 6), (2, "c", 3))
     for changes in (newer, older, newer):
         merge_changes(table, changes, key="key", order="n")
-    assert_rows(
-        table, (3, "a", 9), (3, "a", 9), (1, None, None), (4, "b", None), (1, None, 5), (1, None, 6), (2, "c", 3)
-    )
-    assert table.read({"4"}).inputFiles() == untouched
+    changed = [(3, "a", 9), (3, "a", 9), (1, None, 5), (1, None, 6), (2, "c", 3), (1, "5", 1)]
+    assert_rows(table, (1, None, None), (4, "b", None), *changed)
+    assert files_of_unchanged_rows() == untouched
 
 
-def test_a_failed_merge_raises_and_leaves_the_table(table, frame):
-    table.overwrite(frame((1, "a", 1)))
+def test_a_failed_merge_raises_and_leaves_the_table(bucketed, frame):
+    table = bucketed((1, "a", 1))
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         merge_changes(table, frame((1, "a", 0)).withColumn("n", F.expr("5 DIV n")), key="key", order="n")
     assert_rows(table, (1, "a", 1))
