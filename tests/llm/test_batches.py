@@ -1,5 +1,7 @@
 """How texts reach the array code."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.texts import lowered, words_of
 from tillhouse.llm.batches import annotate, pieces, whole_groups
 from tillhouse.llm.corpus import sample_rows
-from tillhouse.llm.words import AT_WHITE_SPACE, Words
+from tillhouse.llm.words import AT_WHITE_SPACE, Texts, Words
 
 TEXTS = st.lists(st.text("aB é\n\t\x00漢", max_size=12), max_size=8)
 
@@ -31,6 +33,11 @@ def test_words_are_those_of_a_regular_expression(texts):
     assert per_text == [words_of(lowered(text)) for text in texts]
 
 
+def test_similar_words_hash_apart():
+    words = pa.array("".join(letters) for letters in product("aeinrst", repeat=7))
+    assert len(set(Texts.of(words).hashes().tolist())) == len(words)
+
+
 @pytest.mark.parametrize("min_rows", [1, 4, 100])
 def test_no_group_lies_in_two_batches(min_rows):
     keys = [1, 1, 1, 1, 1, 1, 1, 2, 3, 3, 3, 4, 5, 5]

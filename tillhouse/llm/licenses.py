@@ -115,13 +115,13 @@ class TemplateIndex:
 
     def _bands(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each band and window size, the key of the window at each shingle. Minima double up from size to size."""
-        hashes = (scramble(shingles + 1) >> 32).astype(np.uint32)
+        hashes = (scramble(shingles) >> 32).astype(np.uint32)
         for factors in self._factors:
             minima, covered = hashes * factors[:, None], 1
             for size in _WINDOW_SIZES.values():
                 while covered < size:
                     minima, covered = np.minimum(minima[:, :-covered], minima[:, covered:]), 2 * covered
-                yield size, scramble(minima[0].astype(np.uint64) << 32 | minima[1])
+                yield size, minima[0].astype(np.uint64) << 32 | minima[1]
 
     def _candidate_regions(self, words: Words, shingles: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, template and range of shingles around each cluster of colliding windows."""

@@ -11,8 +11,8 @@ from tillhouse.llm.batches import bounds_of, owners, ranges
 from tillhouse.llm.corpus import WHITE_SPACE
 
 SPACE = ord(" ")
-# The odd 64-bit number nearest to 2**64 over the golden ratio, the usual factor for multiplicative hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# The constants of the SplitMix64 generator: its step, which is 2**64 over the golden ratio, and its two factors.
+_GOLDEN, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def _blanking(separators: Iterable[int]) -> bytes:
@@ -136,11 +136,14 @@ class Words:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of unsigned 64-bit numbers."""
-    values = values * _GOLDEN
-    return (values ^ values >> np.uint64(32)) * _GOLDEN
+    """Mix the bits of unsigned 64-bit numbers, so thoroughly that even sums of the results do not collide."""
+    values = values + _GOLDEN
+    for shift, factor in ((30, _FIRST_FACTOR), (27, _SECOND_FACTOR)):
+        values ^= values >> shift
+        values *= factor
+    return values ^ values >> 31
 
 
-def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Places in a table of ``2 ** bits`` entries."""
-    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+def buckets(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Places for unsigned 64-bit keys in a table of ``2 ** bits`` entries."""
+    return (keys * _GOLDEN >> 64 - bits).view(np.int64)
