@@ -68,7 +68,7 @@ def standard_rules(measured: bool = False) -> dict[str, Column]:
     return {
         "few_words": n_words < 50,
         "repeated_phrases": 2 * of["n_repeat_words"] > n_words,
-        "repeated_lines": of["n_dup_lines"] > 0.3 * n_lines,
+        "repeated_lines": of["n_dup_lines"] > F.greatest(F.lit(2), 0.3 * n_lines),
         "symbols": of["n_symbols"] > 0.1 * n_words,
         "odd_word_length": ~F.try_divide(of["word_chars"], n_words).between(3, 10),
         "shouting": _count(r"\p{Lu}{2,}") > 0.5 * n_words,
