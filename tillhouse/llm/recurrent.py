@@ -101,7 +101,10 @@ class Pass:
 
 
 class Adam:
-    """The optimizer of Kingma and Ba (2015). It changes the parameters in place."""
+    """The optimizer of Kingma and Ba (2015). It changes the parameters in place.
+
+    Gradients are clipped to length 1, since those of a recurrent network can explode.
+    """
 
     def __init__(self, parameters: Parameters):
         self._parameters, self._updates = parameters, 0
@@ -110,8 +113,9 @@ class Adam:
     def update(self, gradients: Parameters, rate: float) -> None:
         self._updates += 1
         corrected_rate = rate * (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
-        for name, gradient in gradients.items():
-            mean, square = self._moments[name]
+        length = sum(float(np.sum(gradient**2)) for gradient in gradients.values()) ** 0.5
+        for name, (mean, square) in self._moments.items():
+            gradient = gradients[name] / max(length, 1)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             self._parameters[name] -= corrected_rate * mean / (np.sqrt(square) + 1e-8)

@@ -2,7 +2,8 @@
 
 The network reads overlapping windows of words, and a text scores as its worst window. Each word enters twice: as a
 whole and by its characters. Both inputs are a trained embedding plus the evidence, counted by Spark, that the word or
-its leading characters go with toxic texts. Labels belong to texts, so training follows each text's worst window.
+its leading characters go with toxic texts. Labels belong to texts: training raises the worst window of a toxic one
+and lowers all windows of a clean one.
 """
 
 from collections.abc import Iterator
@@ -12,12 +13,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import recurrent
 from tillhouse.llm.batches import Columns, annotate, bounds_of, lists_by_row, map_batches, owners, ranges, text_pieces
-from tillhouse.llm.corpus import first_by_hash, sample_rows, whole_text
+from tillhouse.llm.corpus import first_by_hash, let, sample_rows, whole_text
 from tillhouse.llm.words import AT_PUNCTUATION, Texts, Words, buckets
 from tillhouse.storage.scratch import materialize
 
@@ -26,8 +27,10 @@ WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 _HIDDEN, _EMBEDDING, _EMBEDDING_BITS = 12, 4, 16
 _STEM_BYTES = (4, 5, 6, 7)
 _MAX_CUES = 200_000
-_WINDOWS_PER_EXAMPLE, _EXAMPLE_WORD_BYTES = 3, 64
-_EXAMPLES_PER_STEP, _LEARNING_RATE, _EMBEDDING_RATE = 64, 0.03, 0.3
+_SUSPECT_WINDOWS, _WINDOWS_PER_EXAMPLE, _EXAMPLE_WORD_BYTES = 2, 4, 64
+_EXAMPLES_PER_STEP, _LEARNING_RATE, _EMBEDDING_RATE = 64, 0.02, 0.1
+# Noise on the inputs keeps the network from recognising single training windows by their faint traces.
+_INPUT_NOISE = 0.02
 _WINDOWS_AT_ONCE = 512
 
 
@@ -69,13 +72,14 @@ def learn_toxicity(
     labels: DataFrame,
     counted_per_label: int = 20_000,
     fitted_per_label: int = 4_000,
-    steps: int = 400,
+    steps: int = 300,
 ) -> ToxicityModel | None:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1; None unless both have words.
 
-    Spark counts cues in up to ``counted_per_label`` whole texts of each label. The network is then fitted on the most
-    suspect windows of up to ``fitted_per_label`` of them, so no whole text reaches the process that fits it. Null
-    labels are ignored. Copies of a text count once, as toxic if any of them is.
+    Spark counts cues in up to ``counted_per_label`` whole texts of each label. The network is then fitted on four
+    windows each of up to ``fitted_per_label`` of them, so no whole text reaches the process that fits it. Null
+    labels are ignored. Copies of a text count once per label, and so do most near copies, whose rare words would
+    otherwise all look toxic.
     """
 
     def of_both_labels(sample_of):
@@ -85,21 +89,16 @@ def learn_toxicity(
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     chosen = of_both_labels(lambda has_label: first_by_hash(labels.where(has_label), "doc_id", counted_per_label))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")))
+    first_copy = F.row_number().over(Window.partitionBy(_min_hash(), "toxic").orderBy("doc_id", "text"))
+    texts = materialize(texts.withColumn("copy", first_copy).where("copy = 1").drop("copy"))
 
     cues = _count_cues(texts)
     shared = docs.sparkSession.sparkContext.broadcast(cues)
     fitted = of_both_labels(lambda has_label: sample_rows(texts.where(has_label), "doc_id", fitted_per_label))
     schema = "doc_id long, toxic int, windows array<binary>"
-    examples = map_batches(fitted, lambda batches: _suspect_windows(batches, shared.value), schema)
+    examples = map_batches(fitted, lambda batches: _training_windows(batches, shared.value), schema)
     examples = examples.where("size(windows) > 0").toArrow().sort_by("doc_id")
-    if len(examples["toxic"].unique()) < 2:
-        return None
-    model = _fit(examples, cues, steps)
-    # Fitting saw both labels equally often.
-    prevalence = labels.agg(F.avg("toxic")).first()[0]
-    model.network["output_bias"] += np.log(prevalence / (1 - prevalence))
-    return model
+    return _fit(examples, cues, steps) if len(examples["toxic"].unique()) == 2 else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -175,6 +174,16 @@ def _score(texts: pa.Array, model: ToxicityModel) -> Columns:
     return {"score": scores, "worst_word": pa.array(starts, mask=~worded)}
 
 
+def _min_hash() -> Column:
+    """The lowest hash of a text's five-word phrases, which its near copies are likely to share."""
+
+    def lowest(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5))))
+
+    return let(F.split("text", " "), lowest)
+
+
 def _cue_hashes(vocabulary: pa.Array) -> np.ndarray:
     """One row of hashes for the words themselves, and one for each length of stem."""
     forms = [vocabulary, *(pc.binary_slice(vocabulary, 0, size) for size in _STEM_BYTES)]
@@ -202,16 +211,21 @@ def _count_cues(texts: DataFrame) -> Cues:
     return Cues(best["cue"].combine_chunks(), np.column_stack([best["clean"], best["toxic"]]), base)
 
 
-def _suspect_windows(batches: Iterator[pa.RecordBatch], cues: Cues) -> Iterator[Columns]:
-    """Of all windows of each labelled text, the few with the strongest evidence, as short texts."""
+def _training_windows(batches: Iterator[pa.RecordBatch], cues: Cues) -> Iterator[Columns]:
+    """Of each labelled text's windows, those with the strongest evidence and as many arbitrary ones, as short texts.
+
+    Without the arbitrary ones, nothing would teach the network what an ordinary window looks like.
+    """
     for piece in text_pieces(batches):
         for label in piece["toxic"].unique().to_pylist():
             part = piece.filter(pc.equal(piece["toxic"], label))
             windows = _Windows(part["text"])
             vocabulary = windows.words.vocabulary
             evidence = np.append(cues.evidence(vocabulary, label).sum(axis=1), 0)
-            ranked = windows.ranked(evidence[windows.word_ids].max(axis=0))
-            chosen = ranked[np.arange(len(ranked)) - windows.bounds[windows.rows] < _WINDOWS_PER_EXAMPLE]
+            places = np.arange(len(windows.rows)) - windows.bounds[windows.rows]
+            priority = Texts.of(vocabulary).hashes()[windows.word_ids].sum(axis=0).astype(float)
+            priority[windows.ranked(evidence[windows.word_ids].max(axis=0))[places < _SUSPECT_WINDOWS]] = np.inf
+            chosen = windows.ranked(priority)[places < _WINDOWS_PER_EXAMPLE]
             ids = windows.word_ids[:, chosen].T
             words = pc.binary_slice(vocabulary, 0, _EXAMPLE_WORD_BYTES).cast(pa.binary()).take(ids[ids >= 0])
             texts = pc.binary_join(lists_by_row(words, np.nonzero(ids >= 0)[0], len(chosen)), b" ")
@@ -235,21 +249,25 @@ def _fit(examples: pa.Table, cues: Cues, steps: int) -> ToxicityModel:
         evidence.append(cues.evidence(windows.words.vocabulary, label))
     vocabulary, evidence = pa.concat_arrays(vocabularies), np.vstack(evidence)
 
-    optimizer, labels = recurrent.Adam(model.network), np.repeat([0, 1], _EXAMPLES_PER_STEP // 2)
+    optimizer, labels = recurrent.Adam(model.network), np.repeat([False, True], _EXAMPLES_PER_STEP // 2)[:, None]
+    # Clean texts that look toxic are rare, so those that last did are drawn more often.
+    suspicion = np.full(len(bags[0]), 0.1)
     for remaining in np.linspace(1, 0, steps, endpoint=False).tolist():
-        batch = np.concatenate([random.choice(bag, len(labels) // 2) for bag in bags]).reshape(-1, WINDOW_WORDS).T
+        clean = random.choice(len(suspicion), len(labels) // 2, p=suspicion / suspicion.sum())
+        batch = np.concatenate([bags[0][clean], random.choice(bags[1], len(clean))]).reshape(-1, WINDOW_WORDS).T
         used = np.unique(batch[batch >= 0])
         word_ids = np.where(batch >= 0, np.searchsorted(used, batch), -1)
         spellings = _Spellings(vocabulary.take(used))
         vectors = spellings.vectors(model, evidence[used])
+        vectors[:-1] += _INPUT_NOISE * random.standard_normal(vectors[:-1].shape, np.float32)
         result = _apply(model, vectors, word_ids)
 
-        worst = result.logits.reshape(len(labels), -1).argmax(axis=1) + np.arange(len(labels)) * _WINDOWS_PER_EXAMPLE
-        errors = np.zeros_like(result.logits)
-        errors[worst] = (recurrent.sigmoid(result.logits[worst]) - labels) / len(labels)
-        gradients, of_inputs = result.gradients(errors)
+        logits = result.logits.reshape(len(labels), -1)
+        suspicion[clean] = 0.02 + recurrent.sigmoid(logits[: len(clean)].max(axis=1))
+        trained = ~labels | (np.arange(_WINDOWS_PER_EXAMPLE) == logits.argmax(axis=1, keepdims=True))
+        gradients, of_inputs = result.gradients((trained * (recurrent.sigmoid(logits) - labels)).ravel() / len(labels))
         optimizer.update(gradients, _LEARNING_RATE * remaining)
         of_vectors = np.zeros_like(vectors)
-        np.add.at(of_vectors, word_ids[:, worst], of_inputs[:, :, worst].transpose(0, 2, 1))
+        np.add.at(of_vectors, word_ids, of_inputs.transpose(0, 2, 1))
         spellings.descend(model, _EMBEDDING_RATE * remaining * of_vectors[:-1])
     return model
