@@ -27,8 +27,12 @@ def held_out(folds: int) -> Column:
 
 
 def first_by_hash(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """The ``count`` rows whose keys hash lowest: a sample that does not depend on files or partitions."""
-    return rows.orderBy(F.xxhash64(key), key).limit(count)
+    """Up to ``count`` rows whose keys hash lowest: a sample that does not depend on files or partitions.
+
+    A threshold on the hash leaves about twice that many to be sorted, however many tasks there are.
+    """
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(key), key).limit(count)
 
 
 def sample_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
