@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -68,7 +69,7 @@ def test_groups_are_those_of_comparing_all_documents(spark, corpus):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(documents):
-    texts = ["a b c d e", "A  B c d e", "a b c d e", "other", None, "", "nameless"]
-    docs = documents(texts, ids=[2, 5, 2, 3, 7, 8, None], fingerprint=["own"] * 7)
-    kept = drop_near_duplicates(docs).collect()
-    assert sorted(kept) == [(2, "a b c d e", "own"), (3, "other", "own"), (7, None, "own")]
+    texts = ["a b c d e", "A  B c d e", "a b c d e", "other", "same id", None, "", "nameless", "OTHER"]
+    docs = documents(texts, ids=[2, 5, 2, 3, 3, 7, 8, None, None], fingerprint=["own"] * 9)
+    kept = [(2, "a b c d e"), (3, "other"), (3, "same id"), (7, None), (None, "nameless")]
+    assert Counter(drop_near_duplicates(docs).collect()) == Counter((*row, "own") for row in kept)

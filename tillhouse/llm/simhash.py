@@ -41,27 +41,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Fingerprints are linked at ``max_distance`` or fewer differing bits, so texts without words make one group. A
     group in which no row has an id has a null ``component_id``.
     """
-    prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
-    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = lookup_join(members, names, ["root"]).select("fingerprint", "component_id")
-    return lookup_join(prints, groups, ["fingerprint"])
+    groups = _groups(docs.select(F.col("doc_id").alias("name"), "text"), shingle_words, max_distance)
+    return groups.toDF("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns.
+    """Keep exactly one row of each group, with all its columns: the one with the smallest id.
 
-    Of several rows with that id the one with the lowest text stays. Rows without an id cannot be named and go.
+    A row without an id stays only if its group has no other kind. Between equal ids a hash of the text decides.
     """
-    place, keeper = unused_name(), unused_name()
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.select(F.col("component_id").alias(keeper)).distinct()
-    # Each task passes on only its first row of an id, and the join reuses that shuffle.
-    ranked = docs.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    firsts = ranked.where(F.col(place) == 1).drop(place)
-    return firsts.join(keepers, F.col("doc_id") == F.col(keeper), "left_semi")
+    name, place = unused_name(), unused_name()
+    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    named = docs.withColumn(name, order)
+    groups = _groups(named.select(F.col(name).alias("name"), "text"), shingle_words, max_distance)
+    keepers = groups.select(F.col("first_name").alias(name)).distinct()
+    # Each task passes on only the first of its repeated rows, and the join reuses that shuffle.
+    ranked = named.withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy("text")))
+    return ranked.where(F.col(place) == 1).join(keepers, name, "left_semi").drop(name, place)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 4, bucket_rows: int = 100_000) -> DataFrame:
@@ -90,6 +86,17 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 4, bucket_rows: i
     return map_batches(index, verify, "fingerprint long, linked long")
 
 
+def _groups(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """For rows of ``name`` and ``text``: ``name``, ``fingerprint`` and the ``first_name`` of the row's group."""
+    prints = materialize(with_fingerprints(texts, shingle_words).drop("text"))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("name").alias("name")))
+    roots = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
+    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = members.groupBy("root").agg(F.min("name").alias("first_name"))
+    groups = lookup_join(members, names, ["root"]).select("fingerprint", "first_name")
+    return lookup_join(prints, groups, ["fingerprint"])
+
+
 def _mask(bits: list[int]) -> int:
     """The signed long in which these bits are set."""
     return sum(1 << bit if bit < 63 else -(1 << bit) for bit in bits)
