@@ -29,6 +29,7 @@ PAGES = {
     "<ARTICLE><P>A &amp;lt;b&gt; &#233;&#x21;\n\t wo<B>r</B>d&nbsp;<P> <P>1 < 2<BR>3": "A &lt;b> é! word\n1 < 2\n3",
     "<p title='a>b'>Kept<script>var p = '</p><p>no';</script><!-- <p>no</p> --><style>p{}</style> text": "Kept text",
     "<article><h1>T</h1><ul><li>a<li><a href=/b/>b</a></ul><p hidden>no</p><table><tr><td>c<td>d": "T\na\nb\nc\nd",
+    "<form><article class='post tag-social has-comments'><h2>No title</h2><p>Kept</article></form>": "No title\nKept",
     "Bare text, cut off <a href='": "Bare text, cut off",
     f"<p>&#{'0' * 5000}65; &#{'9' * 5000};": "A �",
     "<div>" * 20_000 + "deep": "deep",

@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Such a class tells what an element has beside it or what it is filed under, not what it is.
+_SIDE_REMARK = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _HINT = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
@@ -73,9 +75,8 @@ class _Element:
 def tokenize(page: str) -> list[Token]:
     """The page without scripts, styles and comments. Each menu, advert or other declared furniture is one tag."""
     tokens, elements = _scan(page)
-    titles = [0, *accumulate(token.kind == "<h1>" for token in tokens)]
-    _blank_furniture(tokens, elements, titles)
-    words = _words_before(tokens)
+    _blank_furniture(tokens, elements)
+    words, titles = _counts_before(tokens, WORDS), _counts_before(tokens, "<h1>")
 
     def size(element: _Element) -> int:
         return words[element.end] - words[element.start]
@@ -165,9 +166,9 @@ def _purpose(name: str, attributes: str) -> str | None:
         return None
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")) if values else ""
-    hints = {hint.lower() for hint in _HINT.findall(labels)}
+    hints = {hint.lower() for hint in _HINT.findall(_SIDE_REMARK.sub("", labels))}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    if hidden or name in _FURNITURE_TAGS or hints & _FURNITURE_HINTS:
+    if hidden or name in _FURNITURE_TAGS or (hints & _FURNITURE_HINTS and name != "main"):
         return FURNITURE
     if name in ("article", "main", "header"):
         return name
@@ -176,20 +177,21 @@ def _purpose(name: str, attributes: str) -> str | None:
     return "content" if hints & _CONTENT_HINTS and name in ("div", "section", "td") else None
 
 
-def _words_before(tokens: list[Token | None]) -> list[int]:
-    return [0, *accumulate(token.count if token and token.kind == WORDS else 0 for token in tokens)]
+def _counts_before(tokens: list[Token | None], *kinds: str) -> list[int]:
+    return [0, *accumulate(token.count if token and token.kind in kinds else 0 for token in tokens)]
 
 
-def _blank_furniture(tokens: list[Token | None], elements: list[_Element], titles: list[int]) -> None:
-    """Reduce furniture to one token each. An article's own header stays, as does a wrapper around the whole page."""
-    words, content_end = _words_before(tokens), 0
+def _blank_furniture(tokens: list[Token | None], elements: list[_Element]) -> None:
+    """Reduce furniture to one token each. An article's own header stays, as does a wrapper around most of the page."""
+    words, landmarks, content_end = _counts_before(tokens, WORDS), _counts_before(tokens, "<h1>", "<main>"), 0
     for element in elements:
         start, end = element.start, element.end
         if not tokens[start]:
             continue
-        wraps_page = 2 * (words[end] - words[start]) > words[-1]
-        heads_article = element.purpose == "header" and end <= content_end
+        has_landmark = landmarks[end] > landmarks[start]
+        wraps_page = 2 * (words[end] - words[start]) > words[-1] and (has_landmark or element.name == "form")
+        heads_article = element.purpose == "header" and end <= content_end and has_landmark
         if element.purpose in _CONTENT_PURPOSES:
             content_end = max(content_end, end)
-        elif titles[end] == titles[start] or not (wraps_page or heads_article):
+        elif not (wraps_page or heads_article):
             tokens[start:end] = [Token(FURNITURE, tokens[start].text), *[None] * (end - start - 1)]
