@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.llm.texts import ODD_TEXTS, numbered, prose, write_corpus
 from tillhouse.llm import bpe, quality, reports
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language import identify_languages, learn_languages
 from tillhouse.llm.licenses import scan_licenses
@@ -108,3 +109,8 @@ def test_report_matches_its_sql(spark, request, report, data):
 )
 def test_plans_have_no_needless_shuffle_or_python_step(spark, small_dir, report, unwanted):
     assert not re.search(unwanted, report(spark, small_dir)._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_report_runs_from_the_command_line(spark, odd_dir, tmp_path):
+    main(["document_licenses", odd_dir, str(tmp_path / "licenses")])
+    assert spark.read.parquet(str(tmp_path / "licenses")).count() == 40
