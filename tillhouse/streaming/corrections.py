@@ -70,10 +70,11 @@ def lakehouse_apply_corrections(spark: SparkSession, data_dir: str, root: str |
     The tables go under ``root``, by default a new scratch folder. A second run with the same root resumes.
     """
     lake, history = Lakehouse(spark, root) if root else Lakehouse.scratch(spark), read_history(spark, data_dir)
-    store_target(lake.table(BRONZE, TRANSACTIONS.name), history[TRANSACTIONS])
-    enriched = layers.set_up(lake, history)[GOLD, gold.ENRICHED]
+    if not lake.table(*CORRECTED_WINDOWS).exists():
+        store_target(lake.table(BRONZE, TRANSACTIONS.name), history[TRANSACTIONS])
+        layers.set_up(lake, history)
     finish(start_through_gold(lake, stream_table(spark, data_dir, "transaction_updates")))
-    return enriched.read().select("customer_id", *gold.ATTRIBUTES, "window_start", *gold.MEASURES)
+    return lake.table(GOLD, gold.ENRICHED).read().select("customer_id", *gold.ATTRIBUTES, "window_start", *gold.MEASURES)
 
 
 def _restate(groups: Table, transactions: DataFrame, windows: DataFrame, batch: Batch) -> None:
