@@ -149,25 +149,47 @@ def _spanning_links(buckets: np.ndarray, fingerprints: np.ndarray, max_distance:
     buckets, values, roots = buckets[shared].view(np.uint64), distinct.view(np.uint64), np.arange(len(distinct))
     for first_bit in range(max_distance + 1):
         mask = np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1)))
-        keys = buckets ^ scramble(values[nodes] & mask)
-        order = np.argsort(keys)
-        keys, members = keys[order], nodes[order]
-        run_ends = np.searchsorted(keys, keys, "right")
-        left, gap = np.arange(len(keys)), 1
-        while len(left := left[left + gap < run_ends[left]]):
-            one, other = members[left], members[left + gap]
-            close = np.bitwise_count(values[one] ^ values[other]) <= max_distance
-            roots = _united(roots, one[close], other[close])
-            gap += 1
+        keys, members, steps = buckets ^ scramble(values[nodes] & mask), nodes, 16
+        while len(keys):
+            keys, members = _compare_within_keys(keys, members, values, roots, max_distance, steps)
+            steps *= 4
     linked = roots != np.arange(len(roots))
     return {"fingerprint": distinct[linked], "linked": distinct[roots[linked]]}
 
 
-def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _compare_within_keys(
+    keys: np.ndarray, members: np.ndarray, values: np.ndarray, roots: np.ndarray, max_distance: int, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare each member with up to ``steps`` others of its key, and return the rows of the keys that need more.
+
+    Members of one tree are not compared, so a dense group costs little once a few steps have joined most of it.
+    """
+    order = np.lexsort((roots[members], keys))
+    keys, members = keys[order], members[order]
+    new_key = keys[1:] != keys[:-1]
+    key_ends, left = _run_ends(new_key), np.arange(len(keys))
+    right = _run_ends(new_key | (np.diff(roots[members]) != 0))
+    for _ in range(steps):
+        if not (waiting := right < key_ends[left]).any():
+            return keys[:0], members[:0]
+        left, right = left[waiting], right[waiting]
+        close = np.bitwise_count(values[members[left]] ^ values[members[right]]) <= max_distance
+        _unite(roots, members[left[close]], members[right[close]])
+        right += 1
+    unfinished = np.isin(keys, keys[left])
+    return keys[unfinished], members[unfinished]
+
+
+def _run_ends(changes: np.ndarray) -> np.ndarray:
+    """For each position, where its run ends, given whether it differs from the next."""
+    ends = np.flatnonzero(np.append(changes, True)) + 1
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
+def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Add links to a forest in which every node points straight at the smallest node of its tree."""
     while (apart := roots[one] != roots[other]).any():
         one, other = roots[one[apart]], roots[other[apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(shorter := roots[roots], roots):
-            roots = shorter
-    return roots
+            roots[:] = shorter
