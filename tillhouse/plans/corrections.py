@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.events import TRANSACTIONS
-from tillhouse.functions.times import utc_date, window_start
+from tillhouse.functions.times import window_start
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.upsert import merge_changes, newest_changes, with_bucket
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_START_SQL, windowed
