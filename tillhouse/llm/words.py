@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.batches import bounds_of, owners, ranges
+from tillhouse.llm.batches import owners, ranges
 from tillhouse.llm.corpus import WHITE_SPACE
 
 SPACE = ord(" ")
