@@ -60,8 +60,10 @@ class LineRuns:
         runs = self.runs()
         if all(run.last < batch_id for run in runs):
             counts = lines.groupBy("line_hash").agg(F.count_distinct("document").alias("n_documents"))
-            settled = self._read(runs).where(self._is_common).hint("merge")
-            self._write(counts.join(settled, "line_hash", "left_anti"), Run(0, batch_id, batch_id))
+            settled = self._read(runs).where(self._is_common).select(F.col("line_hash").alias("settled"))
+            # The count in the condition keeps Spark from joining first, which would gather a hot line in one task.
+            is_settled = (F.col("line_hash") == F.col("settled")) & (F.col("n_documents") > 0)
+            self._write(counts.join(settled.hint("merge"), is_settled, "left_anti"), Run(0, batch_id, batch_id))
         self._compact()
 
     def common_lines(self) -> DataFrame:
