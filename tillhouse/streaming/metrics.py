@@ -178,7 +178,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, messages = Lakehouse.scratch(spark), read_table(spark, data_dir, "bus_messages")
     with ProgressRecorder(lake, messages.count) as recorder:
         source = bus.from_dataset(spark, data_dir)
-        queries = pipeline.start(lake, source, "200 milliseconds", False, recorder.after_batch)
+        queries = pipeline.start(lake, source, "1 second", shared_ingest=False, after_batch=recorder.after_batch)
         try:
             for query in queries:
                 query.processAllAvailable()
