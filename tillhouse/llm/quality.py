@@ -5,7 +5,7 @@ leaves the cascade at the first rule that rejects it. The order decides the cost
 """
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
+_PLACE_BITS = 31
 # Timings closer together than this are noise.
 _RESOLUTION_SECONDS = 0.005
 
@@ -139,17 +140,33 @@ def _count_lines_ending(*endings: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's phrases puts equal ones side by side, so long texts take n log n steps and no shuffle."""
+    """Sorting a text's phrases puts equal ones side by side, so long texts take n log n steps and no shuffle.
 
-    def phrase_at(word: Column, place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[place + 1], words[place + 2]).alias("text"), place.alias("place"))
+    They are first sorted as numbers, a hash above a place. Only those that share a hash are compared as text.
+    """
+
+    def hashed(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[place + 1], words[place + 2]), _PLACE_BITS) + place
+
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(phrase.alias("text"), place.alias("place"))
+
+    numbers = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _PLACE_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda phrase: phrase.text)
+    places = F.transform(repeated, lambda phrase: F.sequence(phrase.place, phrase.place + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which leads their sort order, another item has too."""
 
-    def covered(phrases: Column) -> Column:
-        def has_twin(phrase: Column, rank: Column) -> Column:
-            return (phrase.text == F.get(phrases, rank - 1).text) | (phrase.text == F.get(phrases, rank + 1).text)
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return (key(item) == key(F.get(ordered, rank - 1))) | (key(item) == key(F.get(ordered, rank + 1)))
 
-        places = F.transform(F.filter(phrases, has_twin), lambda phrase: F.sequence(phrase.place, phrase.place + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(openers, phrase_at)), covered)
+    return let(F.sort_array(items), keep)
