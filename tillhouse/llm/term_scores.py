@@ -20,8 +20,8 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.scratch import materialize
 
-_PIECE_BYTES = 2 << 20
-_COUNTS_PER_FLUSH = 1_000_000
+_PIECE_BYTES = 1 << 20
+_COUNTS_PER_FLUSH = 600_000
 _BROADCAST_TERM_BYTES = 32
 
 
@@ -62,13 +62,14 @@ def count_terms(docs: DataFrame, training: Column, cut: Callable[[pa.Array], Ter
                 waiting = []
         if waiting:
             yield summed(waiting)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(whole_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counts = map_batches(texts, count, f"term {term_type}, uses long, count long")
     return materialize(counts.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count")))
 
 
-def score_texts(docs: DataFrame, models: Mapping[str, TermModel], broadcast_terms: int = 500_000) -> DataFrame:
+def score_texts(docs: DataFrame, models: Mapping[str, TermModel], broadcast_terms: int = 300_000) -> DataFrame:
     """Each row's ``doc_id`` and, under each model's name, its ``n_terms``, ``n_known`` and ``log10_probability``.
 
     The models must have been built on these documents. The texts are read once for all models. Up to
