@@ -146,6 +146,10 @@ class Table:
             self._last_seen = self._load(latest)
         return self._last_seen
 
+    def changed_at(self) -> datetime:
+        """When the latest version was complete, a moment before readers could see it."""
+        return self._files.modified_at(f"{_version_folder(self.snapshot().version)}/{_SNAPSHOT}")
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other folder is listed or read."""
         snapshot = self.snapshot()

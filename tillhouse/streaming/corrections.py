@@ -74,7 +74,8 @@ def lakehouse_apply_corrections(spark: SparkSession, data_dir: str, root: str |
         store_target(lake.table(BRONZE, TRANSACTIONS.name), history[TRANSACTIONS])
         layers.set_up(lake, history)
     finish(start_through_gold(lake, stream_table(spark, data_dir, "transaction_updates")))
-    return lake.table(GOLD, gold.ENRICHED).read().select("customer_id", *gold.ATTRIBUTES, "window_start", *gold.MEASURES)
+    enriched = lake.table(GOLD, gold.ENRICHED).read()
+    return enriched.select("customer_id", *gold.ATTRIBUTES, "window_start", *gold.MEASURES)
 
 
 def _restate(groups: Table, transactions: DataFrame, windows: DataFrame, batch: Batch) -> None:

@@ -3,7 +3,7 @@
 import threading
 from collections import Counter
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,13 +60,14 @@ class ProgressRecorder(StreamingQueryListener):
             self._lake.spark.streams.removeListener(self)
 
     def after_batch(self, batch: Batch) -> None:
-        lake, now = self._lake, datetime.now(UTC)
+        lake = self._lake
         stream = lake.spark.streams.get(batch.stream_id).name.removeprefix(lake.schema_prefix)
         tables = [lake.table(*name) for name in _table_names(stream)]
         size = sum(folder.total_bytes for table in tables for folder in table.snapshot().folders)
         sent = self._count_sent() if self._count_sent and stream.startswith(BRONZE) else None
+        committed_at = max(table.changed_at() for table in tables)
         with self._changed:
-            self._unreported[batch] = _Commit(now, stream, batch.number, size, sent)
+            self._unreported[batch] = _Commit(committed_at, stream, batch.number, size, sent)
 
     def save(self) -> None:
         """Add the micro-batches committed so far to the progress table."""
@@ -87,7 +88,9 @@ class ProgressRecorder(StreamingQueryListener):
         progress = event.progress
         with self._changed:
             if commit := self._unreported.pop(Batch(str(progress.id), progress.batchId), None):
-                started_at = datetime.fromisoformat(progress.timestamp)
+                # A micro-batch counts as started once its input is fixed: what is committed later has to wait.
+                waited = sum(progress.durationMs.get(step, 0) for step in ("latestOffset", "walCommit", "getBatch"))
+                started_at = datetime.fromisoformat(progress.timestamp) + timedelta(milliseconds=waited)
                 self._complete.append((*commit, started_at, progress.numInputRows, progress.batchDuration))
                 self._changed.notify_all()
 
@@ -114,7 +117,7 @@ def batch_history(lake: Lakehouse) -> DataFrame:
     arrivals = batches.select(F.explode(readers).alias("stream"), "committed_at", F.col("input_rows").alias("offered"))
     starts = batches.select("stream", F.col("started_at").alias("committed_at"), F.lit(True).alias("is_start"))
 
-    so_far = Window.partitionBy("stream").orderBy("committed_at")
+    so_far = Window.partitionBy("stream").orderBy("committed_at", "batch_id")
     events = batches.unionByName(arrivals, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
     events = events.withColumn("offered", F.zeroifnull(F.sum("offered").over(so_far)))
     offered = F.when(F.col("stream").startswith(BRONZE), F.col("sent_messages")).otherwise(F.col("offered"))
