@@ -122,6 +122,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         row | {"row_id": number, "total_amount": row["amount"], "transaction_count": draw.choice([1, 1, 1, 0])}
         for number, row in enumerate(with_repeats(_in_windows(tables["raw_transactions"])[30:]))
     ]
+    tables["recent_transactions"] = [landed(TRANSACTIONS.columns) for _ in range(40)] + tables["raw_transactions"][:20]
     return tables
 
 

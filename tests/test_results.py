@@ -38,6 +38,7 @@ EXPECTED = {
     silver.stream_silver_transactions: silver_plan.SILVER_TRANSACTIONS_SQL,
     silver.stream_silver_logs: silver_plan.SILVER_LOGS_SQL,
     silver.stream_silver_posts: silver_plan.SILVER_POSTS_SQL,
+    silver.stream_silver_next_week: silver.SILVER_WITH_NEXT_WEEK_SQL,
     gold.stream_gold_enriched: gold_plan.GOLD_SQL,
     gold.stream_gold_conformed: gold.CONFORMED_SQL,
     final_windows.stream_gold_bounded_lateness: final_windows.FINAL_WINDOWS_SQL,

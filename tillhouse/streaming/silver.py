@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import LOGS, POSTS, TRANSACTIONS, Feed
 from tillhouse.operators.upsert import accumulate
-from tillhouse.plans.silver import BOOKKEEPING, CHANGED, WINDOW_DATE, changed_groups, measures
-from tillhouse.sources.datasets import stream_table
+from tillhouse.plans.silver import BOOKKEEPING, CHANGED, SILVER_TRANSACTIONS_SQL, WINDOW_DATE, changed_groups, measures
+from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
 from tillhouse.storage.table import Batch
 from tillhouse.streaming.runner import CATCH_UP, Schedule, finish, start_stream
@@ -47,7 +47,21 @@ def stream_silver_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upserted(spark, data_dir, POSTS)
 
 
+def stream_silver_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the recent transactions into a silver table that holds the history already, and return the table."""
+    lake = Lakehouse.scratch(spark)
+    history = changed_groups(read_table(spark, data_dir, "raw_transactions"), TRANSACTIONS)
+    table = lake.store_once(SILVER, TRANSACTIONS.name, history, WINDOW_DATE)
+    finish(start(lake, TRANSACTIONS, stream_table(spark, data_dir, "recent_transactions")))
+    return table.read().drop(*BOOKKEEPING)
+
+
 def _upserted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     finish(start(lake, feed, stream_table(spark, data_dir, f"raw_{feed.name}")))
     return lake.table(SILVER, feed.name).read().drop(*BOOKKEEPING)
+
+
+SILVER_WITH_NEXT_WEEK_SQL = f"""
+WITH raw_transactions AS (FROM main.raw_transactions UNION ALL FROM recent_transactions) {SILVER_TRANSACTIONS_SQL}
+"""
