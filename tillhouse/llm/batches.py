@@ -1,4 +1,4 @@
-"""Run array code over texts. Spark sends Arrow batches, which are cut into pieces of a few megabytes.
+"""Run array code over texts. Spark sends Arrow batches, which are cut into pieces of a megabyte or two.
 
 A task's memory therefore follows the piece size or its longest text, whichever is greater, and not its partition.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import whole_text, with_fields
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 3 << 19
 
 Columns = Mapping[str, Any]
 
@@ -38,6 +38,7 @@ def annotate(
         for texts in batches:
             for piece in pieces(texts, piece_bytes):
                 yield _record_batch(describe(texts[piece]), layout).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     share_library(rows.sparkSession)
     # Otherwise Spark may copy the call into a filter on one of its results and make it twice.

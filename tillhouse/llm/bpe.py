@@ -54,11 +54,11 @@ class Merges:
                 self._rank[token], self._parts[token] = rank, (left, right)
                 self._spelling[token] = self._spelling[left] + self._spelling[right]
         tokens = {spelling: token for token, spelling in self._spelling.items()}
-        self._size = {token: len(spelling) for token, spelling in self._spelling.items()}
-        self._shorter = {
-            token: next((tokens[text[:size]] for size in range(len(text) - 1, 0, -1) if text[:size] in tokens), None)
-            for token, text in self._spelling.items()
-        }
+        self._size, self._shorter = [0] * (max(self._rank) + 1), [None] * (max(self._rank) + 1)
+        for text, token in tokens.items():
+            prefixes = (text[:size] for size in range(len(text) - 1, 0, -1))
+            self._size[token] = len(text)
+            self._shorter[token] = next((tokens[prefix] for prefix in prefixes if prefix in tokens), None)
         self._compatible: dict[int, bool] = {}
 
     def encode(self, word: str) -> list[int]:
@@ -171,10 +171,12 @@ class Tokenizer:
     @cached_property
     def _encode_word(self) -> Callable[[str], bytes]:
         """Encodes a word to packed ids, and remembers the short words seen last."""
+        # Not ``self``: a cycle would keep the tokenizers of finished jobs in a worker's memory.
+        merges = self._merges
 
         def encode_word(word: str) -> bytes:
             data = word.encode()
-            return array("i", self._merges.encode(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))).tobytes()
+            return array("i", merges.encode(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))).tobytes()
 
         remembered = lru_cache(_REMEMBERED_WORDS)(encode_word)
         return lambda word: remembered(word) if len(word) <= _REMEMBERED_WORD_LENGTH else encode_word(word)

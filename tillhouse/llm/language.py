@@ -111,7 +111,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penal
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     # A piece holds one score per word and language.
-    piece_bytes = (32 << 20) // max(8, len(profiles.languages))
+    piece_bytes = (32 << 20) // max(16, len(profiles.languages))
     return annotate(docs, lambda texts: _identify(texts, shared.value, switch_penalty), _RESULT, "text", piece_bytes)
 
 
