@@ -73,3 +73,9 @@ def test_one_row_of_each_group_stays_with_its_columns(documents):
     docs = documents(texts, ids=[2, 5, 2, 3, 3, 7, 8, None, None], fingerprint=["own"] * 9)
     kept = [(2, "a b c d e"), (3, "other"), (3, "same id"), (7, None), (None, "nameless")]
     assert Counter(drop_near_duplicates(docs).collect()) == Counter((*row, "own") for row in kept)
+
+
+def test_dropping_rows_shuffles_the_texts_once(documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = drop_near_duplicates(documents(["one", "two"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 1

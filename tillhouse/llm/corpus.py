@@ -21,6 +21,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def document_key() -> Column:
+    """Tells documents apart even where ids are null or used twice. It is never null."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text())))
+
+
 def held_out(folds: int) -> Column:
     """True for one document in ``folds``, chosen by its id alone. A row without an id is held out too."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WHITE_SPACE, unused_name, whole_text
+from tillhouse.llm.corpus import WHITE_SPACE, document_key, unused_name, whole_text
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.storage.files import Files
 from tillhouse.storage.scratch import scratch_folder
@@ -96,7 +96,7 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
     The hash ignores white space at both ends of the line and the case of A-Z.
     """
-    lines = docs.select(_identity().alias("document"), _lines().alias("lines"))
+    lines = docs.select(document_key().alias("document"), _lines().alias("lines"))
     lines = lines.select("document", F.posexplode_outer("lines").alias("position", "line"))
     keys = lines.select("document", "position", F.btrim("line", F.lit(WHITE_SPACE)).alias("key")).where("key <> ''")
     # lower() is many times quicker than translate(), but would also change letters beyond A-Z.
@@ -114,7 +114,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> DataFr
     identity, dropped = unused_name(), unused_name()
     hits = lookup_join(lines, unwanted, ["line_hash"], "left_semi")
     positions = hits.groupBy(F.col("document").alias(identity)).agg(F.collect_set("position").alias(dropped))
-    docs = lookup_join(docs.withColumn(identity, _identity()), positions, [identity])
+    docs = lookup_join(docs.withColumn(identity, document_key()), positions, [identity])
 
     split = unused_name()
     gone = F.coalesce(dropped, F.array().cast("array<int>"))
@@ -148,8 +148,3 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4, runs
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
-
-
-def _identity() -> Column:
-    """Tells documents apart even where ids are null or used twice."""
-    return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text())))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, annotate, bounds_of, map_batches, ranges, whole_groups
-from tillhouse.llm.corpus import unused_name
+from tillhouse.llm.corpus import document_key, unused_name
 from tillhouse.llm.words import AT_WHITE_SPACE, SPACE, Words, scramble
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup_join
@@ -50,14 +50,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     A row without an id stays only if its group has no other kind. Between equal ids a hash of the text decides.
     """
-    name, place = unused_name(), unused_name()
-    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    named = docs.withColumn(name, order)
-    groups = _groups(named.select(F.col(name).alias("name"), "text"), shingle_words, max_distance)
-    keepers = groups.select(F.col("first_name").alias(name)).distinct()
+    key, place = unused_name(), unused_name()
+    name = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", document_key().alias("key"))
+    groups = _groups(docs.select(name.alias("name"), "text"), shingle_words, max_distance)
+    keepers = groups.select(F.col("first_name.key").alias(key)).distinct()
     # Each task passes on only the first of its repeated rows, and the join reuses that shuffle.
-    ranked = named.withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy("text")))
-    return ranked.where(F.col(place) == 1).join(keepers, name, "left_semi").drop(name, place)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy("text"))
+    firsts = docs.withColumn(key, document_key()).withColumn(place, copy).where(F.col(place) == 1)
+    return firsts.join(keepers, key, "left_semi").drop(key, place)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 4, bucket_rows: int = 100_000) -> DataFrame:
