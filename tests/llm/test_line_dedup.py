@@ -38,14 +38,21 @@ def test_runs_are_levelled_sorted_and_survive_restarts_and_replays(spark, docume
         runs = LineRuns(spark, str(tmp_path), min_documents=3, runs_per_level=2)
         runs.add(number, hashed_lines(batch(number)))
     assert runs.runs() == [Run(0, 4, 4), Run(2, 0, 3)]
-    for file in tmp_path.glob("run-*/*.parquet"):
+    assert (files := list(tmp_path.glob("counted-to-3/run-*/*.parquet")))
+    for file in files:
         hashes = pq.read_table(file)["line_hash"].to_pylist()
         assert hashes == sorted(hashes)
     # The footer was common by then, so the last batch did not store it again.
-    assert pq.read_table(tmp_path / "run-0-4-4").num_rows == 3
+    assert pq.read_table(tmp_path / "counted-to-3" / "run-0-4-4").num_rows == 3
     assert drop_lines(batch(4), hashed_lines(batch(4)), runs.common_lines()).first().kept_text == "own 4\npair 2"
 
 
+def test_runs_cannot_be_continued_with_another_threshold(spark, documents, tmp_path):
+    LineRuns(spark, str(tmp_path), min_documents=2).add(0, hashed_lines(documents(["footer", "footer"])))
+    with pytest.raises(ValueError, match="counted-to-2"):
+        LineRuns(spark, str(tmp_path), min_documents=5)
+
+
 def test_a_text_of_very_many_lines_is_handled_whole(documents):
     own = [f"line {number}" for number in range(50_000)]
     docs = documents(["\nshared\n".join(own), "shared"])

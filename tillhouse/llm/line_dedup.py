@@ -35,14 +35,17 @@ class Run:
 class LineRuns:
     """In how many documents each line was seen, over the batches added so far to a shared ``folder``.
 
-    A line is common from ``min_documents`` on and is not counted further, so a folder must always be opened with the
-    same value. Runs that were merged stay in the folder but are no longer read.
+    A line is common from ``min_documents`` on and is not counted further, so a folder keeps that value and refuses
+    any other. Runs that were merged stay in the folder but are no longer read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_documents: int = 10, runs_per_level: int = 3):
         if runs_per_level < 2:
             raise ValueError("A level must hold at least two runs")
-        self._spark, self._files = spark, Files(spark, folder)
+        counted_to = f"counted-to-{min_documents}"
+        if others := set(Files(spark, folder).names("counted-to-*")) - {counted_to}:
+            raise ValueError(f"The lines in {folder} are {min(others)}, not {counted_to}")
+        self._spark, self._files = spark, Files(spark, f"{folder}/{counted_to}")
         self._is_common = F.col("n_documents") >= min_documents
         self._runs_per_level = runs_per_level
 
