@@ -18,6 +18,8 @@ CHATTER = prose(random.Random(9), 300)
 MENU = "<ul>" + "<li><a href='/x'>Section</a></li>" * 8 + "</ul>"
 BODY = "<h1>Title</h1>" + "".join(f"<p>{block}</p>" for block in STORY)
 WHOLE = "\n".join(["Title", *STORY])
+COMMENTS = f"<div id=comments><p>{CHATTER}</div>"
+TEASER = "<div class=related><article><h1>Teaser</h1><p>More</article></div>"
 PAGES = {
     f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{BODY}</article><footer>{CHATTER}</footer>": WHOLE,
     f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div><span>Imprint</span></div>": WHOLE,
@@ -25,6 +27,13 @@ PAGES = {
     f"<form><div class='page has-sidebar'><article>{BODY}</article><aside>More</aside></div></form>": WHOLE,
     f"<article>{BODY}</article><article><h2>Teaser</h2><p>{STORY[0]}</p></article><div><p>{CHATTER}</p></div>": WHOLE,
     f"<div class=cookie-banner><p>{CHATTER}</div><table><tr><td>{MENU}<td>{BODY}</table>": WHOLE,
+    f"<div class=layout-sidebar><article>{BODY}</article><aside>More</aside></div>{COMMENTS}": WHOLE,
+    f"<main><article class='post comments-open'>{BODY}</article>{COMMENTS}</main>": WHOLE,
+    f"<article>{BODY}{TEASER}</article>{COMMENTS}": WHOLE,
+    f"<div>{BODY}</div>{TEASER}": WHOLE,
+    f"<div id=content class=commentary>{BODY}<div class=commentlist><p>{CHATTER}</div></div>": WHOLE,
+    f"<div id=mainmenu><p>{STORY[0]}</div><div>{BODY}</div><div id=pagefooter><p>{CHATTER}</div>": WHOLE,
+    f"<article>{BODY}<div aria-hidden=true>Unseen</div><div aria-label=Advertisement>Buy</div></article>": WHOLE,
     "<article><header><h1>Own</h1></header><p>One</p><div class='ad'>Buy</div><p>Two</p></article>": "Own\nOne\nTwo",
     "<ARTICLE><P>A &amp;lt;b&gt; &#233;&#x21;\n\t wo<B>r</B>d&nbsp;<P> <P>1 < 2<BR>3": "A &lt;b> é! word\n1 < 2\n3",
     "<p title='a>b'>Kept<script>var p = '</p><p>no';</script><!-- <p>no</p> --><style>p{}</style> text": "Kept text",

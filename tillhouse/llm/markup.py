@@ -33,6 +33,8 @@ _FURNITURE_HINTS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# These also count within a longer word, such as "commentlist" or "mainmenu".
+_FURNITURE_STEMS = re.compile("advert|breadcrumb|comment(?!ar)|footer|menu|navbar|newsletter|sidebar")
 _CONTENT_HINTS = frozenset("article content entry main post story".split())
 _CONTENT_PURPOSES = ("content", "main", "article")
 
@@ -167,7 +169,9 @@ def _purpose(name: str, attributes: str) -> str | None:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")) if values else ""
     hints = {hint.lower() for hint in _HINT.findall(_SIDE_REMARK.sub("", labels))}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+    hints.update(_FURNITURE_STEMS.findall(" ".join(hints)), [values.get("aria-label", "").lower()])
+    style = values.get("style", "").replace(" ", "").lower()
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
     if hidden or name in _FURNITURE_TAGS or (hints & _FURNITURE_HINTS and name != "main"):
         return FURNITURE
     if name in ("article", "main", "header"):
@@ -182,16 +186,37 @@ def _counts_before(tokens: list[Token | None], *kinds: str) -> list[int]:
 
 
 def _blank_furniture(tokens: list[Token | None], elements: list[_Element]) -> None:
-    """Reduce furniture to one token each. An article's own header stays, as does a wrapper around most of the page."""
-    words, landmarks, content_end = _counts_before(tokens, WORDS), _counts_before(tokens, "<h1>", "<main>"), 0
+    """Reduce furniture to one token each.
+
+    An article's own header stays, as does a wrapper around most of the page. For a wrapper around a titled article,
+    it is enough to hold most of what other furniture leaves, since reader comments may outweigh the article.
+    """
+
+    def blank(element: _Element) -> None:
+        rest = [None] * (element.end - element.start - 1)
+        tokens[element.start : element.end] = [Token(FURNITURE, tokens[element.start].text), *rest]
+
+    def holds_most(element: _Element, counts: list[int]) -> bool:
+        return 2 * (counts[element.end] - counts[element.start]) > counts[-1]
+
+    words, landmarks = _counts_before(tokens, WORDS), _counts_before(tokens, "<h1>", "<main>")
+    articles, wrappers, content_end = _counts_before(tokens, "<article>"), [], 0
     for element in elements:
         start, end = element.start, element.end
         if not tokens[start]:
             continue
         has_landmark = landmarks[end] > landmarks[start]
-        wraps_page = 2 * (words[end] - words[start]) > words[-1] and (has_landmark or element.name == "form")
+        wraps_page = holds_most(element, words) and (has_landmark or element.name == "form")
         heads_article = element.purpose == "header" and end <= content_end and has_landmark
         if element.purpose in _CONTENT_PURPOSES:
             content_end = max(content_end, end)
-        elif not (wraps_page or heads_article):
-            tokens[start:end] = [Token(FURNITURE, tokens[start].text), *[None] * (end - start - 1)]
+        elif wraps_page or heads_article:
+            continue
+        elif has_landmark and articles[end] > articles[start]:
+            wrappers.append(element)
+        else:
+            blank(element)
+    remaining = _counts_before(tokens, WORDS) if wrappers else words
+    for element in wrappers:
+        if tokens[element.start] and not holds_most(element, remaining):
+            blank(element)
