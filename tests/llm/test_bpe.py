@@ -55,6 +55,21 @@ def test_a_very_long_word_is_encoded_whole(tokenizer, library):
     assert tokenizer.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=4), unique=True), max_size=6), st.integers(0, 40))
+def test_a_memo_gives_the_same_ids_however_little_it_may_hold(pieces, max_bytes):
+    memo, asked = bpe.Memo(max_bytes), []
+
+    def code_points(strings):
+        asked[:] = strings.to_pylist()
+        return pa.array([list(map(ord, string)) for string in asked], pa.list_(pa.int32()))
+
+    for strings in pieces:
+        token_ids = memo.token_ids(pa.array(strings, pa.string()), code_points)
+        assert token_ids.to_pylist() == [list(map(ord, string)) for string in strings]
+        assert sum(map(len, set(strings) - set(asked))) <= max_bytes
+
+
 def test_encoding_and_decoding_apart_equal_the_round_trip(documents, tokenizer, library):
     docs = documents(ODD_TEXTS).coalesce(1)
     rows = bpe.round_trip(docs, tokenizer).collect()

@@ -10,9 +10,8 @@ import json
 import os
 import re
 import unicodedata
-from array import array
 from collections.abc import Callable
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tillhouse.llm.batches import Columns, annotate, bounds_of, lists_by_row, ranges, share_library
+from tillhouse.llm.batches import Columns, annotate, bounds_of, lists_by_row, share_library
 from tillhouse.llm.words import KEEPING_CASE, Words
 
 # What supported tokenizer files cut a text into: contractions, letters, single digits and other marks.
@@ -32,11 +31,13 @@ _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ANY_WORD = regex.compile(_WORD)
 _ASCII_WORD = re.compile(_WORD.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)
 
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_WORD_LENGTH = 64
+_REMEMBERED_RUN_BYTES = 6 << 20
+_REMEMBERED_WORD_BYTES = 16 << 20
 _REMEMBERED_PAIRS = 1 << 18
+_MEMO_CHUNKS = 64
 # Symbols are bytes. The last byte of a word is a symbol of its own, this much higher.
 _WORD_END = 256
+_TOKEN_IDS = pa.list_(pa.int32())
 
 
 class Merges:
@@ -110,6 +111,31 @@ class Merges:
         return False
 
 
+class Memo:
+    """The token ids of strings seen before, in about ``max_bytes``. When it is full, only those in use stay.
+
+    They are held in Arrow arrays, which take a fraction of the memory of Python objects and are searched in bulk.
+    """
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._known = pa.schema({"string": pa.string(), "ids": _TOKEN_IDS}).empty_table()
+
+    def token_ids(self, strings: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct ``strings``. Only those that are not remembered are passed to ``encode_new``."""
+        places = pc.index_in(self._known["string"], strings)
+        in_use, found = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(strings)), found)
+        unknown = strings.take(missing)
+        new = pa.table({"string": unknown, "ids": encode_new(unknown)})
+
+        grown = pa.concat_tables([self._known, new])
+        self._known = grown if grown.nbytes <= self._max_bytes else in_use
+        if self._known["ids"].num_chunks > _MEMO_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return pa.concat_tables([in_use, new])["ids"].combine_chunks().take(np.argsort(np.append(found, missing)))
+
+
 class Tokenizer:
     """A lower-casing byte-level tokenizer with word ends, read from a file of the ``tokenizers`` library."""
 
@@ -130,6 +156,7 @@ class Tokenizer:
         names = {token: name.encode() for name, token in (vocabulary | self._added).items()}
         spellings = [names.get(token, b"") for token in range(max(names) + 1)]
         self._offsets, self._spellings = bounds_of([len(name) for name in spellings]), b"".join(spellings)
+        self._known_runs, self._known_words = Memo(_REMEMBERED_RUN_BYTES), Memo(_REMEMBERED_WORD_BYTES)
 
     @classmethod
     def from_file(cls, name: str = "word_bpe_49k.json", folder: str | None = None) -> "Tokenizer":
@@ -142,10 +169,8 @@ class Tokenizer:
         No token reaches across white space, so each distinct run of other characters is encoded once.
         """
         runs = Words.split(texts, KEEPING_CASE)
-        packed = [self._encode_run(run) for run in runs.vocabulary.cast(pa.large_string()).to_numpy(False)]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        token_ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds_of(sizes)[runs.ids], sizes[runs.ids])]
-        return pa.ListArray.from_arrays(bounds_of(sizes[runs.ids])[runs.bounds].astype(np.int32), token_ids)
+        by_run = self._known_runs.token_ids(runs.vocabulary.cast(pa.string()), self._encode_runs)
+        return _joined(by_run.take(runs.ids), runs.bounds)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The names of each list's tokens, joined by spaces. Null and unknown ids are left out."""
@@ -157,32 +182,29 @@ class Tokenizer:
         names = lists_by_row(table.take(ids[known]), rows[known], len(token_ids))
         return pc.binary_join(names, pa.scalar(" ", pa.large_string()))
 
-    def _encode_run(self, run: str) -> bytes:
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        words = pa.array(map(self._cut, runs.to_numpy(False)), pa.list_(pa.string()), size=len(runs))
+        distinct = words.values.dictionary_encode()
+        by_word = self._known_words.token_ids(distinct.dictionary, self._encode_words)
+        return _joined(by_word.take(distinct.indices), words.offsets.to_numpy())
+
+    def _cut(self, run: str) -> list[str]:
+        """The words of a run. A special token is marked by a space in front, which no word has."""
         if run.isascii() and run.isalpha():
-            return self._encode_word(run.lower())
-        packed = []
+            return [run.lower()]
+        words = []
         for part in self._added_pattern.split(run):
-            if part in self._added:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                packed.extend(map(self._encode_word, _words(part)))
-        return b"".join(packed)
-
-    @cached_property
-    def _encode_word(self) -> Callable[[str], bytes]:
-        """Encodes a word to packed ids, and remembers the short words seen last."""
-        # Not ``self``: a cycle would keep the tokenizers of finished jobs in a worker's memory.
-        merges = self._merges
+            words += [f" {part}"] if part in self._added else _words(part)
+        return words
 
-        def encode_word(word: str) -> bytes:
-            data = word.encode()
-            return array("i", merges.encode(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._encode_word, words.to_numpy(False)), _TOKEN_IDS, size=len(words))
 
-        remembered = lru_cache(_REMEMBERED_WORDS)(encode_word)
-        return lambda word: remembered(word) if len(word) <= _REMEMBERED_WORD_LENGTH else encode_word(word)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encode_word"}
+    def _encode_word(self, word: str) -> list[int]:
+        if word[0] == " ":
+            return [self._added[word[1:]]]
+        data = word.encode()
+        return self._merges.encode(data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -213,6 +235,11 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return annotate(docs, both_ways, "token_ids array<int>, decoded string")
 
 
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two ``bounds`` as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 def _words(text: str) -> list[str]:
     """Compose, lower-case and cut a text. Each character is lower-cased alone, so a sigma is never final."""
     if text.isascii():
