@@ -14,7 +14,7 @@ from tillhouse.functions.times import DAY
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.timeline import asof_join, validity_periods
 from tillhouse.operators.upsert import accumulate, merge_changes, newest_changes, with_bucket
-from tillhouse.plans import activity, gold, layers, message_quality, purchases, serving, silver
+from tillhouse.plans import activity, corrections, gold, layers, message_quality, purchases, serving, silver
 from tillhouse.sources.datasets import read_history, read_table, stream_table
 from tillhouse.storage import catalog
 from tillhouse.storage.buckets import Buckets
@@ -135,6 +135,17 @@ def test_a_large_merge_shuffles_rows_with_a_key_once_and_splits_the_hot_one(spar
     assert hot.agg(F.sum("count"), F.max("count") < 15_000).first() == (30_000, True)
 
 
+def test_restating_groups_only_the_windows_that_changes_touch(spark, dataset):
+    rows = [{"customer_id": n // 2, "transaction_id": n, "amount": 1.0, "event_time": 0} for n in range(10_000)]
+    rows.append(rows[0] | {"transaction_id": None})
+    changes = [rows[0] | {"change_id": 1, "customer_id": 1}, rows[-1] | {"change_id": 2, "amount": 8.0}]
+    data_dir = dataset(raw_transactions=rows, transaction_updates=changes)
+    with counting_shuffled_rows(spark) as shuffled:
+        restated = corrections.silver_restate_after_updates(spark, data_dir).drop("window_start").collect()
+    assert sorted(restated) == [(0, 3.0, 10.0, 2, 1), (1, 2.0, 3.0, 2, 3)]
+    assert 0 < sum(shuffled) < 50
+
+
 def test_the_gold_rows_of_many_purchases_in_one_window_are_spread_over_tasks(spark, configure, dataset):
     configure(SMALL_LIMITS)
     rows = [{"customer_id": 7, "customer_email": str(n), "event_time": 0} for n in range(500)]

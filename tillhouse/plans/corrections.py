@@ -12,6 +12,7 @@ from tillhouse.sources.datasets import read_table
 from tillhouse.sources.replay import in_arrival_order
 from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.lakehouse import SILVER, Lakehouse
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Batch, Table, partitions_of
 
 CORRECTED = (SILVER, "corrected_transactions")
@@ -83,34 +84,35 @@ def batch_audit(transactions: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def restated_windows(transactions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Totals before and after ``updates`` of each customer window that a changed row leaves or enters."""
-    fields = F.struct("customer_id", window_start().alias("window_start"), "amount", "transaction_id")
-    winners = newest_changes(updates, "transaction_id", "change_id").select("transaction_id", fields.alias("new"))
-    keyed = winners.where(F.col("transaction_id").isNotNull())
-    stored_ids = transactions.select("transaction_id").dropna().distinct()
-    merged = lookup_join(
-        transactions.select("transaction_id", fields.alias("old")), keyed, ["transaction_id"]
-    ).unionByName(winners.join(stored_ids, "transaction_id", "left_anti"), allowMissingColumns=True)
-
-    # An unchanged row counts on both sides; a changed one counts before where it was and after where it is.
-    unchanged = F.col("new").isNull()
+    """Totals before and after ``updates`` of each customer window that a changed row leaves or enters.
+
+    The touched windows are found first, so every lookup and every grouping has the size of the changes and not that
+    of the history.
+    """
+    key, sides = ["transaction_id"], ("before", "after")
+    fields = F.struct("customer_id", window_start().alias("window_start"), "amount", *key)
+    winners = newest_changes(updates, *_KEY_AND_ORDER).select(*key, fields.alias("new"))
+    stored = transactions.select(*key, fields.alias("old"))
+    replaced = lookup_join(stored.dropna(subset=key), winners, key, "inner")
+    inserted = winners.join(replaced.select(key).distinct(), key, "left_anti")
+    changed = replaced.unionByName(inserted, allowMissingColumns=True)
+
+    # A changed row counts before where it was and after where it is; an unchanged one counts on both sides.
     entries = F.array(
-        F.struct(F.col("old").alias("row"), F.lit(True).alias("before"), unchanged.alias("after")),
+        F.struct(F.col("old").alias("row"), F.lit(True).alias("before"), F.lit(False).alias("after")),
         F.struct(F.col("new").alias("row"), F.lit(False).alias("before"), F.lit(True).alias("after")),
     )
-    sides = ("before", "after")
+    moves = materialize(changed.select(F.inline(entries)).select("row.*", *sides).dropna(subset=CUSTOMER_WINDOW))
+    touched = moves.select(*CUSTOMER_WINDOW).distinct()
+    within = lookup_join(stored.select("old.*"), touched, CUSTOMER_WINDOW, "left_semi")
+    unchanged = lookup_join(within, updates.select(key).dropna().distinct(), key, "left_anti")
     return (
-        merged.select(F.inline(entries))
-        .select("row.*", *sides)
-        .dropna(subset=CUSTOMER_WINDOW)
+        moves.unionByName(unchanged.withColumns(dict.fromkeys(sides, F.lit(True))))
         .groupBy(*CUSTOMER_WINDOW)
         .agg(
             *(F.sum(F.when(F.col(side), F.col("amount"))).alias(f"amount_{side}") for side in sides),
             *(F.count(F.when(F.col(side), F.col("transaction_id"))).alias(f"count_{side}") for side in sides),
-            F.bool_or(F.col("before") != F.col("after")).alias("touched"),
         )
-        .where("touched")
-        .drop("touched")
     )
 
 
