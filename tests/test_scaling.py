@@ -14,7 +14,7 @@ from tillhouse.functions.times import DAY
 from tillhouse.operators.lookup import lookup_join
 from tillhouse.operators.timeline import asof_join, validity_periods
 from tillhouse.operators.upsert import accumulate, merge_changes, newest_changes, with_bucket
-from tillhouse.plans import activity, corrections, gold, layers, message_quality, purchases, serving, silver
+from tillhouse.plans import activity, corrections, erasure, gold, layers, message_quality, purchases, serving, silver
 from tillhouse.sources.datasets import read_history, read_table, stream_table
 from tillhouse.storage import catalog
 from tillhouse.storage.buckets import Buckets
@@ -146,6 +146,20 @@ def test_restating_groups_only_the_windows_that_changes_touch(spark, dataset):
     assert 0 < sum(shuffled) < 50
 
 
+def test_an_erasure_rewrites_days_once_and_shuffles_no_rows_of_other_customers(spark, dataset, lake):
+    # Made-up customers, who are all active on three days. The anonymous rows bear the address of customer 1.
+    owners = [(None, "1@x.test"), *((number, f"{number}@x.test") for number in range(1_000))]
+    dates = [{feed.business_date: date(2024, 1, day) for feed in FEEDS} for day in (1, 2, 3)]
+    rows = [{"customer_id": n, "customer_email": email, "event_time": 0, **day} for n, email in owners for day in dates]
+    tables = layers.set_up(lake, read_history(spark, dataset(**{f"raw_{feed.name}": rows for feed in FEEDS})))
+    with counting_shuffled_rows(spark) as shuffled:
+        counts = erasure.erase(tables, [1]).collect()
+    assert [row.rows_erased for row in counts] == [6, 6, 6, 6, 6, 2, 9]
+    assert 0 < sum(shuffled) < 500
+    written_by = {folder.partition: folder.version for folder in tables["bronze", "logs"].snapshot().folders}
+    assert written_by == {"2024-01-01": 3, "2024-01-02": 2, "2024-01-03": 2}
+
+
 def test_the_gold_rows_of_many_purchases_in_one_window_are_spread_over_tasks(spark, configure, dataset):
     configure(SMALL_LIMITS)
     rows = [{"customer_id": 7, "customer_email": str(n), "event_time": 0} for n in range(500)]

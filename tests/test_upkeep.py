@@ -54,6 +54,22 @@ def test_an_interrupted_erasure_ends_with_no_trace_in_any_file(lake, seven_table
     assert {row.rows_erased for row in erasure.erase(seven_tables, [1]).collect()} == {0}
 
 
+@pytest.mark.parametrize("days", [[None], [None, date(2024, 1, 1), date(2024, 1, 2)]])
+def test_an_interrupted_erasure_remembers_an_email_that_only_one_table_knew(spark, dataset, lake, monkeypatch, days):
+    anonymous = {"customer_email": "one@x.test", "event_time": 0}
+    own = [anonymous | {"customer_id": 1, "log_date": day} for day in days]
+    tables = layers.set_up(lake, read_history(spark, dataset(raw_logs=own, raw_posts=[anonymous])))
+
+    def crash(*_, **__):
+        raise RuntimeError("crash made up by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up by the test"):
+        patch.setattr(tables["bronze", "posts"], "commit", crash)
+        erasure.erase(tables, [1])
+    assert {row.rows_after for row in erasure.erase(tables, [1]).collect()} == {0}
+    assert owners_in_files(lake) == set()
+
+
 def test_files_of_an_earlier_run_are_listed_for_expiry_and_not_removed(lake, seven_tables):
     earlier = set(Path(lake.root).rglob("*.parquet"))
     reopened = {name: lake.table(*name) for name in seven_tables}

@@ -14,14 +14,15 @@ from tillhouse.sources.datasets import read_history
 from tillhouse.storage import catalog
 from tillhouse.storage.lakehouse import BRONZE, Lakehouse
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Change, Table, partitions_of
+from tillhouse.storage.table import Change, Folder, Partition, Table, partitions_of
 
 
 def erase(tables: Mapping[tuple[str, str], Table], customer_ids: Collection[int]) -> DataFrame:
     """Remove the customers' rows, and rows without a customer that bear one of their emails. Count rows per table.
 
-    The streams must have caught up and be stopped. Only partitions with such rows are rewritten. The customers' own
-    bronze rows go last, so an interrupted run can be started again and their emails need not be stored anywhere.
+    The streams must have caught up and be stopped. Only partitions with such rows are rewritten. For each email, the
+    customers' bronze rows of one day go last, so an interrupted run can be started again and their emails need not be
+    stored anywhere. No other partition is rewritten twice.
 
     The replaced files are removed if they were written through these same ``tables``. Files of earlier runs never
     are: the erasure is complete once the store's own tools have expired what ``Table.superseded`` lists.
@@ -36,7 +37,8 @@ def erase(tables: Mapping[tuple[str, str], Table], customer_ids: Collection[int]
     owners = reduce(DataFrame.union, (table.read().select("customer_id", "customer_email") for table in bronze))
     emails = owners.where(F.col("customer_id").isin(ids)).select(folded("customer_email").alias("email"))
     with cached(emails.where(~F.col("email").isin(*PLACEHOLDER_EMAILS)).distinct()) as emails:
-        side_by_side(spark, lambda table: _remove(table, [] if table in bronze else ids, emails), tables.values())
+        spared = dict(zip(bronze, side_by_side(spark, lambda table: _first_days(table, ids), bronze), strict=True))
+        side_by_side(spark, lambda table: _remove(table, ids, emails, spared.get(table, ())), tables.values())
         side_by_side(spark, lambda table: _remove(table, ids, emails.limit(0)), bronze)
     for table in tables.values():
         catalog.register(table, whole_partitions=table not in bronze)
@@ -54,19 +56,33 @@ def lakehouse_erase_customers(
     return erase(layers.set_up(Lakehouse.scratch(spark), read_history(spark, data_dir)), customer_ids)
 
 
-def _remove(table: Table, ids: list[int], emails: DataFrame) -> None:
-    """Rewrite a table without some customers and without the anonymous rows of some emails."""
+def _first_days(table: Table, ids: list[int]) -> set[Partition]:
+    """For each email of some customers, the first partition in which they use it."""
+    day, own = table.snapshot().partition_by, table.read().where(F.col("customer_id").isin(ids))
+    return partitions_of(own.groupBy(folded("customer_email")).agg(F.min(day).alias(day)), day) if day else {None}
+
+
+def _remove(table: Table, ids: list[int], emails: DataFrame, spared: Collection[Partition] = ()) -> None:
+    """Rewrite a table without the anonymous rows of some emails and, outside the ``spared`` days, some customers.
+
+    Only anonymous rows are shuffled. All others go from file to file.
+    """
     base, customer = table.snapshot(), F.col("customer_id")
+    day = (F.col(base.partition_by) if base.partition_by else F.lit(None)).cast("string")
+    is_spared = F.when(day.isNull(), None in spared).otherwise(day.isin(*filter(None, spared)))
+    is_erased = customer.isin(ids) & ~is_spared
 
-    def select(rows: DataFrame, erased: bool) -> DataFrame:
-        how = "left_semi" if erased else "left_anti"
+    def select(folders: Collection[Folder], erased: bool) -> tuple[DataFrame, DataFrame]:
+        rows, how = table.scan(base, folders), "left_semi" if erased else "left_anti"
         anonymous = rows.where(customer.isNull()).join(emails, folded("customer_email") == F.col("email"), how)
-        return rows.where(customer.isNotNull() & (customer.isin(ids) == erased)).union(anonymous)
+        return rows.where(customer.isNotNull() & (is_erased == erased)), anonymous
 
-    if days := partitions_of(select(table.scan(base, base.folders), erased=True), base.partition_by):
+    if days := partitions_of(DataFrame.union(*select(base.folders, erased=True)), base.partition_by):
         folders = base.folders_of(days)
+        named, anonymous = select(folders, erased=False)
+        staying = named.union(anonymous.hint("rebalance", *base.partition_columns))
         # The rows that stay only move to other files, so no stream may take them for new.
-        table.commit(base, Change.COMPACT, select(table.scan(base, folders), erased=False), replaces=folders)
+        table.commit(base, Change.COMPACT, staying, replaces=folders, rebalance=False)
 
 
 ERASED_ROW_COUNTS_SQL = f"""
