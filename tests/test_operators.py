@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.samples import utc
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.lookup import sieve
 from tillhouse.operators.ranks import with_rank, with_rank_scores
 from tillhouse.operators.repeat import repeat_rows
 from tillhouse.operators.timeline import asof_join, validity_periods
@@ -92,3 +93,14 @@ def test_repeat_rows_gives_every_copy_whatever_the_pieces(spark):
     counts = [1, 3, 4, 5, 8, 41]
     rows = spark.createDataFrame([(0, count, count) for count in counts], "part int, n int, copies bigint")
     assert tuples(repeat_rows(rows, "copies", "part", "n", piece=4)) == {(0, count): count for count in counts}
+
+
+@pytest.mark.parametrize(("limit", "most_passing"), [("-1", 2_000), ("16", 2_000), ("1k", 200), ("10m", 110)])
+def test_a_sieve_passes_every_match_and_loses_no_row(spark, configure, limit, most_passing):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    rows = spark.range(2_000).selectExpr("id", "CAST(nullif(id, 0) AS int) AS key")
+    wanted = spark.range(101).selectExpr("CASE id WHEN 0 THEN NULL WHEN 100 THEN 5000000000 ELSE id END AS key")
+    passing, others = ([row.id for row in part.collect()] for part in sieve(rows, wanted, ["key"]))
+    assert set(range(100)) <= set(passing)
+    assert len(passing) <= most_passing
+    assert sorted(passing + others) == list(range(2_000))

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.samples import message
 from tillhouse.events import FEEDS, TRANSACTIONS
 from tillhouse.functions.times import DAY
@@ -21,6 +22,7 @@ from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import materialize, scratch_root
 from tillhouse.storage.table import Change
 from tillhouse.streaming import pipeline
+from tillhouse.streaming.corrections import CORRECTED_GOLD_SQL, lakehouse_apply_corrections
 
 SMALL_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -160,6 +162,19 @@ def test_an_erasure_rewrites_days_once_and_shuffles_no_rows_of_other_customers(s
     assert written_by == {"2024-01-01": 3, "2024-01-02": 2, "2024-01-03": 2}
 
 
+def test_corrections_too_many_to_broadcast_shuffle_no_table_whole(spark, configure, dataset, lake, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    monkeypatch.setattr(type(lake), "scratch", lambda _: lake)
+    rows = [{"customer_id": n, "transaction_id": n, "amount": 1.0, "event_time": 0} for n in range(10_000)]
+    changes = [rows[n] | {"change_id": n, "customer_id": n + 1, "amount": 2.0} for n in range(0, 600, 2)]
+    lakehouse_apply_corrections(spark, dataset(**{f"raw_{feed.name}": rows for feed in FEEDS}))
+    data_dir = dataset(transaction_updates=changes)
+    with counting_shuffled_rows(spark) as shuffled:
+        enriched = lakehouse_apply_corrections(spark, data_dir)
+    assert_matches_sql(enriched, CORRECTED_GOLD_SQL, data_dir)
+    assert 0 < max(shuffled) < 2_500
+
+
 def test_the_gold_rows_of_many_purchases_in_one_window_are_spread_over_tasks(spark, configure, dataset):
     configure(SMALL_LIMITS)
     rows = [{"customer_id": 7, "customer_email": str(n), "event_time": 0} for n in range(500)]

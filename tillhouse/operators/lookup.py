@@ -1,4 +1,4 @@
-"""A join for rows whose keys may be badly skewed, and the size check that a broadcast needs."""
+"""A join for badly skewed keys, a sieve that keeps most rows out of it, and the size check that a broadcast needs."""
 
 import re
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.table import Partition
 
+# A word of a sieve is its number and its 64 bits.
+_WORD_BYTES = 16
+
 
 class Footprint(NamedTuple):
     """The partitions that some rows fall into, and whether the rows are within the session's limit for broadcasts."""
@@ -22,9 +25,27 @@ def footprint(rows: DataFrame, partition_by: str | None) -> Footprint:
     partition = F.col(partition_by) if partition_by else F.lit(None)
     size = F.octet_length(F.struct("*").cast("string")) + 16 * len(rows.columns)
     sizes = dict(rows.groupBy(partition.cast("string")).agg(F.sum(size)).collect())
-    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
-    return Footprint(set(sizes), sum(sizes.values()) <= int(number) * 1024 ** " kmgtp".index(unit))
+    return Footprint(set(sizes), sum(sizes.values()) <= _broadcast_limit(rows))
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose ``keys`` may be among the ``wanted`` and all others.
+
+    The first part has every match, null matching null, and some other keys with all their rows. The sieve is a Bloom
+    filter sized by the session's limit for broadcasts, so too many wanted keys only make it let more rows through.
+    """
+    words = _broadcast_limit(rows) // _WORD_BYTES
+    if words < 1:
+        return rows, rows.limit(0)
+    word = F.pmod(F.xxhash64(*keys), F.lit(words))
+    places = (F.shiftright(F.hash(*keys), shift).bitwiseAND(63) for shift in (14, 20, 26))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    # Equal numbers of different types have different hashes.
+    wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    marks = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks")))
+    is_marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(bits) == bits)
+    return rows.join(marks, is_marked, "left_semi"), rows.join(marks, is_marked, "left_anti")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,3 +59,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    limit = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)

@@ -8,10 +8,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import footprint, lookup_join
+from tillhouse.operators.lookup import footprint, lookup_join, sieve
 from tillhouse.storage.buckets import Buckets
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import Batch, Change, Table, partitions_of
+from tillhouse.storage.table import Batch, Change, Table
 
 # While rows are combined, this column tells the new one from the stored one.
 _ARRIVING = "_is_arriving"
@@ -99,8 +99,8 @@ def merge_changes(table: Table, changes: DataFrame, key: str, order: str, batch:
     no row are inserted. Rows keep the ``order`` of their change, null if they have had none, so changes may
     arrive late or twice.
 
-    The changes alone name the buckets to read. These are shuffled once, with a hot key split, or not at all if
-    the changes measure small, and are written from there.
+    The changes alone name the buckets to read. Nothing of these is shuffled if the changes measure small. Otherwise
+    the rows that pass a ``sieve`` are shuffled once, with a hot key split, and the others go from file to file.
     """
     base = table.snapshot()
     if base.holds(batch):
@@ -112,8 +112,10 @@ def merge_changes(table: Table, changes: DataFrame, key: str, order: str, batch:
         return
 
     with cached(newest.withColumns(_identity(newest, key, order))) as winners:
-        folders = base.folders_of(partitions_of(winners, base.partition_by))
+        touched = footprint(winners, base.partition_by)
+        folders = base.folders_of(touched.partitions)
         stored = table.scan(base, folders).withColumns(_identity(newest, key, order))
+        stored, others = (stored, stored.limit(0)) if touched.fits_broadcast else sieve(stored, winners, _IDENTITY)
         offered = F.col("_change")[order]
         row = F.when(F.coalesce(F.col(order) < offered, offered.isNotNull()), F.col("_change"))
         joined = stored.join(winners.select(*_IDENTITY, F.struct(*columns).alias("_change")), _IDENTITY, "left")
@@ -121,7 +123,7 @@ def merge_changes(table: Table, changes: DataFrame, key: str, order: str, batch:
         with cached(joined.select("_row.*", "_matched")) as updated:
             matched = updated.where("_matched").withColumns(_identity(newest, key, order)).select(_IDENTITY).distinct()
             inserted = winners.join(matched, _IDENTITY, "left_anti").hint("rebalance", base.partition_by)
-            merged = updated.select(columns).union(inserted.select(columns))
+            merged = updated.select(columns).union(inserted.select(columns)).union(others.select(columns))
             table.commit(base, Change.REWRITE, merged, replaces=folders, batch=batch, rebalance=False)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.events import TRANSACTIONS
 from tillhouse.functions.times import window_start
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import lookup_join, sieve
 from tillhouse.operators.upsert import merge_changes, newest_changes, with_bucket
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_START_SQL, windowed
 from tillhouse.sources.datasets import read_table
@@ -51,7 +51,8 @@ def affected_windows(table: Table, updates: DataFrame) -> DataFrame:
     """The customer windows that merging ``updates`` could take rows from or bring rows to."""
     layout = Buckets.of(table)
     buckets = partitions_of(with_bucket(updates, *_KEY_AND_ORDER, layout), layout.column)
-    stored = table.read(buckets).join(updates, "transaction_id", "left_semi")
+    candidates, _ = sieve(table.read(buckets), updates, ["transaction_id"])
+    stored = candidates.join(updates, "transaction_id", "left_semi")
     return windowed(stored.select(*COLUMNS).union(updates.select(*COLUMNS))).select(*CUSTOMER_WINDOW).distinct()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.events import FEEDS, LOGS, POSTS, TRANSACTIONS, Feed
-from tillhouse.operators.lookup import footprint, lookup_join
+from tillhouse.operators.lookup import footprint, lookup_join, sieve
 from tillhouse.operators.repeat import repeat_rows
 from tillhouse.plans import silver
 from tillhouse.plans.silver import CUSTOMER_WINDOW, WINDOW_DATE
@@ -72,8 +72,8 @@ def refresh(lake: Lakehouse, days: Collection[Partition] | None = None, batch: B
 def refresh_windows(lake: Lakehouse, windows: DataFrame, batch: Batch | None = None) -> None:
     """Replace the gold rows of some customer windows with the join of what silver holds for them now.
 
-    If the windows measure small enough to broadcast, only they are joined, and the other gold rows of their days go
-    from file to file. For more, joining those days again costs less than shuffling their multiplied rows.
+    If the windows measure small enough to broadcast, only they are joined; otherwise all that pass a ``sieve`` of
+    them. The other gold rows of their days go from file to file, so the multiplied rows are never shuffled.
     """
     table, keys = lake.table(GOLD, ENRICHED), list(CUSTOMER_WINDOW)
     base = table.snapshot()
@@ -85,12 +85,15 @@ def refresh_windows(lake: Lakehouse, windows: DataFrame, batch: Batch | None = N
         return
     with cached(windows.distinct()) as changed:
         days, fits_broadcast = footprint(changed, WINDOW_DATE)
-        if not fits_broadcast:
-            refresh(lake, days, batch)
-            return
-        wanted, folders = F.broadcast(changed.select(keys)), base.folders_of(days)
-        groups = {feed: lake.table(SILVER, feed.name).read(days).join(wanted, keys, "left_semi") for feed in FEEDS}
-        rows = enrich(groups).unionByName(table.scan(base, folders).join(wanted, keys, "left_anti"))
+        wanted, folders = changed.select(keys), base.folders_of(days)
+
+        def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            if not fits_broadcast:
+                return sieve(rows, wanted, keys)
+            return rows.join(F.broadcast(wanted), keys, "left_semi"), rows.join(F.broadcast(wanted), keys, "left_anti")
+
+        groups = {feed: split(lake.table(SILVER, feed.name).read(days))[0] for feed in FEEDS}
+        rows = enrich(groups).unionByName(split(table.scan(base, folders))[1])
         table.commit(base, Change.REWRITE, rows, replaces=folders, batch=batch, rebalance=False)
 
 

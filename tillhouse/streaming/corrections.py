@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.events import TRANSACTIONS
-from tillhouse.operators.lookup import lookup_join
+from tillhouse.operators.lookup import lookup_join, sieve
 from tillhouse.plans import gold, layers, silver
 from tillhouse.plans.corrections import (
     COLUMNS,
@@ -79,15 +79,21 @@ def lakehouse_apply_corrections(spark: SparkSession, data_dir: str, root: str |
 
 
 def _restate(groups: Table, transactions: DataFrame, windows: DataFrame, batch: Batch) -> None:
-    """Sum up the silver groups of some customer windows afresh, so that a group without rows vanishes."""
+    """Sum up the silver groups of some customer windows afresh, so that a group without rows vanishes.
+
+    Only what passes a ``sieve`` of these windows is shuffled. The other groups of their days go from file to file.
+    """
     base = groups.snapshot()
     if base.holds(batch):
         return
     folders = base.folders_of(partitions_of(windows.select(silver.window_date()), silver.WINDOW_DATE))
-    within = lookup_join(silver.windowed(transactions), windows, silver.CUSTOMER_WINDOW, "left_semi")
-    others = lookup_join(groups.scan(base, folders), windows, silver.CUSTOMER_WINDOW, "left_anti")
-    restated = silver.changed_groups(within, TRANSACTIONS).unionByName(others.withColumn(silver.CHANGED, F.lit(False)))
-    groups.commit(base, Change.REWRITE, restated, replaces=folders, batch=batch)
+    near_rows, _ = sieve(silver.windowed(transactions), windows, silver.CUSTOMER_WINDOW)
+    stored = groups.scan(base, folders).withColumn(silver.CHANGED, F.lit(False))
+    near_groups, others = sieve(stored, windows, silver.CUSTOMER_WINDOW)
+    within = lookup_join(near_rows, windows, silver.CUSTOMER_WINDOW, "left_semi")
+    beside = lookup_join(near_groups, windows, silver.CUSTOMER_WINDOW, "left_anti")
+    restated = silver.changed_groups(within, TRANSACTIONS).unionByName(beside).hint("rebalance", silver.WINDOW_DATE)
+    groups.commit(base, Change.REWRITE, restated.unionByName(others), replaces=folders, batch=batch, rebalance=False)
 
 
 CORRECTED_GOLD_SQL = f"""
