@@ -1,3 +1,5 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,6 +55,15 @@ def test_runs_cannot_be_continued_with_another_threshold(spark, documents, tmp_p
         LineRuns(spark, str(tmp_path), min_documents=5)
 
 
+def test_texts_are_not_held_for_sorting_and_a_task_stores_its_hashes_in_one_file(documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = dedup_lines(documents([f"footer\nown {number}" for number in range(40)]).coalesce(1))
+    assert {row.kept_text for row in kept.collect()} == {f"own {number}" for number in range(40)}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+Join).* LeftOuter", plan)) == {"ShuffledHashJoin"}
+    assert sum("/hashes/" in file for file in kept.inputFiles()) == 1
+
+
 def test_a_text_of_very_many_lines_is_handled_whole(documents):
     own = [f"line {number}" for number in range(50_000)]
     docs = documents(["\nshared\n".join(own), "shared"])

@@ -112,12 +112,13 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept_text``, given the documents' ``hashed_lines`` and hashes to drop.
 
-    The texts are shuffled at most once, and the rows of a very common line are split over many tasks.
+    The texts are shuffled at most once and never sorted: a task holds only the positions to drop, and its texts stream
+    past them. The rows of a very common line are split over many tasks.
     """
     identity, dropped = unused_name(), unused_name()
     hits = lookup_join(lines, unwanted, ["line_hash"], "left_semi")
     positions = hits.groupBy(F.col("document").alias(identity)).agg(F.collect_set("position").alias(dropped))
-    docs = lookup_join(docs.withColumn(identity, document_key()), positions, [identity])
+    docs = lookup_join(docs.withColumn(identity, document_key()), positions.hint("shuffle_hash"), [identity])
 
     split = unused_name()
     gone = F.coalesce(dropped, F.array().cast("array<int>"))
@@ -140,7 +141,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4, runs
     spark = docs.sparkSession
     folder = scratch_folder(spark, "lines")
     lines = hashed_lines(docs).withColumn("batch", F.pmod(F.hash("document"), F.lit(batches)))
-    lines.write.partitionBy("batch").parquet(f"{folder}/hashes")
+    # A folder for each batch would make every task sort its lines and write that many files.
+    lines.write.parquet(f"{folder}/hashes")
     lines = spark.read.schema(lines.schema).parquet(f"{folder}/hashes")
 
     runs = LineRuns(spark, f"{folder}/runs", min_documents, runs_per_level)
