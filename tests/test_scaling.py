@@ -50,7 +50,8 @@ def counting_shuffled_rows(spark):
     yield counts
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark forgets skipped stages first, however new they are. They have written nothing.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     counts.extend(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
